@@ -1,0 +1,26 @@
+"""Streaming deduplication that a hot key cannot stall."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row, however much later the others come.
+
+    ``dropDuplicates`` on a stream shuffles every row, so a key's copies would all meet in one task. They are
+    first thinned out to one per Arrow batch where they are read.
+    """
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).select(keys).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            first = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"]
+            yield batch.take(first.combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
