@@ -1,53 +1,57 @@
-"""Count, mean and sum of squared deviations as one struct that can be stored and pooled later."""
+"""Count, mean and spread of a set of numbers, as one struct that can be stored and pooled later."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablepulse.functions.numbers import is_finite
-
 # A value exactly on a limit must pass however the sums behind the limit happened to be rounded.
 ROUNDING_MARGIN = 1 + 1e-12
 
+# Squares of values beyond this size can overflow, unless they are scaled down first.
+_HUGE = 1e140
+_SCALE_DOWN = 2.0**-600
+
 
 def moments(value: Column) -> Column:
-    """Aggregate finite or null doubles into ``struct<n, mean, m2>``. Equal values have exactly no spread."""
-    count, lowest = F.count(value), F.min(value)
-    varies = lowest < F.max(value)
-    return F.struct(
-        count.alias("n"),
-        F.when(varies, F.avg(value)).otherwise(lowest).alias("mean"),
-        F.when(varies, F.var_pop(value) * count).otherwise(0.0).alias("m2"),
-    )
-
-
-def pool_two(left: Column, right: Column) -> Column:
-    """The moments of two disjoint sets of values together (Chan, Golub and LeVeque, 1979)."""
-    count = left["n"] + right["n"]
-    step = right["mean"] - left["mean"]
-    right_share = F.try_divide(right["n"], count)
-    both = F.struct(
-        count.alias("n"),
-        (left["mean"] + step * right_share).alias("mean"),
-        (left["m2"] + right["m2"] + step * step * left["n"] * right_share).alias("m2"),
-    )
-    return F.when(left["n"] == 0, right).when(right["n"] == 0, left).otherwise(both)
+    """Aggregate finite or null doubles into ``struct<n, mean, spread>``; ``spread`` is the population deviation.
+
+    Equal values have exactly no spread. A sentinel such as the largest double does not overflow the variance,
+    which would switch off the very check that should find it.
+    """
+    count, lowest, highest = F.count(value), F.min(value), F.max(value)
+    scaled = F.when(F.abs(value) > _HUGE * 1e-30, value * _SCALE_DOWN)
+    scaled_mean = F.sum(scaled) / count
+    scaled_spread = F.sqrt(F.abs(F.sum(scaled * scaled) / count - scaled_mean * scaled_mean))
+    is_constant, is_huge = lowest == highest, F.greatest(-lowest, highest) > _HUGE
+    mean = F.when(is_constant, lowest).when(is_huge, scaled_mean / _SCALE_DOWN).otherwise(F.avg(value))
+    spread = F.when(is_constant, 0.0).when(is_huge, scaled_spread / _SCALE_DOWN).otherwise(F.stddev_pop(value))
+    return F.struct(count.alias("n"), mean.alias("mean"), spread.alias("spread"))
 
 
 def no_values() -> Column:
     """The moments of an empty set."""
-    return F.expr("named_struct('n', 0L, 'mean', double(NULL), 'm2', 0D)")
+    return F.expr("named_struct('n', 0L, 'mean', double(NULL), 'spread', double(NULL))")
+
+
+def _pool_two(left: Column, right: Column) -> Column:
+    count = left["n"] + right["n"]
+    step = right["mean"] - left["mean"]
+    left_share, right_share = left["n"] / count, right["n"] / count
+    within = F.hypot(left["spread"] * F.sqrt(left_share), right["spread"] * F.sqrt(right_share))
+    spread = F.hypot(within, step * F.sqrt(left_share * right_share))
+    both = F.struct(count.alias("n"), (left["mean"] + step * right_share).alias("mean"), spread.alias("spread"))
+    return F.when(left["n"] == 0, right).when(right["n"] == 0, left).otherwise(both)
 
 
 def pool(parts: Column) -> Column:
-    """The moments of an array of disjoint sets together."""
-    return F.aggregate(parts, no_values(), pool_two)
+    """The moments of an array of disjoint sets together (Chan, Golub and LeVeque, 1979)."""
+    return F.aggregate(parts, no_values(), _pool_two)
 
 
 def stddev(summary: Column) -> Column:
     """The sample standard deviation of a moments struct; null for fewer than two values."""
-    return F.when((summary["n"] > 1) & is_finite(summary["m2"]), F.sqrt(summary["m2"] / (summary["n"] - 1)))
+    return F.when(summary["n"] > 1, summary["spread"] * F.sqrt(summary["n"] / (summary["n"] - 1)))
 
 
 def beyond(value: Column, center: Column, deviation: Column, deviations: float) -> Column:

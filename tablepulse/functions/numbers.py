@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
 
-# The numbers of significant digits that a floating-point value can need to be identified.
-_SIGNIFICANT_DIGITS = {"float": range(6, 10), "double": range(15, 18)}
-
 
 def exact(number: float) -> Decimal:
     """A threshold as the decimal that the caller wrote, so 0.05 is exactly one twentieth."""
@@ -61,12 +58,8 @@ def moved_over(current: Column, previous: Column, percent: float) -> Column:
 def float_text(value: Column, type_name: str) -> Column:
     """A ``float`` or ``double`` in the fewest digits that identify it.
 
-    Before Java 19 a plain cast prints surplus digits for some values in scientific notation, such as
-    ``1.23456792E8``, so the same finding would read differently from one cluster to the next.
+    Before Java 19 a plain cast prints surplus digits for some values, such as ``1.23456792E8``, so the same finding
+    would read differently from one cluster to the next. Jackson, which ships with Spark, has the corrected printer.
     """
-    value = value.cast(type_name)
-    text = value.cast("string")
-    attempts = [F.format_string(f"%.{digits - 1}E", value) for digits in _SIGNIFICANT_DIGITS[type_name]]
-    shortest = F.coalesce(*[F.when(attempt.cast(type_name) == value, attempt) for attempt in attempts])
-    tidy = F.regexp_replace(shortest, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-    return F.when(text.rlike(r"\.\d{5,}E"), tidy).otherwise(text)
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString")
+    return F.java_method(*printer, value.cast(type_name), F.lit(True))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
 
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
+# Digits with an optional sign and fraction. More than 308 before the point would make a double infinite.
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,308}(\.[0-9]+)?\z"
 
 
 def with_parsed_json(frame: DataFrame, source: str, target: str) -> DataFrame:

@@ -16,17 +16,17 @@ from tablepulse.runtime import materialize
 _LEVEL_WEEKS = 13
 _RECENT_WEEKS = 4
 _HALF_LIFE_WEEKS = 26
-_PRIOR_ROWS = 500
-_SIGNIFICANT_DEVIATIONS = 3
+_PRIOR_ROWS = 100
+_SIGNIFICANT_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
 class _Overall:
-    """All groups together: rows in a usual week, rows in the recent weeks, and age-weighted rows per weekday."""
+    """All groups together: each weekday's usual rows and age-weighted rows, and the rows of the recent weeks."""
 
-    weekly_level: float
+    usual: list[float]
+    weights: list[float]
     recent: float
-    weekdays: np.ndarray
 
 
 def daily_volume_forecast(
@@ -34,13 +34,14 @@ def daily_volume_forecast(
 ) -> DataFrame:
     """``day, actual_rows, expected_rows, flagged`` for each group seen before ``start`` and the ``days`` from then.
 
-    Only rows before ``start`` shape the forecast. It is the median weekly total, which an outage or a sale cannot
-    move, split by the group's share and weekly rhythm; small groups borrow their rhythm from the whole table.
+    Only rows before ``start`` shape the forecast. It is the whole table's usual count on that weekday, taken so
+    that an outage or a sale cannot move it, times the group's share of such days.
     """
     table = WatchedTable(frame, datetime_col)
     offset = F.datediff(F.to_date(table.time()), F.lit(start))
     dated = frame.select(column(group_col).alias("group"), offset.alias("offset"))
-    daily = materialize(dated.filter(F.col("group").isNotNull() & (F.col("offset") < days)).groupBy("group", "offset").count())
+    in_scope = dated.filter(F.col("group").isNotNull() & (F.col("offset") < days))
+    daily = materialize(in_scope.groupBy("group", "offset").count())
     history = daily.filter(F.col("offset") < 0).selectExpr(
         "group",
         "count",
@@ -51,11 +52,11 @@ def daily_volume_forecast(
     groups = history.groupBy("group").agg(
         F.sum("weight").alias("weight"),
         F.expr(f"sum(IF(week < {_RECENT_WEEKS}, count, 0))").alias("recent"),
-        F.array(*[F.expr(f"sum(IF(weekday = {weekday}, weight, 0))") for weekday in range(7)]).alias("weekdays"),
+        F.array(*[F.expr(f"sum(IF(weekday = {weekday}, weight, 0))") for weekday in range(7)]).alias("weights"),
     )
     expected, actual = F.col("expected_rows"), F.coalesce("count", F.lit(0))
     return (
-        groups.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        groups.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1), F.lit(1))))
         .withColumn("expected_rows", _expected_rows(_fit_overall(history)))
         .join(daily.filter(F.col("offset") >= 0), ["group", "offset"], "left")
         .select(
@@ -69,26 +70,27 @@ def daily_volume_forecast(
 
 
 def _fit_overall(history: DataFrame) -> _Overall:
-    """Collects at most seven rows for each of the last weeks and seven for all earlier ones."""
-    recent_weeks = history.groupBy(F.least("week", F.lit(_LEVEL_WEEKS)), "weekday")
-    weeks, weekdays = np.zeros(_LEVEL_WEEKS + 1), np.full(7, 1e-18)
-    for week, weekday, rows, weight in recent_weeks.agg(F.sum("count"), F.sum("weight")).collect():
-        weeks[week] += rows
-        weekdays[weekday] += weight
-    since_first_row = weeks[: min(max(len(np.trim_zeros(weeks, "b")), 1), _LEVEL_WEEKS)]
-    level = np.median(since_first_row) or since_first_row.mean()
-    return _Overall(float(level), float(weeks[:_RECENT_WEEKS].sum()), weekdays)
+    """A weekday's usual count is the mean of the middle half of its last weeks. One row per such day is collected."""
+    days = history.groupBy(F.least("week", F.lit(_LEVEL_WEEKS)), "weekday").agg(F.sum("count"), F.sum("weight"))
+    counts, weights, known_weeks = np.zeros((_LEVEL_WEEKS + 1, 7)), np.zeros(7), 1
+    for week, weekday, count, weight in days.collect():
+        counts[week, weekday] = count
+        weights[weekday] += weight
+        known_weeks = min(max(known_weeks, week + 1), _LEVEL_WEEKS)
+    middle = np.sort(counts[:known_weeks], axis=0)[known_weeks // 4 : known_weeks - known_weeks // 4]
+    return _Overall(middle.mean(axis=0).tolist(), weights.tolist(), float(counts[:_RECENT_WEEKS].sum()))
 
 
 def _expected_rows(overall: _Overall) -> Column:
-    """A group keeps its long-run share unless its recent count is too far off to be chance."""
-    total = float(overall.weekdays.sum())
-    usual_share = F.col("weight") / total
-    usual_recent = usual_share * overall.recent
-    excess = F.col("recent") - usual_recent
-    credibility = F.greatest(1 - F.try_divide(usual_recent * _SIGNIFICANT_DEVIATIONS**2, excess * excess), F.lit(0.0))
-    share = F.greatest(usual_share + credibility * excess / max(overall.recent, 1), F.lit(0.0))
+    """A group keeps its long-run share unless its recent count is too far off to be chance.
+
+    Its leaning towards a weekday starts from none, so a small group follows the rhythm of the whole table.
+    """
     weekday = F.col("offset") % 7
-    common_rhythm = constant((overall.weekdays / total).tolist(), "array<double>")[weekday]
-    rhythm = (F.col("weekdays")[weekday] + common_rhythm * _PRIOR_ROWS) / (F.col("weight") + _PRIOR_ROWS)
-    return share * rhythm * overall.weekly_level
+    long_run_share = F.try_divide("weight", F.lit(sum(overall.weights)))
+    predicted = long_run_share * overall.recent
+    has_moved = F.abs(F.col("recent") - predicted) > F.sqrt(predicted + 1) * _SIGNIFICANT_DEVIATIONS
+    share = F.when(has_moved, F.try_divide("recent", F.lit(overall.recent))).otherwise(long_run_share)
+    without_leaning = long_run_share * constant(overall.weights, "array<double>")[weekday]
+    leaning = (F.col("weights")[weekday] + _PRIOR_ROWS) / (without_leaning + _PRIOR_ROWS)
+    return constant(overall.usual, "array<double>")[weekday] * share * leaning

@@ -15,8 +15,9 @@ from tablepulse.functions.moments import beyond
 from tablepulse.operators.anomalies.watched import NUMERIC, columns_of
 from tablepulse.operators.cells import numeric_cells
 
-# Spread below this share of the columns' own spread is rounding noise, not variation.
-_NOISE = 1e-10
+# Below these, a variance in correlation units and a residual relative to its terms are rounding noise.
+_VARIANCE_NOISE = 1e-12
+_RESIDUAL_NOISE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def _whitening(covariance: np.ndarray) -> np.ndarray:
     deviations = np.sqrt(np.diag(covariance))
     scale = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
     variances, directions = np.linalg.eigh(np.nan_to_num(covariance * np.outer(scale, scale)))
-    varying = variances > _NOISE
+    varying = variances > _VARIANCE_NOISE
     return scale[:, None] * directions[:, varying] / np.sqrt(variances[varying])
 
 
@@ -97,7 +98,8 @@ def expected_value_outliers(
     fitted = rows.withColumn("expected", expected)
     residual = column(names[-1]).cast("double") - F.col("expected")
     deviation = fitted.agg(F.stddev_samp(residual)).first()[0]
-    if fit.rows <= len(names) or not deviation > _NOISE * np.sqrt(fit.matrix[-1, -1]):
+    term_sizes = np.abs([*slopes, 1]) @ (np.abs(fit.means) + np.sqrt(np.diag(fit.matrix)))
+    if fit.rows <= len(names) or not deviation > _RESIDUAL_NOISE * term_sizes:
         deviation = None
     spread = F.lit(deviation).cast("double")
     return fitted.filter(beyond(residual, F.lit(0.0), spread, threshold)).withColumn("zscore", residual / spread)

@@ -64,4 +64,6 @@ def _declared_value(declared: StructField) -> Column:
     text = field("record", declared.name, "string")
     if isinstance(declared.dataType, TimestampNTZType):
         return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-    return text
+    # A variant would print 17.0 as 17 and sort an object's keys, so such values are taken from the line.
+    is_plain = F.schema_of_variant(field("record", declared.name)).isin("STRING", "BIGINT")
+    return F.when(is_plain, text).when(text.isNotNull(), F.get_json_object("raw_line", f"$.{declared.name}"))

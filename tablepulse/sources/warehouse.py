@@ -73,9 +73,9 @@ class Table(_VersionedFolder):
         self._add_version(rows.write, in_use=self._versions()[-1:])
         return self.spark.read.schema(rows.schema).parquet(self.location())
 
-    def register(self, catalog_name: str) -> None:
-        """Make the current rows and column comments available to SQL as ``[database.]name``."""
-        identifier = ".".join(map(quoted, catalog_name.split(".")))
+    def register(self, database: str, name: str) -> None:
+        """Make the current rows and their column comments available to SQL, as a view in the catalog."""
+        identifier = f"{quoted(database)}.{quoted(name)}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS SELECT * FROM parquet.{quoted(self.location())}")
 
 

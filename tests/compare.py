@@ -53,3 +53,8 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     names, expected = run_sql(data_dir, statement)
     assert frame.columns == names
     assert_rows(frame, expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as it stands: the initial one, or the final adaptive one once the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
