@@ -40,6 +40,11 @@ def data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def largest_data_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.1"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.fresh(spark)
