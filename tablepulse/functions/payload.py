@@ -1,28 +1,50 @@
-"""Strict JSON parsing, and the numbers inside a parsed payload."""
+"""Strict JSON parsing, and the numbers inside a JSON payload."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tablepulse.functions.columns import column
 
 # Digits with an optional sign and fraction. More than 308 before the point would make a double infinite.
-_PLAIN_DECIMAL = r"\A-?[0-9]{1,308}(\.[0-9]+)?\z"
+_PLAIN_DECIMAL = r"-?[0-9]{1,308}+(?:\.[0-9]++)?+"
+
+# A JSON object of up to 16 different keys without nesting, escapes or exponents, as nearly every payload is.
+_STRING = r'"[^",\\\x00-\x1f]*+"'
+_UNREPEATED_KEY = rf"({_STRING})(?!(?:[^,]*+, ?+){{1,16}}?\1)"
+_SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+|true|false|null)"
+_FLAT_OBJECT = rf'\A\{{(?:{_UNREPEATED_KEY}: ?{_SCALAR}(?:, ?(?=")|\}}\z)){{1,16}}+\z'
+
+
+class PayloadNumber(NamedTuple):
+    """A top-level key, in which case matters, and the type that its number is rounded to."""
+
+    key: str
+    data_type: str
 
 
 def with_parsed_json(frame: DataFrame, source: str, target: str) -> DataFrame:
     """Parse the text column ``source`` into the variant ``target``; null unless it is one whole JSON value.
 
-    Spark's parser stops after the first value and would accept ``{"a": 1} junk``. The text is therefore
-    parsed as the first item of a list whose second item, the text's own hash, proves where it ended.
+    Spark's parser stops after the first value and would accept ``{"a": 1} junk``. Unless an object's only closing
+    brace ends the text, it is therefore parsed as the first item of a list whose second item, the text's own hash,
+    proves where it ended. An object that repeats a key is refused.
     """
-    seal = F.xxhash64(column(source))
-    sealed = F.concat(F.lit("["), column(source), F.lit(","), seal.cast("string"), F.lit("]"))
+    text = column(source)
+    ends_with_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    unsealed = F.variant_get("_sealed", "$[0]", "variant")
     return (
-        frame.withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn(target, F.when(is_whole, F.variant_get("_sealed", "$[0]", "variant")))
+        frame.withColumn("_sealed", F.when(~ends_with_object, sealed))
+        .withColumn(target, F.when(ends_with_object, F.try_parse_json(text)).when(is_whole, unsealed))
         .drop("_sealed")
     )
 
@@ -42,21 +64,41 @@ def field(payload: Column | str, key: str, data_type: str = "variant") -> Column
     return F.try_variant_get(payload, f'$["{key}"]', data_type)
 
 
-def number_field(payload: Column | str, key: str, data_type: str) -> Column:
-    """A JSON number or plain decimal string, rounded half away from zero to ``data_type``.
+def with_numbers(frame: DataFrame, source: str, numbers: Mapping[str, PayloadNumber]) -> DataFrame:
+    """Add a column for each of ``numbers``, read from the JSON text or variant in the column ``source``.
 
-    Anything else, such as ``"n/a"``, ``"1,049.00"`` or a number that the type cannot hold, gives null.
+    A JSON number or a plain decimal string is rounded half away from zero. Anything else, such as ``"n/a"``,
+    ``"1,049.00"``, a number that the type cannot hold or a payload that is not JSON, gives null.
+
+    Text that is a flat object is searched instead of parsed, at less than half the cost.
     """
-    text = field(payload, key, "string")
-    is_number = text.rlike(_PLAIN_DECIMAL) | ((json_type(field(payload, key)) == "number") & text.rlike("[0-9]"))
-    return F.when(is_number, text).try_cast(data_type)
+    payload = column(source)
+    if isinstance(frame.schema[source].dataType, VariantType):
+        return frame.withColumns({name: _parsed_number(payload, number) for name, number in numbers.items()})
+    is_flat = F.col("_irregular").isNull()
+    irregular = frame.withColumn("_irregular", F.when(~payload.rlike(_FLAT_OBJECT), payload))
+    searched = with_parsed_json(irregular, "_irregular", "_parsed").withColumns(
+        {name: _search_number(payload, number.key) for name, number in numbers.items()}
+    )
+    values = {
+        name: F.when(is_flat, _rounded(column(name), number)).otherwise(_parsed_number(F.col("_parsed"), number))
+        for name, number in numbers.items()
+    }
+    return searched.withColumns(values).drop("_irregular", "_parsed")
+
+
+def _search_number(flat_object: Column, key: str) -> Column:
+    found = F.regexp_extract(flat_object, rf'"{re.escape(key)}": ?("?)({_PLAIN_DECIMAL})\1[,}}]', 2)
+    return F.nullif(found, F.lit(""))
 
 
-def integer_field(payload: Column | str, key: str) -> Column:
-    """A payload number rounded to a ``bigint``; a direct cast would cut the fraction off."""
-    return number_field(payload, key, "decimal(19,0)").try_cast("bigint")
+def _parsed_number(payload: Column, number: PayloadNumber) -> Column:
+    text = field(payload, number.key, "string")
+    is_json_number = (json_type(field(payload, number.key)) == "number") & text.rlike("[0-9]")
+    return _rounded(F.when(text.rlike(rf"\A{_PLAIN_DECIMAL}\z") | is_json_number, text), number)
 
 
-def money_field(payload: Column | str, key: str) -> Column:
-    """A payload number rounded to two decimals."""
-    return number_field(payload, key, "decimal(18,2)")
+def _rounded(text: Column, number: PayloadNumber) -> Column:
+    """A direct cast to an integer would refuse a fraction, so that goes through a decimal."""
+    exact = text.try_cast("decimal(19,0)") if number.data_type == "bigint" else text
+    return exact.try_cast(number.data_type)

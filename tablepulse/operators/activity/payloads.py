@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.columns import column
 from tablepulse.functions.moments import beyond
 from tablepulse.functions.numbers import exceeds_percent
-from tablepulse.functions.payload import json_type, number_field
+from tablepulse.functions.payload import PayloadNumber, json_type, with_numbers
 from tablepulse.functions.times import month_label
 from tablepulse.operators.activity.selection import TIME, activity_month, having
 from tablepulse.operators.anomalies.findings import Thresholds
@@ -17,12 +18,13 @@ from tablepulse.operators.anomalies.grouped import zscore_outliers_by_group
 from tablepulse.operators.anomalies.numeric import Baseline, cell_baseline, violated_baselines
 from tablepulse.operators.cells import column_name, numeric_cells
 from tablepulse.runtime import materialize
-from tablepulse.sources.activity import CART, PAYLOAD, PURCHASE, VIEW, check_payload, parse_payload
+from tablepulse.sources.activity import CART, PAYLOAD, PURCHASE, VIEW, check_payload
 
 
 def _stored_numbers(log: DataFrame, keys: Sequence[str], *keep: Column | str) -> DataFrame:
     """Payload numbers as a narrow stored table. A check reads them twice, and parsing is what costs."""
-    return materialize(parse_payload(log).select(*keep, *[number_field(PAYLOAD, key, "double").alias(key) for key in keys]))
+    numbers = with_numbers(log, PAYLOAD, {key: PayloadNumber(key, "double") for key in keys})
+    return materialize(numbers.select(*keep, *map(column, keys)))
 
 
 def payload_field_anomalies(

@@ -6,22 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import evaluated_once
-from tablepulse.functions.payload import integer_field, money_field
+from tablepulse.functions.payload import PayloadNumber, with_numbers
 from tablepulse.functions.times import month_label
 from tablepulse.operators.activity.selection import TIME, activity_month, having
 from tablepulse.operators.ordering import top_placed, top_ranked
-from tablepulse.sources.activity import PAYLOAD, PURCHASE, VIEW, parse_payload
+from tablepulse.sources.activity import PAGE_VIEWS, PAYLOAD, PRICE, PURCHASE, QUANTITY, VIEW
 
 
-def product_viewers(log: DataFrame, activity_type: str = VIEW, key: str = "pageViews") -> DataFrame:
+def product_viewers(log: DataFrame, activity_type: str = VIEW, key: str = PAGE_VIEWS.key) -> DataFrame:
     """One row per month, product and viewer, with the sum of the payload's ``key`` as ``page_views``.
 
     Grouping by viewer first spreads a best seller's rows over all tasks.
     """
+    viewed = log.filter(F.col("activity_type") == activity_type)
     return (
-        parse_payload(log.filter(F.col("activity_type") == activity_type))
+        with_numbers(viewed, PAYLOAD, {"page_views": PayloadNumber(key, "bigint")})
         .groupBy(activity_month(), "product_id", "user_id")
-        .agg(F.try_sum(integer_field(PAYLOAD, key)).alias("page_views"))
+        .agg(F.try_sum("page_views").alias("page_views"))
     )
 
 
@@ -34,7 +35,7 @@ def sum_viewers(viewers: DataFrame) -> DataFrame:
     )
 
 
-def product_view_stats(log: DataFrame, activity_type: str = VIEW, key: str = "pageViews") -> DataFrame:
+def product_view_stats(log: DataFrame, activity_type: str = VIEW, key: str = PAGE_VIEWS.key) -> DataFrame:
     """Distinct viewers and page views of each product and month; null months and products are groups too.
 
     Payloads without a usable number are ignored, and with nothing to sum the page views are null.
@@ -70,10 +71,12 @@ def top_products_columns(log: DataFrame, k: int = 3) -> DataFrame:
 
 def top_products_by_revenue(log: DataFrame, k: int = 3) -> DataFrame:
     """The products ranked at most ``k`` in their month by the payload's price times quantity, ties kept."""
-    sale = F.struct(money_field(PAYLOAD, "price").alias("price"), integer_field(PAYLOAD, "quantity").alias("quantity"))
-    purchases = parse_payload(having(log.filter(F.col("activity_type") == PURCHASE), "product_id", TIME))
+    purchases = having(log.filter(F.col("activity_type") == PURCHASE), "product_id", TIME)
     sales = (
-        having(evaluated_once(purchases.withColumn("sale", sale), "sale"), "sale.price", "sale.quantity")
+        with_numbers(purchases, PAYLOAD, {"price": PRICE, "quantity": QUANTITY})
+        .withColumn("sale", F.struct("price", "quantity"))
+        .transform(evaluated_once, "sale")
+        .transform(having, "sale.price", "sale.quantity")
         .groupBy(activity_month(), "product_id")
         .agg(
             F.try_sum(F.col("sale.price") * F.col("sale.quantity").cast("decimal(19,0)")).alias("revenue"),

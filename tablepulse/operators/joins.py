@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablepulse.functions.columns import quoted
-from tablepulse.runtime import materialize, shuffle_partitions
+from tablepulse.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.tablepulse.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tablepulse.hotKeyRows"
@@ -66,14 +66,10 @@ class Lookup:
 
     @classmethod
     def store(cls, frame: DataFrame) -> Lookup:
-        """Compute ``frame`` once and measure it."""
-        return cls.measure(materialize(frame))
-
-    @classmethod
-    def measure(cls, stored: DataFrame) -> Lookup:
-        """Measure a table that is already stored."""
-        row_size = " + ".join(_size_sql(field) for field in stored.schema)
-        return cls(stored, stored.selectExpr(f"sum({row_size})").first()[0] or 0)
+        """Compute ``frame`` once, measuring it on the way."""
+        measured = Observation()
+        size = F.expr(f"nvl(sum({' + '.join(map(_size_sql, frame.schema))}), 0) AS size")
+        return cls(checkpoint(frame.observe(measured, size)), measured.get["size"])
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same lookup with columns renamed, given as ``old="new"``."""

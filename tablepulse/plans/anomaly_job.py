@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import small_table
-from tablepulse.operators.anomalies.findings import Thresholds, no_findings
+from tablepulse.operators.anomalies.findings import REPORT_SCHEMA, Thresholds, no_findings
 from tablepulse.operators.anomalies.review import ALERT_MESSAGE, report_name
 from tablepulse.operators.anomalies.scan import detect_anomalies
 from tablepulse.operators.anomalies.watched import WatchedTable
@@ -61,7 +61,7 @@ def write_anomaly_report(warehouse: Warehouse, report: DataFrame, table_name: st
 def read_report(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
     """A run's saved findings, each led by the ``report_table`` it is in. A clean run has none."""
     name = outcome.report_table
-    findings = warehouse.table(name).read() if name else no_findings(warehouse.spark)
+    findings = warehouse.table(name).read(REPORT_SCHEMA) if name else no_findings(warehouse.spark)
     return findings.select(F.lit(name).cast("string").alias("report_table"), "*")
 
 

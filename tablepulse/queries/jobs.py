@@ -21,7 +21,7 @@ from tablepulse.sources.warehouse import Warehouse
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with its declared types, and the payload's price, quantity and page views as columns."""
-    return activity.with_payload_fields(activity.activity_log(shop.log(spark, data_dir)))
+    return activity.with_payload_fields(activity.conform(shop.log(spark, data_dir)))
 
 
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

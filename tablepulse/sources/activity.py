@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, VariantType
 
 from tablepulse.functions.columns import column, evaluated_once
-from tablepulse.functions.payload import integer_field, money_field, with_parsed_json
+from tablepulse.functions.payload import PayloadNumber, with_numbers, with_parsed_json
 from tablepulse.functions.times import wall_clock
 
 PAYLOAD = "activity_details"
@@ -17,6 +17,11 @@ PAYLOAD = "activity_details"
 # The activity types that the reports give a meaning to.
 LOGIN, VIEW, CART, PURCHASE = "login", "view_product", "add_to_cart", "purchase"
 
+# The payload keys that the reports read.
+PRICE = PayloadNumber("price", "decimal(18,2)")
+QUANTITY = PayloadNumber("quantity", "bigint")
+PAGE_VIEWS = PayloadNumber("pageViews", "bigint")
+
 LOG_SCHEMA = StructType(
     [
         StructField("user_id", StringType(), metadata={"comment": "Who acted; compared exactly as written"}),
@@ -46,26 +51,17 @@ def _conformed(source: Column, found: StructField, declared: StructField) -> Col
     return source.alias(declared.name, metadata=declared.metadata)
 
 
-def parse_payload(log: DataFrame) -> DataFrame:
-    """Make the payload readable by key if it is still text. Invalid JSON becomes null."""
+def activity_log(raw: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
+    """Raw events as the typed, commented log. Every row is kept; a payload that is not JSON becomes null."""
+    log = conform(raw, columns)
     if isinstance(log.schema[PAYLOAD].dataType, VariantType):
         return log
     return with_parsed_json(log, PAYLOAD, PAYLOAD).withMetadata(PAYLOAD, LOG_SCHEMA[PAYLOAD].metadata)
 
 
-def activity_log(raw: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Raw events as the typed, commented log, with every row kept."""
-    return parse_payload(conform(raw, columns))
-
-
 def with_payload_fields(log: DataFrame) -> DataFrame:
     """Replace the payload by its ``price``, ``quantity`` and ``page_views``; null where it has no usable number."""
-    fields = {
-        "price": money_field(PAYLOAD, "price"),
-        "quantity": integer_field(PAYLOAD, "quantity"),
-        "page_views": integer_field(PAYLOAD, "pageViews"),
-    }
-    return parse_payload(log).withColumns(fields).drop(PAYLOAD)
+    return with_numbers(log, PAYLOAD, {"price": PRICE, "quantity": QUANTITY, "page_views": PAGE_VIEWS}).drop(PAYLOAD)
 
 
 def check_payload(events: DataFrame) -> DataFrame:

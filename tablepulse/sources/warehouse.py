@@ -64,14 +64,15 @@ class Table(_VersionedFolder):
             raise FileNotFoundError(f"No table has been saved at {self.path}")
         return f"{self.path}/{versions[-1]}"
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.spark.read.parquet(self.location())
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows. Giving the ``schema`` saves Spark a job to find it."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.location())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Create the table or replace its rows, and return them as read back."""
         self._add_version(rows.write, in_use=self._versions()[-1:])
-        return self.spark.read.schema(rows.schema).parquet(self.location())
+        return self.read(rows.schema)
 
     def register(self, database: str, name: str) -> None:
         """Make the current rows and their column comments available to SQL, as a view in the catalog."""

@@ -66,37 +66,77 @@ class MonthlyActiveUsers(LiveReport):
             .agg(F.count_if("is_user").alias("mau"), F.count_if(~F.col("is_user")).alias("total_activity_cnt"))
         )
 
-    def report(self, totals: DataFrame) -> DataFrame:
-        return with_average(totals).drop("month_start")
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
+        return with_average(emitted).drop("month_start")
 
 
 class NewUserRetention(LiveReport):
-    """New-user retention. The state is each user's set of active months, so a late event can change their cohort."""
+    """New-user retention, where a late event can move a user to an earlier cohort.
+
+    The state is each user's active months. A batch emits only the users who gained one; they are taken out of the
+    saved figures as they were and put back as they are now, so its cost does not grow with the number of users.
+    """
+
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, name: str = "live_new_user_retention") -> None:
         super().__init__(warehouse, name)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return attributable(conform(stream)).groupBy("user_id").agg(F.collect_set(activity_month()).alias("months"))
+        active = attributable(conform(stream)).select("user_id", activity_month())
+        # On a stream this is the batch's start time: the same for all its rows, and again if the batch is replayed.
+        batch_time = F.current_timestamp()
+        known_before = F.filter("months", lambda month: month["added"] != F.col("now"))
+        return (
+            first_arrivals(active, active.columns)
+            .withColumn("added", batch_time)
+            .groupBy("user_id")
+            .agg(F.collect_list(F.struct("month_start", "added")).alias("months"))
+            .withColumn("now", batch_time)
+            .select(known_before["month_start"].alias("before"), F.col("months.month_start").alias("after"))
+        )
 
-    def report(self, totals: DataFrame) -> DataFrame:
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
         cohort = F.array_min("months")
-        retained = F.count_if(F.array_contains("months", F.add_months(cohort, 1))).alias("retained_users")
-        return cohort_figures(totals.groupBy(cohort.alias("month_start")).agg(F.count("*").alias("new_users"), retained))
+        is_retained = F.array_contains("months", F.add_months(cohort, 1))
+        changes = emitted.selectExpr("stack(2, before, -1L, after, 1L) AS (months, sign)").select(
+            cohort.alias("month_start"),
+            F.col("sign").alias("new_users"),
+            F.when(is_retained, F.col("sign")).otherwise(0).alias("retained_users"),
+            F.lit(None).cast("bigint").alias("batch_id"),
+        )
+        # Saved rows name the last batch that they include, so a replayed batch leaves them as they are.
+        includes_batch = F.col("batch_id") == batch_id
+        totals = [
+            F.coalesce(F.sum(F.when(includes_batch, F.col(name))), F.sum(name)).alias(name)
+            for name in ("new_users", "retained_users")
+        ]
+        cohorts = self._with_saved(having(changes, "month_start")).groupBy("month_start")
+        return cohorts.agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
+
+    def read(self) -> DataFrame:
+        return cohort_figures(super().read())
 
 
 class TopProducts(LiveReport):
-    """The products ranked at most ``k`` in each month by exact distinct viewers, ties kept."""
+    """The products ranked at most ``k`` in each month by exact distinct viewers, ties kept.
+
+    Viewer counts only rise, so a batch needs to rank just the saved leaders and the products that gained viewers.
+    """
+
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, name: str = "live_top_products", k: int = 3) -> None:
         super().__init__(warehouse, name)
         self.k = k
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        viewers = views(conform(stream), "user_id", "product_id", TIME).select(activity_month(), "product_id", "user_id")
+        viewed = views(conform(stream), "user_id", "product_id", TIME)
+        viewers = viewed.select(activity_month(), "product_id", "user_id")
         first_views = first_arrivals(viewers, viewers.columns)
         return first_views.groupBy("month_start", "product_id").agg(F.count("*").alias("unique_viewers"))
 
-    def report(self, totals: DataFrame) -> DataFrame:
-        labelled = totals.select(month_label("month_start").alias("year_month"), "product_id", "unique_viewers")
-        return top_products_by_viewers(labelled, self.k)
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
+        risen = emitted.select(month_label("month_start").alias("year_month"), "product_id", "unique_viewers")
+        contenders = self._with_saved(risen).groupBy("year_month", "product_id")
+        return top_products_by_viewers(contenders.agg(F.max("unique_viewers").alias("unique_viewers")), self.k)

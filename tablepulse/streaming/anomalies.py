@@ -88,8 +88,8 @@ class MonthlyChecks(LiveReport):
         self._columns = table.checked_columns()
         return monthly_counts(table, self._columns)
 
-    def report(self, totals: DataFrame) -> DataFrame:
-        return monthly_findings(totals, self._columns, self.thresholds)
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
+        return monthly_findings(emitted, self._columns, self.thresholds)
 
 
 class VolumeWindows(LiveReport):
@@ -117,11 +117,11 @@ class VolumeWindows(LiveReport):
             .agg(F.count("*").alias("row_count"), F.count_if("is_late").alias("late_count"))
         )
 
-    def report(self, totals: DataFrame) -> DataFrame:
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
         same_hour = Window.partitionBy(F.hour("window_start")).orderBy("window_start")
         is_adjacent = F.lag("window_start").over(same_hour) == F.col("window_start") - _one_day()
         return (
-            totals.select(F.col("window.start").alias("window_start"), "row_count", "late_count")
+            emitted.select(F.col("window.start").alias("window_start"), "row_count", "late_count")
             .withColumn("previous_count", F.when(is_adjacent, F.lag("row_count").over(same_hour)).otherwise(0))
             .withColumn("shifted", moved_over(F.col("row_count"), F.col("previous_count"), self.threshold_pct))
         )

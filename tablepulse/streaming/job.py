@@ -58,10 +58,10 @@ class StreamJob(ABC):
 
 
 class LiveReport(StreamJob):
-    """A small table that is derived anew from a running aggregate after each batch.
+    """A small table that is replaced after each batch, which also withdraws the rows that no longer hold."""
 
-    Replacing it whole withdraws rows that no longer hold and makes a replayed batch harmless.
-    """
+    # An aggregate with a row per month or window is emitted whole. One that grows with the data must use "update".
+    output_mode = "complete"
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         super().__init__(warehouse, name)
@@ -72,14 +72,17 @@ class LiveReport(StreamJob):
         """The streaming aggregation that Spark keeps in its state store."""
 
     @abstractmethod
-    def report(self, totals: DataFrame) -> DataFrame:
-        """The table's rows, given the whole aggregate."""
+    def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
+        """The table's new rows. They must be the same if Spark replays a batch that has already been saved."""
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {self.name: self.aggregate(stream).writeStream.outputMode("complete").foreachBatch(self._save)}
+        return {self.name: self.aggregate(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._save)}
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _save(self, totals: DataFrame, _batch_id: int) -> None:
-        self._table.replace(self.report(totals))
+    def _with_saved(self, rows: DataFrame) -> DataFrame:
+        return rows.unionByName(self._table.read(rows.schema)) if self._table.exists() else rows
+
+    def _save(self, emitted: DataFrame, batch_id: int) -> None:
+        self._table.replace(self.report(emitted, batch_id))

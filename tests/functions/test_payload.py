@@ -1,8 +1,12 @@
-from decimal import Decimal
+import json
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from tablepulse.functions.payload import field, integer_field, json_type, money_field, number_field, with_parsed_json
+from tablepulse.functions.payload import PayloadNumber, field, json_type, with_numbers, with_parsed_json
 from tests.samples import table
 
 
@@ -11,8 +15,20 @@ def read(spark, texts, expression):
     return [row[0] for row in parsed.select(expression).collect()]
 
 
-def read_values(spark, values, expression):
-    return dict(zip(values, read(spark, [f'{{"n": {value}}}' for value in values], expression)))
+def objects_with(values):
+    return [f'{{"n": {value}}}' for value in values]
+
+
+@pytest.fixture(params=["text", "parsed"])
+def numbers(spark, request):
+    """Reads the key ``n`` of some payloads, from their text or after they have been parsed."""
+
+    def read_numbers(texts, data_type):
+        payloads = with_parsed_json(table(spark, zip(texts), "text string"), "text", "parsed")
+        found = with_numbers(payloads, request.param, {"n": PayloadNumber("n", data_type)})
+        return [row.n for row in found.select("n").collect()]
+
+    return read_numbers
 
 
 def test_whole_json_values_are_parsed(spark):
@@ -23,28 +39,59 @@ def test_whole_json_values_are_parsed(spark):
 def test_anything_else_is_null(spark):
     # Deliberately corrupted payloads, made up for the test.
     texts = [None, "", " ", '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "1, 2", "1]", "1, 2] x", "{'a': 1}", "NaN"]
-    assert not any(read(spark, texts, F.col("payload").isNotNull()))
+    assert not any(read(spark, [*texts, '{"a": 1}}', '{"a": "}', "1 }"], F.col("payload").isNotNull()))
 
 
-def test_integers_round_half_away_from_zero(spark):
-    expected = {"7": 7, '"7"': 7, '"007"': 7, '"2.5"': 3, "-2.5": -3, "2.4999": 2, "1e2": 100, str(2**63 - 1): 2**63 - 1}
-    assert read_values(spark, expected, integer_field("payload", "n")) == expected
+def test_integers_round_half_away_from_zero(numbers):
+    expected = {"7": 7, '"7"': 7, '"007"': 7, '"2.5"': 3, "-2.5": -3, "2.4999": 2, "1e2": 100, 2**63 - 1: 2**63 - 1}
+    assert numbers(objects_with(expected), "bigint") == list(expected.values())
 
 
-def test_other_values_are_not_numbers(spark):
+def test_other_values_are_not_numbers(numbers):
     values = ['"n/a"', '""', '"1,049.00"', '"1e2"', '" 5"', '"5\\n"', '"NaN"', '"٣"', "true", "null", "[1]", "1e999"]
-    assert set(read_values(spark, values, number_field("payload", "n", "double")).values()) == {None}
+    assert set(numbers(objects_with(values), "double")) == {None}
+
+
+def test_numbers_too_large_for_their_type_are_null(numbers):
+    assert set(numbers(objects_with([2**63, "1e30", f'"{"9" * 50}"']), "bigint")) == {None}
+    assert set(numbers(objects_with([f'"{"9" * 400}"', "9" * 400]), "double")) == {None}
+    assert numbers(objects_with(["1e16", "1.005"]), "decimal(18,2)") == [None, Decimal("1.01")]
+
+
+def test_only_top_level_keys_in_the_same_case_count(numbers):
+    texts = ['{"N": 1}', '{"inner": {"n": 2}}', '[{"n": 3}]', '{"inner": {"n": 4}, "n": 5}', '{"a\\"n": 6, "nn": 7}']
+    assert numbers(texts, "bigint") == [None, None, None, 5, None]
+
+
+def test_a_number_is_found_after_thousands_of_keys_and_a_long_text(numbers):
+    payload = {**{f"key {index}": index for index in range(5000)}, "comment": "x" * 100_000, "n": "8"}
+    assert numbers([json.dumps(payload)], "bigint") == [8]
+
+
+def without_repeated_keys(members):
+    return dict(members) if len(dict(members)) == len(members) else None
 
 
-def test_numbers_too_large_for_their_type_are_null(spark):
-    assert set(read_values(spark, [str(2**63), "1e30", f'"{"9" * 50}"'], integer_field("payload", "n")).values()) == {None}
-    assert read_values(spark, [f'"{"9" * 400}"'], number_field("payload", "n", "double")) == {f'"{"9" * 400}"': None}
-    assert read_values(spark, ["1e16", "1.005"], money_field("payload", "n")) == {"1e16": None, "1.005": Decimal("1.01")}
+def plainly_read(text):
+    try:
+        value = json.loads(text, parse_float=Decimal, parse_int=Decimal, object_pairs_hook=without_repeated_keys)["n"]
+    except (ValueError, KeyError, TypeError):
+        return None
+    is_number = isinstance(value, Decimal) or (isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value))
+    return int(Decimal(value).to_integral_value(ROUND_HALF_UP)) if is_number and abs(Decimal(value)) < 2**63 else None
 
 
-def test_only_top_level_keys_in_the_same_case_count(spark):
-    texts = ['{"N": 1}', '{"inner": {"n": 2}}', '[{"n": 3}]', '{"inner": {"n": 4}, "n": 5}']
-    assert read(spark, texts, integer_field("payload", "n")) == [None, None, None, 5]
+def test_damaged_payloads_are_read_as_python_reads_them(numbers):
+    # Payloads made up for the test, each with a character or two deliberately corrupted.
+    intact = ['{"a": "x", "n": "12.5", "b": null}', '{"n":-3.5,"a":true}', '{"a": 0, "n": 7}']
+    draw, texts = random.Random(3), ['{"a": 1, "n": 2, "a": 3}']
+    for _ in range(3000):
+        characters = list(draw.choice(intact))
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(characters) + 1)
+            characters[place : place + draw.randint(0, 1)] = draw.choice(["", *'{}[]":,. \t\n\\-+0en'])
+        texts.append("".join(characters))
+    assert dict(zip(texts, numbers(texts, "bigint"))) == {text: plainly_read(text) for text in texts}
 
 
 def test_json_types(spark):
@@ -58,4 +105,4 @@ def test_json_types(spark):
         '[1, "a"]': "array",
         '{"a(": 1.5}': "object",
     }
-    assert read_values(spark, expected, json_type(field("payload", "n"))) == expected
+    assert read(spark, objects_with(expected), json_type(field("payload", "n"))) == list(expected.values())

@@ -1,6 +1,7 @@
 """Each step uses a new job object, as a restarted process would, and checks the table saved so far."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -42,17 +43,32 @@ def test_a_replayed_batch_adds_no_activities(spark, warehouse, monkeypatch):
     assert_rows(MonthlyActiveUsers(warehouse).backfill([rows]), [("2024-01", 1, 4, 4), (None, 0, 2, None)])
 
 
+def logins(spark, *user_days):
+    return [log_of(spark, [activity(user, day) for user, day in user_days])]
+
+
 def test_a_late_event_moves_a_user_to_an_earlier_cohort(spark, warehouse):
-    assert_rows(NewUserRetention(warehouse).backfill([log_of(spark, [activity("a", "2024-02-05")])]), [("2024-02", 1, 0, 0)])
-    assert_rows(NewUserRetention(warehouse).backfill([log_of(spark, [activity("a", "2024-01-05")])]), [("2024-01", 1, 1, 1)])
+    assert_rows(NewUserRetention(warehouse).backfill(logins(spark, ("a", "2024-02-05"))), [("2024-02", 1, 0, 0)])
+    assert_rows(NewUserRetention(warehouse).backfill(logins(spark, ("a", "2024-01-05"))), [("2024-01", 1, 1, 1)])
+
+
+def test_a_replayed_batch_corrects_the_cohorts_once(spark, warehouse, monkeypatch):
+    NewUserRetention(warehouse).backfill(logins(spark, ("a", "2024-02-05"), ("b", "2023-06-05"), (None, None)))
+    fail_once_after(monkeypatch, Table, "replace")
+    with pytest.raises(StreamingQueryException):
+        NewUserRetention(warehouse).backfill(logins(spark, ("a", "2024-01-05"), ("c", "2024-01-05")))
+    cohorts = NewUserRetention(warehouse).backfill(logins(spark, ("c", "2024-01-06")))
+    assert_rows(cohorts, [("2023-06", 1, 0, 0), ("2024-01", 2, 1, Decimal("0.5"))])
 
 
-def test_a_product_that_falls_back_leaves_the_ranking(spark, warehouse):
-    def views_by(*pairs):
-        return [log_of(spark, [view(user, "2024-01-05", product) for user, product in pairs])]
+def test_a_product_leaves_the_ranking_and_comes_back_with_all_its_viewers(spark, warehouse):
+    def leaders_after(*pairs):
+        batch = log_of(spark, [view(user, "2024-01-05", product) for user, product in pairs])
+        return TopProducts(warehouse, k=1).backfill([batch])
 
-    assert_rows(TopProducts(warehouse, k=1).backfill(views_by("aP", "aQ")), [("2024-01", "P", 1, 1), ("2024-01", "Q", 1, 1)])
-    assert_rows(TopProducts(warehouse, k=1).backfill(views_by("aP", "bQ")), [("2024-01", "Q", 2, 1)])
+    assert_rows(leaders_after("aP", "aQ"), [("2024-01", "P", 1, 1), ("2024-01", "Q", 1, 1)])
+    assert_rows(leaders_after("aP", "bQ"), [("2024-01", "Q", 2, 1)])
+    assert_rows(leaders_after("cP", "dP"), [("2024-01", "P", 3, 1)])
 
 
 def test_a_finding_is_withdrawn_when_later_rows_clear_it(spark, warehouse):
