@@ -1,4 +1,4 @@
-"""Scan a table for anomalies, load activity, write the monthly report or run a ready-made query."""
+"""Scan a table for anomalies, load activity, write the monthly report, follow a stream or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -17,13 +17,20 @@ from tablepulse.operators.activity.summary import RETENTION_FORMATS, user_activi
 from tablepulse.operators.anomalies.findings import Thresholds
 from tablepulse.plans.activity_load import LOG_TABLE, SUMMARY_TABLE, load_activity_files, load_activity_log
 from tablepulse.plans.anomaly_job import run_anomaly_job
-from tablepulse.queries import checks, diagnostics, estimates, jobs, models, products, streams, users
+from tablepulse.queries import causes, checks, diagnostics, estimates, jobs, models, products, streams, users
 from tablepulse.session import build_session
 from tablepulse.sources.activity import conform
 from tablepulse.sources.datasets import read_table
 from tablepulse.sources.warehouse import Warehouse
-
-_QUERY_MODULES = (users, products, checks, diagnostics, jobs, streams, estimates, models)
+from tablepulse.streaming.activity import ActivityLoad, MonthlyActiveUsers, NewUserRetention, TopProducts
+
+_QUERY_MODULES = (users, products, checks, diagnostics, causes, jobs, streams, estimates, models)
+_STREAM_JOBS = {
+    "load": ActivityLoad,
+    "active-users": MonthlyActiveUsers,
+    "retention": NewUserRetention,
+    "top-products": TopProducts,
+}
 _REFUSED = 2
 
 
@@ -82,6 +89,18 @@ def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
     saved.orderBy("year_month", ascending=False).show(options.show, truncate=False)
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = _STREAM_JOBS[options.job](Warehouse(spark, options.warehouse))
+    reader = spark.readStream.schema(spark.read.parquet(options.source).schema)
+    arrivals = reader.option("maxFilesPerTrigger", options.files_per_batch).parquet(options.source)
+    if options.every:
+        job.start(arrivals, processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(arrivals)
+        job.read().show(options.show, truncate=False)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = ready_made_queries()[options.name](spark, options.data_dir)
     if options.output:
@@ -124,6 +143,14 @@ def _parser() -> argparse.ArgumentParser:
     summarize.add_argument("--retention-format", choices=RETENTION_FORMATS, default="percent")
     summarize.set_defaults(run=_summarize)
 
+    stream = commands.add_parser("stream", parents=[printing], help="keep a table current as activity files arrive")
+    stream.add_argument("job", choices=_STREAM_JOBS)
+    stream.add_argument("--source", required=True, help="folder that Parquet files of activity arrive in")
+    stream.add_argument("--warehouse", required=True, help="shared folder for the table and its checkpoint")
+    stream.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.set_defaults(run=_stream)
+
     query = commands.add_parser("query", parents=[printing], help="run a ready-made query on the shop's tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data-dir", required=True)

@@ -31,6 +31,11 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def count_product(left: str, right: str) -> Column:
+    """The exact product of two count columns, which can overflow a ``bigint`` from three billion rows on."""
+    return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
+
+
 def ratio(numerator: Column, denominator: Column, scale: int = 6) -> Column:
     """An integer divided by a count, rounded once, half away from zero; null if the count is 0."""
     unit = 10**scale

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,13 +12,7 @@ from pyspark.sql.types import VariantType
 from tablepulse.functions.columns import column
 
 # Digits with an optional sign and fraction. More than 308 before the point would make a double infinite.
-_PLAIN_DECIMAL = r"-?[0-9]{1,308}+(?:\.[0-9]++)?+"
-
-# A JSON object of up to 16 different keys without nesting, escapes or exponents, as nearly every payload is.
-_STRING = r'"[^",\\\x00-\x1f]*+"'
-_UNREPEATED_KEY = rf"({_STRING})(?!(?:[^,]*+, ?+){{1,16}}?\1)"
-_SCALAR = rf"(?:{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+|true|false|null)"
-_FLAT_OBJECT = rf'\A\{{(?:{_UNREPEATED_KEY}: ?{_SCALAR}(?:, ?(?=")|\}}\z)){{1,16}}+\z'
+_PLAIN_DECIMAL = r"\A-?[0-9]{1,308}(\.[0-9]+)?\z"
 
 
 class PayloadNumber(NamedTuple):
@@ -30,13 +23,15 @@ class PayloadNumber(NamedTuple):
 
 
 def with_parsed_json(frame: DataFrame, source: str, target: str) -> DataFrame:
-    """Parse the text column ``source`` into the variant ``target``; null unless it is one whole JSON value.
+    """Add the column ``source`` as the variant ``target``. Text gives null unless it is one whole JSON value.
 
     Spark's parser stops after the first value and would accept ``{"a": 1} junk``. Unless an object's only closing
     brace ends the text, it is therefore parsed as the first item of a list whose second item, the text's own hash,
     proves where it ended. An object that repeats a key is refused.
     """
     text = column(source)
+    if isinstance(frame.schema[source].dataType, VariantType):
+        return frame.withColumn(target, text)
     ends_with_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -69,36 +64,14 @@ def with_numbers(frame: DataFrame, source: str, numbers: Mapping[str, PayloadNum
 
     A JSON number or a plain decimal string is rounded half away from zero. Anything else, such as ``"n/a"``,
     ``"1,049.00"``, a number that the type cannot hold or a payload that is not JSON, gives null.
-
-    Text that is a flat object is searched instead of parsed, at less than half the cost.
     """
-    payload = column(source)
-    if isinstance(frame.schema[source].dataType, VariantType):
-        return frame.withColumns({name: _parsed_number(payload, number) for name, number in numbers.items()})
-    is_flat = F.col("_irregular").isNull()
-    irregular = frame.withColumn("_irregular", F.when(~payload.rlike(_FLAT_OBJECT), payload))
-    searched = with_parsed_json(irregular, "_irregular", "_parsed").withColumns(
-        {name: _search_number(payload, number.key) for name, number in numbers.items()}
-    )
-    values = {
-        name: F.when(is_flat, _rounded(column(name), number)).otherwise(_parsed_number(F.col("_parsed"), number))
-        for name, number in numbers.items()
-    }
-    return searched.withColumns(values).drop("_irregular", "_parsed")
+    values = {name: _number(F.col("_parsed"), number) for name, number in numbers.items()}
+    return with_parsed_json(frame, source, "_parsed").withColumns(values).drop("_parsed")
 
 
-def _search_number(flat_object: Column, key: str) -> Column:
-    found = F.regexp_extract(flat_object, rf'"{re.escape(key)}": ?("?)({_PLAIN_DECIMAL})\1[,}}]', 2)
-    return F.nullif(found, F.lit(""))
-
-
-def _parsed_number(payload: Column, number: PayloadNumber) -> Column:
+def _number(payload: Column, number: PayloadNumber) -> Column:
     text = field(payload, number.key, "string")
     is_json_number = (json_type(field(payload, number.key)) == "number") & text.rlike("[0-9]")
-    return _rounded(F.when(text.rlike(rf"\A{_PLAIN_DECIMAL}\z") | is_json_number, text), number)
-
-
-def _rounded(text: Column, number: PayloadNumber) -> Column:
-    """A direct cast to an integer would refuse a fraction, so that goes through a decimal."""
-    exact = text.try_cast("decimal(19,0)") if number.data_type == "bigint" else text
-    return exact.try_cast(number.data_type)
+    digits = F.when(text.rlike(_PLAIN_DECIMAL) | is_json_number, text)
+    # A direct cast to an integer would refuse a fraction instead of rounding it.
+    return (digits.try_cast("decimal(19,0)") if number.data_type == "bigint" else digits).try_cast(number.data_type)

@@ -62,7 +62,8 @@ def _busy_overlap() -> Column:
 
 def _count_shared(pairs: DataFrame) -> DataFrame:
     """Add up each pair's ordinary ``users`` and the busy accounts that both products have."""
-    counted = pairs.select("one.*", "other.*", "users").toDF("a", "a_viewers", "a_mask", "b", "b_viewers", "b_mask", "n")
+    names = ("a", "a_viewers", "a_mask", "b", "b_viewers", "b_mask", "n")
+    counted = pairs.select("one.*", "other.*", "users").toDF(*names)
     return (
         counted.groupBy("a", "a_viewers", "b", "b_viewers", F.expr("bit_count(a_mask & b_mask) AS busy"))
         .agg(F.sum("n").alias("ordinary"))
@@ -137,7 +138,8 @@ def product_view_groups(
         links = links.union(_busy_links(audiences, rule))
     components = materialize(connected_components(links).toDF("product_id", "component"))
     groups = components.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("size"))
-    return audiences.products.frame.join(Lookup.store(groups).attach(components, ["component"]), "product_id", "left").select(
+    grouped = Lookup.store(groups).attach(components, ["component"])
+    return audiences.products.frame.join(grouped, "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

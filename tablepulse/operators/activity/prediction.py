@@ -46,11 +46,9 @@ def _fit_return_probability(earlier: DataFrame, cutoff: date) -> Column:
     users, retained = earlier.agg(F.count("*"), F.count_if("retained")).first()
     if retained in (0, users):
         return F.lit((retained + 1) / (users + 2))
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4).fit(
-        examples.select(
-            array_to_vector(F.array(*features)).alias("features"), F.col("retained").cast("int").alias("label"), "weight"
-        )
-    )
+    vector, label = array_to_vector(F.array(*features)).alias("features"), F.col("retained").cast("int").alias("label")
+    learner = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
+    model = learner.fit(examples.select(vector, label, "weight"))
     terms = [feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist())]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

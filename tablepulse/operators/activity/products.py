@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tablepulse.functions.columns import evaluated_once
 from tablepulse.functions.payload import PayloadNumber, with_numbers
 from tablepulse.functions.times import month_label
-from tablepulse.operators.activity.selection import TIME, activity_month, having
+from tablepulse.operators.activity.selection import TIME, activity_month, having, views
 from tablepulse.operators.ordering import top_placed, top_ranked
 from tablepulse.sources.activity import PAGE_VIEWS, PAYLOAD, PRICE, PURCHASE, QUANTITY, VIEW
 
+_PRODUCT_MONTH = ("month_start", "product_id")
+_LEADER_BUCKETS = 2**20
+
 
 def product_viewers(log: DataFrame, activity_type: str = VIEW, key: str = PAGE_VIEWS.key) -> DataFrame:
     """One row per month, product and viewer, with the sum of the payload's ``key`` as ``page_views``.
@@ -48,6 +51,35 @@ def top_products_by_viewers(stats: DataFrame, k: int = 3) -> DataFrame:
     return top_ranked(stats, ["year_month"], [F.desc("unique_viewers")], k)
 
 
+def most_viewed_products(log: DataFrame, k: int = 3) -> DataFrame:
+    """``top_products_by_viewers`` straight from the log, parsing the payloads of the ranked products only."""
+    return _with_page_views(top_ranked(_viewer_counts(log), ["month_start"], [F.desc("unique_viewers")], k), "rnk", log)
+
+
+def _viewer_counts(log: DataFrame) -> DataFrame:
+    return views(log).groupBy(activity_month(), "product_id").agg(F.count_distinct("user_id").alias("unique_viewers"))
+
+
+def _with_page_views(leaders: DataFrame, standing: str, log: DataFrame) -> DataFrame:
+    """Parsing costs several times as much as the ranking, so a second scan picks out just the leaders' views.
+
+    Ties can make the leaders many. What is broadcast is the set of their hash buckets, which has a fixed bound.
+    """
+    bucket = F.pmod(F.xxhash64(*_PRODUCT_MONTH), F.lit(_LEADER_BUCKETS)).alias("bucket")
+    wanted = F.broadcast(leaders.select(bucket).distinct())
+    viewed = views(log).select(activity_month(), "product_id", PAYLOAD).select("*", bucket)
+    return (
+        with_numbers(viewed.join(wanted, "bucket", "left_semi"), PAYLOAD, {"page_views": PAGE_VIEWS})
+        .select(*_PRODUCT_MONTH, "page_views")
+        .unionByName(leaders, allowMissingColumns=True)
+        .groupBy(*_PRODUCT_MONTH)
+        .agg(F.max("unique_viewers"), F.try_sum("page_views"), F.max(standing))
+        .withColumn("month_start", month_label("month_start"))
+        .toDF("year_month", "product_id", "unique_viewers", "page_views", standing)
+        .filter(F.col(standing).isNotNull())
+    )
+
+
 def top_products_summary(top: DataFrame) -> DataFrame:
     """One ``product:page_views`` list per month: ranked by viewers, but shown with page views.
 
@@ -59,14 +91,14 @@ def top_products_summary(top: DataFrame) -> DataFrame:
 
 def top_products_columns(log: DataFrame, k: int = 3) -> DataFrame:
     """Each month's ``k`` most viewed products and their page views side by side; ties go to the smaller id."""
-    stats = product_view_stats(having(log, "product_id", TIME))
+    known = having(log, "product_id", TIME)
     places = [
         F.max(F.when(F.col("place") == place, F.col(source))).alias(f"{name}_{place}")
         for place in range(1, k + 1)
         for source, name in (("product_id", "product"), ("page_views", "page_views"))
     ]
-    leaders = top_placed(stats, ["year_month"], [F.desc("unique_viewers"), "product_id"], k)
-    return leaders.groupBy("year_month").agg(*places)
+    leaders = top_placed(_viewer_counts(known), ["month_start"], [F.desc("unique_viewers"), "product_id"], k)
+    return _with_page_views(leaders, "place", known).groupBy("year_month").agg(*places)
 
 
 def top_products_by_revenue(log: DataFrame, k: int = 3) -> DataFrame:

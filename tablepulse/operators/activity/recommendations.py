@@ -30,7 +30,8 @@ def product_recommendations(log: DataFrame, before: date, k: int = 3) -> DataFra
     Only views before the given day are used. A user gets fewer than ``k`` only if no more products remain.
     """
     earlier = views(log, "user_id", "product_id").filter(F.col(TIME) < midnight(before))
-    viewed = materialize(earlier.groupBy("user_id", "product_id").agg(F.count("*").alias("views"), F.min(TIME).alias("found")))
+    by_viewer = earlier.groupBy("user_id", "product_id")
+    viewed = materialize(by_viewer.agg(F.count("*").alias("views"), F.min(TIME).alias("found")))
     catalogue = _catalogue(viewed)
     history = materialize(_history(catalogue.attach(viewed, ["product_id"]), viewed, k))
     related = _affinities(history).attach(history, ["item"])
@@ -43,7 +44,8 @@ def product_recommendations(log: DataFrame, before: date, k: int = 3) -> DataFra
     )
     score = F.col("popularity") + F.coalesce("pull", F.lit(0.0)) * _AFFINITY_WEIGHT
     scored = catalogue.attach(candidates, ["item"]).withColumn("score", score)
-    return top_placed(scored, ["user_id"], [F.desc("score"), "item"], k).select("user_id", "place", "product_id", "score")
+    best = top_placed(scored, ["user_id"], [F.desc("score"), "item"], k)
+    return best.select("user_id", "place", "product_id", "score")
 
 
 def _catalogue(viewed: DataFrame) -> Lookup:
@@ -89,7 +91,8 @@ def _affinities(history: DataFrame) -> Lookup:
     totals = Lookup.store(pairs.groupBy("item").agg(F.sum("count").alias("total")))
     surplus = F.col("count") - F.sqrt("count") - F.col("total") * F.col("chance")
     rated = totals.attach(pairs, ["item"]).withColumn("affinity", surplus / (F.col("total") + _PRIOR_PAIRS))
-    strongest = top_placed(rated.filter("affinity > 0"), ["item"], [F.desc("affinity"), "other"], _AFFINITIES_PER_PRODUCT)
+    attracted = rated.filter("affinity > 0")
+    strongest = top_placed(attracted, ["item"], [F.desc("affinity"), "other"], _AFFINITIES_PER_PRODUCT)
     return Lookup.store(strongest.select("item", "other", "affinity"))
 
 

@@ -109,7 +109,11 @@ def user_growth_accounting(log: DataFrame) -> DataFrame:
     return (
         with_lifecycle(user_months(attributable(log)))
         .groupBy("month_start")
-        .agg(F.count("*").alias("users"), F.count_if("is_new").alias("newcomers"), F.count_if("retained").alias("staying"))
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("is_new").alias("newcomers"),
+            F.count_if("retained").alias("staying"),
+        )
         .select(this_month_and_next)
         .groupBy(month_label("month").alias("year_month"))
         .agg(

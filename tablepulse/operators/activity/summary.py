@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.numbers import percent_text, ratio
 from tablepulse.functions.times import month_label
-from tablepulse.operators.activity.products import product_view_stats, top_products_by_viewers, top_products_summary
+from tablepulse.operators.activity.products import most_viewed_products, top_products_summary
 from tablepulse.operators.activity.retention import monthly_user_counts
 from tablepulse.operators.activity.selection import TIME, having, user_months
 
@@ -21,9 +21,9 @@ def user_activity_summary(log: DataFrame, k: int = 3, retention_format: str = "p
     """One row per month with activity, newest first; rows without a time form a last, null month.
 
     Three retained users of eight print as ``37.50%``, or as ``0.38%`` in the ``legacy`` format. The log is read
-    twice: users and times for the user figures, and only the product views for the ranking.
+    in three narrow scans: for the user figures, for the ranking and for the top products' payloads.
     """
-    top = top_products_by_viewers(product_view_stats(having(log, TIME)), k)
+    top = most_viewed_products(having(log, TIME), k)
     return assemble_summary(monthly_user_counts(user_months(log)), top_products_summary(top), retention_format)
 
 

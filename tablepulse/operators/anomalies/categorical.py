@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
 from tablepulse.functions.numbers import exact, whole_quotient
-from tablepulse.operators.cells import column_name, string_cells
 from tablepulse.operators.anomalies.findings import RARE_LABEL, finding, label, no_findings
 from tablepulse.operators.anomalies.watched import CATEGORICAL, WatchedTable
+from tablepulse.operators.cells import column_name, string_cells
 from tablepulse.operators.joins import Lookup
-from tablepulse.runtime import materialize
+from tablepulse.runtime import checkpoint_and_measure
 
 _KEY_BYTES = 64
 _ENTRY_OVERHEAD_BYTES = 32
@@ -57,24 +57,20 @@ def rare_values(frame: DataFrame, names: Sequence[str], ratio: float) -> DataFra
 
 
 class ValueSet:
-    """A stored set of ``column_name, key`` pairs that cells are looked up in."""
+    """A set of ``column_name, key`` pairs, computed once, that cells are looked up in.
 
-    def __init__(self, stored: DataFrame) -> None:
-        self._pairs = stored.select("column_name", "key")
-        self._sizes = {
-            name: values * (len(name.encode()) + _KEY_BYTES + _ENTRY_OVERHEAD_BYTES)
-            for name, values in sorted(stored.groupBy("column_name").count().collect())
-        }
+    ``columns`` are those that have a value in the set. No other column needs to be read.
+    """
+
+    def __init__(self, pairs: DataFrame) -> None:
+        size = F.sum(F.octet_length("column_name") + _KEY_BYTES + _ENTRY_OVERHEAD_BYTES)
+        extent = F.struct(F.sort_array(F.collect_set("column_name")), F.coalesce(size, F.lit(0)))
+        self._pairs, (self.columns, self._size) = checkpoint_and_measure(pairs.select("column_name", "key"), extent)
 
     @classmethod
     def rare_in(cls, frame: DataFrame, names: Sequence[str], ratio: float) -> ValueSet:
         """The rare values of the named columns."""
-        return cls(materialize(rare_values(frame, names, ratio)))
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that have a value in the set. No other column needs to be read."""
-        return list(self._sizes)
+        return cls(rare_values(frame, names, ratio))
 
     def findings(self, table: WatchedTable, ratio: float, *, members_are_rare: bool = True) -> DataFrame:
         """Report the non-null cells of the set's columns that are in it or, for a set of common values, not in it."""
@@ -85,7 +81,7 @@ class ValueSet:
             .filter(F.col("value").isNotNull())
             .select("_time", "value", column_name(self.columns), value_key(F.col("value")).alias("key"))
         )
-        lookup = Lookup(self._pairs, sum(self._sizes.values()))
+        lookup = Lookup(self._pairs, self._size)
         rare = lookup.attach(keyed, ["column_name", "key"], "left_semi" if members_are_rare else "left_anti")
         return rare.select(*finding(*map(F.col, ("_time", "column_name", "value")), label(RARE_LABEL, ratio, 100)))
 
@@ -93,7 +89,7 @@ class ValueSet:
         """Add the column ``flag``: true where the cell of column ``name`` is in the set, null elsewhere."""
         keys = self._pairs.filter(F.col("column_name") == name).select("key", F.lit(True)).toDF("_key", flag)
         keyed = rows.withColumn("_key", value_key(column(name)))
-        return Lookup(keys, self._sizes[name]).attach(keyed, ["_key"], "left").drop("_key")
+        return Lookup(keys, self._size).attach(keyed, ["_key"], "left").drop("_key")
 
 
 def rare_categories(

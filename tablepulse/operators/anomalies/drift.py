@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
-from tablepulse.functions.numbers import ratio
+from tablepulse.functions.numbers import count_product, ratio
 from tablepulse.functions.times import month_label
 from tablepulse.operators.anomalies.categorical import value_key
-from tablepulse.operators.cells import column_name, finite_cells, string_cells
 from tablepulse.operators.anomalies.monthly import monthly_counts, with_previous
 from tablepulse.operators.anomalies.watched import CATEGORICAL, NUMERIC, WatchedTable
+from tablepulse.operators.cells import column_name, finite_cells, string_cells
 from tablepulse.operators.joins import Lookup
-from tablepulse.operators.ordering import running_totals
+from tablepulse.operators.ordering import in_slices, sliced_running_totals
 
 
 def _dated(frame: DataFrame, datetime_col: str) -> WatchedTable:
@@ -21,11 +21,6 @@ def _dated(frame: DataFrame, datetime_col: str) -> WatchedTable:
     return WatchedTable(frame.filter(column(name).isNotNull()), name)
 
 
-def _times(left: str, right: str) -> Column:
-    """The exact product of two counts, which can overflow a ``bigint`` from three billion rows a month on."""
-    return F.col(left).cast("decimal(18,0)") * F.col(right).cast("decimal(18,0)")
-
-
 def category_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
     """The total variation distance of each string column from the last month with rows, and its new and lost values.
 
@@ -36,7 +31,7 @@ def category_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
     names = table.columns(CATEGORICAL)
     history = Window.partitionBy("position", "key").orderBy("month_start")
     seen_last_month = F.lag("month_start").over(history) == F.col("previous_month")
-    overlap = F.least(_times("count", "previous_count"), _times("count_before", "row_count"))
+    overlap = F.least(count_product("count", "previous_count"), count_product("count_before", "row_count"))
     months = (
         string_cells(table.frame, names, table.month())
         .groupBy("position", value_key(F.col("value")).alias("key"), "month_start")
@@ -50,7 +45,7 @@ def category_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
             F.count(F.when(F.col("count_before") > 0, F.col("key"))).alias("shared"),
         )
     )
-    whole = _times("row_count", "previous_count")
+    whole = count_product("row_count", "previous_count")
     return (
         months.withColumn("values_before", F.lag("values").over(Window.partitionBy("position").orderBy("month_start")))
         .filter(F.col("values_before").isNotNull())
@@ -67,27 +62,27 @@ def category_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
 def numeric_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each numeric column from its last month with finite values.
 
-    Every cell is counted into two comparisons, its own month's and the next one's. The cumulative counts come
-    from ``running_totals``, so no task has to sort a whole month of a column.
+    Every cell is counted into two comparisons, its own month's and the next one's. The cumulative counts are
+    taken in slices of the value range, so no task has to sort a whole month of a column.
     """
     table = _dated(frame, datetime_col)
     names = table.columns(NUMERIC)
     values = finite_cells(table.frame, names, table.month())
     comparison = ["position", "month_start"]
-    sizes = Lookup.store(
-        with_previous(values.groupBy(*comparison).agg(F.count("*").alias("row_count")), "position").withColumn(
-            "next_month", F.lead("month_start").over(Window.partitionBy("position").orderBy("month_start"))
-        )
-    )
-    counts = (
-        sizes.attach(values.groupBy(*comparison, "value").count(), comparison)
-        .selectExpr("position", "value", "stack(2, month_start, count, 0L, next_month, 0L, count) AS (month, now, then)")
+    counts = in_slices(values.groupBy(*comparison, "value").count(), ["position", "value"])
+    months = with_previous(counts.groupBy(*comparison).agg(F.sum("count").alias("row_count")), "position")
+    next_month = F.lead("month_start").over(Window.partitionBy("position").orderBy("month_start"))
+    sizes = Lookup.store(months.withColumn("next_month", next_month))
+    both_sides = "stack(2, month_start, count, 0L, next_month, 0L, count) AS (month, now, then)"
+    compared = (
+        sizes.attach(counts, comparison)
+        .selectExpr("position", "slice", "value", both_sides)
         .filter(F.col("month").isNotNull())
-        .groupBy("position", F.col("month").alias("month_start"), "value")
-        .agg(F.sum("now").alias("now"), F.sum("then").alias("then"))
+        .withColumnRenamed("month", "month_start")
     )
-    so_far = running_totals(counts, comparison, ["value"], {"now_so_far": F.col("now"), "then_so_far": F.col("then")})
-    gap = F.abs(_times("now_so_far", "previous_count") - _times("then_so_far", "row_count"))
+    totals = {"now_so_far": F.col("now"), "then_so_far": F.col("then")}
+    so_far = sliced_running_totals(compared, comparison, ["value"], totals)
+    gap = F.abs(count_product("now_so_far", "previous_count") - count_product("then_so_far", "row_count"))
     return (
         sizes.attach(so_far, comparison)
         .filter(F.col("previous_count").isNotNull())
@@ -98,6 +93,6 @@ def numeric_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
             month_label("month_start").alias("year_month"),
             F.col("row_count").alias("value_count"),
             "previous_count",
-            ratio(F.col("gap"), _times("row_count", "previous_count")).alias("distance"),
+            ratio(F.col("gap"), count_product("row_count", "previous_count")).alias("distance"),
         )
     )

@@ -56,10 +56,13 @@ def _scorable(frame: DataFrame, group_col: str, value_col: str) -> DataFrame:
 
 def _describe(rows: DataFrame, keys: list[str]) -> DataFrame:
     value = F.col("_value")
-    return rows.groupBy(*keys).agg(moments(value).alias("moments"), F.min(value).alias("low"), F.max(value).alias("high"))
+    ends = F.min(value).alias("low"), F.max(value).alias("high")
+    return rows.groupBy(*keys).agg(moments(value).alias("moments"), *ends)
 
 
-def _outlying_rows(rows: DataFrame, groups: DataFrame, keys: list[str], threshold: float, min_count: int = 2) -> DataFrame:
+def _outlying_rows(
+    rows: DataFrame, groups: DataFrame, keys: list[str], threshold: float, min_count: int = 2
+) -> DataFrame:
     """Join the rows to just those baselines that their group's lowest or highest value violates."""
     mean, deviation = F.col("baseline_mean"), F.col("_deviation")
     baselines = (

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column, quoted
 from tablepulse.functions.moments import beyond
 from tablepulse.operators.anomalies.watched import NUMERIC, columns_of
-from tablepulse.operators.cells import numeric_cells
 
 # Below these, a variance in correlation units and a residual relative to its terms are rounding noise.
 _VARIANCE_NOISE = 1e-12
@@ -31,17 +30,55 @@ def _complete_rows(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return frame.filter(" AND ".join(f"abs(double({quoted(name)})) < double('Infinity')" for name in names))
 
 
+def _vector(names: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+
+
+def _partition_moments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per input partition and ``cell`` of the matrix: the rows, both columns' means and their centered products.
+
+    One matrix product per batch is far cheaper than an aggregate for each two columns.
+    """
+    width = len(names)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count, means, products = 0, np.zeros(width), np.zeros((width, width))
+        for batch in filter(len, batches):
+            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
+            block_means = block[0] + (block - block[0]).mean(axis=0)
+            centered, step, share = block - block_means, block_means - means, len(block) / (count + len(block))
+            products += np.einsum("ij,ik->jk", centered, centered) + np.outer(step * count * share, step)
+            count, means = count + len(block), means + step * share
+        if count:
+            cells = [np.arange(width**2), np.full(width**2, count), means.repeat(width), np.tile(means, width)]
+            yield pa.record_batch([*cells, products.ravel()], ["cell", "n", "one", "other", "products"])
+
+    schema = "cell bigint, n bigint, one double, other double, products double"
+    return rows.select(_vector(names).alias("vector")).mapInArrow(summarize, schema)
+
+
 def _fit_covariance(rows: DataFrame, names: Sequence[str]) -> _Covariance:
-    """One pass that gives a row of the matrix per column. A constant column has exactly no covariance."""
-    others = [F.expr(f"double({quoted(name)}) AS _other_{position}") for position, name in enumerate(names)]
-    products = ", ".join(f"covar_samp(value, _other_{position})" for position in range(len(names)))
-    aggregates = ["count(*) AS n", "avg(value) AS mean", "min(value) < max(value) AS varies", f"array({products}) AS row"]
-    found = sorted(numeric_cells(rows, names, *others).groupBy("position").agg(*map(F.expr, aggregates)).collect())
-    if not found or found[0].n < 2:
-        return _Covariance(0, np.zeros(len(names)), np.zeros((len(names), len(names))))
-    varies = np.array([each.varies for each in found])
-    matrix = np.where(np.outer(varies, varies), np.array([each.row for each in found]), 0.0)
-    return _Covariance(found[0].n, np.array([each.mean for each in found]), matrix)
+    """Pool the partitions' moments. A constant column has exactly no covariance."""
+    width, count, same_cell = len(names), F.col("n"), Window.partitionBy("cell")
+    mean, other_mean = (F.sum(count * F.col(own)).over(same_cell) / F.col("rows") for own in ("one", "other"))
+    cells = sorted(
+        _partition_moments(rows, names)
+        .withColumn("rows", F.sum(count).over(same_cell))
+        .withColumns({"mean": mean, "other_mean": other_mean})
+        .groupBy("cell", "rows", "mean")
+        .agg(
+            F.expr("sum(products + n * (one - mean) * (other - other_mean)) AS pooled"),
+            F.expr("max(products) > 0 OR min(one) < max(one) AS varies"),
+        )
+        .collect()
+    )
+    if not cells or cells[0].rows < 2:
+        return _Covariance(0, np.zeros(width), np.zeros((width, width)))
+    diagonal = cells[:: width + 1]
+    varies = np.array([cell.varies for cell in diagonal])
+    matrix = np.array([cell.pooled / (cell.rows - 1) for cell in cells]).reshape(width, width)
+    means = np.array([cell.mean for cell in diagonal])
+    return _Covariance(cells[0].rows, means, np.where(np.outer(varies, varies), matrix, 0.0))
 
 
 def _whitening(covariance: np.ndarray) -> np.ndarray:
@@ -72,9 +109,8 @@ def multivariate_outliers(frame: DataFrame, cols: Sequence[str], limit: float) -
         centered = vectors.flatten().to_numpy().reshape(-1, len(means)) - means
         return pa.array(np.square(np.einsum("ij,jk->ik", centered, whitening)).sum(axis=1))
 
-    vector = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
     # Declared non-deterministic only so that the filter does not evaluate it a second time.
-    scored = rows.withColumn("squared_distance", squared_distance.asNondeterministic()(vector))
+    scored = rows.withColumn("squared_distance", squared_distance.asNondeterministic()(_vector(names)))
     return scored.filter(F.col("squared_distance") > limit)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablepulse.functions.columns import column, constant
+from tablepulse.functions.numbers import is_finite
 from tablepulse.functions.times import epoch_seconds, wall_clock
 from tablepulse.operators.anomalies.categorical import value_key
 from tablepulse.operators.anomalies.profile import approx_column_quantiles, approx_frequent_values
@@ -42,7 +43,7 @@ class _Feature:
 
 
 def unusual_rows(frame: DataFrame, datetime_col: str, keep: list[str] | None = None) -> DataFrame:
-    """Every row's ``keep`` columns (all by default) with its ``surprise_bits`` and ``anomaly_rank``, 1 being the oddest.
+    """Every row's ``keep`` columns (all by default) with its ``surprise_bits`` and ``anomaly_rank``; 1 is oddest.
 
     ``unusual_column`` is the column that adds most beyond its usual cost, and ``given_column`` the one that it was
     predicted from. Struct fields count as columns, lists by their length, and dates by their distance from the
@@ -99,9 +100,7 @@ def _fit_states(values: DataFrame, names: list[str]) -> list[_Feature]:
     for name, (alias, data_type) in zip(names, values.dtypes):
         if data_type == "double":
             cuts = sorted({row.approx_value for row in borders if row.column_name == alias})
-            bin_sql = " + ".join([str(_SPECIAL_STATES), *(f"int({alias} > {cut!r}D)" for cut in cuts)])
-            state = F.expr(f"IF({alias} IS NULL, 0, IF(abs({alias}) < double('Infinity'), {bin_sql}, 1))")
-            features.append(_Feature(name, state, _SPECIAL_STATES + len(cuts) + 1))
+            features.append(_Feature(name, _bin_state(F.col(alias), cuts), _SPECIAL_STATES + len(cuts) + 1))
         else:
             known = [row.value for row in common if row.column_name == alias]
             state = F.coalesce(F.array_position(constant(known, "array<string>"), F.col(alias)) + 1, F.lit(0))
@@ -109,6 +108,11 @@ def _fit_states(values: DataFrame, names: list[str]) -> list[_Feature]:
     return features
 
 
+def _bin_state(value: Column, cuts: list[float]) -> Column:
+    cuts_below = F.size(F.filter(constant(cuts, "array<double>"), lambda cut: cut < value))
+    return F.when(value.isNull(), 0).when(is_finite(value), cuts_below + _SPECIAL_STATES).otherwise(1)
+
+
 def _count_state_pairs(coded: DataFrame, features: list[_Feature]) -> list[list[np.ndarray]]:
     """The contingency table of each two features. Its size depends on the schema alone, not on the rows."""
     starts = np.cumsum([0, *(feature.states for feature in features)])
@@ -154,24 +158,36 @@ def _dependency_tree(tables: list[list[np.ndarray]]) -> dict[int, int | None]:
     return parents
 
 
-def _score(coded: DataFrame, features: list[_Feature], tables: list[list[np.ndarray]]) -> DataFrame:
-    parents = _dependency_tree(tables)
-    states = F.col("states")
-    costs, usual_costs = [], []
-    for child, feature in enumerate(features):
-        parent, own = parents[child], np.diag(tables[child][child])
-        counts = own[None, :] if parent is None else tables[parent][child]
-        smoothed = counts + feature.states * (own + 0.5) / (own + 0.5).sum()
+def _cost_tables(features: list[_Feature], tables: list[list[np.ndarray]]) -> Iterator[dict[str, object]]:
+    """Per feature, the ``bits`` of each of its states given each state of its parent, and its ``usual`` bits."""
+    for child, parent in sorted(_dependency_tree(tables).items()):
+        own = np.diag(tables[child][child])
+        counts = np.tile(own, (len(own), 1)) if parent is None else tables[parent][child]
+        smoothed = counts + len(own) * (own + 0.5) / (own + 0.5).sum()
         bits = -np.log2(smoothed / smoothed.sum(axis=1, keepdims=True))
-        given = 0 if parent is None else states[parent] * feature.states
-        costs.append(constant(bits.ravel().tolist(), "array<double>")[given + states[child]])
-        usual_costs.append(float((bits * counts).sum() / max(counts.sum(), 1)))
-    culprit = F.array_position("excess", F.array_max("excess")).cast("int") - 1
-    given_names = [None if parents[child] is None else features[parents[child]].name for child in range(len(features))]
-    excess = F.array(*[cost - usual for cost, usual in zip(costs, usual_costs)])
-    return coded.select("row", (F.rint(sum(costs) * 1000) / 1000).alias("surprise_bits"), excess.alias("excess")).select(
-        "row",
-        "surprise_bits",
-        constant([feature.name for feature in features], "array<string>")[culprit].alias("unusual_column"),
-        constant(given_names, "array<string>")[culprit].alias("given_column"),
+        yield {
+            "name": features[child].name,
+            "given": None if parent is None else features[parent].name,
+            "parent": child if parent is None else parent,
+            "bits": bits.tolist(),
+            "usual": float((bits * counts).sum() / max(counts.sum(), 1)),
+        }
+
+
+def _score(coded: DataFrame, features: list[_Feature], tables: list[list[np.ndarray]]) -> DataFrame:
+    """The model is a table that expressions loop over, so generated code does not grow with the features."""
+    entry = "struct<name: string, given: string, parent: int, bits: array<array<double>>, usual: double>"
+    model, states = constant(list(_cost_tables(features, tables)), f"array<{entry}>"), F.col("states")
+    costs = F.zip_with(model, states, lambda feature, state: feature["bits"][states[feature["parent"]]][state])
+    total = F.aggregate("costs", F.lit(0.0), lambda so_far, cost: so_far + cost)
+    culprit = model[F.array_position("excess", F.array_max("excess")).cast("int") - 1]
+    return (
+        coded.withColumn("costs", costs)
+        .withColumn("excess", F.zip_with("costs", model["usual"], lambda cost, usual: cost - usual))
+        .select(
+            "row",
+            (F.rint(total * 1000) / 1000).alias("surprise_bits"),
+            culprit["name"].alias("unusual_column"),
+            culprit["given"].alias("given_column"),
+        )
     )

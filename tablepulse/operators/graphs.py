@@ -5,16 +5,20 @@ Lineage is cut by writing to the shared folder, so a lost executor costs one ste
 
 from __future__ import annotations
 
-import math
+import itertools
+from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.operators.joins import Lookup, hot_key_test, spread_join
-from tablepulse.runtime import materialize
+from tablepulse.runtime import checkpoint, checkpoint_and_measure, materialize
 
-_STEPS_PER_WRITE = 8
+_STEPS_PER_EXTRAPOLATION = 12
+_MAX_EXTRAPOLATIONS = 20
+_RIDGE = 1e-13
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in ("source", "target")]
+    ends = [F.expr(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)") for end in ("source", "target")]
     offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
@@ -55,52 +59,75 @@ def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
 def random_walk_shares(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """``node, share``: the PageRank of each ``node`` along edges with a ``weight``. The shares sum to 1.
 
-    Random jumps pass through one extra hub node. That makes every step the same join and sum, with no grand total
-    to hand back to each row. It ends once a step would move no share by more than ``tolerance`` of its size.
+    Shares are proportional to the visits of walkers who start one at every node and stop when they would jump.
+    Once no node has more than ``tolerance`` of a walker left, no share is off by more than twice that part of itself.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    node_count = nodes.count()
-    transitions = materialize(_transitions(nodes, node_count, edges, damping))
-    state = ["node", "is_hub"]
-    is_hot = hot_key_test(transitions, state)
-
-    def advance(masses: DataFrame) -> DataFrame:
-        flows = spread_join(transitions, masses, state, is_hot).groupBy("target", "to_hub")
-        return flows.agg(F.expr("sum(mass * chance)")).toDF(*state, "mass")
-
-    # Each step shrinks the error by ``damping`` at least, which bounds the steps that any graph can need.
-    steps_left = math.log(tolerance * (1 - damping) / (4 * max(node_count, 1))) / math.log(damping)
-    masses = nodes.select("node", F.lit(False).alias("is_hub"), F.lit(1.0).alias("mass"))
-    while steps_left > 0:
-        for _ in range(_STEPS_PER_WRITE):
-            masses = advance(masses)
-        masses = materialize(masses)
-        steps_left -= _STEPS_PER_WRITE
-        if _largest_change(masses, advance(masses), state) <= tolerance:
-            break
-    settled = masses.filter("NOT is_hub")
-    return settled.select("node", (F.col("mass") / settled.agg(F.sum("mass")).scalar()).alias("share"))
-
-
-def _transitions(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
-    """``node, is_hub, target, to_hub, chance`` for every possible step.
-
-    The hub also leads to itself. That leaves the other nodes' proportions alone and keeps the walk from oscillating.
+    departures = nodes.unionByName(edges.selectExpr("source AS node", "weight"), allowMissingColumns=True)
+    totals = departures.groupBy("node").agg(F.sum("weight").alias("total"))
+    numbered = Lookup.store(totals.withColumn("id", F.monotonically_increasing_id()))
+    start = numbered.frame.select("id", F.lit(1.0).alias("mass"))
+    visits = _count_visits(start, _walk_step(numbered, edges, damping), tolerance)
+    share = F.col("mass") / visits.agg(F.sum("mass")).scalar()
+    return numbered.frame.join(visits, "id").select("node", share.alias("share"))
+
+
+def _walk_step(numbered: Lookup, edges: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
+    """A function that moves walkers, given as ``id, mass``, one edge on. Integer ids make that much cheaper."""
+    leaving = numbered.renamed(node="source").attach(edges, ["source"])
+    arriving = numbered.renamed(node="target", id="next_id", total="next_total").attach(leaving, ["target"])
+    links = materialize(arriving.select("id", "next_id", (F.col("weight") / F.col("total") * damping).alias("chance")))
+    is_hot = None if numbered.can_broadcast else hot_key_test(links, ["id"])
+    strategy = "broadcast" if numbered.can_broadcast else "merge"
+
+    def step(walkers: DataFrame) -> DataFrame:
+        flows = spread_join(links, walkers.hint(strategy), ["id"], is_hot)
+        return flows.groupBy("next_id").agg(F.expr("sum(mass * chance)")).toDF("id", "mass")
+
+    return step
+
+
+def _count_visits(walkers: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+    """Sum the walkers' positions over all steps. Plain steps always converge; extrapolation only saves steps."""
+    visits = walkers.withColumn("mass", F.lit(0.0))
+    for cycle in itertools.count():
+        trail = [walkers]
+        while len(trail) <= _STEPS_PER_EXTRAPOLATION:
+            walkers, most_left = checkpoint_and_measure(step(walkers), F.max(F.abs("mass")))
+            trail.append(walkers)
+            if most_left <= tolerance:
+                return _added([visits, *trail])
+        if cycle < _MAX_EXTRAPOLATIONS:
+            visits, walkers = _extrapolate(visits, trail)
+        else:
+            visits = _added([visits, *trail[:-1]])
+
+
+def _added(masses: Sequence[DataFrame]) -> DataFrame:
+    return checkpoint(reduce(DataFrame.union, masses).groupBy("id").agg(F.sum("mass").alias("mass")))
+
+
+def _extrapolate(visits: DataFrame, trail: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The visits and walkers to go on from (reduced rank extrapolation; Sidi, 2008).
+
+    The walk could resume from any step of the trail, and so from any weighted mean of them. The weights that leave
+    the fewest walkers follow from the steps' inner products, which are all that is collected.
     """
-    totals = Lookup.store(edges.groupBy("source").agg(F.sum("weight").alias("total")))
-    hub = (F.lit("0").cast(nodes.schema["node"].dataType), F.lit(True))
-    node, source, target = ((F.col(name), F.lit(False)) for name in ("node", "source", "target"))
-    follow = totals.attach(edges, ["source"]).select(*source, *target, F.col("weight") / F.col("total") * damping)
-    jump_chance = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
-    jump = totals.renamed(source="node").attach(nodes, ["node"], "left").select(*node, *hub, jump_chance)
-    land = nodes.select(*hub, *node, F.lit(damping / max(node_count, 1)))
-    wait = nodes.sparkSession.range(1, numPartitions=1).select(*hub, *hub, F.lit(1 - damping))
-    names = ("node", "is_hub", "target", "to_hub", "chance")
-    return reduce(DataFrame.union, [steps.toDF(*names) for steps in (follow, jump, land, wait)])
-
-
-def _largest_change(before: DataFrame, after: DataFrame, state: list[str]) -> float:
-    signed = before.withColumn("mass", -F.col("mass")).unionByName(after)
-    changes = signed.groupBy(*state).agg(F.expr("try_divide(abs(sum(mass)), max(abs(mass))) AS change"))
-    return changes.agg(F.max("change")).first()[0] or 0.0
+    steps = range(len(trail))
+    tagged = [masses.withColumn("step", F.lit(step)) for step, masses in enumerate([visits, *trail], start=-1)]
+    side_by_side = ", ".join(f"sum(IF(step = {step}, mass, 0))" for step in steps)
+    columns = F.expr("sum(IF(step < 0, mass, 0)) AS mass"), F.expr(f"array({side_by_side}) AS trail")
+    wide = checkpoint(reduce(DataFrame.union, tagged).groupBy("id").agg(*columns))
+    products = ", ".join(f"sum(col * trail[{step}])" for step in steps)
+    rows = wide.select("trail", F.posexplode("trail")).groupBy("pos").agg(F.expr(f"array({products})")).collect()
+    inner = np.array([row for _, row in sorted(rows)])
+    scale = 1 / np.sqrt(np.diag(inner))
+    weights = scale * np.linalg.solve(inner * np.outer(scale, scale) + _RIDGE * np.eye(len(trail)), scale)
+    weights /= weights.sum()
+
+    def mix(factors: np.ndarray) -> str:
+        return " + ".join(f"trail[{step}] * {factor!r}D" for step, factor in enumerate(factors.tolist()))
+
+    passed = wide.selectExpr("id", f"mass + {mix(1 - weights.cumsum())} AS mass")
+    return passed, wide.selectExpr("id", f"{mix(weights)} AS mass")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tablepulse.functions.columns import quoted
-from tablepulse.runtime import checkpoint, shuffle_partitions
+from tablepulse.runtime import checkpoint_and_measure, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.tablepulse.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.tablepulse.hotKeyRows"
 
-_DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_HOT_KEY_ROWS = 100_000
+_DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
+_DEFAULT_HOT_KEY_ROWS = str(100_000)
 _MAX_HOT_KEYS = 1000
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -31,7 +31,7 @@ def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     rows, frequent = frame.selectExpr(
         "count(*)", f"approx_top_k({fingerprint}, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
     ).first()
-    floor = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    floor = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS))
     hot = [f"{key}L" for key, count in frequent if count >= max(floor, rows / _MAX_HOT_KEYS)]
     return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
 
@@ -67,9 +67,13 @@ class Lookup:
     @classmethod
     def store(cls, frame: DataFrame) -> Lookup:
         """Compute ``frame`` once, measuring it on the way."""
-        measured = Observation()
-        size = F.expr(f"nvl(sum({' + '.join(map(_size_sql, frame.schema))}), 0) AS size")
-        return cls(checkpoint(frame.observe(measured, size)), measured.get["size"])
+        row_size = " + ".join(map(_size_sql, frame.schema))
+        return cls(*checkpoint_and_measure(frame, F.sum(F.expr(row_size))))
+
+    @property
+    def can_broadcast(self) -> bool:
+        """Whether every executor can hold the lookup."""
+        return self.size <= int(self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same lookup with columns renamed, given as ``old="new"``."""
@@ -77,8 +81,7 @@ class Lookup:
 
     def attach(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``facts`` to the lookup: by broadcast if it is small enough, else by a salted shuffle."""
-        limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        if self.size <= limit:
+        if self.can_broadcast:
             return facts.join(F.broadcast(self.frame), list(keys), how)
         return salted_join(facts, self.frame.hint("merge"), keys, how)
 

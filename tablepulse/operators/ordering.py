@@ -38,9 +38,15 @@ def running_totals(
 ) -> DataFrame:
     """Add a running sum per group for each entry of ``totals``, without sorting a group in one task.
 
-    Each slice is summed on its own and then offset by the totals of the slices before it.
+    Rows that tie in ``order`` enter the sums together.
     """
-    sliced = in_slices(frame, [*group, *order])
+    return sliced_running_totals(in_slices(frame, [*group, *order]), group, order, totals)
+
+
+def sliced_running_totals(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """``running_totals`` of rows that are ``in_slices``: each slice is summed alone and offset by those before it."""
     earlier_slices = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*group, "slice")
@@ -48,7 +54,7 @@ def running_totals(
         .select(*group, "slice", F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in totals]))
         .toDF(*group, "slice", "_offset")
     )
-    so_far = Window.partitionBy(*group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*group, "slice").orderBy(*order)
     sums = {
         name: F.sum(amount).over(so_far) + F.coalesce(F.col("_offset")[name], F.lit(0))
         for name, amount in totals.items()

@@ -29,7 +29,7 @@ def quarantine_rows(
     as_of: date | None = None,
     thresholds: Thresholds = Thresholds(),
 ) -> Split:
-    """Replace ``<table>_accepted`` with the rows that pass the cell checks and ``<table>_quarantined`` with the rest."""
+    """Save the rows that pass the cell checks as ``<table>_accepted`` and the rest as ``<table>_quarantined``."""
     flagged = flag_rows(frame, datetime_col, as_of, thresholds)
     passes = F.col("failed_columns").isNull()
     tables = {

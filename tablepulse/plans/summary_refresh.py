@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tablepulse.operators.activity.products import (
 from tablepulse.operators.activity.retention import monthly_user_counts
 from tablepulse.operators.activity.selection import TIME, activity_month, having, user_months, views
 from tablepulse.operators.activity.summary import FIGURES, assemble_summary
+from tablepulse.operators.joins import Lookup
+from tablepulse.operators.ordering import top_placed
 from tablepulse.plans.upserts import latest_deliveries
 from tablepulse.runtime import concurrently, materialize
 from tablepulse.sources.warehouse import Warehouse
@@ -34,7 +38,7 @@ class StoredSummary:
         self._user_months = warehouse.table(f"{name}_user_months")
         self._user_counts = warehouse.table(f"{name}_user_counts")
         self._viewers = warehouse.table(f"{name}_viewers")
-        self._product_lists = warehouse.table(f"{name}_product_lists")
+        self._leaders = warehouse.table(f"{name}_leaders")
 
     def build(self, log: DataFrame) -> DataFrame:
         """Save the report of ``log`` and the aggregates behind it."""
@@ -43,8 +47,8 @@ class StoredSummary:
             return self._user_counts.replace(monthly_user_counts(self._user_months.replace(_user_activity(log))))
 
         def products() -> DataFrame:
-            viewers = product_viewers(having(log, TIME)).sortWithinPartitions("month_start")
-            return self._product_lists.replace(_product_lists(self._viewers.replace(viewers)))
+            viewers = self._viewers.replace(product_viewers(having(log, TIME)))
+            return top_products_summary(self._leaders.replace(top_products_by_viewers(sum_viewers(viewers))))
 
         return self._report.replace(assemble_summary(*concurrently(self._spark, users, products)))
 
@@ -52,7 +56,8 @@ class StoredSummary:
         """Restate the saved report and return it with each month's ``status``: added, changed or unchanged."""
         events = materialize(latest_deliveries(deliveries))
         before = self.read().select(F.col("year_month").alias("saved_month"), F.struct(*FIGURES).alias("saved"))
-        after = self._report.replace(assemble_summary(self._restated_counts(events), self._restated_lists(events)))
+        halves = [partial(restate, events) for restate in (self._restated_counts, self._restated_lists)]
+        after = self._report.replace(assemble_summary(*concurrently(self._spark, *halves)))
         status = (
             F.when(F.col("saved").isNull(), "added")
             .when(F.col("saved").eqNullSafe(F.struct(*FIGURES)), "unchanged")
@@ -71,30 +76,31 @@ class StoredSummary:
         That also corrects months without new rows, which lose a new user when a late event predates them.
         """
         added = _user_activity(events)
-        active = events.select(F.col("user_id").alias("active_user")).distinct()
-        known = self._user_months.read().join(active, F.col("user_id").eqNullSafe(F.col("active_user")), "left_semi")
+        known = _touched(self._user_months.read(), events.select("user_id"))
         longer = known.unionByName(added).groupBy("user_id", "month_start").agg(F.sum("activities").alias("activities"))
         withdrawn = monthly_user_counts(known).withColumns({name: -F.col(name) for name in _COUNTS})
         parts = self._user_counts.read().unionByName(withdrawn).unionByName(monthly_user_counts(longer))
         return parts.groupBy("month_start").agg(*[F.sum(name).alias(name) for name in _COUNTS])
 
     def _restated_lists(self, events: DataFrame) -> DataFrame:
-        """Rank again only the months that have new views."""
-        months = [row.month_start for row in views(events, TIME).select(activity_month()).distinct().collect()]
+        """Count again only the products with new views. Counts only rise, so the rest matter only if they led."""
+        known = _touched(self._viewers.read(), views(events, TIME).select(activity_month(), "product_id"))
         viewers = (
-            self._viewers.read()
-            .filter(F.col("month_start").isin(months))
-            .unionByName(product_viewers(having(events, TIME)))
+            known.unionByName(product_viewers(having(events, TIME)))
             .groupBy("month_start", "product_id", "user_id")
             .agg(F.try_sum("page_views").alias("page_views"))
         )
-        settled = self._product_lists.read().filter(~F.col("year_month").cast("date").isin(months))
-        return settled.unionByName(_product_lists(viewers))
+        versions = sum_viewers(viewers).unionByName(self._leaders.read(), allowMissingColumns=True)
+        recounted_first = F.asc_nulls_first("rnk")
+        contenders = top_placed(versions, ["year_month", "product_id"], [recounted_first], 1)
+        return top_products_summary(top_products_by_viewers(contenders))
 
 
 def _user_activity(log: DataFrame) -> DataFrame:
     return user_months(log).drop("first_seen")
 
 
-def _product_lists(viewers: DataFrame) -> DataFrame:
-    return top_products_summary(top_products_by_viewers(sum_viewers(viewers)))
+def _touched(saved: DataFrame, keys: DataFrame) -> DataFrame:
+    """The saved rows that match a row of ``keys``. They are compared as structs, in which null equals null."""
+    key = F.struct(*keys.columns).alias("_key")
+    return Lookup.store(keys.distinct().select(key)).attach(saved.select("*", key), ["_key"], "left_semi").drop("_key")

@@ -6,7 +6,7 @@ the batches differently, therefore ends in the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.numbers import whole_quotient
@@ -27,6 +27,10 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return top_placed(events, ["event_id"], [F.desc("delivery_id")], 1).drop("place")
 
 
+def _event_partition() -> Column:
+    return F.pmod(whole_quotient(F.col("event_id"), EVENTS_PER_PARTITION), F.lit(_MAX_PARTITIONS))
+
+
 class EventLog:
     """Delivered events, where redeliveries collapse and a correction replaces the earlier version.
 
@@ -43,12 +47,22 @@ class EventLog:
         self._table = warehouse.partitioned_table(name, self.SCHEMA)
 
     def merge(self, deliveries: DataFrame) -> None:
-        """Insert the batch's new events and replace those that it has a later delivery of."""
-        partition = F.pmod(whole_quotient(F.col("event_id"), EVENTS_PER_PARTITION), F.lit(_MAX_PARTITIONS))
-        touched = [row[0] for row in deliveries.select(partition).distinct().collect()]
-        if touched:
-            versions = self._table.read(touched).unionByName(conform(deliveries, keep=["event_id", "delivery_id"]))
-            self._table.replace_partitions(latest_deliveries(versions), partition)
+        """Insert the batch's new events and replace those that it has a later delivery of.
+
+        What changes is decided from the ids alone, so a replayed batch writes nothing.
+        """
+        offered = deliveries.groupBy("event_id").agg(F.max("delivery_id").alias("offered_id"))
+        known = self._stored_near(deliveries).selectExpr("event_id AS known_event", "delivery_id")
+        is_outdated = F.expr("event_id = known_event AND offered_id <= delivery_id")
+        changed = Lookup.store(offered.join(known, is_outdated, "left_anti").select("event_id"))
+        if changed.size:
+            kept = changed.attach(self._stored_near(changed.frame), ["event_id"], "left_anti")
+            incoming = changed.attach(latest_deliveries(deliveries), ["event_id"], "left_semi")
+            self._table.replace_partitions(incoming, _event_partition(), carried_over=kept)
+
+    def _stored_near(self, events: DataFrame) -> DataFrame:
+        """The saved rows of the partitions that ``events`` fall in; there are at most ``_MAX_PARTITIONS``."""
+        return self._table.read(row[0] for row in events.select(_event_partition()).distinct().collect())
 
     def read(self) -> DataFrame:
         """The saved events."""

@@ -15,7 +15,7 @@ def number_text(layout: Layout, name: str) -> str:
     own_type = "FLOAT" if name in layout.floats else "DOUBLE"
     attempts = f"[printf('%.' || digits || 'e', {name}::DOUBLE) FOR digits IN range(1, 17)]"
     shortest = f"[attempt FOR attempt IN {attempts} IF try_cast(attempt AS {own_type}) = {name}][1]"
-    return f"""CASE WHEN isnan({name}) THEN 'NaN'
+    return f"""CASE WHEN {name}::VARCHAR LIKE '%nan' THEN 'NaN'
         WHEN isinf({name}) THEN if({name} > 0, 'Infinity', '-Infinity')
         WHEN {name} = 0 OR (abs({name}) >= 0.001 AND abs({name}) < 1e7) THEN {name}::VARCHAR
         ELSE regexp_replace({shortest}, 'e[+]?(-?)0*', 'E\\1') END"""
@@ -23,7 +23,8 @@ def number_text(layout: Layout, name: str) -> str:
 
 def finding(when: str, name: str, value: str, check_type: str) -> str:
     """The select list of a report row."""
-    return f"SELECT {when}::VARCHAR AS date_info, '{name}' AS column_name, {value} AS value, '{check_type}' AS check_type"
+    return f"""SELECT {when}::VARCHAR AS date_info, '{name}' AS column_name, {value} AS value,
+    '{check_type}' AS check_type"""
 
 
 def _outliers(layout: Layout, name: str, threshold: int = 3, baseline: str | None = None) -> str:
@@ -145,7 +146,8 @@ ANOMALY_DIGEST = union_all(
 SHIPMENTS_BEFORE_2024 = replace(SHIPMENTS, relation="(SELECT * FROM shipments WHERE shipped_at < '2024-01-01')")
 
 ANOMALY_REPORT_DIFF = f"""
-WITH earlier AS (SELECT f AS finding, count(*) AS n FROM ({findings(SHIPMENTS_BEFORE_2024, "2024-01-01")}) f GROUP BY 1),
+WITH earlier AS (
+    SELECT f AS finding, count(*) AS n FROM ({findings(SHIPMENTS_BEFORE_2024, "2024-01-01")}) f GROUP BY 1),
 later AS (SELECT f AS finding, count(*) AS n FROM ({findings(SHIPMENTS)}) f GROUP BY 1)
 SELECT unnest(coalesce(e.finding, l.finding)), coalesce(e.n, 0) AS earlier_count, coalesce(l.n, 0) AS later_count,
        CASE WHEN e.n IS NULL THEN 'new' WHEN l.n IS NULL THEN 'gone' ELSE 'recounted' END AS status
@@ -155,7 +157,11 @@ WHERE e.n IS DISTINCT FROM l.n"""
 _SWEEP = [
     *(("zscore_outliers", name, t, _outliers(SHIPMENTS, name, t)) for name in SHIPMENTS.numbers for t in (2, 3, 4, 6)),
     *(("rare_categories", name, t, _rare(SHIPMENTS, name, t)) for name in SHIPMENTS.strings for t in (1, 5, 10, 20)),
-    *(("monthly_null_rates", name, t, _nulls(SHIPMENTS, name, t)) for name in SHIPMENTS.checked for t in (1, 5, 10, 20)),
+    *(
+        ("monthly_null_rates", name, t, _nulls(SHIPMENTS, name, t))
+        for name in SHIPMENTS.checked
+        for t in (1, 5, 10, 20)
+    ),
     *(("monthly_volume_shifts", "", t, _shifts(_month_sizes(SHIPMENTS), t)) for t in (10, 25, 50, 100)),
 ]
 

@@ -57,7 +57,8 @@ def zscore_outliers_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each numeric shipment column's exact median and spread around it; the outlying cells are saved."""
-    return quarantine.save_median_outliers(Warehouse.fresh(spark), shop.shipments(spark, data_dir), "shipments", SHIPPED_AT)
+    shipments = shop.shipments(spark, data_dir)
+    return quarantine.save_median_outliers(Warehouse.fresh(spark), shipments, "shipments", SHIPPED_AT)
 
 
 def iterated_zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

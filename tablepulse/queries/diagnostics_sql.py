@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from tablepulse.queries.shop_sql import DEPOT_READINGS, MONTH, SHIPMENTS, finite_cells, payload_number, rounded, union_all
+from tablepulse.queries.shop_sql import (
+    DEPOT_READINGS,
+    MONTH,
+    SHIPMENTS,
+    finite_cells,
+    payload_number,
+    rounded,
+    union_all,
+)
 
 
 def _profile(name: str) -> str:
@@ -51,8 +59,8 @@ PAYLOAD_KEY_PROFILE = f"""
 WITH payloads AS (
     SELECT {MONTH} AS year_month, activity_details AS text, if(json_valid(text), text, NULL) AS payload
     FROM user_activity_log),
-entries AS (SELECT year_month, payload, unnest(json_keys(payload)) AS key_name FROM payloads),
-typed AS (SELECT year_month, key_name, json_type(payload, '$."' || key_name || '"') AS kind FROM entries)
+typed AS (
+    SELECT year_month, unnest(json_keys(payload)) AS key_name, unnest(json_type(payload, '$.*')) AS kind FROM payloads)
 SELECT year_month, key_name,
        CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             ELSE lower(kind) END AS json_type,
@@ -96,7 +104,8 @@ FROM changes WHERE row_count <> previous_count QUALIFY place <= 3"""
 
 ZSCORE_OUTLIERS_BY_PRODUCT = f"""
 WITH prices AS MATERIALIZED (
-    SELECT product_id, user_id, activity_timestamp, {payload_number("price", "DOUBLE")} AS price FROM user_activity_log),
+    SELECT product_id, user_id, activity_timestamp, {payload_number("price", "DOUBLE")} AS price
+    FROM user_activity_log),
 spread AS (
     SELECT product_id, avg(price) AS product_mean, stddev_samp(price) AS deviation
     FROM prices GROUP BY 1 HAVING min(price) < max(price))
@@ -119,7 +128,8 @@ MEDIAN_OUTLIERS = union_all(
     f"""WITH cells AS (SELECT {name}::DOUBLE AS value FROM shipments WHERE isfinite({name}::DOUBLE)),
     distances AS (SELECT value, abs(value - (SELECT median(value) FROM cells)) AS distance FROM cells)
     SELECT '{name}' AS column_name, count(*) AS value_count, median(value) AS median, median(distance) AS mad,
-           count(*) FILTER (distance > (SELECT 3 * 1.4826 * nullif(median(distance), 0) FROM distances)) AS outlier_count
+           count(*) FILTER (distance > (SELECT 3 * 1.4826 * nullif(median(distance), 0) FROM distances))
+               AS outlier_count
     FROM distances"""
     for name in SHIPMENTS.numbers
 )

@@ -21,7 +21,7 @@ from tablepulse.sources.warehouse import Warehouse
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with its declared types, and the payload's price, quantity and page views as columns."""
-    return activity.with_payload_fields(activity.conform(shop.log(spark, data_dir)))
+    return activity.with_payload_fields(activity.activity_log(shop.log(spark, data_dir)))
 
 
 def activity_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,9 +74,10 @@ def anomaly_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomalous_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the shipments into an accepted and a quarantined table, and tell where each row went and why."""
     split = quarantine_rows(Warehouse.fresh(spark), shop.shipments(spark, data_dir), "shipments", SHIPPED_AT, TODAY)
-    accepted = split.accepted.select("shipment_id", SHIPPED_AT, F.lit("accepted").alias("destination"))
-    held = split.quarantined.select("shipment_id", SHIPPED_AT, F.lit("quarantined").alias("destination"), "failed_columns")
-    return accepted.unionByName(held, allowMissingColumns=True)
+    accepted = split.accepted.withColumn("destination", F.lit("accepted"))
+    quarantined = split.quarantined.withColumn("destination", F.lit("quarantined"))
+    rows = accepted.unionByName(quarantined, allowMissingColumns=True)
+    return rows.select("shipment_id", SHIPPED_AT, "destination", "failed_columns")
 
 
 def activity_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multivariate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor polls whose temperatures do not move together, as when one probe is faulty."""
-    outliers = multivariate.multivariate_outliers(shop.depot_readings(spark, data_dir), TEMPERATURES, TEMPERATURE_DISTANCE_LIMIT)
+    polls = shop.depot_readings(spark, data_dir)
+    outliers = multivariate.multivariate_outliers(polls, TEMPERATURES, TEMPERATURE_DISTANCE_LIMIT)
     return outliers.select("reading_id", READ_AT, "depot_code", "squared_distance")
 
 
@@ -49,7 +50,8 @@ def expected_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depot's expected and actual shipments on the days of May 2024, flagged where they differ by over 50%."""
-    days = forecast.daily_volume_forecast(shop.shipments(spark, data_dir), SHIPPED_AT, "depot_code", date(2024, 5, 1), 31)
+    shipments = shop.shipments(spark, data_dir)
+    days = forecast.daily_volume_forecast(shipments, SHIPPED_AT, "depot_code", start=date(2024, 5, 1), days=31)
     return days.withColumnRenamed("day", "ship_date")
 
 

@@ -15,7 +15,7 @@ def product_view_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's top three products by distinct viewers, ties kept."""
-    return products.top_products_by_viewers(product_view_stats(spark, data_dir))
+    return products.most_viewed_products(shop.log(spark, data_dir))
 
 
 def top_products_summary(spark: SparkSession, data_dir: str) -> DataFrame:

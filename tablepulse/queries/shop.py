@@ -17,6 +17,7 @@ BACKFILL_BATCHES = 3
 SHIPPED_AT = "shipped_at"
 READ_AT = "read_at"
 RECEIVED_AT = "received_at"
+SHIPMENT_CATEGORIES = ("carrier", "service_level", "depot_code")
 
 DATETIME_COLUMNS = {
     "user_activity_log": "activity_timestamp",
@@ -55,6 +56,7 @@ def watched(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Watche
     return {name: WatchedTable(read_table(spark, data_dir, name), DATETIME_COLUMNS[name]) for name in names}
 
 
-def batches(spark: SparkSession, data_dir: str, name: str) -> list[DataFrame]:
-    """A whole table as consecutive batches, for backfilling an incremental job."""
-    return time_batches(read_table(spark, data_dir, name), DATETIME_COLUMNS[name], BACKFILL_BATCHES)
+def batches(spark: SparkSession, data_dir: str, name: str, *columns: str) -> list[DataFrame]:
+    """A whole table, or the given columns of it, as consecutive batches for backfilling an incremental job."""
+    parts = time_batches(read_table(spark, data_dir, name), DATETIME_COLUMNS[name], BACKFILL_BATCHES)
+    return [part.select(*columns) for part in parts] if columns else parts

@@ -13,7 +13,8 @@ MONTH = "strftime(activity_timestamp, '%Y-%m')"
 KNOWN_ACTIVITY = "(SELECT * FROM user_activity_log WHERE user_id IS NOT NULL AND activity_timestamp IS NOT NULL)"
 FEED_ACTIVITY = "user_id::VARCHAR AS user_id, activity_type, activity_timestamp, product_id, activity_details"
 VALID_FEED = "(SELECT * FROM activity_feed WHERE activity_details IS NULL OR json_valid(activity_details))"
-LATEST_FEED = "(SELECT * FROM activity_feed WHERE delivery_id IN (SELECT max(delivery_id) FROM activity_feed GROUP BY event_id))"
+LATEST_FEED = """(
+    SELECT * FROM activity_feed WHERE delivery_id IN (SELECT max(delivery_id) FROM activity_feed GROUP BY event_id))"""
 
 
 @dataclass(frozen=True)

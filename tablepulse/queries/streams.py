@@ -24,24 +24,26 @@ def stream_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feed's monthly active users and activities per user current."""
-    return MonthlyActiveUsers(Warehouse.fresh(spark)).backfill(shop.batches(spark, data_dir, "activity_feed"))
+    batches = shop.batches(spark, data_dir, "activity_feed", "user_id", TIME)
+    return MonthlyActiveUsers(Warehouse.fresh(spark)).backfill(batches)
 
 
 def stream_new_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep new-user retention current. The log is backfilled newest first, so users keep moving to earlier cohorts."""
-    batches = shop.batches(spark, data_dir, "user_activity_log")
+    batches = shop.batches(spark, data_dir, "user_activity_log", "user_id", TIME)
     return NewUserRetention(Warehouse.fresh(spark)).backfill(reversed(batches))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each month's top three products by distinct viewers current."""
-    return TopProducts(Warehouse.fresh(spark)).backfill(shop.batches(spark, data_dir, "activity_feed"))
+    batches = shop.batches(spark, data_dir, "activity_feed", "user_id", "activity_type", TIME, "product_id")
+    return TopProducts(Warehouse.fresh(spark)).backfill(batches)
 
 
 def stream_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed's volume and late deliveries in sliding windows."""
     job = VolumeWindows(Warehouse.fresh(spark), "activity_feed", TIME, RECEIVED_AT)
-    return job.backfill(shop.batches(spark, data_dir, "activity_feed"))
+    return job.backfill(shop.batches(spark, data_dir, "activity_feed", TIME, RECEIVED_AT))
 
 
 def stream_anomaly_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def _rare_in_history(name: str) -> str:
     counts = f"(SELECT {name}, count(*) AS n FROM {_HISTORY} GROUP BY 1)"
     return f"""{finding("shipped_at", name, name, "CATEGORY FREQUENCY < 5%")}
     FROM {_ARRIVING.relation} LEFT JOIN {counts} USING ({name})
-    WHERE {name} IS NOT NULL AND 20 * coalesce(n, 1) * (SELECT count(*) FROM {counts}) < (SELECT count(*) FROM {_HISTORY})"""
+    WHERE {name} IS NOT NULL
+      AND 20 * coalesce(n, 1) * (SELECT count(*) FROM {counts}) < (SELECT count(*) FROM {_HISTORY})"""
 
 
 STREAM_ANOMALY_FINDINGS = union_all(

@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 MAX_PARALLEL_ACTIONS = 6
 
@@ -65,6 +65,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def checkpoint_and_measure(frame: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``checkpoint``, and the value of an aggregate taken in the same pass, with 0 in place of null."""
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks leave no executor idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Batch jobs need throughput, not short pauses. Pass these as the driver's or executors' ``extraJavaOptions``.
+BATCH_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def build_session(
     app_name: str = "tablepulse", master: str | None = None, settings: Mapping[str, str] | None = None

@@ -53,10 +53,7 @@ def _conformed(source: Column, found: StructField, declared: StructField) -> Col
 
 def activity_log(raw: DataFrame, columns: Mapping[str, str] | None = None) -> DataFrame:
     """Raw events as the typed, commented log. Every row is kept; a payload that is not JSON becomes null."""
-    log = conform(raw, columns)
-    if isinstance(log.schema[PAYLOAD].dataType, VariantType):
-        return log
-    return with_parsed_json(log, PAYLOAD, PAYLOAD).withMetadata(PAYLOAD, LOG_SCHEMA[PAYLOAD].metadata)
+    return with_parsed_json(conform(raw, columns), PAYLOAD, PAYLOAD).withMetadata(PAYLOAD, LOG_SCHEMA[PAYLOAD].metadata)
 
 
 def with_payload_fields(log: DataFrame) -> DataFrame:
@@ -66,8 +63,5 @@ def with_payload_fields(log: DataFrame) -> DataFrame:
 
 def check_payload(events: DataFrame) -> DataFrame:
     """Add ``payload``, the parsed form of the payload column, and ``is_valid``: whether it is JSON or null."""
-    if isinstance(events.schema[PAYLOAD].dataType, VariantType):
-        parsed = events.withColumn("payload", F.col(PAYLOAD))
-    else:
-        parsed = evaluated_once(with_parsed_json(events, PAYLOAD, "payload"), "payload")
+    parsed = evaluated_once(with_parsed_json(events, PAYLOAD, "payload"), "payload")
     return parsed.withColumn("is_valid", F.col(PAYLOAD).isNull() | F.col("payload").isNotNull())

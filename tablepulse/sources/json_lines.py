@@ -31,7 +31,8 @@ def _export_name() -> Column:
     path = F.col("_metadata.file_path")
     folder = _unescaped(F.substring_index(F.substring_index(path, "/", -2), "/", 1))
     named_by_folder = _unescaped(F.substr(folder, F.lit(len(_PARTS_FOLDER) + 1)))
-    return F.when(folder.startswith(_PARTS_FOLDER), named_by_folder).otherwise(_unescaped(F.substring_index(path, "/", -1)))
+    own_name = _unescaped(F.substring_index(path, "/", -1))
+    return F.when(folder.startswith(_PARTS_FOLDER), named_by_folder).otherwise(own_name)
 
 
 def _unescaped(path_part: Column) -> Column:

@@ -103,9 +103,14 @@ class PartitionedTable(_VersionedFolder):
         folders = [f"{self.path}/{current[name]}/{_PARTITION}={name}" for name in sorted(wanted)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def replace_partitions(self, rows: DataFrame, partition: Column) -> None:
-        """Replace, in one step, the partitions that ``rows`` fall in and leave the others as they are."""
+    def replace_partitions(self, rows: DataFrame, partition: Column, carried_over: DataFrame | None = None) -> None:
+        """Replace, in one step, the partitions that ``rows`` fall in and leave the others as they are.
+
+        ``carried_over`` are saved rows that stay in those partitions; they are written again without a shuffle.
+        """
         sized = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
+        if carried_over is not None:
+            sized = sized.unionByName(carried_over.withColumn(_PARTITION, partition))
         self._add_version(sized.write.partitionBy(_PARTITION), in_use=self._current_versions().values())
 
     def put(self, name: object, rows: DataFrame) -> None:

@@ -1,4 +1,7 @@
-"""The activity log and its monthly figures, kept current from a stream of events."""
+"""The activity log and its monthly figures, kept current from a stream of events.
+
+The figures need only the log columns that they use, and take user ids of any type.
+"""
 
 from __future__ import annotations
 
@@ -36,7 +39,8 @@ class ActivityLoad(StreamJob):
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         checked = check_payload(stream)
         content = F.to_json(F.array(*[F.col(name).cast("string") for name in LOG_SCHEMA.names]))
-        events = conform(checked.filter("is_valid"), keep=["event_id"]).withColumn("digest", F.unhex(F.sha2(content, 256)))
+        valid = conform(checked.filter("is_valid"), keep=["event_id"])
+        events = valid.withColumn("digest", F.unhex(F.sha2(content, 256)))
         tables = {
             self.name: first_arrivals(events, ["event_id", "digest"]).drop("digest"),
             self.rejected_name: checked.filter("NOT is_valid").select(*stream.columns),
@@ -57,7 +61,7 @@ class MonthlyActiveUsers(LiveReport):
         super().__init__(warehouse, name)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        activities = conform(stream).select(activity_month(), "user_id")
+        activities = stream.select(activity_month(), "user_id")
         newcomers = first_arrivals(having(activities, "user_id"), ["month_start", "user_id"])
         return (
             activities.select("month_start", F.lit(False).alias("is_user"))
@@ -83,7 +87,7 @@ class NewUserRetention(LiveReport):
         super().__init__(warehouse, name)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        active = attributable(conform(stream)).select("user_id", activity_month())
+        active = attributable(stream).select("user_id", activity_month())
         # On a stream this is the batch's start time: the same for all its rows, and again if the batch is replayed.
         batch_time = F.current_timestamp()
         known_before = F.filter("months", lambda month: month["added"] != F.col("now"))
@@ -131,7 +135,7 @@ class TopProducts(LiveReport):
         self.k = k
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        viewed = views(conform(stream), "user_id", "product_id", TIME)
+        viewed = views(stream, "user_id", "product_id", TIME)
         viewers = viewed.select(activity_month(), "product_id", "user_id")
         first_views = first_arrivals(viewers, viewers.columns)
         return first_views.groupBy("month_start", "product_id").agg(F.count("*").alias("unique_viewers"))

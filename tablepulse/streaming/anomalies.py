@@ -51,7 +51,8 @@ class CellChecks(StreamJob):
         table = WatchedTable(history, self.datetime_col)
         values = classify_values(history, table.columns(CATEGORICAL), self.thresholds.rare_ratio)
         common = values.filter("cutoff >= 1 AND occurrences > cutoff")
-        self.warehouse.replace_all({self._numbers: baseline_table(history, table.columns(NUMERIC)), self._strings: common})
+        numbers = baseline_table(history, table.columns(NUMERIC))
+        self.warehouse.replace_all({self._numbers: numbers, self._strings: common})
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         baselines = collect_baselines(self.warehouse.table(self._numbers).read())
@@ -59,12 +60,10 @@ class CellChecks(StreamJob):
 
         def check(batch: DataFrame, batch_id: int) -> None:
             table, limits = WatchedTable(batch, self.datetime_col), self.thresholds
-            findings = (
-                outlier_findings(table, baselines, limits.zscore)
-                .unionByName(common.findings(table, limits.rare_ratio, members_are_rare=False))
-                .unionByName(date_range_violations(batch, self.datetime_col, earliest=limits.earliest, as_of=self.as_of))
-            )
-            self._report.put(batch_id, findings)
+            numbers = outlier_findings(table, baselines, limits.zscore)
+            strings = common.findings(table, limits.rare_ratio, members_are_rare=False)
+            dates = date_range_violations(batch, self.datetime_col, earliest=limits.earliest, as_of=self.as_of)
+            self._report.put(batch_id, numbers.unionByName(strings).unionByName(dates))
 
         return {self.name: stream.writeStream.foreachBatch(check)}
 

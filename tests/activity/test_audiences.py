@@ -57,7 +57,9 @@ def test_co_viewers_match_comparing_every_pair(spark, seed, busy_from):
 @pytest.mark.parametrize(("seed", "busy_from"), CASES)
 def test_groups_match_comparing_every_pair(spark, seed, busy_from):
     viewers = random_viewers(seed)
-    assert_rows(audiences.product_view_groups(log_of_viewers(spark, viewers), busy_from=busy_from), linked_groups(viewers))
+    assert_rows(
+        audiences.product_view_groups(log_of_viewers(spark, viewers), busy_from=busy_from), linked_groups(viewers)
+    )
 
 
 def test_accounts_that_viewed_everything_are_not_expanded_into_pairs(spark):
@@ -67,4 +69,6 @@ def test_accounts_that_viewed_everything_are_not_expanded_into_pairs(spark):
     )
     partners = audiences.product_co_viewers(log).groupBy("other_product_id", "shared_viewers").count()
     assert_rows(partners, [*[(f"P00000{number}", 3, 99_999) for number in range(3)], ("P000003", 3, 3)])
-    assert_rows(audiences.product_view_groups(log).groupBy("group_id", "group_size").count(), [("P000000", 100_000, 100_000)])
+    assert_rows(
+        audiences.product_view_groups(log).groupBy("group_id", "group_size").count(), [("P000000", 100_000, 100_000)]
+    )

@@ -41,18 +41,24 @@ def test_sessions_match_a_row_by_row_walk(spark, both_paths, browsing):
             sessions[-1].append((time, kind, product))
         for number, session in enumerate(sessions, 1):
             times, kinds, items = zip(*session)
-            expected.append((user, number, times[0], times[-1], len(times), kinds.count("purchase"), len({*items} - {None})))
+            expected.append(
+                (user, number, times[0], times[-1], len(times), kinds.count("purchase"), len({*items} - {None}))
+            )
     ignored = [activity(None, START), activity("kiosk", None)]
     assert_rows(journeys.user_sessions(log_of(spark, browsing + ignored)), expected)
 
 
 def count_moves(rows):
-    viewed = sorted((user, time, product) for user, kind, time, product, _ in rows if kind == "view_product" and product)
+    viewed = sorted(
+        (user, time, product) for user, kind, time, product, _ in rows if kind == "view_product" and product
+    )
     return Counter((one[2], other[2]) for one, other in pairwise(viewed) if one[0] == other[0] and one[2] != other[2])
 
 
 def test_moves_match_a_row_by_row_walk(spark, both_paths, browsing):
-    assert_rows(journeys.product_moves(log_of(spark, browsing)), [(*move, n) for move, n in count_moves(browsing).items()])
+    assert_rows(
+        journeys.product_moves(log_of(spark, browsing)), [(*move, n) for move, n in count_moves(browsing).items()]
+    )
 
 
 def test_view_rank_includes_products_without_moves(spark, browsing):

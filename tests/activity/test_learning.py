@@ -15,7 +15,9 @@ UNATTRIBUTABLE = [view(None, "2024-01-05", "P"), view("timeless", None, "P")]
 def test_a_prediction_learns_who_returns_and_ignores_a_scored_users_future(spark):
     buyers = [activity(f"buyer {n}", day, "purchase") for n in range(20) for day in ("2024-01-05", "2024-02-05")]
     visitors = [activity(f"visitor {n}", "2024-01-05") for n in range(20)]
-    recent = [activity("buys", "2024-03-05", "purchase"), activity("goes", "2024-03-05"), activity("stays", "2024-03-05")]
+    recent = [
+        activity("buys", "2024-03-05", "purchase"), activity("goes", "2024-03-05"), activity("stays", "2024-03-05")
+    ]
     future = [activity("stays", "2024-04-05", "purchase")]
     log = log_of(spark, [*buyers, *visitors, *recent, *future, *UNATTRIBUTABLE])
     chances = dict(rows_of(retention_prediction(log, MARCH), "user_id", "return_probability"))

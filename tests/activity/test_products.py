@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal
 
 import pytest
@@ -10,7 +11,9 @@ DAY = "2024-01-05"
 
 
 def test_page_views_skip_what_is_no_number(spark):
-    payloads = [{"pageViews": "5"}, {"pageViews": 7}, {"pageViews": "2.5"}, {"pageViews": "n/a"}, {}, '{"pageViews": 9', None]
+    payloads = [
+        {"pageViews": "5"}, {"pageViews": 7}, {"pageViews": "2.5"}, {"pageViews": "n/a"}, {}, '{"pageViews": 9', None
+    ]
     rows = [view("a", DAY, "P", payload) for payload in payloads] + [view(None, None, None)]
     assert_rows(products.product_view_stats(log_of(spark, rows)), [("2024-01", "P", 1, 15), (None, None, 0, None)])
 
@@ -24,11 +27,27 @@ def test_ties_share_a_rank(spark, viewers, ranks):
 
 def test_entries_without_product_or_page_views_keep_their_rank_but_are_not_listed(spark):
     audiences = {(None, 1): "abcd", ("quiet", None): "abc", ("shown", 2): "ab", ("fourth", 9): "a"}
-    rows = [view(user, DAY, product, {"pageViews": pages}) for (product, pages), users in audiences.items() for user in users]
+    rows = [
+        view(user, DAY, product, {"pageViews": pages})
+        for (product, pages), users in audiences.items()
+        for user in users
+    ]
     log = log_of(spark, rows)
     top = products.top_products_by_viewers(products.product_view_stats(log))
     assert_rows(products.top_products_summary(top), [("2024-01", "shown:4")])
-    assert_rows(products.top_products_columns(log, k=4), [("2024-01", "quiet", None, "shown", 4, "fourth", 9, None, None)])
+    assert_rows(
+        products.top_products_columns(log, k=4), [("2024-01", "quiet", None, "shown", 4, "fourth", 9, None, None)]
+    )
+
+
+@pytest.mark.parametrize("buckets", [1, 2**20])
+def test_ranking_before_parsing_gives_the_same_leaders_even_if_all_hashes_collide(spark, monkeypatch, buckets):
+    monkeypatch.setattr(products, "_LEADER_BUCKETS", buckets)
+    draw = random.Random(5)
+    options = [*"abcdefgh", None], [DAY, "2024-02-05", None], [*"PQRST", "", None], [{"pageViews": 3}, None]
+    log = log_of(spark, [view(*map(draw.choice, options)) for _ in range(120)])
+    expected = products.top_products_by_viewers(products.product_view_stats(log)).collect()
+    assert_rows(products.most_viewed_products(log), expected)
 
 
 def test_revenue_rounds_each_sale_and_needs_both_numbers(spark):

@@ -45,7 +45,9 @@ WORKED_EXAMPLE = [
 )
 def test_the_worked_example(spark, retention_format, rates):
     rows = [
-        activity(str(user), datetime(2024, 6, 22) - timedelta(days), kind, f"PRODUCT_{product}", {"pageViews": str(pages)})
+        activity(
+            str(user), datetime(2024, 6, 22) - timedelta(days), kind, f"PRODUCT_{product}", {"pageViews": str(pages)}
+        )
         for user, kind, days, product, pages in WORKED_EXAMPLE
     ]
     assert user_activity_summary(activity_log(log_of(spark, rows)), retention_format=retention_format).collect() == [

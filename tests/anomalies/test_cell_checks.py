@@ -29,7 +29,9 @@ def reported(report):
         ([5, math.inf], []),
         ([None, None], []),
     ],
-    ids=["above", "sample deviation", "on the limit", "not finite", "repeated", "sentinel", "constant", "single", "null"],
+    ids=[
+        "above", "sample deviation", "on the limit", "not finite", "repeated", "sentinel", "constant", "single", "null"
+    ],
 )
 def test_zscore_limits(spark, values, expected):
     assert reported(zscore_outliers(one_column(spark, values, "double").repartition(7), "ts")) == expected
@@ -37,7 +39,11 @@ def test_zscore_limits(spark, values, expected):
 
 @pytest.mark.parametrize(
     ("data_type", "outlier", "text"),
-    [("bigint", 2**62 + 1, "4611686018427387905"), ("decimal(12,2)", Decimal("90.50"), "90.50"), ("float", 4.99, "4.99")],
+    [
+        ("bigint", 2**62 + 1, "4611686018427387905"),
+        ("decimal(12,2)", Decimal("90.50"), "90.50"),
+        ("float", 4.99, "4.99"),
+    ],
 )
 def test_outliers_are_printed_in_their_own_type(spark, data_type, outlier, text):
     report = zscore_outliers(one_column(spark, [0] * 8 + [outlier], data_type), "ts", threshold=2.5)
@@ -74,14 +80,16 @@ def test_rarity_limits(spark, values, expected):
 
 def test_long_texts_are_compared_and_reported_whole(spark, both_paths):
     text = "line\n" * 5000
-    assert reported(rare_categories(one_column(spark, [text + "a"] * 60 + [text + "b"], "string"), "ts")) == [text + "b"]
+    texts = one_column(spark, [text + "a"] * 60 + [text + "b"], "string")
+    assert reported(rare_categories(texts, "ts")) == [text + "b"]
 
 
 @pytest.mark.parametrize(("data_type", "zone"), [("timestamp_ntz", ""), ("timestamp", "Z")])
 def test_timestamps_on_a_bound_pass(spark, data_type, zone):
     failing = ["1999-12-31 23:59:59.5", "2024-06-22 00:00:01"]
     times = [at(text + zone) for text in (*failing, "2000-01-01 00:00:00", "2024-06-22 00:00:00")]
-    assert reported(date_range_violations(one_column(spark, [*times, None], data_type), "ts", as_of="2024-06-22")) == failing
+    rows = one_column(spark, [*times, None], data_type)
+    assert reported(date_range_violations(rows, "ts", as_of="2024-06-22")) == failing
 
 
 def test_a_date_counts_as_its_midnight_and_today_is_the_default(spark):

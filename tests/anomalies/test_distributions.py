@@ -19,7 +19,9 @@ def test_category_drift_compares_with_the_last_month_that_has_rows(spark):
 def test_numeric_drift_is_the_largest_gap_between_the_distributions(spark, both_paths):
     months = [range(100), [math.nan, None], range(25, 125), [0.0, 200], [-0.0, -0.0, 200, 200]]
     drift = numeric_drift(months_of(spark, *months, data_type="double"), "day").drop("column_name")
-    assert_rows(drift, [("2024-03", 100, 100, Decimal("0.25")), ("2024-04", 2, 100, Decimal("0.5")), ("2024-05", 4, 2, 0)])
+    assert_rows(
+        drift, [("2024-03", 100, 100, Decimal("0.25")), ("2024-04", 2, 100, Decimal("0.5")), ("2024-05", 4, 2, 0)]
+    )
 
 
 def test_a_profile_counts_nan_and_zero_once(spark):

@@ -32,7 +32,9 @@ def numbered(spark, points):
 def test_distances_ignore_units_and_directions_without_variance(spark, points):
     centered = points - points.mean(axis=0)
     distances = np.einsum("ij,jk,ik->i", centered, np.linalg.inv(np.cov(points.T)), centered)
-    frame = numbered(spark, points).selectExpr("id", "a * 1e9 + 1e10 AS a", "b * 1e-9 AS b", "c", "0.1D AS d", "2 * c AS e")
+    frame = numbered(spark, points).selectExpr(
+        "id", "a * 1e9 + 1e10 AS a", "b * 1e-9 AS b", "c", "0.1D AS d", "2 * c AS e"
+    )
     found = multivariate_outliers(frame, list("abcde"), limit=9).select("id", "squared_distance")
     assert_rows(found, [(index, distance) for index, distance in enumerate(distances.tolist()) if distance > 9])
     assert distances.argmax() == 0
@@ -42,7 +44,9 @@ def test_residuals_match_least_squares_despite_a_repeated_feature(spark, points)
     design = np.column_stack([points[:, :2], np.ones(len(points))])
     fitted = design @ np.linalg.lstsq(design, points[:, 2])[0]
     zscores = (points[:, 2] - fitted) / np.std(points[:, 2] - fitted, ddof=1)
-    found = expected_value_outliers(numbered(spark, points).withColumn("again", F.col("a")), "c", ["a", "b", "again"], 1.5)
+    found = expected_value_outliers(
+        numbered(spark, points).withColumn("again", F.col("a")), "c", ["a", "b", "again"], 1.5
+    )
     expected = [row for row in zip(range(len(points)), fitted.tolist(), zscores.tolist()) if abs(row[2]) > 1.5]
     assert_rows(found.select("id", "expected", "zscore"), expected)
 
@@ -92,7 +96,8 @@ def test_odd_combinations_of_common_values_rank_first(spark):
         fee, days, insured, tags = {"economy": (5.0, 6, None, []), "express": (20.0, 1, True, ["fast"])}[service]
         usual = {"fee": fee, "days": days, "insured": insured, "tags": tags} | changes
         size = {"length": int(random.integers(3))}
-        return number, sent, f"code{number}", service, usual["fee"], sent + timedelta(usual["days"]), usual["insured"], usual["tags"], size
+        due = sent + timedelta(usual["days"])
+        return number, sent, f"code{number}", service, usual["fee"], due, usual["insured"], usual["tags"], size
 
     planted = [parcel(-1, "express", fee=5.0), parcel(-2, "economy", days=1), parcel(-3, "express", insured=None)]
     rows = planted + [parcel(number, ("economy", "express")[number % 2]) for number in range(3000)]
@@ -100,7 +105,8 @@ def test_odd_combinations_of_common_values_rank_first(spark):
         "number int, sent date, code string, service string, fee double, due date, insured boolean,"
         " tags array<string>, size struct<length: int>"
     )
-    ranked = unusual_rows(table(spark, rows, schema).drop("number"), "sent", keep=["code"]).orderBy("anomaly_rank").collect()
+    parcels = table(spark, rows, schema).drop("number")
+    ranked = unusual_rows(parcels, "sent", keep=["code"]).orderBy("anomaly_rank").collect()
     assert len(ranked) == len(rows) and ranked[0].anomaly_rank == 1
     blamed = {row.code: {row.unusual_column, row.given_column} for row in ranked[:3]}
     assert "fee" in blamed["code-1"] and "due" in blamed["code-2"] and "insured" in blamed["code-3"]

@@ -28,7 +28,9 @@ def test_repeated_clipping_matches_a_plain_loop(spark):
         "single": [3.0] + [None] * 199,
         "unusable": [math.inf] + [None] * 199,
     }
-    frame = table(spark, zip([None] * 200, *columns.values()), "ts date, " + ", ".join(f"{name} double" for name in columns))
+    frame = table(
+        spark, zip([None] * 200, *columns.values()), "ts date, " + ", ".join(f"{name} double" for name in columns)
+    )
     found = iterated_zscore_outliers(frame, "ts")
     assert_rows(found.columns, [(name, *clip(values)) for name, values in columns.items()])
     removed = found.columns.filter("removed_count > 0").select("column_name", "removed_count")

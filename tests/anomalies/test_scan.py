@@ -1,7 +1,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablepulse.operators.anomalies import review
 from tablepulse.operators.anomalies.findings import REPORT_SCHEMA, Thresholds
@@ -17,7 +16,9 @@ TODAY = date(2024, 6, 22)
 def dirty(spark):
     """One finding of each check, all in the last row."""
     usual = [(date(2024, 1, 5), 1, "usual", TODAY, 2)] * 50
-    return table(spark, [*usual, (date(2024, 2, 5), 99, "odd", date(1970, 1, 1), None)], "a date, b int, c string, d date, e int")
+    return table(
+        spark, [*usual, (date(2024, 2, 5), 99, "odd", date(1970, 1, 1), None)], "a date, b int, c string, d date, e int"
+    )
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -49,7 +50,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence], tolerance: float
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
-    """The frame has the statement's columns and rows."""
+    """The frame has the statement's columns and rows, and gets them without comparing all rows with each other."""
+    assert not re.search("CartesianProduct|NestedLoopJoin", physical_plan(frame))
     names, expected = run_sql(data_dir, statement)
     assert frame.columns == names
     assert_rows(frame, expected)

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tablepulse.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
-from tablepulse.session import build_session
+from tablepulse.session import BATCH_JVM_OPTIONS, build_session
 from tablepulse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.compare")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": BATCH_JVM_OPTIONS,
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -45,6 +47,16 @@ def largest_data_dir(data_root: str) -> str:
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(scope="module")
+def side_by_side(request: pytest.FixtureRequest) -> Iterator[Callable[[Callable[[str], None]], dict[str, Future]]]:
+    """Starts a check for the ``name`` of each selected test of the module. Small jobs mostly wait, so they overlap."""
+    cases = [getattr(item, "callspec", None) for item in request.session.items if item.module is request.module]
+    names = [case.params["name"] for case in cases if case and "name" in case.params]
+    pool = ThreadPoolExecutor(4)
+    yield lambda check: {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.fresh(spark)

@@ -9,7 +9,9 @@ from tests.samples import at, table
 
 def test_months_are_counted_by_calendar_boundaries(spark):
     spans = [(date(2024, 1, 31), date(2024, 2, 1)), (date(2023, 12, 1), date(2024, 1, 31)), (date(2023, 1, 1),) * 2]
-    assert [row[0] for row in table(spark, spans, "a date, b date").select(months_apart("a", "b")).collect()] == [1, 1, 0]
+    assert [
+        row[0] for row in table(spark, spans, "a date, b date").select(months_apart("a", "b")).collect()
+    ] == [1, 1, 0]
 
 
 def test_month_labels_cover_the_whole_calendar(spark):

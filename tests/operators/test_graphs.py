@@ -7,6 +7,8 @@ from tablepulse.operators.graphs import connected_components, random_walk_shares
 from tests.compare import assert_rows
 from tests.samples import table
 
+EDGE_COLUMNS = "source bigint, target bigint, weight bigint"
+
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, both_paths):
     chain = [(node, node + 1) for node in range(120)]
@@ -33,12 +35,19 @@ def stationary_shares(size, edges, damping):
     ids=["no edges", "a cycle, a dead end and a lone node"],
 )
 def test_walk_shares_solve_the_linear_system(spark, size, edges, damping):
-    moves = table(spark, edges, "source bigint, target bigint, weight bigint")
+    moves = table(spark, edges, EDGE_COLUMNS)
     shares = random_walk_shares(spark.range(size).toDF("node"), moves, damping)
     assert_rows(shares, enumerate(stationary_shares(size, edges, damping)), tolerance=1e-7)
 
 
+def test_walk_shares_converge_without_extrapolation(spark, monkeypatch):
+    monkeypatch.setattr("tablepulse.operators.graphs._MAX_EXTRAPOLATIONS", 0)
+    edges = [(0, 1, 1), (1, 0, 1), (2, 0, 1)]
+    shares = random_walk_shares(spark.range(3).toDF("node"), table(spark, edges, EDGE_COLUMNS), damping=0.3)
+    assert_rows(shares, enumerate(stationary_shares(3, edges, 0.3)), tolerance=1e-7)
+
+
 def test_walk_shares_with_a_node_that_has_most_edges(spark, large_data_paths):
     edges = [(0, leaf, leaf) for leaf in range(1, 40)] + [(1, 0, 1), (2, 1, 1)]
-    shares = random_walk_shares(spark.range(40).toDF("node"), table(spark, edges, "source long, target long, weight long"))
+    shares = random_walk_shares(spark.range(40).toDF("node"), table(spark, edges, EDGE_COLUMNS))
     assert_rows(shares, enumerate(stationary_shares(40, edges, 0.85)), tolerance=1e-7)

@@ -23,7 +23,8 @@ def test_a_lookup_gives_the_rows_of_a_plain_join(both_paths, facts, lookup, how)
 
 
 def test_identical_hot_rows_are_spread_over_tasks(large_data_paths, facts, lookup):
-    hot = salted_join(facts, lookup, ["key"], "left_semi").withColumn("task", F.spark_partition_id()).filter("key = 'hot'")
+    joined = salted_join(facts, lookup, ["key"], "left_semi")
+    hot = joined.withColumn("task", F.spark_partition_id()).filter("key = 'hot'")
     assert hot.groupBy("task").count().agg(F.max("count")).first()[0] <= 200
 
 

@@ -14,7 +14,9 @@ def test_running_totals_cross_slice_borders(spark, large_data_paths):
     rows = [(group, step, amount) for group, series in amounts.items() for step, amount in enumerate(series)]
     frame = table(spark, rows, "group string, step int, amount int").repartition(5)
     totals = running_totals(frame, ["group"], ["step"], {"total": F.col("amount")}).select("group", "step", "total")
-    assert_rows(totals, [(group, *entry) for group, series in amounts.items() for entry in enumerate(accumulate(series))])
+    assert_rows(
+        totals, [(group, *entry) for group, series in amounts.items() for entry in enumerate(accumulate(series))]
+    )
     assert in_slices(frame, ["group", "step"]).filter("group = 'large'").select("slice").distinct().count() > 4
 
 
@@ -22,4 +24,6 @@ def test_blocks_give_each_pair_of_a_group_once(spark, monkeypatch):
     monkeypatch.setattr(pairing, "BLOCK_SIZE", 4)
     groups = {"large": range(11), "small": [3, 5], "single": [8]}
     members = table(spark, [(group, each) for group, ids in groups.items() for each in ids], "group string, id int")
-    assert_rows(pairing.block_pairs(members, "group", "id"), [pair for ids in groups.values() for pair in combinations(ids, 2)])
+    assert_rows(
+        pairing.block_pairs(members, "group", "id"), [pair for ids in groups.values() for pair in combinations(ids, 2)]
+    )

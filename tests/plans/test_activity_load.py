@@ -10,7 +10,9 @@ from tests.samples import activity, delivery, feed_of
 def test_loading_twice_leaves_one_commented_copy(spark, warehouse):
     # The last two payloads are deliberately corrupted for the test.
     payloads = ['{"pageViews": "2"}', '{"pageViews": "2"}', None, "null", "[]", "", '{"pageViews": ']
-    feed = feed_of(spark, [delivery(number, 1, activity(7, None, details=text)) for number, text in enumerate(payloads)])
+    feed = feed_of(
+        spark, [delivery(number, 1, activity(7, None, details=text)) for number, text in enumerate(payloads)]
+    )
     activity_load.load_activity_log(warehouse, feed)
     load = activity_load.load_activity_log(warehouse, feed)
     saved = warehouse.table(activity_load.LOG_TABLE)
@@ -24,7 +26,9 @@ def test_loading_twice_leaves_one_commented_copy(spark, warehouse):
 
 def test_bad_lines_are_quarantined_as_written(warehouse, tmp_path):
     # The second and third line are deliberately corrupted for the test.
-    lines = ['{"user_id": 1, "activity_details": {"quantity": 4}}', '{"user_id": ', '{"activity_timestamp":  "soon"}', ""]
+    lines = [
+        '{"user_id": 1, "activity_details": {"quantity": 4}}', '{"user_id": ', '{"activity_timestamp":  "soon"}', ""
+    ]
     (tmp_path / "week.jsonl").write_text("\n".join(lines))
     load = activity_load.load_activity_files(warehouse, str(tmp_path))
     assert_rows(with_payload_fields(load.log).select("file_name", "user_id", "quantity"), [("week.jsonl", "1", 4)])

@@ -81,7 +81,9 @@ def test_requests_are_validated_and_the_latest_report_is_kept(spark, warehouse):
         ("visits", "came"): ("anomalies", 1, visits),
     }
     rows = [(number, RUN_AT.replace(second=number), *names) for number, names in enumerate(outcomes)]
-    requests = table(spark, rows, "request_id long, requested_at timestamp_ntz, table_name string, datetime_column string")
+    requests = table(
+        spark, rows, "request_id long, requested_at timestamp_ntz, table_name string, datetime_column string"
+    )
     served = serve_requests(warehouse, requests, tables)
     assert_rows(served, [(number, *outcome) for number, outcome in enumerate(outcomes.values())])
     assert_rows(warehouse.table(visits).read().select("column_name"), [("left",)])

@@ -15,7 +15,11 @@ from tests.samples import activity, at, delivery, feed_of, log_of, table, view
 def test_the_highest_delivery_wins_whole_in_any_order(spark, warehouse, order):
     batches = [
         [delivery(1, 10, view(1, "2024-01-01", "P", "{}")), delivery(2, -11, activity(1, None))],
-        [delivery(4, 10, activity(2, None, None)), delivery(3, 10, view(3, None, "Q")), delivery(5, 12, activity(1, None))],
+        [
+            delivery(4, 10, activity(2, None, None)),
+            delivery(3, 10, view(3, None, "Q")),
+            delivery(5, 12, activity(1, None)),
+        ],
     ]
     for index in order:
         EventLog(warehouse).merge(feed_of(spark, batches[index]))
@@ -31,15 +35,32 @@ def test_a_merge_leaves_other_partitions_untouched(spark, warehouse):
     assert old_files < set(events.read().inputFiles()) and events.read().count() == 2
 
 
+def test_a_correction_keeps_its_neighbours_and_its_replay_writes_nothing(spark, warehouse, both_paths):
+    events = EventLog(warehouse)
+    events.merge(feed_of(spark, [delivery(1, 1, activity(1, None)), delivery(2, 2, activity(2, None))]))
+    corrections = feed_of(spark, [delivery(number, 2, activity(number, None)) for number in range(3, 100)] * 2)
+    events.merge(corrections)
+    files = events.read().inputFiles()
+    events.merge(corrections)
+    assert events.read().inputFiles() == files
+    assert_rows(events.read().select("event_id", "user_id"), [(1, "1"), (2, "99")])
+
+
 def test_a_late_row_turns_the_first_month_into_the_second(spark, warehouse, both_paths):
     users = UserMilestones(warehouse)
-    users.merge(log_of(spark, [activity("1", "2024-02-10"), activity("1", "2024-05-01"), activity("guest", "2024-01-01")]))
+    users.merge(
+        log_of(spark, [activity("1", "2024-02-10"), activity("1", "2024-05-01"), activity("guest", "2024-01-01")])
+    )
     late = [activity(1, "2024-01-31"), activity(2, "2024-06-01"), activity(None, "2024-06-01"), activity(3, None)]
     for _ in range(2):
         users.merge(feed_of(spark, [delivery(number, number, event) for number, event in enumerate(late)]))
     assert_rows(
         users.read(),
-        [("1", at("2024-01-31"), at("2024-02-10"), True), ("2", at("2024-06-01"), None, False), ("guest", at("2024-01-01"), None, False)],
+        [
+            ("1", at("2024-01-31"), at("2024-02-10"), True),
+            ("2", at("2024-06-01"), None, False),
+            ("guest", at("2024-01-01"), None, False),
+        ],
     )
 
 
@@ -50,7 +71,11 @@ def test_statistics_count_each_batch_once(spark, warehouse):
         ColumnStatistics(warehouse, "sensors").add(name, batch)
     assert_rows(
         ColumnStatistics(warehouse, "sensors").read(),
-        [("x", 5, 1, 3, 5.0, statistics.stdev([1, 4, 10])), ("constant", 5, 0, 5, 0.1, 0.0), ("unset", 5, 5, 0, None, None)],
+        [
+            ("x", 5, 1, 3, 5.0, statistics.stdev([1, 4, 10])),
+            ("constant", 5, 0, 5, 0.1, 0.0),
+            ("unset", 5, 5, 0, None, None),
+        ],
     )
 
 

@@ -16,6 +16,11 @@ def statement_of(name):
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, side_by_side):
+    return side_by_side(lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name)))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement_of(name))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

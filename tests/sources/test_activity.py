@@ -9,7 +9,8 @@ def test_raw_events_get_the_declared_names_types_and_comments(spark):
     raw = table(
         spark,
         [(7, "purchase", at("2024-03-10 02:30Z"), 42, {"price": 9.5, "quantity": 2})],
-        "`user.id` bigint, activity_type string, happened timestamp, product_id int, extra struct<price:double,quantity:int>",
+        "`user.id` bigint, activity_type string, happened timestamp, product_id int,"
+        " extra struct<price:double,quantity:int>",
     )
     log = activity_log(raw, {"user_id": "user.id", "activity_timestamp": "happened", "activity_details": "extra"})
     assert log.schema == LOG_SCHEMA
@@ -17,5 +18,7 @@ def test_raw_events_get_the_declared_names_types_and_comments(spark):
 
 
 def test_conforming_twice_changes_nothing(spark):
-    log = activity_log(log_of(spark, [activity("a", None, details={"pageViews": "3"}), activity(None, None, details="{")]))
+    log = activity_log(
+        log_of(spark, [activity("a", None, details={"pageViews": "3"}), activity(None, None, details="{")])
+    )
     assert_rows(with_payload_fields(activity_log(log)).select("user_id", "page_views"), [("a", 3), (None, None)])

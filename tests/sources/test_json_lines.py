@@ -18,7 +18,9 @@ def test_blank_lines_are_skipped(spark):
 
 def test_only_one_whole_object_is_good_json(spark):
     # Deliberately corrupted lines, made up for the test.
-    lines = ['{"user_id": 1', '{"user_id": 1} x', '{"user_id": 1}{"user_id": 2}', '[{"user_id": 1}]', "null", "5", "oops"]
+    lines = [
+        '{"user_id": 1', '{"user_id": 1} x', '{"user_id": 1}{"user_id": 2}', '[{"user_id": 1}]', "null", "5", "oops"
+    ]
     assert_rows(parse(spark, lines).select("status", "user_id"), [("bad_json", None)] * len(lines))
 
 
@@ -38,7 +40,9 @@ def test_values_of_string_columns_become_their_json_text(spark):
         '{"user_id": 17.0, "activity_type": 2.5, "product_id": {"b":1,"a":2}, "activity_details": "text"}',
     ]
     parsed = parse(spark, lines).selectExpr("user_id", "activity_type", "product_id", "activity_details IS NOT NULL")
-    assert_rows(parsed, [("17", "true", '[1,"a"]', True), (" 17 ", None, None, False), ("17.0", "2.5", '{"b":1,"a":2}', True)])
+    assert_rows(
+        parsed, [("17", "true", '[1,"a"]', True), (" 17 ", None, None, False), ("17.0", "2.5", '{"b":1,"a":2}', True)]
+    )
 
 
 @pytest.mark.parametrize("name", ["plain.jsonl", "week 1+2 100%.jsonl"])

@@ -28,7 +28,9 @@ def fail_once_after(monkeypatch, owner, method):
 def test_redeliveries_are_dropped_and_corrections_added(spark, warehouse):
     original, corrected = activity(None, "1970-01-01 00:00:00.000001"), activity(None, "1970-01-01 00:00:00.000002")
     broken = activity(1, None, details="")
-    ActivityLoad(warehouse).backfill([feed_of(spark, [delivery(1, 1, original), delivery(2, 1, original), delivery(3, 3, broken)])])
+    ActivityLoad(warehouse).backfill(
+        [feed_of(spark, [delivery(1, 1, original), delivery(2, 1, original), delivery(3, 3, broken)])]
+    )
     later = [delivery(4, 1, original), delivery(5, 1, corrected), delivery(6, 2, original), delivery(7, 3, broken)]
     job = ActivityLoad(warehouse)
     assert_rows(job.backfill([feed_of(spark, later)]), [(1, *original), (1, *corrected), (2, *original)])
@@ -79,7 +81,9 @@ def test_a_finding_is_withdrawn_when_later_rows_clear_it(spark, warehouse):
 
 def test_windows_are_compared_with_the_day_before(spark, warehouse):
     on_time, late = (at("2024-03-09 06:00"), at("2024-03-10 06:00")), (at("2024-03-10 11:59"), at("2024-03-11 12:00"))
-    rows = table(spark, [on_time, late, late, (None, at("2024-03-11"))], "happened timestamp_ntz, arrived timestamp_ntz")
+    rows = table(
+        spark, [on_time, late, late, (None, at("2024-03-11"))], "happened timestamp_ntz, arrived timestamp_ntz"
+    )
     windows = VolumeWindows(warehouse, "feed", "happened", "arrived").backfill([rows])
     first_day = [(at(f"2024-03-{start}:00"), 1, 0, 0, False) for start in ("08 12", "08 18", "09 00", "09 06")]
     second_day = [(at(f"2024-03-{start}:00"), 2, 2, 1, True) for start in ("09 12", "09 18", "10 00", "10 06")]
@@ -92,7 +96,9 @@ def test_cells_are_checked_against_history_exactly_once(spark, warehouse, both_p
 
     schema = "day date, amount int, kind string, code string"
     job().learn(table(spark, [(None, n % 2, "usual" if n else "seldom", str(n)) for n in range(100)], schema))
-    arrivals = [(None, 9, "usual", "new"), (None, 1, "seldom", "new"), (None, 0, "unseen", None), (None, None, None, None)]
+    arrivals = [
+        (None, 9, "usual", "new"), (None, 1, "seldom", "new"), (None, 0, "unseen", None), (None, None, None, None)
+    ]
     fail_once_after(monkeypatch, PartitionedTable, "put")
     with pytest.raises(StreamingQueryException):
         job().backfill([table(spark, arrivals, schema)])

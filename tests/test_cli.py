@@ -3,6 +3,7 @@ import json
 import pytest
 
 from tablepulse.cli import main
+from tests.samples import activity, log_of
 
 
 @pytest.fixture
@@ -36,7 +37,8 @@ def test_an_unusable_scan_is_refused_and_saves_nothing(run, data_dir, tmp_path,
 def test_a_loaded_log_can_be_summarized(spark, run, data_root, tmp_path):
     feed = ("--table", "activity_feed", "--data-dir", f"{data_root}/sf0.001")
     _, printed = run("load", *feed, "--warehouse", tmp_path)
-    assert sum(json.loads(printed.out).values()) == spark.read.parquet(f"{data_root}/sf0.001/activity_feed.parquet").count()
+    deliveries = spark.read.parquet(f"{data_root}/sf0.001/activity_feed.parquet").count()
+    assert sum(json.loads(printed.out).values()) == deliveries
     code, printed = run("summarize", "--warehouse", tmp_path)
     assert code == 0 and "2024-05" in printed.out
 
@@ -44,3 +46,11 @@ def test_a_loaded_log_can_be_summarized(spark, run, data_root, tmp_path):
 def test_a_query_can_be_written_out(spark, run, data_dir, tmp_path):
     assert run("query", "monthly_active_users", "--data-dir", data_dir, "--output", tmp_path / "out")[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["month_start", "year_month", "mau"]
+
+
+def test_a_stream_resumes_with_the_files_that_arrived_since(spark, run, tmp_path):
+    folders = ("--source", tmp_path / "arrivals", "--warehouse", tmp_path / "tables")
+    for user in ("a", "b"):
+        log_of(spark, [activity(user, "2024-01-05")]).write.mode("append").parquet(str(tmp_path / "arrivals"))
+        code, printed = run("stream", "active-users", *folders)
+    assert code == 0 and "|2024-01   |2  |2 " in printed.out
