@@ -67,14 +67,13 @@ def read_report(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
 
 def audit_run(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
     """What a run left behind: its saved findings per column and check, and the number of alerts for its report."""
-    alerts = alerts_table(warehouse).read().groupBy("report_table").agg(F.count("*").alias("alert_count"))
+    alerts = alerts_table(warehouse).read().filter(F.col("report_table") == outcome.report_table)
+    alert_count = alerts.agg(F.count("*")).scalar().alias("alert_count")
     return (
         read_report(warehouse, outcome)
         .groupBy("report_table", "column_name", "check_type")
         .agg(F.count("*").alias("finding_count"))
-        .join(alerts, "report_table", "left")
-        .fillna(0, ["alert_count"])
-        .select("column_name", "check_type", "finding_count", "report_table", "alert_count")
+        .select("column_name", "check_type", "finding_count", "report_table", alert_count)
     )
 
 

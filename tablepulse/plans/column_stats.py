@@ -15,12 +15,17 @@ from tablepulse.sources.warehouse import Warehouse
 class ColumnStatistics:
     """Mergeable statistics of every numeric column of one table. No batch is ever read a second time."""
 
+    SCHEMA = (
+        "column_name string, row_count bigint, null_count bigint,"
+        " moments struct<n: bigint, mean: double, spread: double>, batch_ids array<string>"
+    )
+
     def __init__(self, warehouse: Warehouse, table_name: str) -> None:
         self._table = warehouse.table(f"{table_name}_column_stats")
 
     def add(self, batch_id: int | str, batch: DataFrame) -> None:
         """Fold a batch in, unless its id has been seen. The ids are saved in the same write as the figures."""
-        stored = self._table.read() if self._table.exists() else None
+        stored = self._table.read(self.SCHEMA) if self._table.exists() else None
         if stored is not None and not stored.filter(F.array_contains("batch_ids", str(batch_id))).isEmpty():
             return
         names = columns_of(batch, NUMERIC)
@@ -43,7 +48,7 @@ class ColumnStatistics:
 
     def read(self) -> DataFrame:
         """Each column's rows, nulls, and the count, mean and sample deviation of its finite values."""
-        return self._table.read().select(
+        return self._table.read(self.SCHEMA).select(
             "column_name",
             "row_count",
             "null_count",

@@ -75,6 +75,8 @@ class UserMilestones:
     The two stored times are all that a late row can displace, so they stand in for the user's whole past.
     """
 
+    SCHEMA = "user_id string, first_activity_ts timestamp_ntz, second_month_activity_ts timestamp_ntz, retained boolean"
+
     def __init__(self, warehouse: Warehouse, name: str = "user_milestones") -> None:
         self._table = warehouse.table(name)
 
@@ -84,7 +86,7 @@ class UserMilestones:
         if not self._table.exists():
             self._table.replace(user_milestones(times))
             return
-        stored = self._table.read()
+        stored = self.read()
         active = Lookup.store(times.select("user_id").distinct())
         remembered = active.attach(stored, ["user_id"], "left_semi").select(
             "user_id", F.explode(F.array("first_activity_ts", "second_month_activity_ts")).alias(TIME)
@@ -94,4 +96,4 @@ class UserMilestones:
 
     def read(self) -> DataFrame:
         """The saved users."""
-        return self._table.read()
+        return self._table.read(self.SCHEMA)

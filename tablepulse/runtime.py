@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 MAX_PARALLEL_ACTIONS = 6
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -81,4 +82,4 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))

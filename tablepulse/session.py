@@ -17,7 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Batch jobs need throughput, not short pauses. Pass these as the driver's or executors' ``extraJavaOptions``.
+# Batch jobs need throughput, not short pauses. Pass these in Spark's ``extraJavaOptions`` settings.
 BATCH_JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 

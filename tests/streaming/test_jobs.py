@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablepulse.runtime import shuffle_partitions
 from tablepulse.sources.warehouse import PartitionedTable, Table
 from tablepulse.streaming.activity import ActivityLoad, MonthlyActiveUsers, NewUserRetention, TopProducts
 from tablepulse.streaming.anomalies import CellChecks, MonthlyChecks, VolumeWindows
@@ -104,3 +106,17 @@ def test_cells_are_checked_against_history_exactly_once(spark, warehouse, both_p
         job().backfill([table(spark, arrivals, schema)])
     report = job().backfill([table(spark, arrivals * 50, schema)])
     assert_rows(report.groupBy("value").count(), [("9", 51), ("seldom", 51), ("unseen", 51)])
+
+
+def test_a_small_backfill_keeps_one_state_partition_and_leaves_the_session_alone(spark, warehouse):
+    usual, job = shuffle_partitions(spark), MonthlyActiveUsers(warehouse)
+    assert job.backfill(logins(spark)).isEmpty()
+    state = Path(warehouse.folder(f"{job.name}.checkpoint"), "state")
+    assert {partition.name for partition in state.glob("*/[0-9]*")} == {"0"}
+    assert shuffle_partitions(spark) == usual
+
+
+def test_a_dominant_user_counts_once_when_the_state_is_spread_over_partitions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tablepulse.streaming.job._BATCH_ROWS_PER_PARTITION", 1)
+    [batch] = logins(spark, *[(user, "2024-01-05") for user in ["kiosk"] * 500 + [None, "", *"abcdef"]])
+    assert_rows(MonthlyActiveUsers(warehouse).backfill([batch.repartition(4)] * 2), [("2024-01", 8, 1016, 127)])
