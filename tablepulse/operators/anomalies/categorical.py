@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from tablepulse.functions.numbers import exact, whole_quotient
 from tablepulse.operators.anomalies.findings import RARE_LABEL, finding, label, no_findings
 from tablepulse.operators.anomalies.watched import CATEGORICAL, WatchedTable
 from tablepulse.operators.cells import column_name, string_cells
-from tablepulse.operators.joins import Lookup
+from tablepulse.operators.joins import Lookup, broadcast_limit
 from tablepulse.runtime import checkpoint_and_measure
 
 _KEY_BYTES = 64
@@ -57,39 +60,56 @@ def rare_values(frame: DataFrame, names: Sequence[str], ratio: float) -> DataFra
 
 
 class ValueSet:
-    """A set of ``column_name, key`` pairs, computed once, that cells are looked up in.
-
-    ``columns`` are those that have a value in the set. No other column needs to be read.
-    """
-
-    def __init__(self, pairs: DataFrame) -> None:
-        size = F.sum(F.octet_length("column_name") + _KEY_BYTES + _ENTRY_OVERHEAD_BYTES)
-        extent = F.struct(F.sort_array(F.collect_set("column_name")), F.coalesce(size, F.lit(0)))
-        self._pairs, (self.columns, self._size) = checkpoint_and_measure(pairs.select("column_name", "key"), extent)
+    """A set of ``column_name, key`` pairs, computed once and measured by column, that cells are looked up in."""
+
+    def __init__(self, pairs: DataFrame, names: Sequence[str]) -> None:
+        self._pairs, counts = pairs.select("column_name", "key"), []
+        if names:
+            per_column = F.array(*[F.count_if(F.col("column_name") == name) for name in names])
+            self._pairs, counts = checkpoint_and_measure(self._pairs, per_column)
+        self._sizes = {
+            name: count * (len(name.encode()) + _KEY_BYTES + _ENTRY_OVERHEAD_BYTES)
+            for count, name in sorted(zip(counts, names))
+            if count
+        }
 
     @classmethod
     def rare_in(cls, frame: DataFrame, names: Sequence[str], ratio: float) -> ValueSet:
         """The rare values of the named columns."""
-        return cls(rare_values(frame, names, ratio))
+        return cls(rare_values(frame, names, ratio), names)
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that have a value in the set, those with the fewest first. No other column needs to be read."""
+        return list(self._sizes)
 
     def findings(self, table: WatchedTable, ratio: float, *, members_are_rare: bool = True) -> DataFrame:
-        """Report the non-null cells of the set's columns that are in it or, for a set of common values, not in it."""
+        """Report the non-null cells of the set's columns that are in it or, for a set of common values, not in it.
+
+        Columns with too many values to broadcast, such as user ids, are joined apart, so only their cells are shuffled.
+        """
+        spark, how = table.frame.sparkSession, "left_semi" if members_are_rare else "left_anti"
         if not self.columns:
-            return no_findings(table.frame.sparkSession)
+            return no_findings(spark)
+        fitting = bisect_right(list(accumulate(self._sizes.values())), broadcast_limit(spark))
+        groups = filter(None, (self.columns[:fitting], self.columns[fitting:]))
+        rare = reduce(DataFrame.unionByName, [self._join_cells(table, names, how) for names in groups])
+        return rare.select(*finding(*map(F.col, ("_time", "column_name", "value")), label(RARE_LABEL, ratio, 100)))
+
+    def _join_cells(self, table: WatchedTable, names: Sequence[str], how: str) -> DataFrame:
         keyed = (
-            string_cells(table.frame, self.columns, table.time())
+            string_cells(table.frame, names, table.time())
             .filter(F.col("value").isNotNull())
-            .select("_time", "value", column_name(self.columns), value_key(F.col("value")).alias("key"))
+            .select("_time", "value", column_name(names), value_key(F.col("value")).alias("key"))
         )
-        lookup = Lookup(self._pairs, self._size)
-        rare = lookup.attach(keyed, ["column_name", "key"], "left_semi" if members_are_rare else "left_anti")
-        return rare.select(*finding(*map(F.col, ("_time", "column_name", "value")), label(RARE_LABEL, ratio, 100)))
+        values = Lookup(self._pairs.filter(F.col("column_name").isin(names)), sum(map(self._sizes.get, names)))
+        return values.attach(keyed, ["column_name", "key"], how)
 
     def mark(self, rows: DataFrame, name: str, flag: str) -> DataFrame:
         """Add the column ``flag``: true where the cell of column ``name`` is in the set, null elsewhere."""
         keys = self._pairs.filter(F.col("column_name") == name).select("key", F.lit(True)).toDF("_key", flag)
         keyed = rows.withColumn("_key", value_key(column(name)))
-        return Lookup(keys, self._size).attach(keyed, ["_key"], "left").drop("_key")
+        return Lookup(keys, self._sizes[name]).attach(keyed, ["_key"], "left").drop("_key")
 
 
 def rare_categories(

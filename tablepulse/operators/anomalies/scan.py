@@ -23,8 +23,8 @@ def detect_anomalies(
 ) -> DataFrame:
     """One report of the outliers, rare values, implausible dates, null bursts and volume shifts of a table.
 
-    There is a row per offending cell or month, so equal findings repeat. The table is scanned at most six times
-    at any width, and all scans but the monthly one read only the columns of one kind.
+    There is a row per offending cell or month, so equal findings repeat. The table is scanned six times at any
+    width, and twice more if its rare values are too many to broadcast. Only the monthly scan reads all columns.
     """
     table = WatchedTable(frame, datetime_col)
     reports = concurrently(

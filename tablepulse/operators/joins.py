@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -21,6 +21,11 @@ _MAX_HOT_KEYS = 1000
 _FIELD_OVERHEAD_BYTES = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a lookup may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
+
+
 def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows whose key is too frequent for one task, or ``None`` if no key is.
 
@@ -73,7 +78,7 @@ class Lookup:
     @property
     def can_broadcast(self) -> bool:
         """Whether every executor can hold the lookup."""
-        return self.size <= int(self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, _DEFAULT_BROADCAST_BYTES))
+        return self.size <= broadcast_limit(self.frame.sparkSession)
 
     def renamed(self, **new_names: str) -> Lookup:
         """The same lookup with columns renamed, given as ``old="new"``."""

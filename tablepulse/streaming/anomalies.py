@@ -14,7 +14,7 @@ from tablepulse.operators.anomalies.findings import REPORT_SCHEMA, Thresholds
 from tablepulse.operators.anomalies.monthly import monthly_counts, monthly_findings
 from tablepulse.operators.anomalies.numeric import baseline_table, collect_baselines, outlier_findings
 from tablepulse.operators.anomalies.temporal import date_range_violations
-from tablepulse.operators.anomalies.watched import CATEGORICAL, NUMERIC, WatchedTable
+from tablepulse.operators.anomalies.watched import CATEGORICAL, NUMERIC, WatchedTable, columns_of
 from tablepulse.sources.warehouse import Warehouse
 from tablepulse.streaming.job import LiveReport, StreamJob
 
@@ -56,7 +56,7 @@ class CellChecks(StreamJob):
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         baselines = collect_baselines(self.warehouse.table(self._numbers).read())
-        common = ValueSet(self.warehouse.table(self._strings).read())
+        common = ValueSet(self.warehouse.table(self._strings).read(), columns_of(stream, CATEGORICAL))
 
         def check(batch: DataFrame, batch_id: int) -> None:
             table, limits = WatchedTable(batch, self.datetime_col), self.thresholds

@@ -8,7 +8,8 @@ import pytest
 from tablepulse.operators.anomalies.categorical import rare_categories
 from tablepulse.operators.anomalies.numeric import worst_outliers_per_column, zscore_outliers
 from tablepulse.operators.anomalies.temporal import date_range_violations
-from tests.compare import assert_rows
+from tablepulse.operators.joins import BROADCAST_BYTES_SETTING
+from tests.compare import assert_rows, physical_plan
 from tests.samples import at, one_column, table
 
 
@@ -96,3 +97,11 @@ def test_a_date_counts_as_its_midnight_and_today_is_the_default(spark):
     days = one_column(spark, [date(1999, 12, 31), date(2000, 1, 1), date(2024, 6, 22), date(9999, 1, 1)], "date")
     assert reported(date_range_violations(days, "ts")) == ["1999-12-31", "9999-01-01"]
     assert "2024-06-22" in reported(date_range_violations(days, "ts", as_of=at("2024-06-21 23:59:59")))
+
+
+def test_a_column_with_many_rare_values_does_not_get_the_others_shuffled(spark, large_data_paths):
+    spark.conf.set(BROADCAST_BYTES_SETTING, 1000)
+    guests, kind = "IF(id < 50, string(id), 'kiosk') AS user", "IF(id = 7, 'odd', 'usual') AS kind"
+    report = rare_categories(spark.range(5000).selectExpr("DATE '2024-01-15' AS ts", guests, kind), "ts")
+    assert physical_plan(report).count("BroadcastHashJoin") == physical_plan(report).count("SortMergeJoin") == 1
+    assert sorted(reported(report)) == sorted([*map(str, range(50)), "odd"])
