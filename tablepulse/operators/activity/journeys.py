@@ -13,7 +13,7 @@ from tablepulse.operators.activity.selection import TIME, attributable, having,
 from tablepulse.operators.graphs import random_walk_shares
 from tablepulse.operators.joins import hot_key_test, salted_join
 from tablepulse.operators.ordering import in_slices
-from tablepulse.runtime import concurrently, materialize
+from tablepulse.runtime import materialize
 from tablepulse.sources.activity import CART, PURCHASE
 
 
@@ -50,10 +50,9 @@ def _number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
 def _number_sessions_by_slot(rows: DataFrame, gap: timedelta) -> DataFrame:
     slotted = rows.withColumn("slot", F.floor(epoch_seconds("start") / (int(gap.total_seconds()) - 1)))
     span = [F.min("start").alias("start"), F.max("end").alias("end")]
-    numbers = _number_sessions(slotted.groupBy("user_id", "slot").agg(*span), gap)
-    products = slotted.groupBy("user_id", "slot", "product_id").agg(
-        *span, F.sum("activities").alias("activities"), F.sum("purchases").alias("purchases")
-    )
+    sums = [F.sum(name).alias(name) for name in ("activities", "purchases")]
+    products = materialize(slotted.groupBy("user_id", "slot", "product_id").agg(*span, *sums))
+    numbers = _number_sessions(products.groupBy("user_id", "slot").agg(*span), gap)
     return salted_join(products, numbers.select("user_id", "slot", "session_no"), ["user_id", "slot"])
 
 
@@ -105,6 +104,15 @@ def product_moves(log: DataFrame) -> DataFrame:
     Views at the same time are ordered by product. The views of a hot account are cut into slices, and the
     moves across the cuts are added from each slice's first and last view.
     """
+    return _moves_among(_view_steps(log))
+
+
+def _moves_among(steps: DataFrame) -> DataFrame:
+    return steps.filter(F.col("source") != F.col("target"))
+
+
+def _view_steps(log: DataFrame) -> DataFrame:
+    """Like ``product_moves``, but with repeated views, and with each user's first view under a null ``source``."""
     order = ["user_id", TIME, "product_id"]
     viewed = views(log, *order).select(*order)
     is_hot = hot_key_test(viewed, ["user_id"])
@@ -117,8 +125,7 @@ def product_moves(log: DataFrame) -> DataFrame:
             .unionByName(_steps_within(sliced, "user_id", "slice"))
             .unionByName(_steps_between_slices(sliced))
         )
-    moves = steps.filter(F.col("source") != F.col("target"))
-    return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return steps.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def _steps_within(viewed: DataFrame, *group: str) -> DataFrame:
@@ -139,11 +146,8 @@ def product_view_rank(log: DataFrame, damping: float = 0.85) -> DataFrame:
 
     Unlike a viewer count, the score favours products that browsing leads to.
     """
-    moves, products = concurrently(
-        log.sparkSession,
-        lambda: materialize(product_moves(log)),
-        lambda: materialize(views(log, "user_id", "product_id", TIME).select("product_id").distinct().toDF("node")),
-    )
+    steps = materialize(_view_steps(log))
+    moves, products = _moves_among(steps), steps.selectExpr("target AS node").distinct()
     both_ends = F.expr("stack(2, target, weight, 0L, source, 0L, weight)").alias("node", "moves_in", "moves_out")
     return (
         random_walk_shares(products, moves, damping)

@@ -32,9 +32,11 @@ def assemble_summary(user_counts: DataFrame, product_lists: DataFrame, retention
     if retention_format not in RETENTION_FORMATS:
         raise ValueError(f"retention_format must be one of {sorted(RETENTION_FORMATS)}, not {retention_format!r}")
     retained = F.col("retained_users") * RETENTION_FORMATS[retention_format]
+    # Plain equality would push a not-null filter into one of the ranking's two uses, and Spark would compute it twice.
+    same_month = F.col("year_month").eqNullSafe(F.col("listed_month"))
     return (
         user_counts.withColumn("year_month", month_label("month_start"))
-        .join(product_lists, "year_month", "left")
+        .join(product_lists.withColumnRenamed("year_month", "listed_month"), same_month, "left")
         .orderBy(F.desc_nulls_last("month_start"))
         .select(
             "year_month",

@@ -23,7 +23,7 @@ def _in_utc(moment: date | str) -> str:
 
 
 def out_of_range_sql(table: WatchedTable, name: str, earliest: date | str, as_of: date | str | None) -> str:
-    """The test for one column, with bounds of the column's own kind so that Parquet can skip clean row groups."""
+    """The test for one column, with bounds of the column's own kind so that the filter reaches the scan."""
     literal = "TIMESTAMP_LTZ '{}Z'" if table.frame.schema[name].dataType == TimestampType() else "TIMESTAMP_NTZ '{}'"
     latest = as_of or datetime.now(timezone.utc).date()
     low, high = literal.format(_in_utc(earliest)), literal.format(_in_utc(latest))

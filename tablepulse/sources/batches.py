@@ -14,7 +14,7 @@ from tablepulse.functions.times import wall_clock
 def time_batches(frame: DataFrame, time_col: str, count: int) -> list[DataFrame]:
     """``count`` batches of similar size in time order that together hold every row once.
 
-    Rows without a time go last. Each batch is a range filter, so its scan skips the other batches' row groups.
+    Rows without a time go last. Each batch is a filter on ``frame``, so nothing is shuffled.
     """
     if count < 2:
         return [frame]

@@ -20,8 +20,11 @@ def test_user_figures_read_two_columns_once(spark, data_dir):
         assert "Join" not in plan
 
 
-def test_the_monthly_report_reads_payloads_in_one_scan_and_stays_in_the_jvm(spark, data_dir):
-    plan = physical_plan(users.user_activity_summary(spark, data_dir))
+def test_the_monthly_report_reads_payloads_in_one_of_three_scans_and_stays_in_the_jvm(spark, data_dir):
+    report = users.user_activity_summary(spark, data_dir)
+    report.collect()
+    plan = physical_plan(report)
+    assert len(scanned_columns(plan)) == 3
     assert sum("activity_details" in columns for columns in scanned_columns(plan)) == 1
     assert not re.search("Python|Arrow", plan)
 
