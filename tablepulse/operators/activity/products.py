@@ -61,7 +61,7 @@ def _viewer_counts(log: DataFrame) -> DataFrame:
 
 
 def _with_page_views(leaders: DataFrame, standing: str, log: DataFrame) -> DataFrame:
-    """Parsing costs several times as much as the ranking, so a second scan picks out just the leaders' views.
+    """Parsing every payload costs more than the ranking, so a second scan picks out just the leaders' views.
 
     Ties can make the leaders many. What is broadcast is the set of their hash buckets, which has a fixed bound.
     """

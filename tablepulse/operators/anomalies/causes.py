@@ -11,10 +11,10 @@ from pyspark.sql import types as T
 from tablepulse.functions.columns import column, quoted
 from tablepulse.functions.numbers import count_product, exceeds_percent, ratio
 from tablepulse.functions.times import month_label
-from tablepulse.operators.anomalies.monthly import monthly_counts
 from tablepulse.operators.anomalies.watched import CATEGORICAL, WatchedTable, columns_of
 from tablepulse.operators.cells import column_name, string_cells
 from tablepulse.operators.ordering import top_placed
+from tablepulse.runtime import checkpoint
 
 _NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType, T.VariantType)
 
@@ -29,18 +29,17 @@ def explain_null_bursts(
     """
     table = WatchedTable(frame, datetime_col)
     names, groups = table.checked_columns(), table.checked_columns(group_cols)
-    # At most one row per calendar month and column.
+    counts = _nulls_by_group(table, names, groups)
+    # Any one grouping adds up to the whole month. This has at most one row per calendar month and column.
     bursts = (
-        _per_column(monthly_counts(table, names), names)
-        .selectExpr("burst", "row_count AS month_rows", "null_count AS month_nulls")
+        counts.filter(F.col("group_column").isin(groups[:1]))
+        .groupBy("burst")
+        .agg(F.sum("row_count").alias("month_rows"), F.sum("null_count").alias("month_nulls"))
         .filter(exceeds_percent(F.col("month_nulls"), F.col("month_rows"), threshold_pct))
     )
     excess = count_product("null_count", "month_rows") - count_product("row_count", "month_nulls")
-    suspects = (
-        _nulls_by_group(table, names, groups)
-        .join(F.broadcast(bursts), "burst")
-        .filter((F.col("group_column") != F.col("burst.column_name")) & (excess > 0))
-    )
+    is_suspect = (F.col("group_column") != F.col("burst.column_name")) & (excess > 0)
+    suspects = counts.join(F.broadcast(bursts), "burst").filter(is_suspect)
     worst_first = [excess.desc(), "group_column", F.asc_nulls_last("group_value")]
     return top_placed(suspects, ["burst"], worst_first, k).select(
         month_label("burst.month_start").alias("year_month"),
@@ -55,6 +54,7 @@ def explain_null_bursts(
 
 
 def _nulls_by_group(table: WatchedTable, names: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Each group's rows and nulls per ``burst``: month and column as a struct, so the null month equals itself."""
     flags = [F.expr(f"{quoted(name)} IS NULL AS _null_{index}") for index, name in enumerate(names)]
     nulls = ", ".join(f"count_if(_null_{index})" for index in range(len(names)))
     counts = (
@@ -62,12 +62,7 @@ def _nulls_by_group(table: WatchedTable, names: Sequence[str], groups: Sequence[
         .groupBy("month_start", column_name(groups).alias("group_column"), F.col("value").alias("group_value"))
         .agg(F.count("*").alias("row_count"), F.expr(f"CAST(array({nulls}) AS array<bigint>) AS null_counts"))
     )
-    return _per_column(counts, names)
-
-
-def _per_column(counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A ``null_count`` per ``burst``, the month and column as a struct, in which the null month equals itself."""
-    spread = counts.select("*", F.posexplode("null_counts").alias("position", "null_count"))
+    spread = checkpoint(counts).select("*", F.posexplode("null_counts").alias("position", "null_count"))
     return spread.withColumn("burst", F.struct("month_start", column_name(names)))
 
 

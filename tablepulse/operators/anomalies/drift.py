@@ -25,7 +25,7 @@ def category_drift(frame: DataFrame, datetime_col: str) -> DataFrame:
     """The total variation distance of each string column from the last month with rows, and its new and lost values.
 
     The distance is 1 minus the overlap of the two mixes, null being a value too. Only values present in both months
-    overlap, so a window over one value's months replaces a full outer join.
+    overlap, so a window over one value's months replaces a full outer join. Only the months' sizes are broadcast.
     """
     table = _dated(frame, datetime_col)
     names = table.columns(CATEGORICAL)

@@ -18,6 +18,7 @@ from tablepulse.operators.anomalies.findings import REPORT_SCHEMA, Thresholds, n
 from tablepulse.operators.anomalies.review import ALERT_MESSAGE, report_name
 from tablepulse.operators.anomalies.scan import detect_anomalies
 from tablepulse.operators.anomalies.watched import WatchedTable
+from tablepulse.runtime import checkpoint_and_measure
 from tablepulse.sources.warehouse import PartitionedTable, Warehouse
 
 ALERT_SCHEMA = "report_table string, anomaly_count bigint, message string, scan_settings string"
@@ -47,15 +48,11 @@ def write_anomaly_report(warehouse: Warehouse, report: DataFrame, table_name: st
     """Save the findings under the run's name in one distributed write. An empty report creates no table."""
     name = report_name(table_name, run_at)
     destination = warehouse.table(name)
-    findings = report.select("*").persist()
-    try:
-        count = findings.count()
-        if count == 0:
-            return RunOutcome()
-        destination.replace(findings.hint("rebalance"))
-        return RunOutcome(count, name)
-    finally:
-        findings.unpersist()
+    findings, count = checkpoint_and_measure(report, F.count("*"))
+    if count == 0:
+        return RunOutcome()
+    destination.replace(findings.hint("rebalance"))
+    return RunOutcome(count, name)
 
 
 def read_report(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:

@@ -15,14 +15,17 @@ from tablepulse.queries import shop
 from tablepulse.queries.shop import READ_AT, RUN_AT, SHIPPED_AT, TODAY
 from tablepulse.runtime import concurrently
 from tablepulse.sources.activity import PAYLOAD
+from tablepulse.sources.datasets import read_table
 
 _OPERATIONS_TABLES = ("shipments", "depot_readings", "stock_counts")
 
 
 def column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the watched tables and the kind of check that each one's type selects."""
-    tables = shop.watched(spark, data_dir, *_OPERATIONS_TABLES)
-    return stack_tables({name: watched.column_checks(each.frame, each.datetime_col) for name, each in tables.items()})
+    """The columns of the watched tables and the kind of check that each one's type selects; names match in any case."""
+    as_typed = {"shipments": "SHIPPED_AT", "depot_readings": "read_at", "stock_counts": "Counted_On"}
+    return stack_tables(
+        {name: watched.column_checks(read_table(spark, data_dir, name), time) for name, time in as_typed.items()}
+    )
 
 
 def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

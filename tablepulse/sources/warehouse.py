@@ -70,7 +70,10 @@ class Table(_VersionedFolder):
         return reader.parquet(self.location())
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Create the table or replace its rows, and return them as read back."""
+        """Create the table or replace its rows, and return them as read back.
+
+        They stay readable through the next replacement; the one after that may remove their files.
+        """
         self._add_version(rows.write, in_use=self._versions()[-1:])
         return self.read(rows.schema)
 

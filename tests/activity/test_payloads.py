@@ -6,6 +6,7 @@ DAY = "2024-01-05"
 
 
 def test_rows_without_keys_are_counted_by_the_reason(spark):
+    # Payloads made up for the test, two of them deliberately corrupted.
     texts = [None, "", "{", "{}", "null", "[1]", '{"a": "1", "": {"nested": 1}}', '{"a": 1}']
     keyless = [(None, "missing", 1), (None, "invalid", 2), (None, "no_keys", 3)]
     profile = payloads.payload_key_profile(log_of(spark, [activity("a", None, details=text) for text in texts]))

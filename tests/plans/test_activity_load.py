@@ -26,6 +26,7 @@ def test_loading_twice_leaves_one_commented_copy(spark, warehouse):
 
 def test_bad_lines_are_quarantined_as_written(warehouse, tmp_path):
     # The second and third line are deliberately corrupted for the test.
+    # Lines made up for the test, two of them deliberately corrupted.
     lines = [
         '{"user_id": 1, "activity_details": {"quantity": 4}}', '{"user_id": ', '{"activity_timestamp":  "soon"}', ""
     ]

@@ -18,6 +18,7 @@ def test_raw_events_get_the_declared_names_types_and_comments(spark):
 
 
 def test_conforming_twice_changes_nothing(spark):
+    # The second payload is deliberately corrupted; both are made up for the test.
     log = activity_log(
         log_of(spark, [activity("a", None, details={"pageViews": "3"}), activity(None, None, details="{")])
     )
