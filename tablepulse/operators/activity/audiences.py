@@ -100,13 +100,16 @@ def _best_busy_partners(audiences: _Audiences, k: int) -> DataFrame:
     The busiest account has one prefix and the next at most two, however many products they viewed.
     """
     members = audiences.each_bit(audiences.products.frame).select("bit", "prefix", _product())
-    delegates = top_placed(members, ["prefix"], ["product"], k + 1)
-    meetings = block_pairs(delegates.select("bit", F.struct("prefix", "product").alias("delegate")), "bit", "delegate")
-    offers = meetings.selectExpr(
-        "stack(2, one.prefix, other.product, other.prefix, one.product) AS (prefix, partner)",
-        "bit_count(one.prefix & other.prefix) AS overlap",
+    delegate = F.struct("prefix", "product", "place").alias("delegate")
+    delegates = top_placed(members, ["prefix"], ["product"], k + 1).select("bit", delegate)
+    offers = (
+        block_pairs(delegates, "bit", "delegate")
+        .selectExpr("stack(2, one, other, other, one) AS (one, other)")
+        .union(delegates.select("delegate", "delegate"))
+        .filter("one.place = 1")
+        .selectExpr("one.prefix", "other.product AS partner", "bit_count(one.prefix & other.prefix) AS overlap")
     )
-    best = top_placed(offers.distinct(), ["prefix"], [F.desc("overlap"), "partner"], k + 1)
+    best = top_placed(offers, ["prefix"], [F.desc("overlap"), "partner"], k + 1)
     partnered = Lookup.store(best.select("prefix", "partner")).attach(members, ["prefix"])
     return partnered.filter("product != partner").selectExpr(
         "least(product, partner) AS one", "greatest(product, partner) AS other"

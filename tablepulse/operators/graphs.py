@@ -6,10 +6,11 @@ Lineage is cut by writing to the shared folder, so a lost executor costs one ste
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ _RIDGE = 1e-13
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node with an edge; ``component`` is some node of the same component.
 
-    Each step merges every node into the neighbour with the lowest hash and drops the edges that this closes
+    Each step merges every node into the nearby one with the lowest hash and drops the edges that this closes
     (randomised contraction; Boegeholz, Brand and Todor, 2020). The graph shrinks by a constant factor per step,
     so even a long chain takes a logarithmic number of them.
     """
@@ -44,9 +45,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.expr(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)") for end in ("source", "target")]
-    offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    """Each node's ``leader``: the lowest draw that it reaches along the edges of any one Arrow batch."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays(batch.columns[:2]).dictionary_encode()
+            nodes, end_nodes = ends.dictionary, ends.indices.to_numpy()
+            draws = np.empty(len(nodes), dtype=np.int64)
+            draws[end_nodes] = pa.concat_arrays(batch.columns[2:])
+            by_draw = draws.argsort()
+            linked, roots = by_draw.argsort()[end_nodes].reshape(2, -1), np.arange(len(nodes))
+            while (roots[linked[0]] != roots[linked[1]]).any():
+                np.minimum.at(roots, roots[linked].max(axis=0), roots[linked].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            leaders = by_draw[roots]
+            yield pa.record_batch({"node": nodes.take(by_draw), "leader": nodes.take(leaders), "draw": draws[leaders]})
+
+    node_type = edges.schema["source"].dataType.simpleString()
+    drawn = edges.selectExpr("source", "target", f"xxhash64({seed}, source) AS a", f"xxhash64({seed}, target) AS b")
+    offers = drawn.mapInArrow(offer_leaders, f"node {node_type}, leader {node_type}, draw bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:

@@ -20,6 +20,14 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, both_paths):
     assert sorted(members.values()) == [list(range(121)), [*range(400, 450), 500], [900]]
 
 
+def test_components_whose_edges_are_scattered_over_partitions(spark, large_data_paths):
+    three_chains = spark.range(900).selectExpr("string(id) AS source", "string(id + 3) AS target")
+    components = connected_components(three_chains.repartition(8, "source")).collect()
+    assert sorted(int(row.node) for row in components) == list(range(903))
+    assert len({row.component for row in components}) == 3
+    assert all(int(node) % 3 == int(component) % 3 for node, component in components)
+
+
 def stationary_shares(size, edges, damping):
     weights = np.zeros((size, size))
     for source, target, weight in edges:
