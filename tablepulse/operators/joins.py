@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from tablepulse.functions.columns import quoted
 from tablepulse.runtime import checkpoint_and_measure, shuffle_partitions
@@ -92,7 +92,7 @@ class Lookup:
 
 
 def _size_sql(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
+    if isinstance(field.dataType, (StringType, BinaryType)):
         return f"{_FIELD_OVERHEAD_BYTES}L + nvl(octet_length({quoted(field.name)}), 0)"
     if isinstance(field.dataType, (ArrayType, StructType)):
         return f"{_FIELD_OVERHEAD_BYTES}L + nvl(octet_length(to_json({quoted(field.name)})), 0)"

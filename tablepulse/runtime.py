@@ -41,6 +41,15 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one. It is removed when the application ends."""
+    path = new_folder(spark, label)
+    file_system, location = hadoop_path(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a new scratch table in the shared folder and read it back.
 
@@ -48,10 +57,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     The scratch table is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
+    path = f"{scratch_folder(spark, 'scratch')}/rows"
     frame.write.parquet(path)
-    file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(path)
 
 
