@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.llm.archive import read_archive, write_archive
+from tablepulse.llm.decontamination import find_contamination
 from tablepulse.llm.embedding_duplicates import embedding_duplicates
 from tablepulse.llm.expressions import text_or_empty
 from tablepulse.llm.licenses import find_notices
+from tablepulse.llm.main_text import extract_main_text, learn_from_landmarks
+from tablepulse.llm.near_duplicates import near_duplicate_classes
+from tablepulse.llm.packing import pack_pieces
+from tablepulse.llm.pii import find_personal_data
+from tablepulse.llm.pii_labelers import BASE_KINDS
 from tablepulse.llm.sharding import ShardTree, assign_shards
+from tablepulse.llm.tokenization import token_pieces
+from tablepulse.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity_model
 from tablepulse.llm.warc import response_records, sha1_base32
 from tablepulse.runtime import scratch_folder
 from tablepulse.sources.datasets import read_table
@@ -20,6 +29,9 @@ CRAWL_TIME = datetime(2024, 6, 22)
 SHARD_COUNT = 40
 ROW_OVERHEAD_BYTES = 16
 BASE_LICENSE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT_ID = 1
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +47,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, decided by its id, and the shard it would have if there were one more."""
     text = text_or_empty("text").cast("binary")
@@ -49,6 +66,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select(*manifest.columns, "shard", "slot", grown, "region", "rack")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of the held-out third."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, train_toxicity_model(documents, training_labels(spark, data_dir)))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted, "insult")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from. A third, chosen by a checksum of the id, is kept back to test them."""
+    return read_table(spark, data_dir, "labels").filter(~_is_held_out())
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, apart for the exact mentions of the four most common ones.
 
@@ -69,11 +99,61 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a passage of the benchmark, and a digest of the items they come from."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, with weights counted on the pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, learn_from_landmarks(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the spans that fixed rules define."""
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
+        "doc_id", *map(count, BASE_KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in the training sequences."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each piece's place in a sequence, with a checksum of its ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(documents, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).drop("certificate")
+
+
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding: how many of its label have a cosine of 0.98 or more with it, and which one to keep."""
     return embedding_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
 def _listed(values: Column) -> Column:
     """The distinct values as text, sorted as text and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
