@@ -7,7 +7,8 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-# Where a token stands. A page without an article landmark has only plain text and furniture.
+# Where a token stands. An inset is furniture inside the article.
+# A page without an article landmark has only plain text and furniture.
 ARTICLE, INSET, OUTSIDE, FURNITURE, PLAIN = "article", "inset", "outside", "furniture", "plain"
 TAG, WORDS, LINK_WORDS = "tag", "words", "link words"
 
@@ -43,7 +44,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{1,8}+)?\d*+(?<=\d{9})")
 
 
 class Token(NamedTuple):
-    """``element`` is a tag's own name or the block around a text. ``text`` is what it adds to the page's text."""
+    """``element`` is a tag's own name or the block around a text, and ``text`` is what it adds to the page's text.
+
+    ``count`` is the number of words or tags. The tags of an inset do not count, so that it cannot split its article.
+    """
 
     kind: str
     zone: str
@@ -63,7 +67,8 @@ def page_tokens(page: str) -> list[Token]:
         if index + 3 < len(parts) and (name := parts[index + 3]):
             name = name.lower()
             zone = path.close(name) if parts[index + 2] else path.open(name, parts[index + 4])
-            tokens.append((TAG, zone, name, " ", 1) if name in _BLOCKS else (TAG, zone, "inline", "", 1))
+            element, text = (name, " ") if name in _BLOCKS else ("inline", "")
+            tokens.append((TAG, zone, element, text, int(zone != INSET)))
     rest = OUTSIDE if any(kind != TAG and zone == ARTICLE and count for kind, zone, _, _, count in tokens) else PLAIN
     return [Token(kind, rest if zone == PLAIN else zone, *details) for kind, zone, *details in tokens]
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
 from tablepulse.llm.expressions import text_or_empty
-from tablepulse.llm.html_tokens import ARTICLE, INSET, LINK_WORDS, PLAIN, TAG, Token, page_tokens
+from tablepulse.llm.html_tokens import ARTICLE, LINK_WORDS, PLAIN, TAG, Token, page_tokens
 from tablepulse.llm.tasks import map_texts, text_chunks
 
 Context = tuple[str, str, str]
@@ -40,7 +40,7 @@ class TokenWeights:
         tokens = page_tokens(page)
         chances = [self.chances.get(token[:3]) or _prior_chance(*token[:3]) for token in tokens]
         region = best_region(
-            _TAG_COST * (chance - 1) if token.kind == TAG else chance * token.count
+            token.count * (_TAG_COST * (chance - 1) if token.kind == TAG else chance)
             for token, chance in zip(tokens, chances)
         )
         kept = (
@@ -82,26 +82,29 @@ def extract_main_text(
 def learn_from_labels(pages: DataFrame, html_col: str = "html", label_col: str = "main_text") -> TokenWeights:
     """Count the weights on all pages whose main text is given. Rows with a null label are left out."""
 
-    def matching_words(tokens: list[Token], label: str) -> list[int]:
+    def in_label(tokens: list[Token], label: str) -> set[int]:
         words = [(index, word) for index, token in enumerate(tokens) for word in token.text.split()]
         blocks = difflib.SequenceMatcher(None, [word for _, word in words], label.split()).get_matching_blocks()
         matches = Counter(index for start, _, size in blocks for index, _ in words[start : start + size])
-        return [token.count if 2 * matches[index] >= token.count else 0 for index, token in enumerate(tokens)]
+        runs = {index for index, matched in matches.items() if 2 * matched >= tokens[index].count}
+        between = range(min(runs, default=0), max(runs, default=0))
+        return runs | {index for index in between if tokens[index].kind == TAG}
 
     labelled = pages.filter(column(label_col).isNotNull())
-    return _learn(labelled.select(column(label_col), text_or_empty(html_col).cast("binary")), matching_words)
+    return _learn(labelled.select(column(label_col), text_or_empty(html_col).cast("binary")), in_label)
 
 
 def learn_from_landmarks(pages: DataFrame, html_col: str = "html") -> TokenWeights:
     """Count the weights on all pages that label their main text themselves, as with ``<article>`` or ``<main>``."""
 
-    def article_words(tokens: list[Token], _: str) -> list[int]:
-        return [token.count if token.kind != TAG and token.zone == ARTICLE else 0 for token in tokens]
+    def in_article(tokens: list[Token], _: str) -> set[int]:
+        inside = {index for index, token in enumerate(tokens) if token.zone == ARTICLE}
+        return inside if any(tokens[index].text.strip() for index in inside) else set()
 
-    return _learn(pages.select(F.lit(""), text_or_empty(html_col).cast("binary")), article_words)
+    return _learn(pages.select(F.lit(""), text_or_empty(html_col).cast("binary")), in_article)
 
 
-def _learn(labelled: DataFrame, main_words: Callable[[list[Token], str], list[int]]) -> TokenWeights:
+def _learn(labelled: DataFrame, main_tokens: Callable[[list[Token], str], set[int]]) -> TokenWeights:
     """Sum the tokens of each context over rows of a label and a page. There are a few hundred contexts at most."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +112,10 @@ def _learn(labelled: DataFrame, main_words: Callable[[list[Token], str], list[in
         for chunk, pages in text_chunks(batches):
             for label, page in zip(chunk[0].to_pylist(), pages):
                 tokens = page_tokens(page)
-                words = main_words(tokens, label)
-                marked = [index for index, number in enumerate(words) if number]
-                for index, token in enumerate(tokens if marked else []):
+                main = main_tokens(tokens, label)
+                for index, token in enumerate(tokens if main else []):
                     seen[token[:3]] += token.count
-                    inside[token[:3]] += marked[0] < index < marked[-1] if token.kind == TAG else words[index]
+                    inside[token[:3]] += token.count * (index in main)
         if seen:
             yield pa.record_batch({"context": [*seen], "seen": [*seen.values()], "inside": [*map(inside.get, seen)]})
 
@@ -128,7 +130,7 @@ def _learn(labelled: DataFrame, main_words: Callable[[list[Token], str], list[in
 
 
 def _prior_chance(kind: str, zone: str, element: str) -> float:
-    if zone == ARTICLE or (zone == INSET and kind == TAG):
+    if zone == ARTICLE:
         return 0.99
     if zone != PLAIN:
         return 0.001
