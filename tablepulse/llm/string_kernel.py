@@ -21,8 +21,8 @@ GAP_DECAY = 0.7
 
 _CODE_POINT_BITS = 21
 _SUBSEQUENCES_AT_ONCE = 2**17
-_MINING_PASSES = 4
-_HARD_WORDS_PER_PASS = 700
+_MINING_PASSES = 3
+_HARD_WORDS_PER_PASS = 500
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 A sentence is toxic if some word of it is, so it enters training as a bag of words (Andrews et al., 2002): every word
 of a clean sentence is a negative example, and the most telling word of a toxic one is a positive example. Where only
 documents are labelled, the same reasoning first finds their toxic sentences. A text's score comes from the margins
-of its two worst words, so an insult does not fade in a long text.
+of its three worst words, so an insult does not fade in a long text.
 
 The kernel tolerates inserted letters. Words broken up by other characters, or spelled out letter by letter, are
 also read closed up.
@@ -12,46 +12,49 @@ also read closed up.
 from __future__ import annotations
 
 import itertools
+import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
-from tablepulse.llm.arrays import fit_logistic, sigmoid
-from tablepulse.llm.expressions import text_digest, text_or_empty, unpack_row
+from tablepulse.llm.arrays import fit_logistic
+from tablepulse.llm.expressions import text_or_empty, unpack_row
 from tablepulse.llm.string_kernel import WordSvm, fit_word_svm
 from tablepulse.llm.tasks import map_texts
 from tablepulse.operators.joins import Lookup
-from tablepulse.operators.ordering import top_placed
 from tablepulse.runtime import materialize
 
 THRESHOLD = 0.7
 
-_WORST_WORDS = 2
+_WORST_WORDS = 3
 _LONGEST_WORD = 24
 _STEM_LENGTHS = range(4, 9)
+_INNOCENT_USE = 0.1
 _CACHED_TOKENS = 600_000
 _CALIBRATION_RIDGE = 0.1
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r" (?:[^\W\d_] ){2,}[^\W\d_]\b")
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
+_READING = "offence double, insult string"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The word classifier, and the logistic weights of a text's worst margins, followed by their intercept."""
+    """The word classifier, and the logistic curve from a text's worst margins to its score."""
 
     svm: WordSvm
-    calibration: np.ndarray
+    slope: float
+    intercept: float
 
     @classmethod
     def untrained(cls) -> ToxicityModel:
         """Scores every text 0."""
-        return cls(WordSvm(np.empty(0, np.int64), np.empty(0), -1.0), np.append(np.zeros(_WORST_WORDS), -np.inf))
+        return cls(WordSvm(np.empty(0, np.int64), np.empty(0), -1.0), 0.0, -math.inf)
 
 
 def train_toxicity_model(
@@ -65,11 +68,11 @@ def train_toxicity_model(
     """Fit a model on a sample, chosen by a hash of the id, of the documents that have ``doc_id, toxic`` labels.
 
     A label with a null in it is ignored, and a document with conflicting labels is toxic. Equal texts count once.
-    Unless both a toxic and a clean text have words, the model is ``untrained``.
+    If no word tells the toxic texts from the clean ones, as with one class only, the model is ``untrained``.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, clean = (
-        verdicts.filter(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        judged.filter(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         for verdict, most in ((True, max_toxic_documents), (False, max_clean_documents))
     )
     texts = documents.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
@@ -77,11 +80,11 @@ def train_toxicity_model(
     svm = fit_sentence_svm(label_sentences(sample))
     if svm is None:
         return ToxicityModel.untrained()
-    reader = _Reader(svm)
-    worst = map_texts(sample, {"toxic": F.col("toxic")}, F.col("text"), reader.examples, "margins array<double>")
-    verdict, margins = map(np.array, zip(*sorted(worst.collect())))
-    balance = len(verdict) / 2 / np.bincount(verdict)[verdict.astype(int)]
-    return ToxicityModel(svm, fit_logistic(margins, verdict, balance, _CALIBRATION_RIDGE))
+    read = map_texts(sample, {"toxic": F.col("toxic").cast("int")}, F.col("text"), _Reader(svm).read, _READING)
+    histogram = read.groupBy("toxic", F.round("offence", 2)).count()
+    verdicts, offences, counts = map(np.array, zip(*sorted(histogram.collect())))
+    features = np.column_stack([offences, np.ones(len(counts))])
+    return ToxicityModel(svm, *fit_logistic(features, verdicts, counts, _CALIBRATION_RIDGE).tolist())
 
 
 def score_toxicity(
@@ -93,7 +96,7 @@ def score_toxicity(
     null. A null or empty text has the score of a harmless one. Ids are only passed on, so they may be null or repeat,
     and other columns are ignored.
     """
-    return _scored(documents, {"doc_id": column(id_col)}, model, text_col)
+    return _scored(documents, {"doc_id": column(id_col)}, model, text_col).select("doc_id", "score", "insult")
 
 
 def drop_toxic(
@@ -104,22 +107,14 @@ def drop_toxic(
 
 
 def label_sentences(documents: DataFrame) -> DataFrame:
-    """``sentence, toxic`` from ``text, toxic``: all sentences of clean texts, and the most telling ones of toxic texts."""
-    split = documents.select(
-        text_digest(F.col("text")).alias("document"), F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"), "toxic"
-    )
-    bags = _bags(split)
-    witnessed = _with_witness(bags, _word_uses(bags))
-    best = top_placed(witnessed, ["document"], [F.desc("evidence"), "sentence"], _WORST_WORDS)
-    suspects = best.groupBy("document").agg(
-        F.max("evidence").alias("most"), F.collect_list(F.struct("sentence", "evidence")).alias("sentences")
-    )
-    telling = suspects.select("most", F.inline("sentences")).filter("evidence >= most / 2")
-    return split.filter("NOT toxic").drop("document").union(telling.select("sentence", F.lit(True)))
+    """``sentence, toxic`` from ``text, toxic``: every sentence of a clean text, and the telling ones of a toxic text."""
+    bags = _bags(documents.select(F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"), "toxic"))
+    telling = _with_witness(bags, _word_uses(bags)).filter("evidence > 0")
+    return bags.filter("NOT toxic").select("sentence", "toxic").union(telling.select("sentence", F.lit(True)))
 
 
 def fit_sentence_svm(
-    sentences: DataFrame, max_toxic_words: int = 2000, max_clean_words: int = 100_000, landmarks: int = 600
+    sentences: DataFrame, max_toxic_words: int = 2000, max_clean_words: int = 50_000, landmarks: int = 500
 ) -> WordSvm | None:
     """The word classifier for a table of ``sentence, toxic``, or ``None`` if one of the classes has no words.
 
@@ -127,7 +122,7 @@ def fit_sentence_svm(
     """
     bags = _bags(sentences.select("sentence", F.col("toxic").cast("boolean")).dropna())
     uses = _word_uses(bags)
-    witnesses = _with_witness(bags, uses).groupBy("word").agg(F.least(F.count("*"), F.max("in_toxic")).alias("cost"))
+    witnesses = _with_witness(bags, uses).selectExpr("word", "in_toxic AS cost").distinct()
     harmless = uses.filter("in_clean > 0").selectExpr("word", "in_clean AS cost")
     toxic, clean = (
         dict(words.orderBy(F.desc("cost"), F.xxhash64("word")).limit(most).collect())
@@ -148,34 +143,40 @@ def _bags(sentences: DataFrame) -> DataFrame:
 
 def _word_uses(bags: DataFrame) -> DataFrame:
     """Between how many different neighbours each word stands in either class. Copies of a passage add nothing."""
-    uses = bags.selectExpr(
-        "toxic", "inline(transform(words, (w, i) -> struct(w AS word, xxhash64(get(words, i - 1), 0, get(words, i + 1)))))"
-    )
+    neighbours = "xxhash64(get(words, at - 1), 0, get(words, at + 1))"
+    uses = bags.selectExpr("toxic", f"inline(transform(words, (each, at) -> struct(each AS word, {neighbours})))")
     counts = F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean")
     return materialize(uses.distinct().groupBy("word").agg(*counts))
 
 
+def _evidence(uses: DataFrame) -> DataFrame:
+    """For each word of a toxic text, the log-odds that it or one of its stems is an insult.
+
+    An ordinary word is used in the two classes in proportion to their size, and an insult much less in the clean
+    one. The prior expects one insult in the whole vocabulary, so that about one word passes by chance.
+    """
+    toxic, clean, words = uses.agg(F.sum("in_toxic"), F.sum("in_clean"), F.expr("count_if(in_toxic > 0)")).first()
+    clean_share = clean / (toxic + clean) if words else 0
+    gain = math.log((1 - clean_share * _INNOCENT_USE) / (1 - clean_share))
+    odds = F.sum("in_toxic") * gain + F.sum("in_clean") * math.log(_INNOCENT_USE) - math.log(words or 1)
+    stems = [f"IF(length(word) > {length}, left(word, {length}) || '-', NULL)" for length in _STEM_LENGTHS]
+    cues = uses.selectExpr("*", f"explode(array_compact(array(word, {', '.join(stems)}))) AS cue")
+    rated = cues.filter("in_toxic > 0").join(cues.groupBy("cue").agg(odds.alias("odds")), "cue")
+    return rated.groupBy("word", "in_toxic").agg(F.max("odds").alias("evidence"))
+
+
 def _with_witness(bags: DataFrame, uses: DataFrame) -> DataFrame:
-    """The toxic sentences, each with the ``word`` that is, itself or by its stem, most confined to toxic ones."""
-    stems = [F.when(F.length("word") > length, F.concat(F.left("word", F.lit(length)), F.lit("-"))) for length in _STEM_LENGTHS]
-    cues = uses.withColumn("cue", F.explode(F.array_compact(F.array("word", *stems))))
-    odds = cues.groupBy("cue").agg((F.sum("in_toxic") / (F.sum("in_clean") + 1)).alias("odds"))
-    evidence = cues.filter("in_toxic > 0").join(odds, "cue").groupBy("word", "in_toxic").agg(F.max("odds").alias("evidence"))
+    """Each toxic ``sentence`` with its most telling ``word``, and that word's ``evidence`` and uses ``in_toxic``."""
     toxic = bags.filter("toxic").withColumn("key", F.xxhash64("sentence"))
     candidates = toxic.select("key", F.explode(F.array_distinct("words")).alias("word"))
     strongest = F.max(F.struct("evidence", "in_toxic", "word")).alias("witness")
-    witnesses = Lookup.store(evidence).attach(candidates, ["word"]).groupBy("key").agg(strongest)
-    return toxic.drop("words").join(witnesses.select("key", "witness.*"), "key")
-
+    witnesses = Lookup.store(_evidence(uses)).attach(candidates, ["word"]).groupBy("key").agg(strongest)
+    return toxic.join(witnesses, "key").select("sentence", "witness.*")
 
-def _scored(documents: DataFrame, kept: dict, model: ToxicityModel, text_col: str) -> DataFrame:
-    reader = _Reader(model.svm)
 
-    def score(texts: list[str]) -> Iterator[tuple[float, str | None]]:
-        margins, worst = reader.read(texts)
-        return zip(sigmoid(margins @ model.calibration).tolist(), worst)
-
-    return map_texts(documents, kept, text_or_empty(text_col), score, "score double, insult string")
+def _scored(documents: DataFrame, kept: Mapping[str, Column], model: ToxicityModel, text_col: str) -> DataFrame:
+    read = map_texts(documents, kept, text_or_empty(text_col), _Reader(model.svm).read, _READING)
+    return read.withColumn("score", 1 / (1 + F.exp(-(F.col("offence") * model.slope + model.intercept))))
 
 
 class _Reader:
@@ -185,20 +186,14 @@ class _Reader:
         self.svm = svm
         self.margins = {"": -1.0}
 
-    def read(self, texts: Sequence[str]) -> tuple[np.ndarray, list[str | None]]:
-        """Per text: its worst margins, held to -1 to 1, with a constant after them; and its worst insult, if any."""
+    def read(self, texts: Sequence[str]) -> Iterator[tuple[float, str | None]]:
+        """Per text: the sum of its worst margins, each held to -1 to 1, and its worst token if that is an insult."""
         split = [_tokens(text) + [""] * _WORST_WORDS for text in texts]
         self._learn(set().union(*split))
-        features, insults = np.ones((len(texts), _WORST_WORDS + 1)), []
-        for row, tokens in enumerate(split):
+        for tokens in split:
             margins = np.fromiter(map(self.margins.__getitem__, tokens), float, len(tokens))
-            features[row, :_WORST_WORDS] = np.sort(margins)[: -_WORST_WORDS - 1 : -1]
-            insults.append(tokens[margins.argmax()] if features[row, 0] > 0 else None)
-        return features.clip(-1, 1), insults
-
-    def examples(self, texts: Sequence[str]) -> Iterator[tuple[list[float]]]:
-        """The margins of ``read`` alone."""
-        return zip(self.read(texts)[0].tolist())
+            worst = np.sort(margins)[-_WORST_WORDS:].clip(-1, 1).tolist()
+            yield sum(worst), tokens[margins.argmax()] if worst[-1] > 0 else None
 
     def _learn(self, tokens: set[str]) -> None:
         if len(self.margins) > _CACHED_TOKENS:
