@@ -115,7 +115,8 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     def windows(words: Column) -> Column:
         length = F.least(F.size(words), F.lit(window_words))
         starts = positions(F.when(length > 0, F.size(words) - length + 1))
-        return F.transform(starts, lambda at: F.struct(_window(words, at, length).alias("window"), length.alias("length")))
+        passages = F.transform(starts, lambda start: _window(words, start, length))
+        return F.transform(passages, lambda passage: F.struct(passage.alias("window"), length.alias("length")))
 
     listed = benchmark.select("item_id", F.inline(let(words_of(ascii_lower(text_or_empty("text"))), windows)))
     return listed.groupBy("window", "length").agg(F.collect_set("item_id").alias("item_ids"))

@@ -27,7 +27,8 @@ _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form header
 _FURNITURE_HINTS = frozenset(
     "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe "
+    "widget".split()
 )
 _ARTICLE_HINTS = re.compile(r"article|story|(article|entry|main|post|story)[-_]*(body|content|text)")
 _LAYOUT_HINTS = frozenset({"category", "has", "no", "tag", "with", "without"})

@@ -119,7 +119,8 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the ``near_duplicate_classes``: one with the smallest id."""
     rows = with_row(documents, doc_id=column(id_col), text=text_or_empty(text_col))
     classes = _shared_classes(rows.select("doc_id", "text"), similarity, block_rows)
-    classed = classes.attach(rows.select("row", "doc_id", text_digest(F.col("text")).alias("digest")), ["digest"], "left")
+    digests = rows.select("row", "doc_id", text_digest(F.col("text")).alias("digest"))
+    classed = classes.attach(digests, ["digest"], "left")
     alone = classed.filter(F.col("class_size").isNull())
     leading = classed.filter(F.col("leads") & F.col("class_id").eqNullSafe(F.col("doc_id")))
     return unpack_row(alone).union(unpack_row(leading.select("digest", "row").dropDuplicates(["digest"])))
@@ -129,7 +130,9 @@ def _shared_classes(rows: DataFrame, similarity: Similarity, block_rows: int) ->
     """``digest, class_id, class_size, leads`` of the distinct texts in classes of more than one row."""
     identity = {"doc_id": F.col("doc_id"), "digest": text_digest(F.col("text"))}
     signed = map_texts(rows, identity, F.col("text"), similarity.sign, "signature binary")
-    distinct = signed.groupBy("digest", "signature").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = signed.groupBy("digest", "signature").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    )
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     neighbours = classes_within_groups(_buckets(nodes, similarity), similarity.by_signature, block_rows)

@@ -185,7 +185,7 @@ KINDS = (
 
 
 def candidates(text: Column) -> Column:
-    """A text's candidates by ``start`` and then ``rank`` of their kind, each with ``end, kind, base, votes, traits``."""
+    """A text's candidates by ``start`` and ``rank`` of their kind, each with ``end, kind, base, votes, traits``."""
 
     def of_all_kinds(plain: Column, present: Column) -> Column:
         found = [

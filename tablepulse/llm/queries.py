@@ -122,14 +122,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the spans that fixed rules define."""
 
     def joined(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     return found.withColumn("base", F.filter("spans", lambda span: span["base"])).select(
-        "doc_id", *map(count, BASE_KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans")
+        "doc_id",
+        *map(count, BASE_KINDS),
+        F.sha2(joined("base"), 256).alias("base_sha256"),
+        joined("spans").alias("spans"),
     )
 
 
@@ -139,7 +143,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each piece's place in a sequence, with a checksum of its ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
+    """Each piece's place in a sequence and a checksum of its ids. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR``."""
     tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(documents, tokenizer_path, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).drop("certificate")

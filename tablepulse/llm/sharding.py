@@ -57,7 +57,8 @@ class ShardTree:
         """Equal shards 0 to ``count`` - 1. The last region is laid out whole, so a next shard only gains a weight."""
         per_region = racks_per_region * shards_per_rack
         numbers = range(math.ceil(count / per_region) * per_region)
-        return cls([Shard(n, str(n // per_region), str(n // shards_per_rack), weight=float(n < count)) for n in numbers])
+        places = [(number, str(number // per_region), str(number // shards_per_rack)) for number in numbers]
+        return cls([Shard(*place) for place in places]).reweighted(dict.fromkeys(numbers[count:], 0.0))
 
     def reweighted(self, weights: Mapping[int, float]) -> ShardTree:
         """The same tree with new weights for the given shard numbers. A weight of 0 drains a shard."""
@@ -117,7 +118,11 @@ def _arrivals(seed: Column, nodes: Column, start: Column | None) -> Column:
     straws = F.transform(nodes, lambda node: _straw(seed, node))
     if start is None:
         return straws
-    return let(straws, lambda drawn: let(F.array_min(drawn), lambda won: F.transform(drawn, lambda s: start + (s - won))))
+
+    def after_parent(drawn: Column) -> Column:
+        return let(F.array_min(drawn), lambda shortest: F.transform(drawn, lambda straw: start + (straw - shortest)))
+
+    return let(straws, after_parent)
 
 
 def _first_arrival(seed: Column, nodes: Column, start: Column | None, depth: int) -> Column:

@@ -58,7 +58,11 @@ def token_pieces(
     source = documents.select(column(id_col).alias("doc_id"), text_or_empty(text_col).cast("binary"))
     pieces = source.mapInArrow(cut, source.select("doc_id").schema.add("piece", "integer").add("ids", "binary"))
     return pieces.selectExpr(
-        "doc_id", "piece", f"piece * {max_tokens}L AS start", f"octet_length(ids) DIV {ID_TYPE.itemsize} AS length", "ids"
+        "doc_id",
+        "piece",
+        f"piece * {max_tokens}L AS start",
+        f"octet_length(ids) DIV {ID_TYPE.itemsize} AS length",
+        "ids",
     )
 
 

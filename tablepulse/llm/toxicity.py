@@ -107,7 +107,7 @@ def drop_toxic(
 
 
 def label_sentences(documents: DataFrame) -> DataFrame:
-    """``sentence, toxic`` from ``text, toxic``: every sentence of a clean text, and the telling ones of a toxic text."""
+    """``sentence, toxic`` from ``text, toxic``: all sentences of a clean text, and the telling ones of a toxic text."""
     bags = _bags(documents.select(F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"), "toxic"))
     telling = _with_witness(bags, _word_uses(bags)).filter("evidence > 0")
     return bags.filter("NOT toxic").select("sentence", "toxic").union(telling.select("sentence", F.lit(True)))
