@@ -8,7 +8,6 @@ null and repeated ids, and turns an empty table into an empty table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablepulse.llm.decontamination import drop_contaminated
 from tablepulse.llm.near_duplicates import drop_near_duplicates
