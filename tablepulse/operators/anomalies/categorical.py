@@ -15,11 +15,13 @@ from tablepulse.functions.numbers import exact, whole_quotient
 from tablepulse.operators.anomalies.findings import RARE_LABEL, finding, label, no_findings
 from tablepulse.operators.anomalies.watched import CATEGORICAL, WatchedTable
 from tablepulse.operators.cells import column_name, string_cells
-from tablepulse.operators.joins import Lookup, broadcast_limit
+from tablepulse.operators.joins import Lookup, broadcast_limit, hot_key_rows, known_hot_key_test, spread_join
 from tablepulse.runtime import checkpoint_and_measure
 
 _KEY_BYTES = 64
 _ENTRY_OVERHEAD_BYTES = 32
+_IS_RARE = "IF(key IS NULL, 0, cutoff) >= occurrences"
+_CELL_KEY = ["column_name", "key"]
 
 
 def value_key(value: Column) -> Column:
@@ -55,18 +57,24 @@ def classify_values(frame: DataFrame, names: Sequence[str], ratio: float) -> Dat
 
 def rare_values(frame: DataFrame, names: Sequence[str], ratio: float) -> DataFrame:
     """``column_name, key, occurrences`` of the rare values. Null counts as a group but is never rare."""
-    rare = classify_values(frame, names, ratio).filter("IF(key IS NULL, 0, cutoff) >= occurrences")
+    rare = classify_values(frame, names, ratio).filter(_IS_RARE)
     return rare.drop("cutoff")
 
 
 class ValueSet:
-    """A set of ``column_name, key`` pairs, computed once and measured by column, that cells are looked up in."""
+    """A set of ``column_name, key`` pairs, computed once and measured by column, that cells are looked up in.
+
+    ``pairs`` may come with ``is_member`` and the ``occurrences`` among the cells, and then include the frequent values
+    outside the set. That saves a scan for hot keys if the set is too large to broadcast.
+    """
 
     def __init__(self, pairs: DataFrame, names: Sequence[str]) -> None:
-        self._pairs, counts = pairs.select("column_name", "key"), []
+        is_counted, counts = "is_member" in pairs.columns, []
+        is_member = F.col("is_member") if is_counted else F.lit(True)
         if names:
-            per_column = F.array(*[F.count_if(F.col("column_name") == name) for name in names])
-            self._pairs, counts = checkpoint_and_measure(self._pairs, per_column)
+            per_column = F.array(*[F.count_if(is_member & (F.col("column_name") == name)) for name in names])
+            pairs, counts = checkpoint_and_measure(pairs, per_column)
+        self._pairs, self._counted = pairs.filter(is_member).select(_CELL_KEY), pairs if is_counted else None
         self._sizes = {
             name: count * (len(name.encode()) + _KEY_BYTES + _ENTRY_OVERHEAD_BYTES)
             for count, name in sorted(zip(counts, names))
@@ -76,7 +84,8 @@ class ValueSet:
     @classmethod
     def rare_in(cls, frame: DataFrame, names: Sequence[str], ratio: float) -> ValueSet:
         """The rare values of the named columns."""
-        return cls(rare_values(frame, names, ratio), names)
+        values = classify_values(frame, names, ratio).withColumn("is_member", F.expr(_IS_RARE)).drop("cutoff")
+        return cls(values.filter(f"is_member OR occurrences >= {hot_key_rows(frame.sparkSession)}"), names)
 
     @property
     def columns(self) -> list[str]:
@@ -103,7 +112,10 @@ class ValueSet:
             .select("_time", "value", column_name(names), value_key(F.col("value")).alias("key"))
         )
         values = Lookup(self._pairs.filter(F.col("column_name").isin(names)), sum(map(self._sizes.get, names)))
-        return values.attach(keyed, ["column_name", "key"], how)
+        if values.can_broadcast or self._counted is None:
+            return values.attach(keyed, _CELL_KEY, how)
+        is_hot = known_hot_key_test(self._counted.filter(F.col("column_name").isin(names)), _CELL_KEY, "occurrences")
+        return spread_join(keyed, values.frame.hint("merge"), _CELL_KEY, is_hot, how)
 
     def mark(self, rows: DataFrame, name: str, flag: str) -> DataFrame:
         """Add the column ``flag``: true where the cell of column ``name`` is in the set, null elsewhere."""

@@ -17,7 +17,7 @@ HOT_KEY_ROWS_SETTING = "spark.tablepulse.hotKeyRows"
 
 _DEFAULT_BROADCAST_BYTES = str(64 * 2**20)
 _DEFAULT_HOT_KEY_ROWS = str(100_000)
-_MAX_HOT_KEYS = 1000
+_HOT_KEYS_RANGE = (1000, 100_000)
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -29,16 +29,38 @@ def broadcast_limit(spark: SparkSession) -> int:
 def hot_key_test(frame: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows whose key is too frequent for one task, or ``None`` if no key is.
 
-    A key is hot from a thousandth of the rows on. One shuffle-free pass with a frequent-items sketch
-    finds them; its estimates only steer how work is split and never change a result.
+    A key is hot if it has more rows than the session's budget for one key in a task, whatever the table's size.
+    One shuffle-free pass with a frequent-items sketch finds them; its estimates only steer how work is split.
     """
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    rows, frequent = frame.selectExpr(
-        "count(*)", f"approx_top_k({fingerprint}, {_MAX_HOT_KEYS}, {10 * _MAX_HOT_KEYS})"
-    ).first()
-    floor = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS))
-    hot = [f"{key}L" for key, count in frequent if count >= max(floor, rows / _MAX_HOT_KEYS)]
-    return F.expr(f"{fingerprint} IN ({', '.join(hot)})") if hot else None
+    most, budget = _most_hot_keys(frame.sparkSession), hot_key_rows(frame.sparkSession)
+    [frequent] = frame.selectExpr(f"approx_top_k({_fingerprint(keys)}, {most}, {10 * most})").first()
+    return _is_among(keys, [key for key, count in frequent if count >= budget])
+
+
+def known_hot_key_test(counts: DataFrame, keys: Sequence[str], count_col: str) -> Column | None:
+    """``hot_key_test`` from a table that has already counted the keys, so that the rows are not read for it."""
+    spark = counts.sparkSession
+    hot = counts.filter(F.col(count_col) >= hot_key_rows(spark)).orderBy(F.desc(count_col))
+    return _is_among(keys, [key for [key] in hot.selectExpr(_fingerprint(keys)).take(_most_hot_keys(spark))])
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The fewest rows for which one key's work is split over tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, _DEFAULT_HOT_KEY_ROWS))
+
+
+def _most_hot_keys(spark: SparkSession) -> int:
+    """Beyond the busiest two keys per shuffle partition, a key has less than half the rows of an average task."""
+    return sorted([2 * shuffle_partitions(spark), *_HOT_KEYS_RANGE])[1]
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, keys))})"
+
+
+def _is_among(keys: Sequence[str], fingerprints: Sequence[int]) -> Column | None:
+    listed = ", ".join(f"{fingerprint}L" for fingerprint in fingerprints)
+    return F.expr(f"{_fingerprint(keys)} IN ({listed})") if fingerprints else None
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

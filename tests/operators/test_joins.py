@@ -36,3 +36,8 @@ def test_a_lookup_is_broadcast_only_if_its_bytes_fit(spark, facts):
     few_long_texts = spark.range(70).selectExpr("string(id) AS key", "repeat('x', 1024 * 1024) AS text")
     assert "Broadcast" not in physical_plan(Lookup.store(few_long_texts).attach(facts, ["key"]))
     assert "BroadcastHashJoin" in physical_plan(Lookup.store(few_long_texts.drop("text")).attach(facts, ["key"]))
+
+
+def test_a_key_over_the_task_budget_is_hot_however_small_its_share(spark, large_data_paths):
+    rows = spark.range(40_030).selectExpr("IF(id < 40000, id % 4000, -1) AS key")
+    assert_rows(rows.filter(hot_key_test(rows, ["key"])), [(-1,)] * 30)
