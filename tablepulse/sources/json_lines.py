@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, VariantType
 
 from tablepulse.functions.columns import evaluated_once
 from tablepulse.functions.payload import field, with_parsed_json
+from tablepulse.runtime import hadoop_path, scratch_folder
 from tablepulse.sources.activity import LOG_SCHEMA
 
 LOADED, BAD_JSON, BAD_TIMESTAMP = "loaded", "bad_json", "bad_timestamp"
 
 _PARTS_FOLDER = "file_name="
 _TIMESTAMP = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?\z"
+# What Spark and Hadoop keep beside the data: markers, checksums and unfinished writes.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(committed|started)_\d+|\..*\.crc|.*\._COPYING_")
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def read_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,8 +30,32 @@ def read_activity_lines(spark: SparkSession, folder: str) -> DataFrame:
     The files are read as text, because Spark's JSON reader keeps no line that it could parse, so a line
     with an impossible date could not be quarantined as it was written. Large files are still split.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True)
-    return parse_activity_lines(lines.select(_export_name().alias("file_name"), F.col("value").alias("raw_line")))
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(_export_name(), "value")
+    if hidden := list(_hidden_files(spark, folder)):
+        copies = spark.read.text(_visible_copies(spark, hidden))
+        lines = lines.union(copies.select(F.regexp_replace(_export_name(), "^[0-9]+-", ""), "value"))
+    return parse_activity_lines(lines.toDF("file_name", "raw_line"))
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> Iterator[Any]:
+    """The exports whose names begin with an underscore or a dot, which Spark's readers pass over without a word."""
+    depth = 0
+    file_system, _ = hadoop_path(spark, folder)
+    while file_system.globStatus(hadoop_path(spark, level := folder + "/*" * depth)[1]):
+        depth += 1
+        for status in file_system.globStatus(hadoop_path(spark, f"{level}/[_.]*")[1]) or []:
+            below_folder = status.getPath().toString().split("/")[-depth:]
+            if status.isFile() and not any(map(_BOOKKEEPING.fullmatch, below_folder)):
+                yield status.getPath()
+
+
+def _visible_copies(spark: SparkSession, files: list[Any]) -> str:
+    """A scratch folder with a copy of each file, named ``<number>-<name>``."""
+    folder, settings = scratch_folder(spark, "exports"), spark._jsc.hadoopConfiguration()
+    for number, file in enumerate(files):
+        target = hadoop_path(spark, f"{folder}/{number}-{file.getName()}")
+        spark._jvm.org.apache.hadoop.fs.FileUtil.copy(file.getFileSystem(settings), file, *target, False, settings)
+    return folder
 
 
 def _export_name() -> Column:
@@ -67,4 +99,11 @@ def _declared_value(declared: StructField) -> Column:
         return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
     # A variant would print 17.0 as 17 and sort an object's keys, so such values are taken from the line.
     is_plain = F.schema_of_variant(field("record", declared.name)).isin("STRING", "BIGINT")
-    return F.when(is_plain, text).when(text.isNotNull(), F.get_json_object("raw_line", f"$.{declared.name}"))
+    return F.when(is_plain, text).when(text.isNotNull(), _json_text(declared.name))
+
+
+def _json_text(key: str) -> Column:
+    """A value's JSON text. Numbers pass the parser as sealed strings, because it would print them through a double."""
+    seal = F.concat(F.lit("#"), F.md5("raw_line"))
+    sealed = F.regexp_replace("raw_line", F.lit(_UP_TO_NUMBER), F.format_string('$1"%s$2%s"', seal, seal))
+    return F.regexp_replace(F.get_json_object(sealed, f"$.{key}"), F.concat(F.lit('"?'), seal, F.lit('"?')), F.lit(""))

@@ -53,3 +53,18 @@ def test_lines_know_their_file(spark, tmp_path, name):
     parts.write.partitionBy("file_name").text(str(tmp_path / "parts"))
     lines = read_activity_lines(spark, str(tmp_path)).select("file_name", "user_id")
     assert_rows(lines, [(name, "whole"), (name, "part"), ("old.jsonl.gz", "zipped")])
+
+
+def test_numbers_keep_the_text_they_were_written_with(spark):
+    texts = ["10000001.0", "1.10", "1e3", "12345678901234567890.5", "-1E-2", '[1.10,"2 \\"3",{"4":1e3}]']
+    lines = [f'{{"note 1": "a \\" 2.50", "nested": {{"user_id": 9.90}}, "user_id": {text} }}' for text in texts]
+    assert_rows(parse(spark, lines).select("user_id"), zip(texts))
+
+
+def test_exports_with_hidden_names_are_read_and_bookkeeping_files_are_not(spark, tmp_path):
+    exports = ["a.jsonl", "_b.jsonl", ".c.jsonl", "2024/_b.jsonl"]
+    for name in [*exports, "_SUCCESS", "_temporary/0/_d.jsonl"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(json.dumps({"user_id": name}))
+    lines = read_activity_lines(spark, str(tmp_path)).select("file_name", "user_id")
+    assert_rows(lines, [(name.split("/")[-1], name) for name in exports])
