@@ -6,6 +6,7 @@ Every step is linear in the number of views: users are never multiplied by the c
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,18 +14,31 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.times import midnight
 from tablepulse.operators.activity.selection import TIME, views
-from tablepulse.operators.joins import Lookup, hot_key_test
+from tablepulse.operators.joins import Lookup
 from tablepulse.operators.ordering import running_totals, top_placed
 from tablepulse.runtime import materialize
 
-# Model settings, chosen by backtesting within the training period.
-_NEARBY_DISCOVERIES = 5
-_AFFINITIES_PER_PRODUCT = 10
-_PRIOR_PAIRS = 10
-_AFFINITY_WEIGHT = 4.0
+_CHUNK_ROWS = 4096
 
 
-def product_recommendations(log: DataFrame, before: date, k: int = 3) -> DataFrame:
+@dataclass(frozen=True)
+class AffinityModel:
+    """Two products pair up when a user finds one within ``nearby`` discoveries of the other.
+
+    A product's affinity to another is the share of its pairs that popularity does not explain, shrunk by
+    ``prior_pairs`` and by the L1 penalty ``sparsity``. Shares sum to at most 1, so the penalty leaves a product fewer
+    than ``1 / sparsity`` affinities, and scores use them all. ``weight`` is their importance beside popularity.
+    """
+
+    nearby: int = 5
+    prior_pairs: float = 10
+    sparsity: float = 0.002
+    weight: float = 4.0
+
+
+def product_recommendations(
+    log: DataFrame, before: date, k: int = 3, model: AffinityModel = AffinityModel()
+) -> DataFrame:
     """``user_id, place, product_id, score``: each viewer's ``k`` best products that they have not viewed.
 
     Only views before the given day are used. A user gets fewer than ``k`` only if no more products remain.
@@ -33,8 +47,8 @@ def product_recommendations(log: DataFrame, before: date, k: int = 3) -> DataFra
     by_viewer = earlier.groupBy("user_id", "product_id")
     viewed = materialize(by_viewer.agg(F.count("*").alias("views"), F.min(TIME).alias("found")))
     catalogue = _catalogue(viewed)
-    history = materialize(_history(catalogue.attach(viewed, ["product_id"]), viewed, k))
-    related = _affinities(history).attach(history, ["item"])
+    history = materialize(_history(catalogue.attach(viewed, ["product_id"]), k, model.nearby))
+    related = _affinities(history, model).attach(history, ["item"])
     candidates = (
         related.select("user_id", F.col("other").alias("item"), (F.col("interest") * F.col("affinity")).alias("pull"))
         .unionByName(_popular_candidates(history, k), allowMissingColumns=True)
@@ -42,8 +56,8 @@ def product_recommendations(log: DataFrame, before: date, k: int = 3) -> DataFra
         .agg(F.sum("pull").alias("pull"), F.count_if("is_seen").alias("seen"))
         .filter(F.col("seen") == 0)
     )
-    score = F.col("popularity") + F.coalesce("pull", F.lit(0.0)) * _AFFINITY_WEIGHT
-    scored = catalogue.attach(candidates, ["item"]).withColumn("score", score)
+    score = F.col("popularity") + F.coalesce("pull", F.lit(0.0)) * model.weight
+    scored = catalogue.attach(candidates, ["item"]).withColumn("score", F.round(score, 12))
     best = top_placed(scored, ["user_id"], [F.desc("score"), "item"], k)
     return best.select("user_id", "place", "product_id", "score")
 
@@ -56,28 +70,31 @@ def _catalogue(viewed: DataFrame) -> Lookup:
     return Lookup.store(numbered.select("product_id", "item", popularity.alias("popularity")))
 
 
-def _history(items: DataFrame, viewed: DataFrame, k: int) -> DataFrame:
+def _history(items: DataFrame, k: int, nearby: int) -> DataFrame:
     """Each user's items with their ``interest`` in it and the items that they discovered next.
 
-    An account too large for one task is treated as many smaller ones here.
+    Histories are cut into chunks, so that no account is too large for a task. The first items of a chunk also visit
+    the one before it, whose last items they follow.
     """
-    is_hot = hot_key_test(viewed, ["user_id"])
-    shard = F.lit(None).cast("int") if is_hot is None else F.when(is_hot, F.pmod(F.hash("item"), F.lit(1024)))
-    own = Window.partitionBy("user_id", "shard")
-    in_order = own.orderBy("found", "item")
-    following = [F.lead(F.struct("item", "popularity"), step + 1).over(in_order) for step in range(_NEARBY_DISCOVERIES)]
-    return items.withColumn("shard", shard).select(
+    users = Lookup.store(items.groupBy("user_id").agg(F.sum("views").alias("all_views"), F.count("*").alias("breadth")))
+    placed = running_totals(items.drop("product_id"), ["user_id"], ["found", "item"], {"place": F.lit(1)})
+    own_chunk = f"(place - 1) DIV {_CHUNK_ROWS}"
+    visits = f"explode(sequence(greatest(place - 1 - {nearby}, 0) DIV {_CHUNK_ROWS}, {own_chunk})) AS chunk"
+    in_order = Window.partitionBy("user_id", "chunk").orderBy("place")
+    following = [F.lead(F.struct("item", "popularity"), step + 1).over(in_order) for step in range(nearby)]
+    followed = placed.selectExpr("*", visits).withColumn("following", F.array_compact(F.array(*following)))
+    return users.attach(followed.filter(f"chunk = {own_chunk}"), ["user_id"]).selectExpr(
         "user_id",
         "item",
         "popularity",
-        (F.col("views") / F.sum("views").over(own)).alias("interest"),
-        F.array_compact(F.array(*following)).alias("following"),
-        (F.row_number().over(in_order) == 1).alias("is_first"),
-        (F.col("shard").isNotNull() | (F.col("item") <= F.count("*").over(own) + k)).alias("is_near_top"),
+        "views / all_views AS interest",
+        "following",
+        "place = 1 AS is_first",
+        f"item <= breadth + {k} AS is_near_top",
     )
 
 
-def _affinities(history: DataFrame) -> Lookup:
+def _affinities(history: DataFrame, model: AffinityModel) -> Lookup:
     """How much more often two items are discovered close together than their popularity explains.
 
     One standard error is taken off each count, so that a single coincidence gives no affinity.
@@ -90,10 +107,9 @@ def _affinities(history: DataFrame) -> Lookup:
     )
     totals = Lookup.store(pairs.groupBy("item").agg(F.sum("count").alias("total")))
     surplus = F.col("count") - F.sqrt("count") - F.col("total") * F.col("chance")
-    rated = totals.attach(pairs, ["item"]).withColumn("affinity", surplus / (F.col("total") + _PRIOR_PAIRS))
-    attracted = rated.filter("affinity > 0")
-    strongest = top_placed(attracted, ["item"], [F.desc("affinity"), "other"], _AFFINITIES_PER_PRODUCT)
-    return Lookup.store(strongest.select("item", "other", "affinity"))
+    affinity = surplus / (F.col("total") + model.prior_pairs) - model.sparsity
+    rated = totals.attach(pairs, ["item"]).select("item", "other", affinity.alias("affinity"))
+    return Lookup.store(rated.filter("affinity > 0"))
 
 
 def _popular_candidates(history: DataFrame, k: int) -> DataFrame:

@@ -59,3 +59,11 @@ def test_only_unseen_products_known_before_the_day_are_suggested(spark, both_pat
     too_late = [view("kiosk", "2024-03-01", "P39"), view("newcomer", "2024-03-01", "novelty")]
     log = log_of(spark, [*crawler, *kiosk, *too_late, *UNATTRIBUTABLE])
     assert rows_of(product_recommendations(log, MARCH), "user_id", "product_id") == [("kiosk", "P38"), ("kiosk", "P39")]
+
+
+def test_suggestions_do_not_depend_on_how_accounts_are_split(spark, data_dir, request, monkeypatch):
+    log = spark.read.parquet(f"{data_dir}/user_activity_log.parquet")
+    whole = product_recommendations(log, MARCH).collect()
+    request.getfixturevalue("large_data_paths")
+    monkeypatch.setattr("tablepulse.operators.activity.recommendations._CHUNK_ROWS", 3)
+    assert_rows(product_recommendations(log, MARCH), whole)
