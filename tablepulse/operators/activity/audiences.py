@@ -1,87 +1,106 @@
 """Products that have viewers in common.
 
 Counting shared viewers user by user is quadratic in what each user viewed, and a kiosk or crawler views much of
-the catalogue. The busiest accounts are therefore never expanded into product pairs. Each product carries a bit
-mask of those that viewed it; their part in any pair is the number of common bits, and products with the same bits
-stand in for each other. Every user still counts, and all results are exact.
+the catalogue. Such busy accounts are therefore never expanded into product pairs. Each product carries a bit mask,
+of any length, of those that viewed it. Products with the same mask stand in for each other, and different masks are
+compared as tiles of a matrix product that return only what can matter. Every user counts, and all results are exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.columns import constant
 from tablepulse.functions.numbers import exact, ratio
 from tablepulse.operators.activity.selection import views
 from tablepulse.operators.graphs import connected_components
 from tablepulse.operators.joins import Lookup
-from tablepulse.operators.ordering import top_placed
-from tablepulse.operators.pairing import block_pairs
+from tablepulse.operators.ordering import running_totals, top_placed
+from tablepulse.operators.pairing import block_pairs, compare_masks
 from tablepulse.runtime import materialize
 
-MASK_BITS = 62
 BUSY_FROM = 128
 
+# A bit in a tile costs about a ten-thousandth of a shuffled pair, so it pays from a hundredth of the masked products.
+_MASKED_PRODUCTS_PER_VIEW = 100
+
 
 @dataclass(frozen=True)
-class _Audiences:
-    """``products`` holds ``product_id, viewers, mask``; ``ordinary`` has them as ``product`` per remaining viewer."""
+class Audiences:
+    """``products`` holds ``id, product_id, viewers, busy, mask``; ``ordinary`` the others' ``user_id, id, viewers``."""
 
     products: Lookup
     ordinary: DataFrame
     busy_accounts: int
 
     @classmethod
-    def of(cls, log: DataFrame, busy_from: int) -> _Audiences:
+    def of(cls, log: DataFrame, busy_from: int = BUSY_FROM) -> Audiences:
+        """Split the viewers into ordinary and busy ones. Where the line falls changes only the cost."""
         viewings = materialize(views(log, "user_id", "product_id").select("user_id", "product_id").distinct())
-        breadth = viewings.groupBy("user_id").count().filter(F.col("count") >= busy_from)
-        busy = [row.user_id for row in breadth.orderBy(F.desc("count"), "user_id").take(MASK_BITS)]
-        is_busy = F.col("user_id").isin(busy)
-        bits = constant({user: 1 << place for place, user in enumerate(busy)}, "map<string, bigint>")
-        mask = F.bit_or(F.when(is_busy, bits[F.col("user_id")]).otherwise(0))
-        products = Lookup.store(viewings.groupBy("product_id").agg(F.count("*").alias("viewers"), mask.alias("mask")))
-        ordinary = products.attach(viewings.filter(~is_busy), ["product_id"]).select("user_id", _product())
-        return cls(products, ordinary, len(busy))
-
-    def each_bit(self, masked: DataFrame) -> DataFrame:
-        """A copy of each row for every ``bit`` set in its ``mask``, with the bits up to that one as ``prefix``."""
-        bits = masked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(self.busy_accounts - 1))))
-        return bits.filter("getbit(mask, bit) = 1").withColumn("prefix", F.expr("mask & (shiftleft(2L, bit) - 1)"))
-
-
-def _product() -> Column:
-    return F.struct("product_id", "viewers", "mask").alias("product")
-
-
-def _busy_overlap() -> Column:
-    return F.expr("bit_count(one.mask & other.mask)")
-
-
-def _count_shared(pairs: DataFrame) -> DataFrame:
-    """Add up each pair's ordinary ``users`` and the busy accounts that both products have."""
-    names = ("a", "a_viewers", "a_mask", "b", "b_viewers", "b_mask", "n")
-    counted = pairs.select("one.*", "other.*", "users").toDF(*names)
-    return (
-        counted.groupBy("a", "a_viewers", "b", "b_viewers", F.expr("bit_count(a_mask & b_mask) AS busy"))
-        .agg(F.sum("n").alias("ordinary"))
-        .withColumn("shared", F.col("ordinary") + F.col("busy"))
-    )
+        broad = viewings.groupBy("user_id").count().toDF("user_id", "breadth").filter(F.col("breadth") >= busy_from)
+        least_breadth, accounts = _busy_line(broad, viewings)
+        marked = viewings.withColumn("bit", F.lit(None).cast("int"))
+        if accounts:
+            numbered = running_totals(broad.filter(F.col("breadth") >= least_breadth), [], ["user_id"], {"n": F.lit(1)})
+            bits = Lookup.store(numbered.selectExpr("user_id", "int(n - 1) AS bit"))
+            marked = bits.attach(viewings, ["user_id"], "left")
+        word = "aggregate(filter(bits, bit -> bit DIV 64 = word), 0L, (mask, bit) -> mask | shiftleft(1L, bit % 64))"
+        products = marked.groupBy("product_id").agg(F.count("*").alias("viewers"), F.collect_list("bit").alias("bits"))
+        products = Lookup.store(
+            products.selectExpr(
+                "monotonically_increasing_id() AS id",
+                "product_id",
+                "viewers",
+                "size(bits) AS busy",
+                f"transform(sequence(0, {accounts // 64}), word -> {word}) AS mask",
+            )
+        )
+        ordinary = products.attach(marked.filter("bit IS NULL"), ["product_id"])
+        return cls(products, ordinary.select("user_id", "id", "viewers"), accounts)
+
+    def count_shared(self, pairs: DataFrame) -> DataFrame:
+        """For rows of ids ``one, other`` and ordinary ``users``: both products, as ``a`` and ``b``, and ``shared``."""
+        described = Lookup(self.products.frame.select("id", F.struct("*").alias("product")), self.products.size)
+        counted = pairs.groupBy("one", "other").agg(F.sum("users").alias("users"))
+        counted = described.renamed(id="one", product="a").attach(counted, ["one"])
+        counted = described.renamed(id="other", product="b").attach(counted, ["other"])
+        common_bits = "aggregate(zip_with(a.mask, b.mask, (x, y) -> bit_count(x & y)), 0, (total, n) -> total + n)"
+        return counted.selectExpr("a", "b", f"users + {common_bits if self.busy_accounts else 0} AS shared")
+
+
+def _busy_line(broad: DataFrame, viewings: DataFrame) -> tuple[int, int]:
+    """The least breadth from which accounts are cheaper as bits than as pairs, and the number of such accounts.
+
+    There are never more of them than each has views, so a mask has at most the root of all views in bits. The
+    histogram read here is no longer than that either.
+    """
+    histogram = sorted(broad.groupBy("breadth").count().collect(), reverse=True)
+    catalogue = viewings.agg(F.approx_count_distinct("product_id")).first()[0] if histogram else 0
+    line, accounts, viewed = (0, 0), 0, 0
+    for breadth, count in histogram:
+        accounts, viewed = accounts + count, viewed + breadth * count
+        if accounts > breadth or min(catalogue, viewed) > breadth * _MASKED_PRODUCTS_PER_VIEW:
+            break
+        line = breadth, accounts
+    return line
 
 
 def product_co_viewers(log: DataFrame, k: int = 3, busy_from: int = BUSY_FROM) -> DataFrame:
     """For each product, the ``k`` others that most of its viewers also viewed; ties go to the smaller id.
 
-    Accounts that viewed ``busy_from`` products or more are handled as masks, which changes only the cost.
+    Only accounts that viewed ``busy_from`` products or more may be handled as masks, which changes only the cost.
     """
-    audiences = _Audiences.of(log, busy_from)
-    pairs = block_pairs(audiences.ordinary, "user_id", "product").withColumn("users", F.lit(1))
-    if audiences.busy_accounts:
-        pairs = pairs.unionByName(_best_busy_partners(audiences, k).withColumn("users", F.lit(0)))
-    both_ways = _count_shared(pairs).selectExpr(
-        "stack(2, a, a_viewers, b, b, b_viewers, a) AS (product_id, viewers, other_product_id)", "shared"
+    audiences = Audiences.of(log, busy_from)
+    both_ways = audiences.count_shared(co_viewer_candidates(audiences, k)).selectExpr(
+        "stack(2, a.product_id, a.viewers, b.product_id, b.product_id, b.viewers, a.product_id)"
+        " AS (product_id, viewers, other_product_id)",
+        "shared",
     )
     return top_placed(both_ways, ["product_id"], [F.desc("shared"), "other_product_id"], k).select(
         "product_id",
@@ -92,38 +111,40 @@ def product_co_viewers(log: DataFrame, k: int = 3, busy_from: int = BUSY_FROM) -
     )
 
 
-def _best_busy_partners(audiences: _Audiences, k: int) -> DataFrame:
-    """Pairs that include every one that busy accounts alone could put into a product's first ``k``.
+def co_viewer_candidates(audiences: Audiences, k: int) -> DataFrame:
+    """The pairs of each ordinary viewer, and those that busy accounts alone could put into a product's first ``k``."""
+    pairs = block_pairs(audiences.ordinary, "user_id", "id").withColumn("users", F.lit(1))
+    if not audiences.busy_accounts:
+        return pairs
 
-    If an account is the last busy one that two products share, their overlap is that of their masks up to its bit.
-    Products with the same such prefix then differ only by id, so the ``k + 1`` smallest ids represent them all.
-    The busiest account has one prefix and the next at most two, however many products they viewed.
-    """
-    members = audiences.each_bit(audiences.products.frame).select("bit", "prefix", _product())
-    delegate = F.struct("prefix", "product", "place").alias("delegate")
-    delegates = top_placed(members, ["prefix"], ["product"], k + 1).select("bit", delegate)
-    offers = (
-        block_pairs(delegates, "bit", "delegate")
-        .selectExpr("stack(2, one, other, other, one) AS (one, other)")
-        .union(delegates.select("delegate", "delegate"))
-        .filter("one.place = 1")
-        .selectExpr("one.prefix", "other.product AS partner", "bit_count(one.prefix & other.prefix) AS overlap")
-    )
-    best = top_placed(offers, ["prefix"], [F.desc("overlap"), "partner"], k + 1)
-    partnered = Lookup.store(best.select("prefix", "partner")).attach(members, ["prefix"])
-    return partnered.filter("product != partner").selectExpr(
-        "least(product, partner) AS one", "greatest(product, partner) AS other"
-    )
+    def best_partners(asking: pa.Table, others: pa.Table, overlaps: np.ndarray) -> Iterator[dict]:
+        for _ in range(k + 1):
+            best = overlaps.argmax(axis=1)
+            cells = np.arange(len(asking)), best
+            partners = {"partner": others["id"].take(best), "partner_id": others["product_id"].take(best)}
+            yield {"mask": asking["mask"], **partners, "overlap": overlaps[cells]}
+            overlaps[cells] = 0
 
+    # Products with the same mask differ only by id, so the k + 1 smallest represent them all.
+    masked = audiences.products.frame.filter("busy > 0")
+    delegates = top_placed(masked, ["mask"], ["product_id"], k + 1).withColumn("asks", F.col("place") == 1)
+    schema = "mask array<bigint>, partner bigint, partner_id string, overlap bigint"
+    offers = compare_masks(delegates, "product_id", best_partners, schema).filter("overlap > 0")
+    best = top_placed(offers, ["mask"], [F.desc("overlap"), "partner_id"], k + 1)
+    partnered = Lookup.store(best.select("mask", "partner")).attach(masked, ["mask"]).filter("id != partner")
+    return pairs.union(partnered.selectExpr("least(id, partner)", "greatest(id, partner)", "0"))
+
+
+class _LinkRule(NamedTuple):
+    """Shared viewers must be ``min_shared``, and ``part`` in ``whole`` of those who viewed either product."""
 
-@dataclass(frozen=True)
-class _LinkRule:
     min_shared: int
-    min_overlap: float
+    part: int
+    whole: int
 
     def holds(self, shared: Column, viewers: Column, other_viewers: Column) -> Column:
         either = viewers + other_viewers - shared
-        return (shared >= self.min_shared) & (shared >= either * F.lit(exact(self.min_overlap)))
+        return (shared >= self.min_shared) & (shared.cast("bigint") * self.whole >= either * self.part)
 
 
 def product_view_groups(
@@ -131,60 +152,69 @@ def product_view_groups(
 ) -> DataFrame:
     """Group the products that are linked, directly or through others, by largely the same viewers.
 
-    Two products are linked if they share ``min_shared`` viewers who are at least ``min_overlap`` of those who
-    viewed either. A group is named after its smallest product; a product without links is a group of its own.
+    Two products are linked if they share ``min_shared`` viewers who are at least ``min_overlap``, taken to six
+    decimals, of those who viewed either. A group is named after its smallest product; a product without links is a
+    group of its own.
     """
-    audiences = _Audiences.of(log, busy_from)
-    rule = _LinkRule(min_shared, min_overlap)
+    audiences = Audiences.of(log, busy_from)
+    rule = _LinkRule(max(min_shared, 1), *exact(round(min_overlap, 6)).as_integer_ratio())
     links = _ordinary_links(audiences, rule)
-    if audiences.busy_accounts >= max(min_shared, 1):
+    if audiences.busy_accounts >= rule.min_shared:
         links = links.union(_busy_links(audiences, rule))
-    components = materialize(connected_components(links).toDF("product_id", "component"))
+    products = audiences.products.frame.select("id", "product_id")
+    components = materialize(connected_components(links).toDF("id", "component").join(products, "id"))
     groups = components.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("size"))
-    grouped = Lookup.store(groups).attach(components, ["component"])
-    return audiences.products.frame.join(grouped, "product_id", "left").select(
+    grouped = Lookup.store(groups).attach(components.drop("product_id"), ["component"])
+    return products.join(grouped, "id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
 
 
-def _ordinary_links(audiences: _Audiences, rule: _LinkRule) -> DataFrame:
-    """Links with an ordinary viewer in common. Pairs whose audiences differ too much in size are never counted."""
+def _ordinary_links(audiences: Audiences, rule: _LinkRule) -> DataFrame:
+    """Links with an ordinary viewer in common. Pairs whose audiences differ too much in size are never shuffled."""
     sizes = F.col("one.viewers"), F.col("other.viewers")
-    candidates = audiences.ordinary.filter(F.col("product.viewers") >= rule.min_shared)
-    pairs = block_pairs(candidates, "user_id", "product").filter(rule.holds(F.least(*sizes), *sizes))
-    shared = _count_shared(pairs.withColumn("users", F.lit(1)))
-    linked = shared.filter(rule.holds(F.col("shared"), F.col("a_viewers"), F.col("b_viewers")))
-    return linked.select(F.col("a").alias("source"), F.col("b").alias("target"))
+    candidates = audiences.ordinary.filter(F.col("viewers") >= rule.min_shared)
+    pairs = block_pairs(candidates.withColumn("product", F.struct("id", "viewers")), "user_id", "product")
+    pairs = pairs.filter(rule.holds(F.least(*sizes), *sizes)).selectExpr(
+        "one.id AS one", "other.id AS other", "1 AS users"
+    )
+    linked = audiences.count_shared(pairs).filter(rule.holds(F.col("shared"), F.col("a.viewers"), F.col("b.viewers")))
+    return linked.selectExpr("a.id AS source", "b.id AS target")
 
 
-def _busy_links(audiences: _Audiences, rule: _LinkRule) -> DataFrame:
+def _busy_links(audiences: Audiences, rule: _LinkRule) -> DataFrame:
     """Edges that connect the same products as the links among busy accounts alone do, without listing those.
 
     Among products with the same mask, the one with the fewest viewers has every such link that the others have.
-    So only these delegates are compared, and another product joins its delegate if any delegate links to it.
+    So only these delegates are compared, and a tile returns a star for each set that its links connect. Another
+    product joins its delegate if it has no more viewers than the delegate's strongest link would bear.
     """
-    busy, viewers = F.bit_count("mask"), F.col("viewers")
+    min_shared, part, whole = rule
+
+    def stars(asking: pa.Table, others: pa.Table, overlaps: np.ndarray) -> Iterator[dict]:
+        room = np.where(overlaps >= min_shared, overlaps * (whole + part) - others["viewers"].to_numpy() * part, -1)
+        linked = room >= asking["viewers"].to_numpy()[:, None] * part
+        ids, other_ids, unvisited = asking["id"].to_numpy(), others["id"].to_numpy(), linked.any(axis=1)
+        hubs, other_hubs = ids.copy(), np.full(len(others), -1)
+        while unvisited.any():
+            frontier = unvisited.argmax(keepdims=True)
+            hub = ids[frontier]
+            while len(frontier):
+                unvisited[frontier], hubs[frontier] = False, hub
+                reached = linked[frontier].any(axis=0) & (other_hubs < 0)
+                other_hubs[reached] = hub
+                frontier = np.flatnonzero(linked[:, reached].any(axis=1) & unvisited)
+        yield {"source": ids, "target": hubs, "room": room.max(axis=1)}
+        yield {"source": other_ids, "target": other_hubs, "room": np.full(len(others), -1)}
+
+    busy, viewers = F.col("busy"), F.col("viewers")
     linkable = audiences.products.frame.filter(rule.holds(busy, viewers, busy))
-    delegates = top_placed(linkable, ["mask"], ["viewers", "product_id"], 1).select("mask", _product())
-    # A link's last shared account has at least ``min_shared - 1`` busier ones before it.
-    entries = audiences.each_bit(delegates).filter(F.bit_count("prefix") >= rule.min_shared)
-    between = materialize(
-        block_pairs(entries, "bit", "product")
-        .filter(rule.holds(_busy_overlap(), F.col("one.viewers"), F.col("other.viewers")))
-        .distinct()
-    )
-    partners = between.selectExpr("stack(2, one, other, other, one) AS (one, other)").union(
-        delegates.selectExpr("product AS one", "product AS other")
-    )
-    headroom = _busy_overlap() - (F.col("other.viewers") - _busy_overlap()) * F.lit(exact(rule.min_overlap))
-    easiest = top_placed(partners, ["one"], [headroom.desc()], 1).select(
-        "one.mask",
-        F.col("one.product_id").alias("delegate"),
-        _busy_overlap().alias("shared"),
-        F.col("other.viewers").alias("other_viewers"),
-    )
-    followers = Lookup.store(easiest).attach(linkable, ["mask"])
-    joining = followers.filter(rule.holds(F.col("shared"), viewers, F.col("other_viewers")))
-    return between.select("one.product_id", "other.product_id").union(joining.select("product_id", "delegate"))
+    delegates = top_placed(linkable, ["mask"], ["viewers", "id"], 1).withColumn("asks", F.lit(True))
+    found = compare_masks(delegates, "id", stars, "source long, target long, room long")
+    found = materialize(found.filter("target >= 0"))
+    rooms = found.groupBy("source").agg(F.max("room").alias("room")).join(delegates, F.col("source") == F.col("id"))
+    followers = Lookup.store(rooms.select("mask", "source", "room")).attach(linkable, ["mask"])
+    joining = followers.filter(viewers * part <= F.col("room"))
+    return found.select("source", "target").union(joining.select("source", "id"))

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.runtime import shuffle_partitions
+from tablepulse.runtime import checkpoint_and_measure, shuffle_partitions
 
 BLOCK_SIZE = 512
+TILE_ROWS = 2048
+_TILE_BITS = 2**24
 
 
 def block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
@@ -27,3 +35,36 @@ def block_pairs(members: DataFrame, group: str, member: str) -> DataFrame:
         .select("one", F.explode("later_members").alias("other"))
         .filter(F.col("one") < F.col("other"))
     )
+
+
+def compare_masks(
+    rows: DataFrame, order: str, keep: Callable[[pa.Table, pa.Table, np.ndarray], Iterable[Mapping]], schema: str
+) -> DataFrame:
+    """Count the common bits of the ``mask`` of each row that ``asks`` with that of every row, tile by tile.
+
+    ``keep`` gets a tile's asking rows, its other rows sorted by ``order`` and the matrix of their counts, and yields
+    the columns to return. The pairs themselves never become rows. Masks are arrays of equally many 64-bit words.
+    """
+    sizes = F.expr("array(count(*), count_if(asks), max(size(mask)))")
+    rows, (count, asking, words) = checkpoint_and_measure(rows, sizes)
+    tile_rows = min(TILE_ROWS, math.ceil(_TILE_BITS / 64 / (words or 1)))
+    across, down = (max(math.ceil(number / tile_rows), 1) for number in (count, asking))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sides = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])).sort_by(order)
+        if not all(map(len, sides)):
+            return pa.table({})
+        packed = [side["mask"].combine_chunks().flatten().to_numpy().view(np.uint8) for side in sides]
+        left, right = (np.unpackbits(bits).reshape(-1, 64 * words).astype(np.float32) for bits in packed)
+        return pa.concat_tables([pa.table(part) for part in keep(*sides, (left @ right.T).astype(np.int64))])
+
+    def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+        return side.selectExpr(
+            "*", f"pmod(hash({order}), {own_blocks}) AS {own}", f"explode(sequence(0, {other_blocks - 1})) AS {other}"
+        )
+
+    tiles = dealt(rows.filter("asks"), "_down", down, "_across", across).unionByName(
+        dealt(rows.withColumn("asks", F.lit(False)), "_across", across, "_down", down)
+    )
+    spread = tiles.repartition(shuffle_partitions(rows.sparkSession), "_down", "_across")
+    return spread.groupBy("_down", "_across").applyInArrow(compare, schema)

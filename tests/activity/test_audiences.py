@@ -44,18 +44,23 @@ def linked_groups(viewers):
     return [(product, min(group), len(group)) for product, group in groups.items()]
 
 
+@pytest.fixture
+def small_tiles(monkeypatch):
+    monkeypatch.setattr("tablepulse.operators.pairing.TILE_ROWS", 12)
+
+
 CASES = [(0, 10), (1, 10), (2, 10), (3, 10), (2, 1), (2, 1000)]
 
 
 @pytest.mark.parametrize(("seed", "busy_from"), CASES)
-def test_co_viewers_match_comparing_every_pair(spark, seed, busy_from):
+def test_co_viewers_match_comparing_every_pair(spark, small_tiles, seed, busy_from):
     viewers = random_viewers(seed)
     found = audiences.product_co_viewers(log_of_viewers(spark, viewers), busy_from=busy_from)
     assert_rows(found.drop("viewer_share"), best_partners(viewers))
 
 
 @pytest.mark.parametrize(("seed", "busy_from"), CASES)
-def test_groups_match_comparing_every_pair(spark, seed, busy_from):
+def test_groups_match_comparing_every_pair(spark, small_tiles, seed, busy_from):
     viewers = random_viewers(seed)
     assert_rows(
         audiences.product_view_groups(log_of_viewers(spark, viewers), busy_from=busy_from), linked_groups(viewers)
@@ -72,3 +77,14 @@ def test_accounts_that_viewed_everything_are_not_expanded_into_pairs(spark):
     assert_rows(
         audiences.product_view_groups(log).groupBy("group_id", "group_size").count(), [("P000000", 100_000, 100_000)]
     )
+
+
+def test_two_hundred_crawlers_over_differing_parts_give_few_candidates_and_exact_results(spark):
+    draw, viewers = random.Random(9), defaultdict(set)
+    for crawler in range(200):
+        for product in draw.sample(range(crawler % 3 * 300, crawler % 3 * 300 + 310), draw.randint(200, 280)):
+            viewers[f"P{product}"].add(f"crawler{crawler}")
+    log = log_of_viewers(spark, viewers)
+    assert audiences.co_viewer_candidates(audiences.Audiences.of(log), 3).count() <= 4 * len(viewers)
+    assert_rows(audiences.product_co_viewers(log).drop("viewer_share"), best_partners(viewers))
+    assert_rows(audiences.product_view_groups(log), linked_groups(viewers))
