@@ -1,193 +1,184 @@
 """Rows ranked by how unusual their combination of numbers, strings, dates and nulls is.
 
-Every column is reduced to a few states. The model is the tree of strongest dependencies between columns (Chow and
-Liu, 1968), and a row's score is the number of bits that the model needs for it. A heavy parcel with a low fee thus
-stands out although both values are common, and the score can name the two columns that disagree.
+Numbers and dates are reduced to bins, and every other value is a state of its own. The model is the forest of
+strongest dependencies between columns (Chow and Liu, 1968), and a row's score is the number of bits that the other
+rows' model needs for it. A heavy parcel with a low fee thus stands out although both values are common, and the
+score can name the two columns that disagree.
+
+All counts of states stay in DataFrames. Only two numbers per pair of columns are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import combinations
+import math
+from collections.abc import Iterator, Sequence
+from itertools import combinations_with_replacement
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablepulse.functions.columns import column, constant
 from tablepulse.functions.numbers import is_finite
 from tablepulse.functions.times import epoch_seconds, wall_clock
-from tablepulse.operators.anomalies.categorical import value_key
-from tablepulse.operators.anomalies.profile import approx_column_quantiles, approx_frequent_values
-from tablepulse.operators.anomalies.watched import CATEGORICAL, NUMERIC, TEMPORAL, WatchedTable, check_family
+from tablepulse.operators.anomalies.profile import approx_column_quantiles
+from tablepulse.operators.anomalies.watched import NUMERIC, TEMPORAL, WatchedTable, check_family
 from tablepulse.operators.joins import Lookup
-from tablepulse.operators.ordering import running_totals, top_placed
-from tablepulse.runtime import concurrently, materialize
+from tablepulse.operators.ordering import running_totals
+from tablepulse.runtime import materialize
 
 _BIN_PERCENTILES = (0.1, 1.0, 10.0, 20.0, 35.0, 50.0, 65.0, 80.0, 90.0, 99.0, 99.9)
-_OWN_STATE_SHARE = 0.002
-_MAX_OWN_STATES = 48
 
-# State 0 is null, and state 1 a number that is not finite or a string without a state of its own.
-_SPECIAL_STATES = 2
 
+class _Feature(NamedTuple):
+    """``value`` is a double or a string. A list or map also has ``elements``, an array of strings."""
 
-@dataclass(frozen=True)
-class _Feature:
     name: str
-    state: Column
-    states: int
+    value: Column
+    elements: Column | None = None
 
 
 def unusual_rows(frame: DataFrame, datetime_col: str, keep: list[str] | None = None) -> DataFrame:
     """Every row's ``keep`` columns (all by default) with its ``surprise_bits`` and ``anomaly_rank``; 1 is oddest.
 
     ``unusual_column`` is the column that adds most beyond its usual cost, and ``given_column`` the one that it was
-    predicted from. Struct fields count as columns, lists by their length, and dates by their distance from the
-    main datetime.
+    predicted from. Struct fields count as columns, and dates by their distance from the main datetime. A list or map
+    counts by its whole content, and once more, as ``<name>[]``, by its rarest element.
     """
-    table = WatchedTable(frame, datetime_col)
-    inputs = dict(_inputs(table))
-    kept = F.struct(*map(column, keep or frame.columns)).alias("row")
-    values = frame.select(kept, *[value.alias(f"input_{index}") for index, value in enumerate(inputs.values())])
-    features = _fit_states(values.drop("row"), list(inputs))
-    coded = materialize(values.select("row", F.array(*[feature.state for feature in features]).alias("states")))
-    scored = _score(coded, features, _count_state_pairs(coded, features))
+    features = list(_features(WatchedTable(frame, datetime_col)))
+    lists = [feature for feature in features if feature.elements is not None]
+    coded = materialize(
+        frame.select(
+            F.struct(*map(column, keep or frame.columns)).alias("row"),
+            F.monotonically_increasing_id().alias("serial"),
+            F.array(*_states(frame, features)).alias("states"),
+            F.array(*[feature.elements for feature in lists]).cast("array<array<string>>").alias("lists"),
+        )
+    )
+    parents = _dependency_forest(coded, len(features)) + [None] * len(lists)
+    cells = _cells(coded, parents)
+    costed = Lookup.store(_costs(cells, parents)).attach(cells, ["feature", "given", "state"])
+    is_element = F.col("feature") >= len(features)
+    rarest_element = F.max(F.when(is_element, F.col("millibits")).otherwise(0))
+    scored = materialize(
+        costed.groupBy("serial").agg(
+            ((F.sum(F.when(~is_element, F.col("millibits"))) + rarest_element) / 1000).alias("surprise_bits"),
+            F.pmod(F.max(F.col("excess") * len(parents) + F.col("feature")), F.lit(len(parents))).alias("culprit"),
+        )
+    )
     scores = scored.groupBy("surprise_bits").count()
     ranks = running_totals(scores, [], [F.desc("surprise_bits")], {"so_far": F.col("count")}).select(
         "surprise_bits", (F.col("so_far") - F.col("count") + 1).alias("anomaly_rank")
     )
-    ranked = Lookup.store(ranks).attach(scored, ["surprise_bits"])
-    return ranked.select("row.*", "anomaly_rank", "surprise_bits", "unusual_column", "given_column")
+    names = [feature.name for feature in features] + [f"{feature.name}[]" for feature in lists]
+    blame = [[name, None if parent is None else names[parent]] for name, parent in zip(names, parents)]
+    blamed = constant(blame, "array<array<string>>")[F.col("culprit").cast("int")]
+    return coded.join(Lookup.store(ranks).attach(scored, ["surprise_bits"]), "serial").select(
+        "row.*", "anomaly_rank", "surprise_bits", blamed[0].alias("unusual_column"), blamed[1].alias("given_column")
+    )
 
 
-def _inputs(table: WatchedTable) -> Iterator[tuple[str, Column]]:
-    """Each leaf of the schema as a double or a short string."""
+def _features(table: WatchedTable) -> Iterator[_Feature]:
+    """One for each leaf of the schema."""
     row_time = epoch_seconds(table.zoneless(table.datetime_col).cast("timestamp_ntz"))
 
-    def leaves(name: str, value: Column, data_type: T.DataType) -> Iterator[tuple[str, Column]]:
+    def leaves(name: str, value: Column, data_type: T.DataType) -> Iterator[_Feature]:
         family = check_family(data_type)
         if isinstance(data_type, T.StructType):
             for field in data_type:
                 yield from leaves(f"{name}.{field.name}", value[field.name], field.dataType)
         elif family == NUMERIC:
-            yield name, value.cast("double")
+            yield _Feature(name, value.cast("double"))
         elif family == TEMPORAL:
-            yield name, (epoch_seconds(wall_clock(value, data_type).cast("timestamp_ntz")) - row_time).cast("double")
+            seconds = epoch_seconds(wall_clock(value, data_type).cast("timestamp_ntz"))
+            yield _Feature(name, (seconds - row_time).cast("double"))
         elif isinstance(data_type, (T.ArrayType, T.MapType)):
-            yield name, F.when(value.isNotNull(), F.size(value)).cast("double")
-        elif family == CATEGORICAL or isinstance(data_type, T.BooleanType):
-            yield name, value_key(value.cast("string"))
+            elements = (F.map_entries(value) if isinstance(data_type, T.MapType) else value).cast("array<string>")
+            yield _Feature(name, F.to_json(F.sort_array(elements)), F.array_distinct(elements))
         else:
-            yield name, F.when(value.isNotNull(), "present")
+            yield _Feature(name, F.hex(value) if data_type == T.BinaryType() else value.cast("string"))
 
-    yield table.datetime_col, row_time.cast("double")
+    yield _Feature(table.datetime_col, row_time.cast("double"))
     for top_level in table.fields:
         yield from leaves(top_level.name, column(top_level.name), top_level.dataType)
 
 
-def _fit_states(values: DataFrame, names: list[str]) -> list[_Feature]:
-    frequent = approx_frequent_values(values, share=_OWN_STATE_SHARE)
-    borders, common = concurrently(
-        values.sparkSession,
-        approx_column_quantiles(values, _BIN_PERCENTILES, rank_error=0.0002).collect,
-        top_placed(frequent, ["column_name"], [F.desc("approx_count"), "value"], _MAX_OWN_STATES).collect,
-    )
-    features = []
-    for name, (alias, data_type) in zip(names, values.dtypes):
-        if data_type == "double":
-            cuts = sorted({row.approx_value for row in borders if row.column_name == alias})
-            features.append(_Feature(name, _bin_state(F.col(alias), cuts), _SPECIAL_STATES + len(cuts) + 1))
-        else:
-            known = [row.value for row in common if row.column_name == alias]
-            state = F.coalesce(F.array_position(constant(known, "array<string>"), F.col(alias)) + 1, F.lit(0))
-            features.append(_Feature(name, state.cast("int"), _SPECIAL_STATES + len(known)))
-    return features
+def _states(frame: DataFrame, features: Sequence[_Feature]) -> Iterator[Column]:
+    """A number's bin, with two more for null and for not finite; or a string's 64-bit hash."""
+    values = frame.select(*[feature.value.alias(f"input_{index}") for index, feature in enumerate(features)])
+    borders = approx_column_quantiles(values, _BIN_PERCENTILES, rank_error=0.0002).collect()
+    for (_, value, _), (alias, data_type) in zip(features, values.dtypes):
+        cuts = sorted({row.approx_value for row in borders if row.column_name == alias})
+        yield _bin(value, cuts).cast("bigint") if data_type == "double" else F.xxhash64(value)
 
 
-def _bin_state(value: Column, cuts: list[float]) -> Column:
+def _bin(value: Column, cuts: list[float]) -> Column:
     cuts_below = F.size(F.filter(constant(cuts, "array<double>"), lambda cut: cut < value))
-    return F.when(value.isNull(), 0).when(is_finite(value), cuts_below + _SPECIAL_STATES).otherwise(1)
-
-
-def _count_state_pairs(coded: DataFrame, features: list[_Feature]) -> list[list[np.ndarray]]:
-    """The contingency table of each two features. Its size depends on the schema alone, not on the rows."""
-    starts = np.cumsum([0, *(feature.states for feature in features)])
-    spans = [slice(start, end) for start, end in zip(starts, starts[1:])]
-    width = int(starts[-1])
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((width, width), dtype=np.int64)
-        for batch in batches:
-            states = batch.column(0).flatten().to_numpy().reshape(-1, len(spans))
-            cells = states + starts[:-1]
-            for own, span in zip(states.T, spans):
-                together = np.bincount((own[:, None] * width + cells).ravel(), minlength=counts[span].size)
-                counts[span] += together.reshape(-1, width)
-        filled = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": filled, "rows": counts.ravel()[filled]})
-
-    partial_counts = coded.select("states").mapInArrow(count_partition, "cell bigint, rows bigint")
-    totals = partial_counts.groupBy("cell").agg(F.sum("rows").alias("rows")).toArrow()
-    matrix = np.zeros((width, width))
-    matrix.flat[totals["cell"].to_numpy()] = totals["rows"].to_numpy()
-    return [[matrix[rows, columns] for columns in spans] for rows in spans]
-
-
-def _dependence(counts: np.ndarray) -> float:
-    """The log-likelihood gained by linking two features, less the gain that chance alone would give."""
-    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
-    seen = counts > 0
-    freedom = (seen.any(axis=1).sum() - 1) * (seen.any(axis=0).sum() - 1)
-    return float((counts[seen] * np.log(counts[seen] / expected[seen])).sum() - freedom / 2)
-
-
-def _dependency_tree(tables: list[list[np.ndarray]]) -> dict[int, int | None]:
-    """Each feature's parent in the maximum spanning tree that grows from feature 0."""
-    strength = np.zeros((len(tables), len(tables)))
-    for one, other in combinations(range(len(tables)), 2):
-        strength[one, other] = strength[other, one] = _dependence(tables[one][other])
+    return F.when(value.isNull(), -1).when(is_finite(value), cuts_below).otherwise(-2)
+
+
+def _dependency_forest(coded: DataFrame, features: int) -> list[int | None]:
+    """Each feature's parent in the spanning forest that saves the most; none where no link saves anything.
+
+    A link saves the mutual information of every row, but each distinct pair of states must be spelled out once.
+    An identifier, which determines every other column, therefore saves nothing.
+    """
+    pairs = list(combinations_with_replacement(range(features), 2))
+    listed = coded.select("states", F.posexplode(constant(pairs, "array<array<int>>")))
+    joint = listed.groupBy("pos", F.expr("xxhash64(states[col[0]], states[col[1]])")).count()
+    totals = joint.groupBy("pos").agg(F.count("*"), F.sum("count"), F.sum(F.col("count") * F.ln("count"))).collect()
+    rows = totals[0][2] if totals else 0
+    kinds = {pairs[place]: distinct for place, distinct, _, _ in totals}
+    entropy = {pairs[place]: round(math.log(rows) - weighted / rows, 9) for place, _, _, weighted in totals}
+
+    def saving(edge: tuple[int, int]) -> float:
+        both, alone = tuple(sorted(edge)), [(feature, feature) for feature in edge]
+        shared = sum(map(entropy.get, alone)) - entropy[both]
+        return rows * shared - kinds[both] * (min(map(entropy.get, alone)) + 1) + max(map(kinds.get, alone))
+
     parents: dict[int, int | None] = {0: None}
-    while len(parents) < len(tables):
-        edges = ((parent, child) for parent in parents for child in range(len(tables)) if child not in parents)
-        parent, child = max(edges, key=strength.__getitem__)
-        parents[child] = parent
-    return parents
-
-
-def _cost_tables(features: list[_Feature], tables: list[list[np.ndarray]]) -> Iterator[dict[str, object]]:
-    """Per feature, the ``bits`` of each of its states given each state of its parent, and its ``usual`` bits."""
-    for child, parent in sorted(_dependency_tree(tables).items()):
-        own = np.diag(tables[child][child])
-        counts = np.tile(own, (len(own), 1)) if parent is None else tables[parent][child]
-        smoothed = counts + len(own) * (own + 0.5) / (own + 0.5).sum()
-        bits = -np.log2(smoothed / smoothed.sum(axis=1, keepdims=True))
-        yield {
-            "name": features[child].name,
-            "given": None if parent is None else features[parent].name,
-            "parent": child if parent is None else parent,
-            "bits": bits.tolist(),
-            "usual": float((bits * counts).sum() / max(counts.sum(), 1)),
-        }
-
-
-def _score(coded: DataFrame, features: list[_Feature], tables: list[list[np.ndarray]]) -> DataFrame:
-    """The model is a table that expressions loop over, so generated code does not grow with the features."""
-    entry = "struct<name: string, given: string, parent: int, bits: array<array<double>>, usual: double>"
-    model, states = constant(list(_cost_tables(features, tables)), f"array<{entry}>"), F.col("states")
-    costs = F.zip_with(model, states, lambda feature, state: feature["bits"][states[feature["parent"]]][state])
-    total = F.aggregate("costs", F.lit(0.0), lambda so_far, cost: so_far + cost)
-    culprit = model[F.array_position("excess", F.array_max("excess")).cast("int") - 1]
-    return (
-        coded.withColumn("costs", costs)
-        .withColumn("excess", F.zip_with("costs", model["usual"], lambda cost, usual: cost - usual))
-        .select(
-            "row",
-            (F.rint(total * 1000) / 1000).alias("surprise_bits"),
-            culprit["name"].alias("unusual_column"),
-            culprit["given"].alias("given_column"),
-        )
+    while rows and len(parents) < features:
+        edges = ((parent, child) for parent in parents for child in range(features) if child not in parents)
+        parent, child = max(edges, key=saving)
+        parents[child] = parent if saving((parent, child)) > 1 else None
+    return [parents.get(feature) for feature in range(features)]
+
+
+def _cells(coded: DataFrame, parents: Sequence[int | None]) -> DataFrame:
+    """``serial, feature, given, state`` for every feature and list element of every row."""
+    plain = "transform(states, (state, n) -> struct(n AS feature, nvl(states[parents[n]], 0) AS given, state AS state))"
+    element = "struct(size(states) + n AS feature, 0L AS given, xxhash64(element) AS state)"
+    elements = f"flatten(transform(lists, (list, n) -> transform(nvl(list, array()), element -> {element})))"
+    with_parents = coded.withColumn("parents", constant(parents, "array<int>"))
+    return with_parents.selectExpr("serial", f"inline({plain} || {elements})")
+
+
+def _costs(cells: DataFrame, parents: Sequence[int | None]) -> DataFrame:
+    """The ``millibits`` of each state given its parent's, and their ``excess`` over the feature's mean.
+
+    With a parent, the chance of a state is its share among the other rows with that parent state. It leans on the
+    state's overall share as much as the feature tends to show new pairs. Without a parent, it is the share of all
+    states that are at most as frequent, so a new value is no surprise in a column of identifiers.
+    """
+    pairs = materialize(cells.groupBy("feature", "given", "state").agg(F.count("*").alias("together")))
+    states = Lookup.store(pairs.groupBy("feature", "state").agg(F.sum("together").alias("own")))
+    givens = Lookup.store(
+        pairs.groupBy("feature", "given").agg(F.sum("together").alias("context"), F.count("*").alias("kinds"))
+    )
+    # N rows allow at most sqrt(2N) different counts, so each feature's window stays small.
+    by_count = states.frame.groupBy("feature", "own").agg(F.sum("own").alias("mass"))
+    rarer = by_count.withColumn("rarer", F.sum("mass").over(Window.partitionBy("feature").orderBy("own")))
+    spread = givens.frame.groupBy("feature").agg(
+        F.expr("sum(context) AS total"), F.expr("(sum(kinds - 1) + 1) / count(*) AS novelty")
+    )
+    known = givens.attach(states.attach(pairs, ["feature", "state"]), ["feature", "given"])
+    known = Lookup.store(rarer.join(spread, "feature")).attach(known, ["feature", "own"])
+    conditional = F.expr("(together - 1 + novelty * IF(own = 1, rarer, own) / total) / (context - 1 + novelty)")
+    has_parent = constant(parents, "array<int>")[F.col("feature")].isNotNull()
+    chance = F.when(has_parent, conditional).otherwise(F.col("rarer") / F.col("total"))
+    costs = known.withColumn("millibits", F.rint(-1000 * F.log2(chance)).cast("bigint"))
+    usual = costs.groupBy("feature").agg(F.expr("sum(millibits * together) DIV sum(together) AS usual"))
+    return costs.join(F.broadcast(usual), "feature").selectExpr(
+        "feature", "given", "state", "millibits", "millibits - usual AS excess"
     )

@@ -110,3 +110,17 @@ def test_odd_combinations_of_common_values_rank_first(spark):
     assert len(ranked) == len(rows) and ranked[0].anomaly_rank == 1
     blamed = {row.code: {row.unusual_column, row.given_column} for row in ranked[:3]}
     assert "fee" in blamed["code-1"] and "due" in blamed["code-2"] and "insured" in blamed["code-3"]
+
+
+@pytest.mark.parametrize("codes", [100, 5000])
+def test_a_mismatch_between_many_codes_and_an_odd_tag_rank_first(spark, codes):
+    rows = spark.range(30_002).selectExpr(
+        "string(id) AS name",
+        "DATE '2024-01-01' AS day",
+        f"concat('shop', id % {codes}) AS shop",
+        f"concat('till', (id + int(id = 30000)) % {codes}) AS till",
+        "array(IF(id = 30001, 'radioactive', string(pmod(hash(id), 30))), string(pmod(hash(-id), 1000) + 30)) AS tags",
+    )
+    first, second = unusual_rows(rows, "day", keep=["name"]).orderBy("anomaly_rank").take(2)
+    blamed = {row.name: {row.unusual_column, row.given_column} for row in (first, second)}
+    assert blamed == {"30000": {"shop", "till"}, "30001": {"tags[]", None}}
