@@ -4,26 +4,44 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from tablepulse.functions.columns import column
 from tablepulse.functions.times import wall_clock
 
+_END_OF_TIME = "9999-12-31"
+
 
 def time_batches(frame: DataFrame, time_col: str, count: int) -> list[DataFrame]:
     """``count`` batches of similar size in time order that together hold every row once.
 
-    Rows without a time go last. Each batch is a filter on ``frame``, so nothing is shuffled.
+    Rows without a time go last. Where many rows share the time at a border, a hash of the row divides them.
+    Each batch is a filter on ``frame``, so nothing is shuffled.
     """
     if count < 2:
         return [frame]
-    time = wall_clock(column(time_col), frame.schema[time_col].dataType).cast("timestamp_ntz")
+    known_time = wall_clock(column(time_col), frame.schema[time_col].dataType).cast("timestamp_ntz")
+    time = F.coalesce(known_time, F.lit(_END_OF_TIME).cast("timestamp_ntz"))
     quantiles = F.percentile_approx(time, [step / count for step in range(1, count)])
-    found = frame.agg(quantiles.cast("array<string>")).first()[0] or [None] * (count - 1)
+    found = frame.agg(quantiles.cast("array<string>")).first()[0] or [_END_OF_TIME] * (count - 1)
     borders = [F.lit(border).cast("timestamp_ntz") for border in found]
-    return [
-        frame.filter(time < borders[0]),
-        *[frame.filter((time >= start) & (time < end)) for start, end in pairwise(borders)],
-        frame.filter((time >= borders[-1]) | time.isNull()),
-    ]
+    around = [F.array(F.count_if(time < border), F.count_if(time == border)) for border in borders]
+    rows, *counts = frame.agg(F.count("*"), *around).first()
+
+    def is_before(step: int) -> Column:
+        border, (earlier, tied) = borders[step], counts[step]
+        # Hashing reads every column, which is not worth it for less than a tenth of a batch.
+        if 10 * tied * count <= rows:
+            return time < border
+        return (time < border) | ((time == border) & (_draw(frame, tied) < rows * (step + 1) // count - earlier))
+
+    cuts = [F.lit(False), *map(is_before, range(count - 1)), F.lit(True)]
+    return [frame.filter(~start & end) for start, end in pairwise(cuts)]
+
+
+def _draw(frame: DataFrame, outcomes: int) -> Column:
+    plain = [field for field in frame.schema if isinstance(field.dataType, AtomicType)]
+    hashable = [column(field.name) for field in plain if field.dataType != VariantType()]
+    return F.pmod(F.xxhash64(*hashable), F.lit(outcomes))

@@ -11,3 +11,12 @@ def test_batches_hold_every_row_once_and_in_time_order(spark, times):
     batches = time_batches(table(spark, zip(map(at, times)), "ts timestamp_ntz"), "ts", 4)
     assert len(batches) == 4
     assert [row.ts for batch in batches for row in batch.collect()] == list(map(at, times))
+
+
+@pytest.mark.parametrize("tied_time", ["TIMESTAMP_NTZ '2020-01-01'", "NULL"])
+def test_rows_that_share_a_time_are_divided_between_batches(spark, tied_time):
+    time = f"IF(id % 5 < 4, {tied_time}, TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(int(id))) AS ts"
+    rows = spark.range(3000).selectExpr("id", time)
+    batches = [{row.id for row in batch.collect()} for batch in time_batches(rows, "ts", 3)]
+    assert [len(batch) for batch in batches] == pytest.approx([1000] * 3, abs=100)
+    assert sum(map(len, batches)) == len(set().union(*batches)) == 3000
