@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import Column
+from py4j.java_gateway import JavaClass
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WIDE_INTEGER = "decimal(38,0)"
+_FLOAT_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
 
 
 def exact(number: float) -> Decimal:
@@ -64,7 +66,9 @@ def float_text(value: Column, type_name: str) -> Column:
     """A ``float`` or ``double`` in the fewest digits that identify it.
 
     Before Java 19 a plain cast prints surplus digits for some values, such as ``1.23456792E8``, so the same finding
-    would read differently from one cluster to the next. Jackson, which ships with Spark, has the corrected printer.
+    would read differently from one cluster to the next. Jackson, which ships with Spark, has the corrected printer;
+    where it is absent or renamed, the cast is used.
     """
-    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString")
-    return F.java_method(*printer, value.cast(type_name), F.lit(True))
+    if not isinstance(getattr(SparkSession.active()._jvm, _FLOAT_PRINTER), JavaClass):
+        return value.cast(type_name).cast("string")
+    return F.java_method(F.lit(_FLOAT_PRINTER), F.lit("toString"), value.cast(type_name), F.lit(True))

@@ -15,8 +15,8 @@ from tablepulse.functions.times import month_label
 from tablepulse.operators.activity.selection import TIME, activity_month, having
 from tablepulse.operators.anomalies.findings import Thresholds
 from tablepulse.operators.anomalies.grouped import zscore_outliers_by_group
-from tablepulse.operators.anomalies.numeric import Baseline, cell_baseline, violated_baselines
-from tablepulse.operators.cells import column_name, numeric_cells
+from tablepulse.operators.anomalies.numeric import Baseline, baseline_cells, cell_baseline, violated_baselines
+from tablepulse.operators.cells import column_name
 from tablepulse.runtime import materialize
 from tablepulse.sources.activity import CART, PAYLOAD, PURCHASE, VIEW, check_payload
 
@@ -38,7 +38,7 @@ def payload_field_anomalies(
     violated = violated_baselines(numbers, keys, thresholds.zscore)
     baselines = {key: violated.get(key, Baseline(center=0.0, deviation=0.0)) for key in keys}
     return (
-        numeric_cells(numbers, keys, "month_start")
+        baseline_cells(numbers, baselines, "month_start")
         .groupBy("month_start", "position")
         .agg(
             F.count("*").alias("row_count"),

@@ -5,24 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tablepulse.functions.columns import column, quoted
+from tablepulse.functions.columns import quoted
 from tablepulse.functions.moments import beyond, moments, stddev
 from tablepulse.functions.numbers import float_text, is_finite
 from tablepulse.operators.anomalies.findings import ZSCORE_LABEL, finding, label, no_findings
 from tablepulse.operators.anomalies.watched import NUMERIC, WatchedTable
-from tablepulse.operators.cells import by_position, column_name, finite_cells, numeric_cells
+from tablepulse.operators.cells import by_position, cells, column_name, numeric_cells
 from tablepulse.operators.ordering import top_placed
 
+_LARGEST_EXACT_DOUBLE = 2**53
+
 
 @dataclass(frozen=True)
 class Baseline:
-    """What a column's numbers are scored against: a center and a positive deviation."""
+    """What a column's numbers are scored against: a center and a positive deviation.
+
+    A whole ``origin`` is subtracted exactly first, from numbers with more digits than a double holds.
+    """
 
     center: float
     deviation: float
+    origin: int = 0
 
 
 def numeric_statistics(frame: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -44,7 +50,11 @@ def numeric_statistics(frame: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def baseline_table(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """The mean, deviation and range of each column whose finite values vary, and whether it has other values."""
-    described = numeric_statistics(frame, names).select(
+    return _described(frame, names).filter(F.col("stddev") > 0)
+
+
+def _described(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    return numeric_statistics(frame, names).select(
         column_name(names),
         F.col("moments.mean").alias("mean"),
         stddev(F.col("moments")).alias("stddev"),
@@ -52,7 +62,6 @@ def baseline_table(frame: DataFrame, names: Sequence[str]) -> DataFrame:
         "max_value",
         F.expr("row_count > null_count + moments.n").alias("has_non_finite"),
     )
-    return described.filter(F.col("stddev") > 0)
 
 
 def collect_baselines(table: DataFrame) -> dict[str, Baseline]:
@@ -61,20 +70,53 @@ def collect_baselines(table: DataFrame) -> dict[str, Baseline]:
 
 
 def violated_baselines(frame: DataFrame, names: Sequence[str], threshold: float) -> dict[str, Baseline]:
-    """The baselines of just those columns that hold an outlier, so that no other column is read again."""
-    if not names:
-        return {}
+    """The baselines of just those columns that hold an outlier, so that no other column is read again.
+
+    Integers that lie too close together for doubles to tell them apart are measured again from their smallest.
+    """
     low, high = (beyond(F.col(end), F.col("mean"), F.col("stddev"), threshold) for end in ("min_value", "max_value"))
-    return collect_baselines(baseline_table(frame, names).filter(low | high | F.col("has_non_finite")))
+    is_violated = (F.col("stddev") > 0) & (low | high | F.col("has_non_finite"))
+
+    def measure(origins: Mapping[str, int]) -> dict[str, Row]:
+        shifted = frame.selectExpr(*map(_from_origin, origins, origins.values())).toDF(*origins)
+        rows = _described(shifted, list(origins)).withColumn("is_violated", is_violated).collect()
+        return {row.column_name: row for row in rows}
+
+    measured, types = measure(dict.fromkeys(names, 0)) if names else {}, dict(frame.dtypes)
+    blurred = [name for name, row in measured.items() if types[name] == "bigint" and _is_blurred(row)]
+    origins = {name: int(measured[name].min_value) for name in blurred}
+    if origins:
+        measured |= measure(origins)
+    return {
+        name: Baseline(row.mean, row.stddev, origins.get(name, 0))
+        for name, row in sorted(measured.items())
+        if row.is_violated
+    }
+
+
+def _is_blurred(described: Row) -> bool:
+    """Whether rounding to doubles moves a column's integers by more than a trillionth of their deviation."""
+    magnitude = abs(described.mean or 0)
+    return magnitude >= _LARGEST_EXACT_DOUBLE and magnitude > 1e4 * (described.stddev or 0)
+
+
+def _from_origin(name: str, origin: int) -> str:
+    return f"({quoted(name)} - {origin}BD)" if origin else quoted(name)
 
 
 def is_outlier(name: str, baseline: Baseline, threshold: float) -> Column:
     """Whether the cell of column ``name`` fails against its baseline."""
-    return beyond(column(name).cast("double"), F.lit(baseline.center), F.lit(baseline.deviation), threshold)
+    value = F.expr(_from_origin(name, baseline.origin)).cast("double")
+    return beyond(value, F.lit(baseline.center), F.lit(baseline.deviation), threshold)
+
+
+def baseline_cells(frame: DataFrame, baselines: Mapping[str, Baseline], *keep: Column | str) -> DataFrame:
+    """The cells of the columns of ``baselines``, as doubles counted from their origins."""
+    return cells(frame, [_from_origin(name, baseline.origin) for name, baseline in baselines.items()], "double", *keep)
 
 
 def cell_baseline(baselines: Mapping[str, Baseline]) -> tuple[Column, Column]:
-    """The center and deviation of a cell's column, for cells made from the columns of ``baselines``."""
+    """The center and deviation of a cell's column, for the ``baseline_cells``."""
     return (
         by_position([baseline.center for baseline in baselines.values()], "double"),
         by_position([baseline.deviation for baseline in baselines.values()], "double"),
@@ -96,7 +138,7 @@ def outlier_findings(table: WatchedTable, baselines: Mapping[str, Baseline], thr
         .otherwise(F.expr(f"elt(position + 1, {original_text})"))
     )
     return (
-        numeric_cells(table.frame, names, table.time(), *originals)
+        baseline_cells(table.frame, baselines, table.time(), *originals)
         .filter(beyond(F.col("value"), *cell_baseline(baselines), threshold))
         .select(*finding(F.col("_time"), column_name(names), text, label(ZSCORE_LABEL, threshold)))
     )
@@ -129,11 +171,12 @@ def worst_outliers_per_column(frame: DataFrame, datetime_col: str, k: int = 5, t
     names = list(baselines)
     center, deviation = cell_baseline(baselines)
     outliers = (
-        finite_cells(frame, names, table.time())
-        .filter(beyond(F.col("value"), center, deviation, threshold))
+        baseline_cells(frame, baselines, table.time())
+        .filter(is_finite(F.col("value")) & beyond(F.col("value"), center, deviation, threshold))
         .groupBy("position", "value")
         .agg(F.count("*").alias("cell_count"), F.min("_time").alias("first_seen"), F.max("_time").alias("last_seen"))
         .withColumn("zscore", (F.col("value") - center) / deviation)
+        .withColumn("value", F.col("value") + by_position([each.origin for each in baselines.values()], "double"))
     )
     return top_placed(outliers, ["position"], [F.abs("zscore").desc(), "value"], k).select(
         column_name(names), "place", "value", "zscore", "cell_count", "first_seen", "last_seen"

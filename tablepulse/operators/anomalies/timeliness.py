@@ -51,8 +51,9 @@ def silent_periods(
 def delivery_delays(frame: DataFrame, datetime_col: str, arrival_col: str) -> DataFrame:
     """How late each month's rows arrived, which tells how long to wait before its figures can be trusted.
 
-    ``early`` rows arrived before they happened, so a clock is wrong. Rows ``after_month_end`` restate a report that
-    was published when the month closed. Rows that lack either time are left out.
+    Every row counts as one delivery, so a feed's unchanged redeliveries count too. ``early`` rows arrived before they
+    happened, so a clock is wrong. Rows ``after_month_end`` came after the month's report could be published, which
+    makes ``restated_share`` an upper bound on what restates it. Rows that lack either time are left out.
     """
     happened, arrived = F.col("happened"), F.col("arrived")
     times = [WatchedTable(frame, name).time().cast("timestamp_ntz") for name in (datetime_col, arrival_col)]

@@ -105,3 +105,9 @@ def test_a_column_with_many_rare_values_does_not_get_the_others_shuffled(spark,
     report = rare_categories(spark.range(5000).selectExpr("DATE '2024-01-15' AS ts", guests, kind), "ts")
     assert physical_plan(report).count("BroadcastHashJoin") == physical_plan(report).count("SortMergeJoin") == 1
     assert sorted(reported(report)) == sorted([*map(str, range(50)), "odd"])
+
+
+@pytest.mark.parametrize("origin", [2**62, -(2**63), 2**63 - 101])
+def test_an_outlier_is_found_among_integers_that_a_double_cannot_tell_apart(spark, origin):
+    rows = one_column(spark, [origin + number for number in [0, 1] * 20 + [100]], "bigint")
+    assert_rows(zscore_outliers(rows, "ts").select("value"), [(str(origin + 100),)])

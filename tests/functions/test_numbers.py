@@ -50,3 +50,8 @@ def test_float_text_is_the_shortest_that_reads_back(spark, data_type, width):
     values = (10 ** np.random.default_rng(0).uniform(-12, 30, 5000)).astype(width)
     texts = table(spark, zip(values.tolist()), f"x {data_type}").select(float_text(F.col("x"), data_type)).collect()
     assert [Decimal(row[0]) for row in texts] == [Decimal(np.format_float_scientific(value)) for value in values]
+
+
+def test_floats_are_cast_where_the_shortest_printer_is_absent(spark, monkeypatch):
+    monkeypatch.setattr("tablepulse.functions.numbers._FLOAT_PRINTER", "shaded.elsewhere.NumberOutput")
+    assert spark.range(1).select(float_text(F.lit(2.5), "float")).first()[0] == "2.5"
