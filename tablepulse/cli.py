@@ -52,40 +52,30 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return saved.read() if saved.exists() else spark.table(options.table)
 
 
-def _register(warehouse: Warehouse, name: str, options: argparse.Namespace) -> None:
-    if options.database:
-        warehouse.table(name).register(options.database, name)
-
-
 def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.database)
     thresholds = Thresholds(**{field.name: getattr(options, field.name) for field in fields(Thresholds)})
     name = options.table.replace(".", "_")
     outcome = run_anomaly_job(
         warehouse, _source(spark, options), name, options.datetime_column, options.run_at, thresholds, options.retries
     )
-    location = None
-    if outcome.report_table:
-        location = warehouse.table(outcome.report_table).location()
-        _register(warehouse, outcome.report_table, options)
+    location = outcome.report_table and warehouse.table(outcome.report_table).location()
     print(json.dumps({**asdict(outcome), "message": outcome.message, "location": location}))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.database)
     if options.files:
         load = load_activity_files(warehouse, options.files)
     else:
         load = load_activity_log(warehouse, _source(spark, options))
-    _register(warehouse, LOG_TABLE, options)
     print(json.dumps({"loaded": load.log.count(), "set_aside": load.set_aside.count()}))
 
 
 def _summarize(spark: SparkSession, options: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, options.database)
     report = user_activity_summary(conform(_source(spark, options)), options.top, options.retention_format)
     saved = warehouse.table(SUMMARY_TABLE).replace(report)
-    _register(warehouse, SUMMARY_TABLE, options)
     saved.orderBy("year_month", ascending=False).show(options.show, truncate=False)
 
 
@@ -113,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--warehouse", required=True, help="shared folder that results are saved in")
     saving.add_argument("--data-dir", help="read TABLE.parquet from this folder, not from the warehouse or catalog")
-    saving.add_argument("--database", help="also make the result available to SQL in this catalog database")
+    saving.add_argument("--database", help="also keep the results as tables of this catalog database")
     printing = argparse.ArgumentParser(add_help=False)
     printing.add_argument("--show", type=int, default=40, help="rows to print")
 

@@ -15,20 +15,20 @@ from tablepulse.functions.numbers import exceeds_percent, moved_over
 from tablepulse.operators.anomalies.categorical import largest_rare_count, value_counts
 from tablepulse.operators.anomalies.findings import REPORT_COLUMNS, Thresholds
 from tablepulse.operators.anomalies.monthly import monthly_counts, with_previous
-from tablepulse.operators.anomalies.numeric import cell_baseline, violated_baselines
+from tablepulse.operators.anomalies.numeric import baseline_cells, cell_baseline, violated_baselines
 from tablepulse.operators.anomalies.scan import count_anomalies
 from tablepulse.operators.anomalies.watched import CATEGORICAL, NUMERIC, WatchedTable
-from tablepulse.operators.cells import column_name, numeric_cells
+from tablepulse.operators.cells import column_name
 from tablepulse.runtime import concurrently
 
 # How a run's report is named, and the alert text that points to it.
-REPORT_NAME = "{table}_ANOMALIES_{run_at:%Y_%m_%d_%H%M}"
+REPORT_NAME = "{table}_ANOMALIES_{stamp}"
 ALERT_MESSAGE = "Anomalies Found: {report}"
 
 
 def report_name(table_name: str, run_at: datetime) -> str:
     """The name of a run's report, such as ``ORDERS_ANOMALIES_2024_06_22_0905``."""
-    return REPORT_NAME.format(table=table_name.upper(), run_at=run_at)
+    return REPORT_NAME.format(table=table_name.upper(), stamp=f"{run_at:%Y_%m_%d_%H%M}")
 
 
 def anomaly_alert(report: DataFrame, report_table: str) -> DataFrame:
@@ -117,7 +117,7 @@ def threshold_sweep(
 def _sweep_zscores(frame: DataFrame, names: Sequence[str], thresholds: Sequence[int]) -> DataFrame:
     baselines = violated_baselines(frame, names, min(thresholds))
     fails = partial(beyond, F.col("value"), *cell_baseline(baselines))
-    return _count_at(numeric_cells(frame, list(baselines)), list(baselines), thresholds, fails)
+    return _count_at(baseline_cells(frame, baselines), list(baselines), thresholds, fails)
 
 
 def _sweep_rarity(frame: DataFrame, names: Sequence[str], thresholds: Sequence[int]) -> DataFrame:

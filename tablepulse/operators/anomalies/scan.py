@@ -24,14 +24,20 @@ def detect_anomalies(
     """One report of the outliers, rare values, implausible dates, null bursts and volume shifts of a table.
 
     There is a row per offending cell or month, so equal findings repeat. The table is scanned six times at any
-    width, and twice more if its rare values are too many to broadcast. Only the monthly scan reads all columns.
+    width, and once more if its rare values are too many to broadcast. Only the monthly scan reads all columns.
     """
+    dates = date_range_violations(frame, datetime_col, earliest=thresholds.earliest, as_of=as_of)
+    return standing_anomalies(frame, datetime_col, thresholds).unionByName(dates)
+
+
+def standing_anomalies(frame: DataFrame, datetime_col: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The findings of the four checks that do not depend on the day of the run: all but the date check."""
     table = WatchedTable(frame, datetime_col)
     reports = concurrently(
         frame.sparkSession,
         lambda: zscore_outliers(frame, datetime_col, threshold=thresholds.zscore),
         lambda: rare_categories(frame, datetime_col, ratio=thresholds.rare_ratio),
-        lambda: _calendar_findings(table, as_of, thresholds),
+        lambda: _monthly_findings(table, thresholds),
     )
     return reduce(DataFrame.unionByName, reports)
 
@@ -46,7 +52,8 @@ def count_anomalies(
     )
     return (
         zscore_outliers(frame, datetime_col, threshold=thresholds.zscore)
-        .unionByName(_calendar_findings(table, as_of, thresholds))
+        .unionByName(date_range_violations(frame, datetime_col, earliest=thresholds.earliest, as_of=as_of))
+        .unionByName(_monthly_findings(table, thresholds))
         .select("check_type", "column_name", F.lit(1).alias("occurrences"))
         .unionByName(rare)
         .groupBy("check_type", "column_name")
@@ -54,10 +61,9 @@ def count_anomalies(
     )
 
 
-def _calendar_findings(table: WatchedTable, as_of: date | str | None, thresholds: Thresholds) -> DataFrame:
+def _monthly_findings(table: WatchedTable, thresholds: Thresholds) -> DataFrame:
     names = table.checked_columns()
-    dates = date_range_violations(table.frame, table.datetime_col, earliest=thresholds.earliest, as_of=as_of)
-    return dates.unionByName(monthly_findings(monthly_counts(table, names), names, thresholds))
+    return monthly_findings(monthly_counts(table, names), names, thresholds)
 
 
 def flag_rows(

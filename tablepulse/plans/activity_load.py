@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tablepulse.operators.activity.selection import TIME
 from tablepulse.operators.activity.summary import user_activity_summary
-from tablepulse.plans.anomaly_job import read_report, run_anomaly_job
+from tablepulse.plans.anomaly_job import RunOutcome, read_report, run_anomaly_job
 from tablepulse.runtime import concurrently
 from tablepulse.sources.activity import PAYLOAD, check_payload, conform
+from tablepulse.sources.catalog import CatalogName
 from tablepulse.sources.json_lines import LOADED, read_activity_lines
 from tablepulse.sources.warehouse import Warehouse
 
@@ -58,6 +59,15 @@ def line_outcomes(load: Load) -> DataFrame:
     return loaded.unionByName(load.set_aside.select("file_name", "status"), allowMissingColumns=True)
 
 
+def publish_and_scan(warehouse: Warehouse, raw: DataFrame, run_at: datetime) -> tuple[int, RunOutcome]:
+    """Replace the log in the warehouse's catalog namespace, then count and scan it by name, as any reader would."""
+    if not warehouse.namespace:
+        raise ValueError("The warehouse needs a namespace to publish to")
+    load_activity_log(warehouse, raw)
+    log = warehouse.spark.sql(f"SELECT * FROM {CatalogName(warehouse.namespace, LOG_TABLE)}")
+    return log.count(), run_anomaly_job(warehouse, log, LOG_TABLE, TIME, run_at)
+
+
 def load_scan_summarize(
     warehouse: Warehouse, feed: DataFrame, feed_name: str, arrival_col: str, run_at: datetime
 ) -> DataFrame:

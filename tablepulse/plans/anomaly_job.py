@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from tablepulse.operators.anomalies.findings import REPORT_SCHEMA, Thresholds, n
 from tablepulse.operators.anomalies.review import ALERT_MESSAGE, report_name
 from tablepulse.operators.anomalies.scan import detect_anomalies
 from tablepulse.operators.anomalies.watched import WatchedTable
-from tablepulse.runtime import checkpoint_and_measure
-from tablepulse.sources.warehouse import PartitionedTable, Warehouse
+from tablepulse.sources.catalog import CatalogName
+from tablepulse.sources.warehouse import Ledger, Warehouse
 
 ALERT_SCHEMA = "report_table string, anomaly_count bigint, message string, scan_settings string"
 
@@ -39,20 +41,16 @@ class RunOutcome:
         return self.report_table and ALERT_MESSAGE.format(report=self.report_table)
 
 
-def alerts_table(warehouse: Warehouse) -> PartitionedTable:
-    """All recorded alerts. Each report has its own partition, so it cannot get two."""
-    return warehouse.partitioned_table("alerts", ALERT_SCHEMA)
+def alerts_table(warehouse: Warehouse) -> Ledger:
+    """All recorded alerts. Each report has its own entry, so it cannot get two."""
+    return warehouse.ledger("alerts", ALERT_SCHEMA)
 
 
 def write_anomaly_report(warehouse: Warehouse, report: DataFrame, table_name: str, run_at: datetime) -> RunOutcome:
-    """Save the findings under the run's name in one distributed write. An empty report creates no table."""
+    """Save the findings under the run's name in one distributed write. An empty report leaves no table."""
     name = report_name(table_name, run_at)
-    destination = warehouse.table(name)
-    findings, count = checkpoint_and_measure(report, F.count("*"))
-    if count == 0:
-        return RunOutcome()
-    destination.replace(findings.hint("rebalance"))
-    return RunOutcome(count, name)
+    count = warehouse.table(name).replace_or_withdraw(report.hint("rebalance"))
+    return RunOutcome(count, name if count else None)
 
 
 def read_report(warehouse: Warehouse, outcome: RunOutcome) -> DataFrame:
@@ -87,30 +85,50 @@ def run_anomaly_job(
     """Apply all five checks to ``frame`` and, only if there are findings, save them and record an alert.
 
     Names come from ``run_at``, not from the clock. A retry therefore replaces whatever an interrupted attempt left
-    behind, and repeating a run that has already alerted changes nothing.
+    behind, and repeating a run that has already alerted changes nothing. A repeat with other settings replaces the
+    report and its alert, or withdraws both if it comes out clean.
     """
     table = WatchedTable(frame, datetime_col)
     warehouse.folder(report_name(table_name, run_at))
+    scan = partial(detect_anomalies, frame, table.datetime_col, run_at.date(), thresholds)
+    attempt = partial(record_run, warehouse, scan, table_name, table.datetime_col, run_at, thresholds)
     for _ in range(retries):
         try:
-            return _attempt(warehouse, table, table_name, run_at, thresholds)
+            return attempt()
         except Exception as error:
             logger.warning("Scanning %s failed and will be retried: %s", table_name, error)
             time.sleep(retry_delay_seconds)
-    return _attempt(warehouse, table, table_name, run_at, thresholds)
+    return attempt()
 
 
-def _attempt(
-    warehouse: Warehouse, table: WatchedTable, table_name: str, run_at: datetime, thresholds: Thresholds
+def record_run(
+    warehouse: Warehouse,
+    scan: Callable[[], DataFrame],
+    table_name: str,
+    datetime_col: str,
+    run_at: datetime,
+    thresholds: Thresholds,
 ) -> RunOutcome:
-    alerts, name = alerts_table(warehouse), report_name(table_name, run_at)
-    settings = f"{table.datetime_col}: {thresholds}"
-    recorded = alerts.read([name]).first() if name in alerts.partitions() else None
+    """Save what ``scan`` finds and alert on it, unless this run has already alerted with the same settings."""
+    name, settings = report_name(table_name, run_at), f"{datetime_col}: {thresholds}"
+    alert = alerts_table(warehouse).entry(name)
+    recorded = alert.read(ALERT_SCHEMA).first() if alert.exists() else None
     if recorded and recorded.scan_settings == settings:
+        warehouse.table(name).publish()
         return RunOutcome(recorded.anomaly_count, name)
-    report = detect_anomalies(table.frame, table.datetime_col, run_at.date(), thresholds)
-    outcome = write_anomaly_report(warehouse, report, table_name, run_at)
+    alert.withdraw()
+    outcome = write_anomaly_report(warehouse, scan(), table_name, run_at)
     if outcome.report_table:
-        alert = (name, outcome.anomaly_count, outcome.message, settings)
-        alerts.put(name, small_table(warehouse.spark, [alert], ALERT_SCHEMA))
+        row = (name, outcome.anomaly_count, outcome.message, settings)
+        alert.replace(small_table(warehouse.spark, [row], ALERT_SCHEMA))
     return outcome
+
+
+def follow_alerts(warehouse: Warehouse) -> DataFrame:
+    """Each alert's ``message`` and ``report_table`` with the findings that SQL on that name gives in the catalog."""
+    spark = warehouse.spark
+    reports = [no_findings(spark).selectExpr("string(NULL) AS message", "string(NULL) AS report_table", "*")]
+    for alert in alerts_table(warehouse).read().toLocalIterator():
+        statement = f"SELECT :message, :report_table, * FROM {CatalogName(warehouse.namespace, alert.report_table)}"
+        reports.append(spark.sql(statement, {"message": alert.message, "report_table": alert.report_table}))
+    return reduce(DataFrame.union, reports)

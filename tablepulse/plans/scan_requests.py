@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
 from functools import partial
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import small_table
 from tablepulse.operators.anomalies.findings import Thresholds
-from tablepulse.operators.anomalies.scan import count_anomalies
+from tablepulse.operators.anomalies.review import REPORT_NAME
+from tablepulse.operators.anomalies.scan import standing_anomalies
+from tablepulse.operators.anomalies.temporal import date_range_violations
 from tablepulse.operators.anomalies.watched import TEMPORAL, check_family
-from tablepulse.plans.anomaly_job import run_anomaly_job
-from tablepulse.runtime import concurrently
+from tablepulse.plans.anomaly_job import record_run
+from tablepulse.runtime import checkpoint_and_measure, concurrently
 from tablepulse.sources.warehouse import Warehouse
 
-_SCAN = ["known_table", "minute", "known_column"]
-_OUTCOME_SCHEMA = "known_table string, minute string, known_column string, anomaly_count bigint, report_table string"
+_SCAN = ["known_table", "known_column"]
+_COUNTS_SCHEMA = "known_table string, known_column string, day string, anomaly_count bigint"
+_REPORTS_AT_ONCE = 100
 
 
 def validate_requests(requests: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,37 +56,48 @@ def serve_requests(
 ) -> DataFrame:
     """Run the anomaly job for each valid request and give ``request_id, status, anomaly_count, report_table``.
 
-    Only the list of distinct runs is collected, and each is a job of its own; equal requests in the same minute
-    share one. Of the requests that share a report name, the one with the highest id has its report saved.
+    All requests for one table and datetime column share one pass of the checks that do not depend on the day, and
+    those of one day share the date check too. Of the requests with findings that share a report name, the one with
+    the highest id has its report saved.
     """
-    minute = F.substring(F.col("requested_at").cast("string"), 1, len("yyyy-MM-dd HH:mm"))
-    checked = validate_requests(requests, tables).withColumn("minute", minute)
-    latest_first = F.sort_array(F.collect_list(F.struct("request_id", "known_column")), asc=False)
-    runs = (
-        checked.filter(F.col("refusal").isNull())
-        .groupBy(*_SCAN)
-        .agg(F.max("request_id").alias("request_id"))
-        .groupBy("known_table", "minute")
-        .agg(latest_first["known_column"].alias("datetime_columns"))
-    )
-    jobs = [partial(_serve_report, warehouse, tables[run.known_table], run, thresholds) for run in runs.collect()]
-    served = [outcome for outcomes in concurrently(warehouse.spark, *jobs) for outcome in outcomes]
-    verdict = F.when(F.col("anomaly_count") > 0, "anomalies").otherwise("clean")
-    return checked.join(small_table(warehouse.spark, served, _OUTCOME_SCHEMA), _SCAN, "left").select(
-        "request_id", F.coalesce("refusal", verdict).alias("status"), "anomaly_count", "report_table"
+    spark = warehouse.spark
+    checked = validate_requests(requests, tables).selectExpr(
+        "*", "string(date(requested_at)) AS day", "substring_index(string(requested_at), ':', 2) AS minute"
     )
+    wanted = checked.filter("refusal IS NULL").groupBy(*_SCAN).agg(F.collect_set("day")).collect()
+    jobs = {(name, time): partial(_SharedScan, tables[name], time, days, thresholds) for name, time, days in wanted}
+    scans = dict(zip(jobs, concurrently(spark, *jobs.values())))
+    counts = [(*key, day, count) for key, scan in scans.items() for day, count in scan.counts.items()]
+    counted = checked.join(small_table(spark, counts, _COUNTS_SCHEMA), [*_SCAN, "day"], "left")
+
+    def save(name: str, minute: str, time: str) -> None:
+        run_at = datetime.fromisoformat(minute)
+        record_run(warehouse, partial(scans[name, time].findings, run_at.date()), name, time, run_at, thresholds)
+
+    has_findings = F.col("anomaly_count") > 0
+    reports = counted.filter(has_findings).groupBy("known_table", "minute").agg(F.max_by("known_column", "request_id"))
+    unsaved = reports.toLocalIterator()
+    while some := list(islice(unsaved, _REPORTS_AT_ONCE)):
+        concurrently(spark, *[partial(save, *report) for report in some])
+
+    stamp = F.translate("minute", "- :", "__")
+    name = F.format_string(REPORT_NAME.format(table="%s", stamp="%s"), F.upper("known_table"), stamp)
+    status = F.coalesce("refusal", F.when(has_findings, "anomalies").otherwise("clean")).alias("status")
+    return counted.select("request_id", status, "anomaly_count", F.when(has_findings, name).alias("report_table"))
+
+
+class _SharedScan:
+    """The stored findings of one table and datetime column on each of some days, and their ``counts``."""
 
+    def __init__(self, frame: DataFrame, datetime_col: str, days: Sequence[str], thresholds: Thresholds) -> None:
+        standing = standing_anomalies(frame, datetime_col, thresholds)
+        self._standing, count = checkpoint_and_measure(standing, F.count("*"))
+        self._dates, self.counts = {}, {}
+        for day in days:
+            dates = date_range_violations(frame, datetime_col, earliest=thresholds.earliest, as_of=day)
+            self._dates[day], implausible = checkpoint_and_measure(dates, F.count("*"))
+            self.counts[day] = count + implausible
 
-def _serve_report(warehouse: Warehouse, frame: DataFrame, run: Row, thresholds: Thresholds) -> list[tuple]:
-    """Serve the scans that compete for one report name; once it is taken, the others are only counted."""
-    run_at = datetime.fromisoformat(run.minute)
-    saved, outcomes = None, []
-    for datetime_col in run.datetime_columns:
-        if saved is None:
-            outcome = run_anomaly_job(warehouse, frame, run.known_table, datetime_col, run_at, thresholds)
-            count, saved = outcome.anomaly_count, outcome.report_table
-        else:
-            counts = count_anomalies(frame, datetime_col, run_at.date(), thresholds)
-            count = counts.agg(F.sum("finding_count")).first()[0] or 0
-        outcomes.append((run.known_table, run.minute, datetime_col, count, saved if count else None))
-    return outcomes
+    def findings(self, day: date) -> DataFrame:
+        """The whole report of a run on ``day``."""
+        return self._standing.unionByName(self._dates[day.isoformat()])

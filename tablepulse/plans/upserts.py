@@ -72,28 +72,29 @@ class EventLog:
 class UserMilestones:
     """Each user's first activity and their first in a later month, kept current without reading history again.
 
-    The two stored times are all that a late row can displace, so they stand in for the user's whole past.
+    The two stored times are all that a late row can displace, so they stand in for the user's whole past. A batch
+    saves only its own users, as a delta. Readers combine those with the table, and every ``max_deltas`` batches they
+    are folded into it.
     """
 
     SCHEMA = "user_id string, first_activity_ts timestamp_ntz, second_month_activity_ts timestamp_ntz, retained boolean"
 
-    def __init__(self, warehouse: Warehouse, name: str = "user_milestones") -> None:
-        self._table = warehouse.table(name)
+    def __init__(self, warehouse: Warehouse, name: str = "user_milestones", max_deltas: int = 16) -> None:
+        self._table = warehouse.layered_table(name)
+        self._max_deltas = max_deltas
 
     def merge(self, activity: DataFrame) -> None:
-        """Insert the batch's new users and update its known ones; the other users' rows are copied unshuffled."""
-        times = attributable(conform(activity)).select("user_id", TIME)
+        """Insert the batch's new users and update its known ones."""
+        users = user_milestones(attributable(conform(activity)).select("user_id", TIME))
         if not self._table.exists():
-            self._table.replace(user_milestones(times))
-            return
-        stored = self.read()
-        active = Lookup.store(times.select("user_id").distinct())
-        remembered = active.attach(stored, ["user_id"], "left_semi").select(
-            "user_id", F.explode(F.array("first_activity_ts", "second_month_activity_ts")).alias(TIME)
-        )
-        untouched = active.attach(stored, ["user_id"], "left_anti")
-        self._table.replace(untouched.unionByName(user_milestones(remembered.unionByName(times))))
+            self._table.replace(users)
+        elif self._table.append_delta(users) >= self._max_deltas:
+            self._table.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The saved users."""
-        return self._table.read(self.SCHEMA)
+        """The saved users. Those without a delta are not shuffled, as long as the others' ids fit a broadcast."""
+        stored, deltas = self._table.read(self.SCHEMA), self._table.deltas(self.SCHEMA)
+        changed = Lookup.store(deltas.select("user_id").distinct())
+        versions = changed.attach(stored, ["user_id"], "left_semi").unionByName(deltas)
+        times = versions.selectExpr("user_id", f"explode(array(first_activity_ts, second_month_activity_ts)) AS {TIME}")
+        return changed.attach(stored, ["user_id"], "left_anti").unionByName(user_milestones(times))

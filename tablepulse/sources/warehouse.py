@@ -1,68 +1,92 @@
 """Where jobs save their results: Parquet tables whose writes are all-or-nothing.
 
-Each write goes to a new version folder, ``<table>/<number>-<id>``, and counts once Spark has marked it complete.
-A job can therefore replace the table it is reading, and a write that dies half-way is never seen.
+Each write goes to a new version folder, ``<table>/<number>-<id>``, and counts once it is marked complete. A job can
+therefore replace the table it is reading, and a write that dies half-way is never seen.
+
+Retention: a process keeps the versions in use and those that its last write superseded, and removes the older ones
+that it wrote itself. It never removes what another process wrote; ``Table.superseded`` lists those folders.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablepulse.functions.columns import quoted
 from tablepulse.runtime import concurrently, hadoop_path, new_folder
+from tablepulse.sources.catalog import CatalogName
 
 _TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
 _PARTITION = "part"
+_COMPLETE = "_SUCCESS"
+# Endings of the versions that hold only changes, and of those that say that there is no table.
+_DELTA, _WITHDRAWN = "-delta", "-withdrawn"
+
+_versions_written_here: dict[str, set[str]] = defaultdict(set)
 
 
 class _VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._own_versions: set[str] = set()
-
-    def exists(self) -> bool:
-        """Whether any write to the table has completed."""
-        return bool(self._versions())
 
-    def _matches(self, pattern: str) -> list[tuple[str, str]]:
-        file_system, location = hadoop_path(self.spark, f"{self.path}/*/{pattern}")
+    def _matches(self, pattern: str) -> list[list[str]]:
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{pattern}")
         found = file_system.globStatus(location) or []
-        return sorted(tuple(status.getPath().toString().split("/")[-2:]) for status in found)
+        return sorted(status.getPath().toString().split("/")[-pattern.count("/") - 1 :] for status in found)
 
     def _versions(self) -> list[str]:
-        return [version for version, _ in self._matches("_SUCCESS")]
+        return [version for version, _ in self._matches(f"*/{_COMPLETE}")]
 
-    def _add_version(self, writer: DataFrameWriter, in_use: Iterable[str]) -> None:
-        """Write a version, then remove those that this object wrote and that were out of use before it."""
+    def _write(self, writer: DataFrameWriter | None, ending: str = "") -> str:
+        """Write a version that no reader sees yet."""
         versions = self._versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{version}")
-        for superseded in self._own_versions.difference(in_use):
-            file_system, location = hadoop_path(self.spark, f"{self.path}/{superseded}")
-            file_system.delete(location, True)
-            self._own_versions.remove(superseded)
-        self._own_versions.add(version)
+        version = f"{number:010d}-{uuid.uuid4().hex[:12]}{ending}"
+        if writer:
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/{version}")
+        return version
+
+    def _commit(self, version: str, in_use: Iterable[str]) -> None:
+        """Mark a version complete, then remove those that this process wrote and that were out of use before it."""
+        file_system, marker = hadoop_path(self.spark, f"{self.path}/{version}/{_COMPLETE}")
+        file_system.create(marker).close()
+        own = _versions_written_here[self.path]
+        for superseded in own.difference(in_use):
+            file_system.delete(hadoop_path(self.spark, f"{self.path}/{superseded}")[1], True)
+            own.remove(superseded)
+        own.add(version)
 
 
 class Table(_VersionedFolder):
-    """A table that is replaced whole."""
+    """A table that is replaced whole. With a ``catalog_name``, SQL finds its current rows under that name."""
+
+    def __init__(self, spark: SparkSession, path: str, catalog_name: CatalogName | None = None) -> None:
+        super().__init__(spark, path)
+        self.catalog_name = catalog_name
+
+    def exists(self) -> bool:
+        """Whether a write has completed and has not been withdrawn."""
+        return bool(self._current())
 
     def location(self) -> str:
         """The plain Parquet folder that holds the current rows."""
-        versions = self._versions()
-        if not versions:
+        current = self._current()
+        if not current:
             raise FileNotFoundError(f"No table has been saved at {self.path}")
-        return f"{self.path}/{versions[-1]}"
+        return f"{self.path}/{current[0]}"
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, oldest first. They may be deleted once no reader uses them."""
+        versions = self._versions()
+        return [f"{self.path}/{version}" for version in versions[: -max(len(self._current()), 1)]]
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The current rows. Giving the ``schema`` saves Spark a job to find it."""
@@ -74,13 +98,56 @@ class Table(_VersionedFolder):
 
         They stay readable through the next replacement; the one after that may remove their files.
         """
-        self._add_version(rows.write, in_use=self._versions()[-1:])
+        self._commit(self._write(rows.write), self._current())
+        self.publish(rows.schema)
         return self.read(rows.schema)
 
-    def register(self, database: str, name: str) -> None:
-        """Make the current rows and their column comments available to SQL, as a view in the catalog."""
-        identifier = f"{quoted(database)}.{quoted(name)}"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {identifier} AS SELECT * FROM parquet.{quoted(self.location())}")
+    def replace_or_withdraw(self, rows: DataFrame) -> int:
+        """Like ``replace``, but no rows leave no table. The rows are computed once, and their number is returned."""
+        file_system, folder = hadoop_path(self.spark, self.path)
+        is_new, written = not file_system.exists(folder), Observation()
+        version = self._write(rows.observe(written, F.count("*").alias("rows")).write)
+        if written.get["rows"]:
+            self._commit(version, self._current())
+            self.publish(rows.schema)
+        else:
+            file_system.delete(hadoop_path(self.spark, f"{self.path}/{version}")[1], True)
+            if is_new:
+                file_system.delete(folder, False)
+            self.withdraw()
+        return written.get["rows"]
+
+    def withdraw(self) -> None:
+        """Make the table cease to exist, for its readers and in the catalog."""
+        if current := self._current():
+            self._commit(self._write(None, _WITHDRAWN), current)
+        if self.catalog_name:
+            self.catalog_name.release(self.spark)
+
+    def publish(self, schema: StructType | None = None) -> None:
+        """Point the table's catalog name, if it has one, at the current rows. Every write does this."""
+        if self.catalog_name:
+            self.catalog_name.point_to(self.spark, self.location(), schema or self.read().schema)
+
+    def _current(self) -> list[str]:
+        """The last whole version and the deltas after it."""
+        versions = self._versions()
+        whole = [place for place, version in enumerate(versions) if not version.endswith(_DELTA)]
+        return versions[whole[-1] :] if whole and not versions[whole[-1]].endswith(_WITHDRAWN) else []
+
+
+class LayeredTable(Table):
+    """A table whose changes are appended as deltas, until a replacement folds them in. ``read`` leaves them out."""
+
+    def append_delta(self, rows: DataFrame) -> int:
+        """Save ``rows`` beside the table without reading it, and return the number of deltas that it now has."""
+        current = self._current()
+        self._commit(self._write(rows.write, _DELTA), current)
+        return len(current)
+
+    def deltas(self, schema: StructType | str) -> DataFrame:
+        """The rows appended since the last replacement."""
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{version}" for version in self._current()[1:]])
 
 
 class PartitionedTable(_VersionedFolder):
@@ -92,13 +159,9 @@ class PartitionedTable(_VersionedFolder):
 
     def _current_versions(self) -> dict[str, str]:
         complete = set(self._versions())
-        written = self._matches(f"{_PARTITION}=*")
+        written = self._matches(f"*/{_PARTITION}=*")
         return {folder.partition("=")[2]: version for version, folder in written if version in complete}
 
-    def partitions(self) -> set[str]:
-        """The names of the partitions that have rows."""
-        return set(self._current_versions())
-
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. A table that was never written has none."""
         current = self._current_versions()
@@ -114,24 +177,52 @@ class PartitionedTable(_VersionedFolder):
         sized = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
         if carried_over is not None:
             sized = sized.unionByName(carried_over.withColumn(_PARTITION, partition))
-        self._add_version(sized.write.partitionBy(_PARTITION), in_use=self._current_versions().values())
+        self._commit(self._write(sized.write.partitionBy(_PARTITION)), self._current_versions().values())
+
+
+class Ledger(_VersionedFolder):
+    """A table of named entries. Each is a table in a folder of its own, so writing one never lists the others."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def entry(self, name: object) -> Table:
+        """The entry ``name``, whether or not it exists yet."""
+        return Warehouse(self.spark, self.path).table(str(name))
 
     def put(self, name: object, rows: DataFrame) -> None:
-        """Add ``rows`` as the partition ``name``. Doing so again replaces them, so a retry doubles nothing."""
-        self.replace_partitions(rows, F.lit(str(name)))
+        """Add ``rows`` as the entry ``name``. Doing so again replaces them, so a retry doubles nothing."""
+        self.entry(name).replace(rows)
+
+    def exists(self) -> bool:
+        """Whether there is any entry."""
+        return bool(self._folders())
+
+    def read(self) -> DataFrame:
+        """The rows of all entries."""
+        return self.spark.read.schema(self.schema).parquet(*self._folders())
+
+    def _folders(self) -> list[str]:
+        latest = {name: version for name, version, _ in self._matches(f"*/*/{_COMPLETE}")}
+        return [f"{self.path}/{name}/{version}" for name, version in latest.items() if not version.endswith(_WITHDRAWN)]
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of named tables on storage that all executors share."""
+    """A folder of named tables on storage that all executors share.
+
+    With a ``namespace``, every ``table`` is also a table of that name in Spark's catalog.
+    """
 
     spark: SparkSession
     root: str
+    namespace: str | None = None
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Warehouse:
+    def fresh(cls, spark: SparkSession, namespace: str | None = None) -> Warehouse:
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        return cls(spark, new_folder(spark, "warehouse"), namespace)
 
     def folder(self, name: str) -> str:
         """The path for ``name``. Anything that could leave the warehouse or act as a pattern is refused."""
@@ -141,12 +232,20 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table ``name``, whether or not it exists yet."""
-        return Table(self.spark, self.folder(name))
+        return Table(self.spark, self.folder(name), CatalogName(self.namespace, name) if self.namespace else None)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side and return them as read back."""
         return concurrently(self.spark, *[partial(self.table(name).replace, rows) for name, rows in tables.items()])
 
+    def layered_table(self, name: str) -> LayeredTable:
+        """The layered table ``name``, whether or not it exists yet."""
+        return LayeredTable(self.spark, self.folder(name))
+
+    def ledger(self, name: str, schema: StructType | str) -> Ledger:
+        """The ledger ``name``, whether or not it has entries yet."""
+        return Ledger(self.spark, self.folder(name), schema)
+
     def partitioned_table(self, name: str, schema: StructType | str) -> PartitionedTable:
         """The partitioned table ``name``, whether or not it exists yet."""
         return PartitionedTable(self.spark, self.folder(name), schema)

@@ -22,7 +22,7 @@ from tablepulse.streaming.job import LiveReport, StreamJob
 class CellChecks(StreamJob):
     """Checks each arriving cell against baselines saved from the table's history and appends the findings.
 
-    Streamed rows never change the baselines, so the job keeps no state. Each batch's findings are one partition
+    Streamed rows never change the baselines, so the job keeps no state. Each batch's findings are one entry
     of the report, which a replayed batch replaces.
     """
 
@@ -40,7 +40,7 @@ class CellChecks(StreamJob):
         self.thresholds = thresholds
         self._numbers = f"{table_name}_numeric_baselines"
         self._strings = f"{table_name}_common_values"
-        self._report = warehouse.partitioned_table(self.name, REPORT_SCHEMA)
+        self._report = warehouse.ledger(self.name, REPORT_SCHEMA)
 
     def learn(self, history: DataFrame) -> None:
         """Save the baselines; do this once, before the job first starts.

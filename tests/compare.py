@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -57,6 +57,23 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     assert_rows(frame, expected)
 
 
+def rows_scanned(spark: SparkSession, folder: str) -> int:
+    """The rows that the session's recent queries have read from a Parquet folder, by Spark's own metrics."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    counts = {}
+    for execution in as_java(store.executionsList()):
+        if folder in execution.physicalPlanDescription():
+            metrics = store.executionMetrics(execution.executionId()).mkString(";")
+            values = dict(re.findall(r"(\d+) -> (\d[\d,]*)", metrics))
+            for node in as_java(store.planGraph(execution.executionId()).allNodes()):
+                for metric in as_java(node.metrics()) if node.name().startswith("Scan parquet") else []:
+                    if metric.name() == "number of output rows" and str(metric.accumulatorId()) in values:
+                        counts[metric.accumulatorId()] = int(values[str(metric.accumulatorId())].replace(",", ""))
+    return sum(counts.values())
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one, or the final adaptive one once the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -3,29 +3,29 @@ from datetime import datetime
 from tablepulse.plans import activity_load
 from tablepulse.plans.anomaly_job import alerts_table
 from tablepulse.sources.activity import LOG_SCHEMA, with_payload_fields
+from tablepulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 from tests.samples import activity, delivery, feed_of
 
 
-def test_loading_twice_leaves_one_commented_copy(spark, warehouse):
+def test_loading_again_replaces_the_commented_table_and_its_old_copies(spark):
+    warehouse = Warehouse.fresh(spark, "loads")
     # The last two payloads are deliberately corrupted for the test.
     payloads = ['{"pageViews": "2"}', '{"pageViews": "2"}', None, "null", "[]", "", '{"pageViews": ']
     feed = feed_of(
         spark, [delivery(number, 1, activity(7, None, details=text)) for number, text in enumerate(payloads)]
     )
-    activity_load.load_activity_log(warehouse, feed)
-    load = activity_load.load_activity_log(warehouse, feed)
+    *_, load = [activity_load.load_activity_log(warehouse, rows) for rows in (feed.limit(1), feed, feed)]
     saved = warehouse.table(activity_load.LOG_TABLE)
     assert saved.read().schema == LOG_SCHEMA
     assert_rows(with_payload_fields(saved.read()).select("user_id", "page_views"), [("7", 2)] * 2 + [("7", None)] * 3)
     assert_rows(load.set_aside.select("activity_details"), zip(payloads[-2:]))
-    saved.register("default", "loaded_log")
-    comments = [column.description for column in spark.catalog.listColumns("default.loaded_log")]
+    assert spark.table("loads.user_activity_log").count() == 5 and len(saved.superseded()) == 1
+    comments = [column.description for column in spark.catalog.listColumns("loads.user_activity_log")]
     assert comments == [field.metadata["comment"] for field in LOG_SCHEMA]
 
 
 def test_bad_lines_are_quarantined_as_written(warehouse, tmp_path):
-    # The second and third line are deliberately corrupted for the test.
     # Lines made up for the test, two of them deliberately corrupted.
     lines = [
         '{"user_id": 1, "activity_details": {"quantity": 4}}', '{"user_id": ', '{"activity_timestamp":  "soon"}', ""

@@ -3,15 +3,17 @@ from pathlib import Path
 
 import pytest
 
-from tablepulse.plans.anomaly_job import RunOutcome, alerts_table, audit_run, run_anomaly_job
+from tablepulse.operators.anomalies.findings import Thresholds
+from tablepulse.plans.anomaly_job import RunOutcome, alerts_table, audit_run, follow_alerts, run_anomaly_job
 from tablepulse.plans.quarantine import quarantine_rows
 from tablepulse.plans.scan_requests import serve_requests
-from tablepulse.sources.warehouse import Table
-from tests.compare import assert_rows
+from tablepulse.sources.warehouse import Table, Warehouse
+from tests.compare import assert_rows, rows_scanned
 from tests.samples import at, one_column, table
 
 RUN_AT = datetime(2024, 6, 22, 9, 5)
 REPORT = "ORDERS_ANOMALIES_2024_06_22_0905"
+REQUESTS = "request_id long, requested_at timestamp_ntz, table_name string, datetime_column string"
 
 
 @pytest.fixture
@@ -45,7 +47,7 @@ def test_a_retry_replaces_a_partial_report_and_alerts_once(warehouse, orders, mo
         assert not alerts_table(warehouse).exists()
         raise ConnectionError("made-up storage failure")
 
-    monkeypatch.setattr(Table, "replace", write_half_and_fail)
+    monkeypatch.setattr(Table, "replace_or_withdraw", write_half_and_fail)
     outcome = run_anomaly_job(warehouse, orders, "orders", "ts", RUN_AT, retries=1, retry_delay_seconds=0)
     assert_rows(audit_run(warehouse, outcome), [("x", "ZSCORE > 3", 2, REPORT, 1)])
 
@@ -54,7 +56,7 @@ def test_a_run_that_keeps_failing_raises_and_does_not_alert(warehouse, orders, m
     def fail(_table, _rows):
         raise ConnectionError("made-up storage failure")
 
-    monkeypatch.setattr(Table, "replace", fail)
+    monkeypatch.setattr(Table, "replace_or_withdraw", fail)
     with pytest.raises(ConnectionError):
         run_anomaly_job(warehouse, orders, "orders", "ts", RUN_AT, retries=1, retry_delay_seconds=0)
     assert not alerts_table(warehouse).exists()
@@ -81,15 +83,47 @@ def test_requests_are_validated_and_the_latest_report_is_kept(spark, warehouse):
         ("visits", "came"): ("anomalies", 1, visits),
     }
     rows = [(number, RUN_AT.replace(second=number), *names) for number, names in enumerate(outcomes)]
-    requests = table(
-        spark, rows, "request_id long, requested_at timestamp_ntz, table_name string, datetime_column string"
-    )
-    served = serve_requests(warehouse, requests, tables)
+    served = serve_requests(warehouse, table(spark, rows, REQUESTS), tables)
     assert_rows(served, [(number, *outcome) for number, outcome in enumerate(outcomes.values())])
     assert_rows(warehouse.table(visits).read().select("column_name"), [("left",)])
     assert_rows(alerts_table(warehouse).read().select("report_table", "anomaly_count"), [(REPORT, 1), (visits, 1)])
 
 
+def test_an_alert_leads_to_its_report_by_sql_until_a_clean_rerun_withdraws_both(spark, orders):
+    warehouse = Warehouse.fresh(spark, "review")
+    run_anomaly_job(warehouse, orders, "orders", "ts", RUN_AT)
+    assert_rows(follow_alerts(warehouse).select("report_table", "value"), [(REPORT, "100")] * 2)
+    assert run_anomaly_job(warehouse, orders, "orders", "ts", RUN_AT, Thresholds(zscore=50)) == RunOutcome()
+    assert not warehouse.table(REPORT).exists() and not spark.catalog.tableExists(f"review.{REPORT}")
+    assert not alerts_table(warehouse).exists() and follow_alerts(warehouse).isEmpty()
+
+
+@pytest.fixture
+def stored_parcels(spark, tmp_path):
+    """A thousand stored rows on which every check has work to do."""
+    spark.range(1000, numPartitions=1).selectExpr(
+        "DATE '2024-01-01' AS sent",
+        "DATE '2024-06-22' AS due",
+        "IF(id = 0, 900, id % 3) AS weight",
+        "IF(id = 1, 'odd', 'usual') AS carrier",
+    ).write.parquet(f"{tmp_path}/parcels")
+    return f"{tmp_path}/parcels"
+
+
+def test_a_run_without_broadcasts_scans_its_table_six_times(spark, warehouse, large_data_paths, stored_parcels):
+    assert run_anomaly_job(warehouse, spark.read.parquet(stored_parcels), "parcels", "sent", RUN_AT).anomaly_count == 2
+    assert 5000 <= rows_scanned(spark, stored_parcels) <= 6000
+
+
+def test_fifty_requests_share_one_pass_of_the_checks_that_ignore_the_day(spark, warehouse, stored_parcels):
+    times = [RUN_AT.replace(day=21 + number % 2, minute=number % 4) for number in range(50)]
+    requests = table(spark, [(number, time, "parcels", "sent") for number, time in enumerate(times)], REQUESTS)
+    served = serve_requests(warehouse, requests, {"parcels": spark.read.parquet(stored_parcels)})
+    assert_rows(served.groupBy("anomaly_count").count(), [(2, 25), (1002, 25)])
+    assert alerts_table(warehouse).read().count() == 4
+    assert 5000 <= rows_scanned(spark, stored_parcels) <= 7000
+
+
 def test_quarantine_tables_hold_the_input_and_are_replaced(spark, warehouse, orders):
     quarantine_rows(warehouse, one_column(spark, [1] * 20 + [-70], "int"), "orders", "ts")
     quarantine_rows(warehouse, orders, "orders", "ts")

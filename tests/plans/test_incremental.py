@@ -64,6 +64,17 @@ def test_a_late_row_turns_the_first_month_into_the_second(spark, warehouse, both
     )
 
 
+def test_a_small_batch_writes_only_its_own_users_until_deltas_are_folded_in(spark, warehouse):
+    users, layers = UserMilestones(warehouse, "users", max_deltas=2), warehouse.layered_table("users")
+    users.merge(log_of(spark, [activity(str(user), "2024-02-10") for user in range(50)]))
+    built = layers.location()
+    users.merge(log_of(spark, [activity("7", "2024-03-01")]))
+    assert layers.location() == built and layers.deltas(users.SCHEMA).count() == 1
+    users.merge(log_of(spark, [activity("new", "2024-03-01")]))
+    assert layers.deltas(users.SCHEMA).isEmpty()
+    assert_rows(users.read().groupBy("retained").count(), [(False, 50), (True, 1)])
+
+
 def test_statistics_count_each_batch_once(spark, warehouse):
     batches = {"a": [1.0, None, 4.0], "empty": [], "b": [math.nan, 10.0]}
     for name in ("a", "empty", "b", "a"):

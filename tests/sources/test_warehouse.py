@@ -1,9 +1,11 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tablepulse.runtime import hadoop_path
+from tablepulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 
 
@@ -36,12 +38,30 @@ def test_files_of_an_unfinished_write_are_never_read(spark, warehouse):
     assert_rows(numbers.replace(spark.range(1)), [(0,)])
 
 
-def test_a_writer_removes_only_its_own_superseded_versions(spark, warehouse):
-    earlier_run = warehouse.table("numbers").replace(spark.range(1))
-    numbers = warehouse.table("numbers")
-    versions = [numbers.replace(spark.range(size)) for size in (2, 3, 4, 5)]
-    assert len(list(Path(numbers.path).iterdir())) == 3
-    assert [rows.count() for rows in (earlier_run, *versions[-2:])] == [1, 4, 5]
+def test_a_process_keeps_two_of_its_versions_and_all_that_others_wrote(spark, warehouse):
+    earlier_run = f"{warehouse.folder('numbers')}/0000000001-ffffffffffff"
+    spark.range(1).write.parquet(earlier_run)
+    versions = [warehouse.table("numbers").replace(spark.range(size)) for size in (2, 3, 4, 5)]
+    assert len(list(Path(warehouse.folder("numbers")).iterdir())) == 3
+    assert [rows.count() for rows in versions[-2:]] == [4, 5]
+    assert [spark.read.parquet(folder).count() for folder in warehouse.table("numbers").superseded()] == [1, 4]
+
+
+def test_the_catalog_follows_each_replacement_and_withdrawal(spark):
+    numbers = Warehouse.fresh(spark, "published").table("Numbers")
+    for rows in (spark.range(1), spark.range(2), spark.range(3).selectExpr("string(id) AS `it's`")):
+        numbers.replace(rows)
+        for session in (spark, spark.newSession()):
+            assert_rows(session.sql("SELECT * FROM published.numbers"), rows.collect())
+    assert numbers.replace_or_withdraw(spark.range(0)) == 0
+    assert not numbers.exists() and not spark.catalog.tableExists("published.numbers")
+
+
+def test_a_catalog_table_that_someone_else_made_is_not_replaced(spark):
+    spark.range(4).write.saveAsTable("default.theirs")
+    with pytest.raises(AnalysisException, match="already exists"):
+        Warehouse.fresh(spark, "default").table("theirs").replace(spark.range(1))
+    assert spark.table("default.theirs").count() == 4
 
 
 def test_only_the_partitions_written_are_replaced(spark, warehouse):
@@ -54,10 +74,19 @@ def test_only_the_partitions_written_are_replaced(spark, warehouse):
     assert_rows(numbers.read([1, 7]), [(16,)])
 
 
-def test_putting_a_partition_again_doubles_nothing(spark, warehouse):
-    for name in ("a", "b", "a"):
-        warehouse.partitioned_table("numbers", "id bigint").put(name, spark.range(2))
-    assert warehouse.partitioned_table("numbers", "id bigint").read().count() == 4
+def test_putting_an_entry_again_doubles_nothing_and_lists_no_other_entry(spark, warehouse, monkeypatch):
+    numbers, visited = warehouse.ledger("numbers", "id bigint"), []
+    for name in ("a", "b"):
+        numbers.put(name, spark.range(2))
+
+    def visit(session, path):
+        visited.append(path)
+        return hadoop_path(session, path)
+
+    monkeypatch.setattr("tablepulse.sources.warehouse.hadoop_path", visit)
+    numbers.put("a", spark.range(2))
+    assert visited and all(path.startswith(f"{numbers.path}/a/") for path in visited)
+    assert numbers.read().count() == 4
 
 
 @pytest.mark.parametrize("name", ["", "..", "../other", "a/b", "a*", "_hidden", "orders where 1=1"])
