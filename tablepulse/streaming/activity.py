@@ -1,6 +1,7 @@
 """The activity log and its monthly figures, kept current from a stream of events.
 
-The figures need only the log columns that they use, and take user ids of any type.
+The figures need only the log columns that they use, and take user ids of any type. ``dropDuplicates`` on a stream
+shuffles every row, so the figures first aggregate or salt their keys, and no busy account's rows meet in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from tablepulse.operators.activity.engagement import with_average
 from tablepulse.operators.activity.products import top_products_by_viewers
 from tablepulse.operators.activity.retention import cohort_figures
 from tablepulse.operators.activity.selection import TIME, activity_month, attributable, having, views
+from tablepulse.runtime import shuffle_partitions
 from tablepulse.sources.activity import LOG_SCHEMA, check_payload, conform
 from tablepulse.sources.warehouse import Warehouse
-from tablepulse.streaming.deduplicate import first_arrivals
 from tablepulse.streaming.job import LiveReport, StreamJob
 
 
@@ -42,7 +43,7 @@ class ActivityLoad(StreamJob):
         valid = conform(checked.filter("is_valid"), keep=["event_id"])
         events = valid.withColumn("digest", F.unhex(F.sha2(content, 256)))
         tables = {
-            self.name: first_arrivals(events, ["event_id", "digest"]).drop("digest"),
+            self.name: events.dropDuplicates(["event_id", "digest"]).drop("digest"),
             self.rejected_name: checked.filter("NOT is_valid").select(*stream.columns),
         }
         return {
@@ -54,24 +55,33 @@ class ActivityLoad(StreamJob):
         return self.warehouse.spark.read.schema(self.SCHEMA).parquet(self.warehouse.folder(self.name))
 
 
+def _gained_months(activities: DataFrame) -> DataFrame:
+    """Each ``user_id, month_start`` in the batch in which it first comes, with all the user's months ``after`` it."""
+    months = activities.groupBy("user_id").agg(F.collect_set(F.struct("month_start")).alias("months"))
+    listed = months.select("user_id", F.inline("months"), F.col("months.month_start").alias("after"))
+    return listed.dropDuplicates(["user_id", "month_start"])
+
+
 class MonthlyActiveUsers(LiveReport):
     """Exact active users and activities per user for each month."""
 
+    output_mode = "update"
+
     def __init__(self, warehouse: Warehouse, name: str = "live_monthly_active_users") -> None:
         super().__init__(warehouse, name)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
         activities = stream.select(activity_month(), "user_id")
-        newcomers = first_arrivals(having(activities, "user_id"), ["month_start", "user_id"])
-        return (
-            activities.select("month_start", F.lit(False).alias("is_user"))
-            .unionByName(newcomers.select("month_start", F.lit(True).alias("is_user")))
-            .groupBy("month_start")
-            .agg(F.count_if("is_user").alias("mau"), F.count_if(~F.col("is_user")).alias("total_activity_cnt"))
+        newcomers = _gained_months(having(activities, "user_id"))
+        return newcomers.selectExpr("month_start", "1L AS mau", "0L AS total_activity_cnt").union(
+            activities.selectExpr("month_start", "0L", "1L")
         )
 
     def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
-        return with_average(emitted).drop("month_start")
+        return self._added_to_saved(emitted, "month_start", batch_id)
+
+    def read(self) -> DataFrame:
+        return with_average(super().read().drop("batch_id")).drop("month_start")
 
 
 class NewUserRetention(LiveReport):
@@ -87,36 +97,19 @@ class NewUserRetention(LiveReport):
         super().__init__(warehouse, name)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        active = attributable(stream).select("user_id", activity_month())
-        # On a stream this is the batch's start time: the same for all its rows, and again if the batch is replayed.
-        batch_time = F.current_timestamp()
-        known_before = F.filter("months", lambda month: month["added"] != F.col("now"))
-        return (
-            first_arrivals(active, active.columns)
-            .withColumn("added", batch_time)
-            .groupBy("user_id")
-            .agg(F.collect_list(F.struct("month_start", "added")).alias("months"))
-            .withColumn("now", batch_time)
-            .select(known_before["month_start"].alias("before"), F.col("months.month_start").alias("after"))
-        )
+        return _gained_months(attributable(stream).select("user_id", activity_month()))
 
     def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:
         cohort = F.array_min("months")
         is_retained = F.array_contains("months", F.add_months(cohort, 1))
-        changes = emitted.selectExpr("stack(2, before, -1L, after, 1L) AS (months, sign)").select(
+        before = F.array_except("after", F.collect_list("month_start")).alias("before")
+        users = emitted.groupBy("user_id", "after").agg(before)
+        changes = users.selectExpr("stack(2, before, -1L, after, 1L) AS (months, sign)").select(
             cohort.alias("month_start"),
             F.col("sign").alias("new_users"),
             F.when(is_retained, F.col("sign")).otherwise(0).alias("retained_users"),
-            F.lit(None).cast("bigint").alias("batch_id"),
         )
-        # Saved rows name the last batch that they include, so a replayed batch leaves them as they are.
-        includes_batch = F.col("batch_id") == batch_id
-        totals = [
-            F.coalesce(F.sum(F.when(includes_batch, F.col(name))), F.sum(name)).alias(name)
-            for name in ("new_users", "retained_users")
-        ]
-        cohorts = self._with_saved(having(changes, "month_start")).groupBy("month_start")
-        return cohorts.agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        return self._added_to_saved(having(changes, "month_start"), "month_start", batch_id)
 
     def read(self) -> DataFrame:
         return cohort_figures(super().read())
@@ -137,7 +130,8 @@ class TopProducts(LiveReport):
     def aggregate(self, stream: DataFrame) -> DataFrame:
         viewed = views(stream, "user_id", "product_id", TIME)
         viewers = viewed.select(activity_month(), "product_id", "user_id")
-        first_views = first_arrivals(viewers, viewers.columns)
+        salted = viewers.withColumn("salt", F.spark_partition_id() % shuffle_partitions(stream.sparkSession))
+        first_views = salted.dropDuplicates().dropDuplicates(viewers.columns)
         return first_views.groupBy("month_start", "product_id").agg(F.count("*").alias("unique_viewers"))
 
     def report(self, emitted: DataFrame, batch_id: int) -> DataFrame:

@@ -2,34 +2,16 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tablepulse.runtime import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from tablepulse.sources.warehouse import Warehouse
 
-_BATCH_ROWS_PER_PARTITION = 50_000
-_STARTING = threading.Lock()
-
-
-@contextmanager
-def _partitions_limited_to(spark: SparkSession, limit: int | None) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and has no other way to be given its own."""
-    with _STARTING:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(usual, limit or usual))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
-
 
 class StreamJob(ABC):
     """A job whose checkpoints live beside its tables, so any process can resume it from the warehouse alone."""
@@ -46,22 +28,20 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as saved so far."""
 
-    def start(self, stream: DataFrame, max_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the job. ``trigger`` is passed on to Spark, as in ``processingTime="1 minute"``.
 
-        The first start fixes the number of state partitions, and every batch commits a file for each of them.
-        A small stream therefore runs much faster with ``max_partitions`` below the session's shuffle partitions.
+        The first start fixes the number of state partitions for good, at the session's shuffle partitions.
         """
         queries = []
         for table, writer in self.writers(stream).items():
             timed = writer.trigger(**trigger) if trigger else writer
-            with _partitions_limited_to(stream.sparkSession, max_partitions):
-                queries.append(timed.start(checkpointLocation=self.warehouse.folder(f"{table}.checkpoint")))
+            queries.append(timed.start(checkpointLocation=self.warehouse.folder(f"{table}.checkpoint")))
         return queries
 
-    def catch_up(self, stream: DataFrame, max_partitions: int | None = None) -> None:
+    def catch_up(self, stream: DataFrame) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        queries = self.start(stream, max_partitions, availableNow=True)
+        queries = self.start(stream, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -72,15 +52,12 @@ class StreamJob(ABC):
     def backfill(self, batches: Iterable[DataFrame]) -> DataFrame:
         """Feed stored history through the job's inbox folder and return the result.
 
-        The job stops after each batch and resumes from its checkpoint for the next. Its state is partitioned to
-        suit the size of the first batch.
+        The job stops after each batch and resumes from its checkpoint for the next.
         """
         inbox = self.warehouse.folder(f"{self.name}.inbox")
         for batch in batches:
-            written = Observation()
-            batch.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(inbox)
-            arrivals = self.warehouse.spark.readStream.schema(batch.schema).parquet(inbox)
-            self.catch_up(arrivals, max_partitions=1 + written.get["rows"] // _BATCH_ROWS_PER_PARTITION)
+            batch.write.mode("append").parquet(inbox)
+            self.catch_up(self.warehouse.spark.readStream.schema(batch.schema).parquet(inbox))
         return self.read()
 
 
@@ -111,5 +88,16 @@ class LiveReport(StreamJob):
     def _with_saved(self, rows: DataFrame) -> DataFrame:
         return rows.unionByName(self._table.read(rows.schema)) if self._table.exists() else rows
 
+    def _added_to_saved(self, changes: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """The saved counts plus ``changes``. Saved rows name their last batch, so a replay leaves them as they are."""
+        includes_batch = F.col("batch_id") == batch_id
+        totals = [
+            F.coalesce(F.sum(F.when(includes_batch, F.col(name))), F.sum(name)).alias(name)
+            for name in changes.columns
+            if name != key
+        ]
+        rows = self._with_saved(changes.withColumn("batch_id", F.lit(None).cast("bigint")))
+        return rows.groupBy(key).agg(*totals, F.lit(batch_id).cast("bigint").alias("batch_id"))
+
     def _save(self, emitted: DataFrame, batch_id: int) -> None:
         self._table.replace(self.report(emitted, batch_id))

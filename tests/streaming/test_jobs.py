@@ -1,5 +1,6 @@
 """Each step uses a new job object, as a restarted process would, and checks the table saved so far."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablepulse.runtime import shuffle_partitions
-from tablepulse.sources.warehouse import PartitionedTable, Table
+from tablepulse.sources.warehouse import Ledger, Table
 from tablepulse.streaming.activity import ActivityLoad, MonthlyActiveUsers, NewUserRetention, TopProducts
 from tablepulse.streaming.anomalies import CellChecks, MonthlyChecks, VolumeWindows
 from tests.compare import assert_rows
@@ -101,22 +102,27 @@ def test_cells_are_checked_against_history_exactly_once(spark, warehouse, both_p
     arrivals = [
         (None, 9, "usual", "new"), (None, 1, "seldom", "new"), (None, 0, "unseen", None), (None, None, None, None)
     ]
-    fail_once_after(monkeypatch, PartitionedTable, "put")
+    fail_once_after(monkeypatch, Ledger, "put")
     with pytest.raises(StreamingQueryException):
         job().backfill([table(spark, arrivals, schema)])
     report = job().backfill([table(spark, arrivals * 50, schema)])
     assert_rows(report.groupBy("value").count(), [("9", 51), ("seldom", 51), ("unseen", 51)])
 
 
-def test_a_small_backfill_keeps_one_state_partition_and_leaves_the_session_alone(spark, warehouse):
-    usual, job = shuffle_partitions(spark), MonthlyActiveUsers(warehouse)
-    assert job.backfill(logins(spark)).isEmpty()
+@pytest.mark.parametrize("kind", [ActivityLoad, MonthlyActiveUsers, NewUserRetention, TopProducts])
+def test_state_gets_the_sessions_partitions_after_an_empty_first_batch_and_stays_in_the_jvm(spark, warehouse, kind):
+    settings, job, empty = spark.conf.getAll, kind(warehouse), feed_of(spark, [])
+    empty.write.parquet(warehouse.folder("inbox"))
+    queries = job.start(spark.readStream.schema(empty.schema).parquet(warehouse.folder("inbox")), availableNow=True)
+    for query in queries:
+        query.awaitTermination()
+        plan = query._jsq.explainInternal(False)
+        assert "FileScan" in plan and not re.search("Python|InArrow|InPandas", plan)
     state = Path(warehouse.folder(f"{job.name}.checkpoint"), "state")
-    assert {partition.name for partition in state.glob("*/[0-9]*")} == {"0"}
-    assert shuffle_partitions(spark) == usual
+    assert len({partition.name for partition in state.glob("*/[0-9]*")}) == shuffle_partitions(spark)
+    assert job.read().isEmpty() and spark.conf.getAll == settings
 
 
-def test_a_dominant_user_counts_once_when_the_state_is_spread_over_partitions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("tablepulse.streaming.job._BATCH_ROWS_PER_PARTITION", 1)
+def test_a_dominant_user_counts_once_when_the_state_is_spread_over_partitions(spark, warehouse):
     [batch] = logins(spark, *[(user, "2024-01-05") for user in ["kiosk"] * 500 + [None, "", *"abcdef"]])
     assert_rows(MonthlyActiveUsers(warehouse).backfill([batch.repartition(4)] * 2), [("2024-01", 8, 1016, 127)])
