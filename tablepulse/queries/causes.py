@@ -1,13 +1,17 @@
-"""What lies behind the findings: sources of nulls, misspellings, double loads, outages and late rows."""
+"""What lies behind the findings: sources of nulls, misspellings, double loads, outages, late rows and orphans."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablepulse.operators.activity.selection import TIME
-from tablepulse.operators.anomalies import causes, timeliness
+from tablepulse.operators.anomalies import causes, references, timeliness
 from tablepulse.queries import shop
 from tablepulse.queries.shop import RECEIVED_AT, SHIPMENT_CATEGORIES, SHIPPED_AT, TODAY
+from tablepulse.sources.datasets import read_table
 
 
 def null_burst_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +37,14 @@ def activity_silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each month's activities were delivered, and the share that came after the month had closed."""
     return timeliness.delivery_delays(shop.feed(spark, data_dir), TIME, RECEIVED_AT)
+
+
+def missing_reference_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's rows that refer to a user, customer, order or part that the other tables lack."""
+    checked = []
+    for (name, key), targets in shop.REFERENCES.items():
+        known = [read_table(spark, data_dir, target).select(target_key) for target, target_key in targets]
+        rows, time = read_table(spark, data_dir, name), shop.DATETIME_COLUMNS[name]
+        rates = references.missing_reference_rates(rows, time, key, known)
+        checked.append(rates.select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, checked)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tablepulse.queries.shop import SHIPMENT_CATEGORIES
+from tablepulse.queries.shop import DATETIME_COLUMNS, REFERENCES, SHIPMENT_CATEGORIES
 from tablepulse.queries.shop_sql import MONTH, SHIPMENTS, TODAY, rounded, union_all
 
 _NULLS_BY_GROUP = union_all(
@@ -51,3 +51,17 @@ SELECT {MONTH} AS year_month, count(*) AS row_count, count(*) FILTER (received_a
        count(*) FILTER (received_at::DATE > last_day(activity_timestamp)) AS after_month_end,
        {rounded("after_month_end", "row_count")} AS restated_share
 FROM activity_feed WHERE activity_timestamp IS NOT NULL GROUP BY 1"""
+
+MISSING_REFERENCE_RATES = union_all(
+    f"""SELECT '{name}' AS table_name, '{key}' AS column_name,
+               strftime({DATETIME_COLUMNS[name]}, '%Y-%m') AS year_month, count(*) AS row_count,
+               count(*) - count({key}) AS null_count, count({key}) FILTER (lacks) AS orphan_count,
+               count(DISTINCT {key}) FILTER (lacks) AS missing_keys,
+               {rounded("orphan_count", "row_count")} AS orphan_share
+    FROM (SELECT *, NOT EXISTS (
+              FROM ({union_all(f"SELECT {theirs}::VARCHAR AS known FROM {table}" for table, theirs in targets)})
+              WHERE known = {key}::VARCHAR) AS lacks
+          FROM {name})
+    GROUP BY 3"""
+    for (name, key), targets in REFERENCES.items()
+)

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepulse.functions.columns import constant
+from tablepulse.functions.times import midnight
+from tablepulse.operators.anomalies.findings import REPORT_COLUMNS
 from tablepulse.operators.anomalies.scan import detect_anomalies
 from tablepulse.plans import activity_load, anomaly_job
 from tablepulse.plans.column_stats import ColumnStatistics
@@ -71,6 +77,20 @@ def anomaly_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve_requests(Warehouse.fresh(spark), read_table(spark, data_dir, "scan_requests"), tables)
 
 
+def catalog_publish_and_review(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Publish and scan the log at the start of the month and again today, then follow each alert to its report.
+
+    The tables go to the catalog's ``namespace``, or to a new one, and are read back by name alone.
+    """
+    warehouse = Warehouse.fresh(spark, namespace or f"shop_{uuid.uuid4().hex}")
+    feed, month_start = shop.feed(spark, data_dir), datetime(TODAY.year, TODAY.month, 1)
+    loads = {month_start: feed.filter(F.col(RECEIVED_AT) < midnight(month_start.date())), RUN_AT: feed}
+    runs = [activity_load.publish_and_scan(warehouse, raw, run_at) for run_at, raw in loads.items()]
+    log_rows = {outcome.report_table: rows for rows, outcome in runs if outcome.report_table}
+    rows_then = F.try_element_at(constant(log_rows, "map<string, bigint>"), "report_table").alias("log_rows")
+    return anomaly_job.follow_alerts(warehouse).select("message", "report_table", rows_then, *REPORT_COLUMNS)
+
+
 def anomalous_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the shipments into an accepted and a quarantined table, and tell where each row went and why."""
     split = quarantine_rows(Warehouse.fresh(spark), shop.shipments(spark, data_dir), "shipments", SHIPPED_AT, TODAY)

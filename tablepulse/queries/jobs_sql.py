@@ -35,6 +35,17 @@ SELECT 'stock_counts' AS table_name, (SELECT count(*) FROM stock_counts) AS row_
        'Anomalies Found: ' || report_table AS message
 FROM ({findings(shop_sql.STOCK_COUNTS)})"""
 
+CATALOG_PUBLISH_AND_REVIEW = union_all(
+    f"""SELECT 'Anomalies Found: {name}' AS message, '{name}' AS report_table, * FROM (
+        WITH loaded AS MATERIALIZED (SELECT {FEED_ACTIVITY} FROM {VALID_FEED} WHERE {received})
+        SELECT (SELECT count(*) FROM loaded) AS log_rows, *
+        FROM ({findings(replace(shop_sql.ACTIVITY_LOG, relation="loaded"))}))"""
+    for name, received in (
+        ("USER_ACTIVITY_LOG_ANOMALIES_2024_06_01_0000", "received_at < '2024-06-01'"),
+        ("USER_ACTIVITY_LOG_ANOMALIES_2024_06_22_0905", "true"),
+    )
+)
+
 _FAILING_CELLS = {
     **{name: checks_sql.is_outlier(SHIPMENTS, name) for name in SHIPMENTS.numbers},
     **{name: checks_sql.is_rare(SHIPMENTS, name) for name in SHIPMENTS.strings},

@@ -30,6 +30,14 @@ DATETIME_COLUMNS = {
     "events": "ts",
 }
 
+# Each column that refers to other tables, and the columns in which its values should occur.
+REFERENCES = {
+    ("shipments", "user_id"): [("user_activity_log", "user_id"), ("activity_feed", "user_id")],
+    ("orders", "o_custkey"): [("customer", "c_custkey")],
+    ("lineitem", "l_orderkey"): [("orders", "o_orderkey")],
+    ("lineitem", "l_partkey"): [("part", "p_partkey")],
+}
+
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user activity."""
