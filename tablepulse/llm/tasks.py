@@ -29,14 +29,16 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().translate(_TO_WORDS).split()
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut batches whose last column is UTF-8 into about ``CHUNK_BYTES`` of whole texts, and decode those.
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut batches whose last column is UTF-8 into about ``chunk_bytes`` of whole texts, and decode those.
 
     Bytes that are not UTF-8 become the replacement character.
     """
     for batch in batches:
         sizes = pc.binary_length(batch.columns[-1]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-        for start, end in _runs(sizes.cumsum() // CHUNK_BYTES):
+        for start, end in _runs(sizes.cumsum() // chunk_bytes):
             chunk = batch.slice(start, end - start)
             yield chunk, [raw.decode(errors="replace") for raw in chunk.columns[-1].to_pylist()]
 

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,9 +19,11 @@ from tablepulse.llm.tasks import text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
+_CHUNK_BYTES = 2**22
 _CACHED_WORDS = 600_000
 _WORDS_PER_CALL = 200
-_PROBE = " It's  a\ttest,\n\nÉté 2024 ́x \r\nΣΑΣ 中文 ... 'll\x0bend\x0c. "
+_PROBE = " It's  a\tTest, WORDS.\n\nÉté 2024 \u0301x \r\nΣΑΣ 中文 ... 'll\vend\f. One: two; three?! four#$%&* "
+_PLAIN_WORD = "^(?P<letters>[A-Za-z][a-zß-öø-ÿ]*)(?P<marks>[.,:;?!#$%&*]*)$"
 
 
 def token_pieces(
@@ -45,7 +48,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(Tokenizer.from_str(definition.value), end_id)
-        for chunk, texts in text_chunks(batches):
+        for chunk, texts in text_chunks(batches, _CHUNK_BYTES):
             rows, pieces, ids = zip(
                 *(
                     (row, piece, encoded[start : start + piece_bytes])
@@ -67,35 +70,47 @@ def token_pieces(
 
 
 class Encoder:
-    """Gives a tokenizer's own ids. If it drops white space, each distinct word is encoded once and remembered."""
+    """Gives a tokenizer's own ids, and where it can, encodes each distinct word only once.
+
+    That takes a tokenizer that drops white space, ignores case and splits punctuation off words. A probe text tells.
+    """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, cached_words: int = _CACHED_WORDS) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.tokenizer, self.cached_words = tokenizer, cached_words
         self.ending = np.array([end_id], ID_TYPE).tobytes()
-        self.known: dict[bytes, bytes] = {}
-        word_by_word = b"".join(self._whole(word.decode()) for word in _PROBE.encode().split())
-        self.drops_white_space = word_by_word == self._whole(_PROBE)
+        self.known: dict[str, bytes] = {}
+        self.goes_by_words = self._by_words([_PROBE]) == [self._whole(_PROBE)]
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text, followed by the end id."""
-        if not self.drops_white_space:
-            return [self._whole(text) + self.ending for text in texts]
+        return [ids + self.ending for ids in (self._by_words(texts) if self.goes_by_words else map(self._whole, texts))]
+
+    def _by_words(self, texts: Sequence[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.values.dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        parts = pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null("")
+        ids = pc.binary_join_element_wise(*map(self._remembered, parts), b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
         if len(self.known) > self.cached_words:
             self.known = dict(itertools.islice(self.known.items(), self.cached_words // 2))
-        split = [text.encode().split() for text in texts]
-        for words in itertools.batched(set().union(*split).difference(self.known), _WORDS_PER_CALL):
-            self.known.update(zip(words, self._each(words)))
-        return [b"".join(map(self.known.__getitem__, words)) + self.ending for words in split]
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        for unknown in itertools.batched(itertools.filterfalse(self.known.__contains__, distinct), _WORDS_PER_CALL):
+            self.known.update(zip(unknown, self._each(unknown)))
+        return pa.array(list(map(self.known.__getitem__, distinct)), pa.binary()).take(coded.indices)
 
     def _whole(self, text: str) -> bytes:
         [encoding] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _each(self, words: Sequence[bytes]) -> list[bytes]:
+    def _each(self, words: Sequence[str]) -> list[bytes]:
         """The ids of each word, from one call for all of them and the places of its tokens."""
-        line = b" ".join(words).decode()
+        line = " ".join(words)
         encoding = self.tokenizer.encode(line, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         spaces = np.flatnonzero(np.frombuffer(line.encode("utf-32-le"), "<u4") == ord(" "))
