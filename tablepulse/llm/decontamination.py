@@ -29,6 +29,7 @@ from tablepulse.llm.expressions import (
 from tablepulse.operators.joins import Lookup
 
 WINDOW_WORDS = 10
+_STRETCH_WINDOWS = 256
 
 
 def find_contamination(
@@ -69,40 +70,45 @@ def drop_contaminated(
     return unpack_row(found.attach(with_row(documents, digest=text_digest(text)), ["digest"], "left_anti"))
 
 
-def winnow(words: Column, length: int) -> Column:
-    """The fingerprints of the windows of ``length`` words, each with the ``start`` of the first window to choose it.
+def winnow(texts: DataFrame, window_words: int, short_lengths: Sequence[int] = ()) -> DataFrame:
+    """Replace ``text`` by the ``fingerprint`` of its windows, each with the ``start`` of the first to choose it.
 
-    Ties go to the leftmost k-gram, so a choice lasts for at most ``_grams_per_window`` windows.
+    Ties go to the leftmost k-gram, so a choice ``lasts`` for no more windows than a window has k-grams. Windows of
+    the ``short_lengths`` are their own only k-gram. A fingerprint also has its window's ``length``.
     """
-    grams = _grams_per_window(length)
-    gram_words = length - grams + 1
-
-    def chosen(hashes: Column, minima: Column) -> Column:
-        def if_new(least: Column, start: Column) -> Column:
-            before = F.get(minima, start - 1)
-            is_new = (start == 0) | (before != least) | (before == F.get(hashes, start - 1))
-            fields = least.alias("fingerprint"), start.alias("start"), F.lit(length).alias("length")
-            return F.when(is_new, F.struct(*fields, F.lit(grams).alias("lasts")))
-
-        return F.array_compact(F.transform(minima, if_new))
-
-    def from_hashes(hashes: Column) -> Column:
-        starts = positions(F.size(hashes) - (grams - 1))
-        minima = F.transform(starts, lambda start: F.least(*[F.get(hashes, start + n) for n in [0, *range(grams)]]))
-        return let(minima, lambda bound: chosen(hashes, bound))
-
-    gram_starts = positions(F.size(words) - (gram_words - 1))
-    return let(F.transform(gram_starts, lambda start: F.xxhash64(F.slice(words, start + 1, gram_words))), from_hashes)
+    grams = math.ceil(window_words / 2)
+    kinds = [(window_words, grams), *((length, 1) for length in short_lengths)]
+    # Upper case equates all words that A to Z in lower case equates, and Spark computes it much faster.
+    hashes = F.transform(words_of(F.upper("text")), lambda word: F.xxhash64(word))
+    stretches = let(hashes, lambda words: F.concat(*[_stretches(words, *kind) for kind in kinds]))
+    kept = [name for name in texts.columns if name != "text"]
+    slid = texts.select(*kept, F.inline(stretches)).select("*", F.posexplode("grams").alias("at", "first_gram"))
+
+    at, is_alone = F.col("at"), F.col("lasts") == 1
+    leaving, entering = F.get("grams", at - 1), F.get("grams", at + F.col("lasts") - 1)
+    staying = F.least("first_gram", "first_gram", *[F.get("grams", at + step) for step in range(1, grams - 1)])
+    chooses_anew = is_alone | (at == 0) | (F.least(leaving, entering) <= staying)
+    return slid.filter(entering.isNotNull() & chooses_anew).select(
+        *kept,
+        F.when(is_alone, entering).otherwise(F.least(staying, entering)).alias("fingerprint"),
+        (F.col("first_window") + at).alias("start"),
+        "length",
+        "lasts",
+    )
 
 
-def _grams_per_window(length: int) -> int:
-    return math.ceil(length / 2)
+def _stretches(words: Column, length: int, grams: int) -> Column:
+    """The hashed k-grams of a text in stretches of bounded size, so that generated code can slide over each."""
+    windows = F.size(words) - (length - 1)
 
+    def stretch(number: Column) -> Column:
+        first = number * _STRETCH_WINDOWS
+        starts = F.sequence(first + 1, F.least(first + _STRETCH_WINDOWS, windows) + (grams - 1))
+        hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, length - grams + 1)))
+        shape = F.lit(length).alias("length"), F.lit(grams).alias("lasts")
+        return F.struct(first.alias("first_window"), hashed.alias("grams"), *shape)
 
-def _fingerprints(text: Column, lengths: Sequence[int]) -> Column:
-    """Upper case equates all words that A to Z in lower case equates, and Spark computes it much faster."""
-    word_hashes = F.transform(words_of(F.upper(text)), lambda word: F.xxhash64(word))
-    return let(word_hashes, lambda words: F.concat(*[winnow(words, length) for length in lengths]))
+    return F.transform(positions(F.ceil(windows / _STRETCH_WINDOWS).cast("int")), stretch)
 
 
 def _window(words: Column, start: Column, length: Column) -> Column:
@@ -127,13 +133,12 @@ def _contaminated_texts(texts: DataFrame, benchmark: DataFrame, window_words: in
     if window_words < 1:
         raise ValueError("window_words must be positive")
     windows = Lookup.store(_item_windows(benchmark, window_words))
-    lengths = sorted(windows.frame.agg(F.collect_set("length")).first()[0]) or [window_words]
-    marked = windows.frame.select(F.col("length").alias("own"), F.inline(_fingerprints(F.col("window"), lengths)))
+    short_lengths = sorted(set(windows.frame.agg(F.collect_set("length")).first()[0]) - {window_words})
+    marked = winnow(windows.frame.selectExpr("length AS own", "window AS text"), window_words, short_lengths)
     marks = Lookup.store(marked.filter("own = length").select("fingerprint").distinct())
 
     texts = texts.withColumn("digest", text_digest(F.col("text")))
-    fingerprints = texts.select("digest", F.inline(_fingerprints(F.col("text"), lengths)))
-    hits = marks.attach(fingerprints, ["fingerprint"], "left_semi")
+    hits = marks.attach(winnow(texts, window_words, short_lengths), ["fingerprint"], "left_semi")
     hits = Lookup.store(hits.groupBy("digest").agg(F.collect_set(F.struct("start", "length", "lasts")).alias("hits")))
 
     suspects = hits.attach(texts, ["digest"]).dropDuplicates(["digest"])

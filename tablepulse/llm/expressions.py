@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.columns import column
 
 # A word is a run of ASCII letters, ASCII digits and characters outside ASCII.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD_PATTERN = r"[a-zA-Z0-9\P{ASCII}]+"
 _DIGEST_HEX_DIGITS = 32
 
 
