@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # Where a token stands. An inset is furniture inside the article.
@@ -59,25 +60,36 @@ class Token(NamedTuple):
 
 def page_tokens(page: str) -> list[Token]:
     """The tokens of a page however malformed, in linear time. Scripts, styles and comments give none."""
-    parts, path, tokens = _MARKUP.split(page), _OpenElements(), []
+    parts = _MARKUP.split(page)
+    # A page that seems all furniture may be wrapped in a form, or have left a menu open before its article.
+    for article_within in ((PLAIN,), (PLAIN, FURNITURE)):
+        tokens = list(_walk(parts, _OpenElements(article_within)))
+        with_words = {zone for kind, zone, _, _, count in tokens if kind != TAG and count}
+        if with_words != {FURNITURE}:
+            break
+    rest = OUTSIDE if ARTICLE in with_words else PLAIN
+    return [Token(kind, rest if zone == PLAIN else zone, *details) for kind, zone, *details in tokens]
+
+
+def _walk(parts: list[str], path: _OpenElements) -> Iterator[tuple]:
+    """The fields of each token, from a page split into texts with the four groups of ``_MARKUP`` between them."""
     for index in range(0, len(parts), 5):
         if text := parts[index]:
             if "&" in text:
                 text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#0\1", text))
-            tokens.append((LINK_WORDS if path.counts["a"] else WORDS, path.zone, path.block, text, len(text.split())))
+            yield LINK_WORDS if path.counts["a"] else WORDS, path.zone, path.block, text, len(text.split())
         if index + 3 < len(parts) and (name := parts[index + 3]):
             name = name.lower()
             zone = path.close(name) if parts[index + 2] else path.open(name, parts[index + 4])
             element, text = (name, " ") if name in _BLOCKS else ("inline", "")
-            tokens.append((TAG, zone, element, text, int(zone != INSET)))
-    rest = OUTSIDE if any(kind != TAG and zone == ARTICLE and count for kind, zone, _, _, count in tokens) else PLAIN
-    return [Token(kind, rest if zone == PLAIN else zone, *details) for kind, zone, *details in tokens]
+            yield TAG, zone, element, text, int(zone != INSET)
 
 
 class _OpenElements:
     """The elements around the current place, each with its zone and the nearest block."""
 
-    def __init__(self) -> None:
+    def __init__(self, article_within: tuple[str, ...]) -> None:
+        self.article_within = article_within
         self.stack = [("", PLAIN, "body")]
         self.counts: Counter[str] = Counter()
         self.zone, self.block = PLAIN, "body"
@@ -87,7 +99,7 @@ class _OpenElements:
         ends_paragraph = self.block == "p" and name in _BLOCKS and name not in ("br", "button", "select")
         if ends_paragraph or (name == self.block and name in _ENDED_BY_SIBLING):
             self.close(self.block)
-        zone = _zone(self.zone, name, attributes)
+        zone = _zone(self.zone, name, attributes, self.article_within)
         if name not in _VOID and not (name == "svg" and attributes.endswith("/")):
             self.zone, self.block = zone, name if name in _BLOCKS else self.block
             self.stack.append((name, zone, self.block))
@@ -104,7 +116,7 @@ class _OpenElements:
         return zone
 
 
-def _zone(around: str, name: str, attributes: str) -> str:
+def _zone(around: str, name: str, attributes: str, article_within: tuple[str, ...]) -> str:
     if name in ("html", "body"):
         return around
     is_furniture, is_article = name in _FURNITURE_TAGS, name in ("article", "main")
@@ -119,4 +131,4 @@ def _zone(around: str, name: str, attributes: str) -> str:
         return ARTICLE
     if is_furniture:
         return INSET if around in (ARTICLE, INSET) else FURNITURE
-    return ARTICLE if is_article and around == PLAIN else around
+    return ARTICLE if is_article and around in article_within else around

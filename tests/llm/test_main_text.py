@@ -39,6 +39,7 @@ PAGES = [
         "<table><tr><td>a<td>b</table><span hidden>secret</span></ARTICLE>",
         "unbelievable &lt; café 😀 1 < 2 a b",
     ),
+    (f"<form><nav>{LINKS}<article><h1>One</h1><p>{BODY}</article><footer>End", f"One {BODY}"),
     ("just text", "just text"),
     (f"<nav>{CHATTER}</nav>", ""),
     ("<p>cut off <a href='", "cut off"),
