@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.columns import column, constant
 from tablepulse.llm.expressions import let, unpack_row, with_row
 from tablepulse.operators.ordering import running_totals
+from tablepulse.runtime import materialize
 
 _LEVELS = ("region", "rack", "number")
 _SHARDS_TYPE = "array<struct<name:string,capacity:double,weight:double,number:int,region:string,rack:string>>"
@@ -80,9 +81,11 @@ def assign_shards(frame: DataFrame, tree: ShardTree, key_col: str = "doc_id") ->
     """
     key = column(key_col).cast("string")
     keyed = with_row(frame, key=key, draw=F.xxhash64(F.lit("slot"), key), serial=F.monotonically_increasing_id())
-    placed = keyed.select("*", F.inline(F.array(tree.place(F.col("key")))))
-    counted = running_totals(placed, ["shard"], ["draw", "key", "serial"], {"slot": F.lit(1)})
-    return unpack_row(counted.withColumn("slot", F.col("slot") - 1), "shard", "region", "rack", "slot")
+    placed = materialize(keyed.select("*", F.inline(F.array(tree.place(F.col("key"))))))
+    order = ["draw", "key", "serial"]
+    counted = running_totals(placed.select("shard", *order), ["shard"], order, {"so_far": F.lit(1)})
+    slots = counted.selectExpr("serial", "so_far - 1 AS slot")
+    return unpack_row(placed.join(slots, "serial"), "shard", "region", "rack", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
