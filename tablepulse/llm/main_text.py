@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.columns import column
 from tablepulse.llm.expressions import text_or_empty
 from tablepulse.llm.html_tokens import ARTICLE, LINK_WORDS, PLAIN, TAG, Token, page_tokens
-from tablepulse.llm.tasks import map_texts, text_chunks
+from tablepulse.llm.tasks import map_batches, map_texts, text_chunks
 
 Context = tuple[str, str, str]
 
@@ -119,7 +119,7 @@ def _learn(labelled: DataFrame, main_tokens: Callable[[list[Token], str], set[in
         if seen:
             yield pa.record_batch({"context": [*seen], "seen": [*seen.values()], "inside": [*map(inside.get, seen)]})
 
-    counts = labelled.toDF("label", "page").mapInArrow(count, "context array<string>, seen long, inside long")
+    counts = map_batches(labelled.toDF("label", "page"), count, "context array<string>, seen long, inside long")
     totals = counts.groupBy("context").agg(F.sum("seen"), F.sum("inside")).collect()
     return TokenWeights(
         {

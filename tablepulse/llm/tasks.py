@@ -17,6 +17,7 @@ from tablepulse.runtime import shuffle_partitions
 
 CHUNK_BYTES = 2**20
 _ROW_OVERHEAD_BYTES = 256
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
 
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _TO_WORDS = bytes.maketrans(
@@ -29,6 +30,19 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().translate(_TO_WORDS).split()
 
 
+def map_batches(
+    frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    Spark's default batch takes up to 64 MB, several times over in the JVM and in Python, all outside the heap. Only
+    the session can lower that, so a session that has not chosen a size gets a small one. No result depends on it.
+    """
+    if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return frame.mapInArrow(function, schema)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
@@ -60,7 +74,7 @@ def map_texts(
             results = pa.array(list(function(texts)), result_type)
             yield pa.record_batch([*chunk.columns[:-1], *results.flatten()], names=result.names)
 
-    return source.mapInArrow(apply, result)
+    return map_batches(source, apply, result)
 
 
 def map_tiles(
@@ -84,9 +98,8 @@ def map_tiles(
 
     # Tiles are small to move and costly to compute, so their partitions must not be merged by size.
     dealt = frame.repartition(shuffle_partitions(frame.sparkSession), "tile")
-    return dealt.sortWithinPartitions(*[f"tile.{name}" for name in frame.schema["tile"].dataType.names]).mapInArrow(
-        apply, schema
-    )
+    in_order = dealt.sortWithinPartitions(*[f"tile.{name}" for name in frame.schema["tile"].dataType.names])
+    return map_batches(in_order, apply, schema)
 
 
 def _tile_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:

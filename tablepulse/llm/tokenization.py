@@ -15,12 +15,12 @@ from tokenizers import Tokenizer
 
 from tablepulse.functions.columns import column
 from tablepulse.llm.expressions import text_or_empty
-from tablepulse.llm.tasks import text_chunks
+from tablepulse.llm.tasks import map_batches, text_chunks
 
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 2**22
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 200
 _PROBE = " It's  a\tTest, WORDS.\n\nÉté 2024 \u0301x \r\nΣΑΣ 中文 ... 'll\vend\f. One: two; three?! four#$%&* "
 _PLAIN_WORD = "^(?P<letters>[A-Za-z][a-zß-öø-ÿ]*)(?P<marks>[.,:;?!#$%&*]*)$"
@@ -59,7 +59,7 @@ def token_pieces(
             yield pa.record_batch({"doc_id": chunk[0].take([*rows]), "piece": pa.array(pieces, pa.int32()), "ids": ids})
 
     source = documents.select(column(id_col).alias("doc_id"), text_or_empty(text_col).cast("binary"))
-    pieces = source.mapInArrow(cut, source.select("doc_id").schema.add("piece", "integer").add("ids", "binary"))
+    pieces = map_batches(source, cut, source.select("doc_id").schema.add("piece", "integer").add("ids", "binary"))
     return pieces.selectExpr(
         "doc_id",
         "piece",

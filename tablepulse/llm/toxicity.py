@@ -35,7 +35,7 @@ _WORST_WORDS = 3
 _LONGEST_WORD = 24
 _STEM_LENGTHS = range(4, 9)
 _INNOCENT_USE = 0.1
-_CACHED_TOKENS = 600_000
+_CACHED_TOKENS = 300_000
 _CALIBRATION_RIDGE = 0.1
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SPELLED_OUT = re.compile(r" (?:[^\W\d_] ){2,}[^\W\d_]\b")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column
 from tablepulse.llm.expressions import text_or_empty
-from tablepulse.llm.tasks import CHUNK_BYTES
+from tablepulse.llm.tasks import CHUNK_BYTES, map_batches
 
 RECORD_END = "\r\n\r\n"
 
@@ -90,7 +90,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(parse, "key struct<file:string,position:bigint>, head binary, payload binary")
+    return map_batches(files, parse, "key struct<file:string,position:bigint>, head binary, payload binary")
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
