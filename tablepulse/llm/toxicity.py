@@ -72,8 +72,8 @@ def train_toxicity_model(
     """
     judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, clean = (
-        judged.filter(F.col("toxic") == verdict).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-        for verdict, most in ((True, max_toxic_documents), (False, max_clean_documents))
+        judged.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+        for label, most in ((True, max_toxic_documents), (False, max_clean_documents))
     )
     texts = documents.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     sample = materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic").distinct())
@@ -82,9 +82,9 @@ def train_toxicity_model(
         return ToxicityModel.untrained()
     read = map_texts(sample, {"toxic": F.col("toxic").cast("int")}, F.col("text"), _Reader(svm).read, _READING)
     histogram = read.groupBy("toxic", F.round("offence", 2)).count()
-    verdicts, offences, counts = map(np.array, zip(*sorted(histogram.collect())))
+    classes, offences, counts = map(np.array, zip(*sorted(histogram.collect())))
     features = np.column_stack([offences, np.ones(len(counts))])
-    return ToxicityModel(svm, *fit_logistic(features, verdicts, counts, _CALIBRATION_RIDGE).tolist())
+    return ToxicityModel(svm, *fit_logistic(features, classes, counts, _CALIBRATION_RIDGE).tolist())
 
 
 def score_toxicity(
