@@ -32,6 +32,10 @@ _DELTA, _WITHDRAWN = "-delta", "-withdrawn"
 _versions_written_here: dict[str, set[str]] = defaultdict(set)
 
 
+def _write_unmarked(writer: DataFrameWriter, path: str) -> None:
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+
+
 class _VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
@@ -45,13 +49,15 @@ class _VersionedFolder:
     def _versions(self) -> list[str]:
         return [version for version, _ in self._matches(f"*/{_COMPLETE}")]
 
-    def _write(self, writer: DataFrameWriter | None, ending: str = "") -> str:
-        """Write a version that no reader sees yet."""
+    def _next_version(self) -> str:
         versions = self._versions()
         number = int(versions[-1].split("-")[0]) + 1 if versions else 1
-        version = f"{number:010d}-{uuid.uuid4().hex[:12]}{ending}"
-        if writer:
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{self.path}/{version}")
+        return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, writer: DataFrameWriter, ending: str = "") -> str:
+        """Write a version that no reader sees yet."""
+        version = self._next_version() + ending
+        _write_unmarked(writer, f"{self.path}/{version}")
         return version
 
     def _commit(self, version: str, in_use: Iterable[str]) -> None:
@@ -104,23 +110,25 @@ class Table(_VersionedFolder):
 
     def replace_or_withdraw(self, rows: DataFrame) -> int:
         """Like ``replace``, but no rows leave no table. The rows are computed once, and their number is returned."""
-        file_system, folder = hadoop_path(self.spark, self.path)
-        is_new, written = not file_system.exists(folder), Observation()
-        version = self._write(rows.observe(written, F.count("*").alias("rows")).write)
-        if written.get["rows"]:
-            self._commit(version, self._current())
-            self.publish(rows.schema)
-        else:
-            file_system.delete(hadoop_path(self.spark, f"{self.path}/{version}")[1], True)
-            if is_new:
-                file_system.delete(folder, False)
+        staging, written = f"{self.path}.staging-{uuid.uuid4().hex}", Observation()
+        _write_unmarked(rows.observe(written, F.count("*").alias("rows")).write, staging)
+        file_system, staged = hadoop_path(self.spark, staging)
+        if not written.get["rows"]:
+            file_system.delete(staged, True)
             self.withdraw()
+            return 0
+        version = self._next_version()
+        _, target = hadoop_path(self.spark, f"{self.path}/{version}")
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(staged, target)):
+            raise OSError(f"Could not move {staging} into {self.path}")
+        self._commit(version, self._current())
+        self.publish(rows.schema)
         return written.get["rows"]
 
     def withdraw(self) -> None:
         """Make the table cease to exist, for its readers and in the catalog."""
         if current := self._current():
-            self._commit(self._write(None, _WITHDRAWN), current)
+            self._commit(self._next_version() + _WITHDRAWN, current)
         if self.catalog_name:
             self.catalog_name.release(self.spark)
 
