@@ -122,9 +122,11 @@ def _dependency_forest(coded: DataFrame, features: int) -> list[int | None]:
     """Each feature's parent in the spanning forest that saves the most; none where no link saves anything.
 
     A link saves the mutual information of every row, but each distinct pair of states must be spelled out once.
-    An identifier, which determines every other column, therefore saves nothing.
+    A feature with fewer than two rows per state, such as an identifier, has nothing to learn a link from.
     """
-    pairs = list(combinations_with_replacement(range(features), 2))
+    repeats = F.expr("count(*) >= 2 * approx_count_distinct(col) AS repeats")
+    linkable = coded.select(F.posexplode("states")).groupBy("pos").agg(repeats).filter("repeats").collect()
+    pairs = list(combinations_with_replacement(sorted(row.pos for row in linkable), 2))
     listed = coded.select("states", F.posexplode(constant(pairs, "array<array<int>>")))
     joint = listed.groupBy("pos", F.expr("xxhash64(states[col[0]], states[col[1]])")).count()
     totals = joint.groupBy("pos").agg(F.count("*"), F.sum("count"), F.sum(F.col("count") * F.ln("count"))).collect()
@@ -134,6 +136,8 @@ def _dependency_forest(coded: DataFrame, features: int) -> list[int | None]:
 
     def saving(edge: tuple[int, int]) -> float:
         both, alone = tuple(sorted(edge)), [(feature, feature) for feature in edge]
+        if both not in kinds:
+            return 0
         shared = sum(map(entropy.get, alone)) - entropy[both]
         return rows * shared - kinds[both] * (min(map(entropy.get, alone)) + 1) + max(map(kinds.get, alone))
 
