@@ -166,8 +166,8 @@ def _evidence(uses: DataFrame) -> DataFrame:
 
 
 def _with_witness(bags: DataFrame, uses: DataFrame) -> DataFrame:
-    """Each toxic ``sentence`` with its most telling ``word``, and that word's ``evidence`` and uses ``in_toxic``."""
-    toxic = bags.filter("toxic").withColumn("key", F.xxhash64("sentence"))
+    """Each distinct toxic ``sentence`` with its most telling ``word``, that word's ``evidence`` and ``in_toxic``."""
+    toxic = bags.filter("toxic").distinct().withColumn("key", F.xxhash64("sentence"))
     candidates = toxic.select("key", F.explode(F.array_distinct("words")).alias("word"))
     strongest = F.max(F.struct("evidence", "in_toxic", "word")).alias("witness")
     witnesses = Lookup.store(_evidence(uses)).attach(candidates, ["word"]).groupBy("key").agg(strongest)
