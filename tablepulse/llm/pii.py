@@ -49,7 +49,10 @@ class SpanClassifier:
         return cls(reliabilities, weights)
 
     def spans(self, found: Column) -> Column:
-        """The base candidates, and those that the classifier accepts and that have more votes for than against."""
+        """The base candidates, and those that the classifier accepts and that have more votes for than against.
+
+        An accepted candidate that lies wholly inside a base one adds nothing and is left out.
+        """
         weights = constant(self.weights, "map<string,array<double>>")
 
         def total(values: Column) -> Column:
@@ -62,7 +65,7 @@ class SpanClassifier:
             is_accepted = span["base"] | ((logit >= 0) & (total(span["votes"]) > 0))
             return F.when(is_accepted, F.struct(*described, (1 / (1 + F.exp(-logit))).alias("confidence")))
 
-        return F.array_compact(F.transform(found, if_accepted))
+        return let(F.array_compact(F.transform(found, if_accepted)), _without_covered)
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +113,11 @@ def redact_personal_data(
     )
 
 
+def _without_covered(spans: Column) -> Column:
+    base_ends = running(F.transform(spans, lambda span: F.when(span["base"], span["end"]).otherwise(0)), F.greatest)
+    return let(base_ends, lambda ends: F.filter(spans, lambda span, at: span["base"] | (span["end"] > F.get(ends, at))))
+
+
 def _masked(text: Column, spans: Column) -> Column:
     """Works on an array of characters, because each substring of UTF-8 would be counted from the text's start."""
 

@@ -35,10 +35,13 @@ _NOT_NAMES = (
     "The And Of To In For This That Der Die Das Und Le La Les De Et El Los Que Street Avenue Road University Company "
     "Bank License Public General Version New North South East West United"
 )
-# Words that announce a name, and words that announce a number that is no personal data.
+# Words that announce a card, a phone number, a name, and a number that is no personal data.
+_CARD_CUES = "card credit debit visa mastercard amex karte carte tarjeta"
+_PHONE_CUES = "phone telephone tel mobile fax call telefon"
 _TITLES = "Mr Mrs Ms Mx Dr Prof Dear Hello Hi Contact Herr Frau Madame Monsieur Señor Señora"
 _IMPERSONAL_CUES = "version release build section chapter isbn order invoice serial tracking checksum"
 
+_NATIONAL_NUMBER = r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}"
 _CONTEXT_CHARACTERS = 40
 _MARK, _MARK_STAND_IN = "\x01", "\x02"
 
@@ -86,6 +89,11 @@ def _is_card(value: Column) -> Column:
     return let(_digits(value), passes_luhn)
 
 
+def _has_known_issuer(value: Column) -> Column:
+    """A row of short numbers passes the checksum one time in ten, so digits in groups need a known issuer."""
+    return F.when(_digits(value).rlike(f"^({_ISSUERS})$"), True).when(value.rlike("[ -]"), False)
+
+
 def _is_iban(value: Column) -> Column:
     rotated = F.regexp_replace(F.replace(value, F.lit(" ")), "^(.{4})(.*)", "$2$1")
     numbers = F.transform(F.regexp_extract_all(rotated, F.lit("."), 0), lambda sign: F.conv(sign, 36, 10).cast("int"))
@@ -99,6 +107,7 @@ def _is_known_name(value: Column) -> Column:
 
 
 # Matches of the first four kinds that pass their format check are personal data whatever the other labelers say.
+# A card or phone match runs on into any number beside it and then fails, so the next two kinds stop at a known shape.
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (
     Kind(
@@ -121,7 +130,7 @@ KINDS = (
         "card",
         "0",
         "[0-9](?:[ -]?[0-9]){11,}+",
-        "card credit debit visa mastercard amex karte carte tarjeta",
+        _CARD_CUES,
         _is_card,
         lambda value: _digits(value).rlike(f"^({_ISSUERS})$"),
     ),
@@ -129,17 +138,26 @@ KINDS = (
         "phone",
         "0",
         r"\+[0-9][ ().0-9-]+[0-9]",
-        "phone telephone tel mobile fax call telefon",
+        _PHONE_CUES,
         lambda value: F.length(_digits(value)).between(9, 15),
         _vouch(rf"^\+{_any_of(_CALLING_CODES)}"),
     ),
+    Kind(
+        "bankcard",
+        "0",
+        "(?=[0-9])(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))(?![0-9])",
+        _CARD_CUES,
+        _is_card,
+        _has_known_issuer,
+    ),
     Kind(
         "telephone",
         "0",
-        r"(?=[(0-9])(?<![0-9+][ .-]?)(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])",
-        "phone telephone tel mobile fax call telefon",
-        _vouch(r"^(\([2-9]\d\d\) ?|[2-9]\d\d-)\d{3}-\d{4}$"),
-        _abstain,
+        rf"(?=[+(0-9])(?:\+(?:[0-9]{{9,15}}+|[0-9]{{1,3}}[ .-]?{_NATIONAL_NUMBER})(?![0-9])"
+        rf"|(?<![0-9+][ .-]?){_NATIONAL_NUMBER}(?![ .-]?[0-9]))",
+        _PHONE_CUES,
+        _vouch(r"^\+|^(\([2-9]\d\d\) ?|[2-9]\d\d-)\d{3}-\d{4}$"),
+        _vouch(rf"^\+{_any_of(_CALLING_CODES)}"),
     ),
     Kind(
         "mailbox",

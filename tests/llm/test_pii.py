@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablepulse.llm.pii import estimate_reliabilities, find_personal_data, redact_personal_data
+from tablepulse.sources.datasets import read_table
 from tests.compare import rows_of
 from tests.llm.corpus import documents
 
@@ -78,6 +79,36 @@ def test_the_classifier_adds_spans_and_redaction_leaves_harmless_text_alone(spar
     ]
 
 
+def test_numbers_that_stand_side_by_side_are_each_redacted(spark):
+    redactions = {
+        "a 4111111111111111 5500000000000004 b": "a [BANKCARD] [BANKCARD] b",
+        "4111 1111 1111 1111 5500-0000-0000-0004": "[BANKCARD] [BANKCARD]",
+        "3782 822463 10005 12 2031": "[BANKCARD] 12 2031",
+        "203.0.113.9 9999999999999995": "[IP] [BANKCARD]",
+        "+1 (555) 010-0199 203.0.113.9": "[TELEPHONE] [IP]",
+        "+15550100199. 4111111111111111": "[TELEPHONE]. [CARD]",
+    }
+    years = " ".join(map(str, range(1900, 2100)))
+    redacted = redact_personal_data(documents(spark, enumerate([*redactions, years])))
+    assert [text for _, text in rows_of(redacted, "doc_id", "text")] == [*redactions.values(), years]
+
+
+def test_a_base_span_is_not_reported_again_under_another_kind(spark):
+    [(_, spans)] = find_personal_data(documents(spark, [(1, "4111111111111111 or +1 (555) 010-0199")])).collect()
+    assert [span[:3] for span in spans] == [("card", 0, 16), ("phone", 20, 37)]
+
+
+def test_nothing_personal_is_left_in_the_sample_documents_and_no_other_text_changes(spark, largest_data_dir):
+    def holds_personal_data(text):
+        cards = [number for number in re.findall("[0-9]+", text) if RULES["card"][1](number)]
+        return bool(cards or re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}|@\w+\.\w|\d(\.\d+){3}", text))
+
+    source = read_table(spark, largest_data_dir, "documents").select("text", F.col("text").alias("original")).dropna()
+    for text, original in redact_personal_data(source).collect():
+        assert not holds_personal_data(text)
+        assert (text != original) == holds_personal_data(original)
+
+
 def test_odd_rows_and_very_long_runs_each_get_a_result(spark):
     runs = ["a" * 300_000 + " @", "1 " * 150_000, "+1" + "." * 300_000, "a@b" + ".c" * 150_000, "1.2.3.4, " * 20_000]
     rows = [*enumerate(runs), (5, None), (6, ""), (None, "a@b.c"), (None, "a@b.c")]
