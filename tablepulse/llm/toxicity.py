@@ -6,7 +6,7 @@ documents are labelled, the same reasoning first finds their toxic sentences. A
 of its three worst words, so an insult does not fade in a long text.
 
 The kernel tolerates inserted letters. Words broken up by other characters, or spelled out letter by letter, are
-also read closed up.
+also read closed up, and so is a learned insult with a space in it, unless both its halves are harmless words.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,18 +44,26 @@ _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
 _READING = "offence double, insult string"
 
 
+@dataclass(frozen=True)
+class WordClassifier:
+    """The machine that judges a word, and the ``split_words``: pairs of halves that it is also shown as one word."""
+
+    svm: WordSvm
+    split_words: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The word classifier, and the logistic curve from a text's worst margins to its score."""
 
-    svm: WordSvm
+    classifier: WordClassifier
     slope: float
     intercept: float
 
     @classmethod
     def untrained(cls) -> ToxicityModel:
         """Scores every text 0."""
-        return cls(WordSvm(np.empty(0, np.int64), np.empty(0), -1.0), 0.0, -math.inf)
+        return cls(WordClassifier(WordSvm(np.empty(0, np.int64), np.empty(0), -1.0)), 0.0, -math.inf)
 
 
 def train_toxicity_model(
@@ -77,14 +86,14 @@ def train_toxicity_model(
     )
     texts = documents.select(column(id_col).alias("doc_id"), text_or_empty(text_col).alias("text"))
     sample = materialize(texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic").distinct())
-    svm = fit_sentence_svm(label_sentences(sample))
-    if svm is None:
+    classifier = fit_sentence_svm(label_sentences(sample))
+    if classifier is None:
         return ToxicityModel.untrained()
-    read = map_texts(sample, {"toxic": F.col("toxic").cast("int")}, F.col("text"), _Reader(svm).read, _READING)
+    read = map_texts(sample, {"toxic": F.col("toxic").cast("int")}, F.col("text"), _Reader(classifier).read, _READING)
     histogram = read.groupBy("toxic", F.round("offence", 2)).count()
     classes, offences, counts = map(np.array, zip(*sorted(histogram.collect())))
     features = np.column_stack([offences, np.ones(len(counts))])
-    return ToxicityModel(svm, *fit_logistic(features, classes, counts, _CALIBRATION_RIDGE).tolist())
+    return ToxicityModel(classifier, *fit_logistic(features, classes, counts, _CALIBRATION_RIDGE).tolist())
 
 
 def score_toxicity(
@@ -115,7 +124,7 @@ def label_sentences(documents: DataFrame) -> DataFrame:
 
 def fit_sentence_svm(
     sentences: DataFrame, max_toxic_words: int = 2000, max_clean_words: int = 50_000, landmarks: int = 500
-) -> WordSvm | None:
+) -> WordClassifier | None:
     """The word classifier for a table of ``sentence, toxic``, or ``None`` if one of the classes has no words.
 
     Words are counted on the cluster, and the most used ones of each class, up to the given numbers, are fitted.
@@ -128,7 +137,12 @@ def fit_sentence_svm(
         dict(words.orderBy(F.desc("cost"), F.xxhash64("word")).limit(most).collect())
         for words, most in ((witnesses, max_toxic_words), (harmless, max_clean_words))
     )
-    return fit_word_svm(toxic, clean, landmarks) if toxic and clean else None
+    if not toxic or not clean:
+        return None
+    svm = fit_word_svm(toxic, clean, landmarks)
+    insults = itertools.compress(toxic, svm.margins([*toxic]) > 0)
+    halves = [(word[:cut], word[cut:]) for word in insults for cut in range(1, len(word))]
+    return WordClassifier(svm, [" ".join(pair) for pair in halves if not all(half in clean for half in pair)])
 
 
 def _bags(sentences: DataFrame) -> DataFrame:
@@ -175,26 +189,35 @@ def _with_witness(bags: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _scored(documents: DataFrame, kept: Mapping[str, Column], model: ToxicityModel, text_col: str) -> DataFrame:
-    read = map_texts(documents, kept, text_or_empty(text_col), _Reader(model.svm).read, _READING)
+    read = map_texts(documents, kept, text_or_empty(text_col), _Reader(model.classifier).read, _READING)
     return read.withColumn("score", 1 / (1 + F.exp(-(F.col("offence") * model.slope + model.intercept))))
 
 
 class _Reader:
     """Applies the classifier to texts, remembering the margins of a bounded number of tokens."""
 
-    def __init__(self, svm: WordSvm) -> None:
-        self.svm = svm
+    def __init__(self, classifier: WordClassifier) -> None:
+        self.svm = classifier.svm
         self.margins = {"": -1.0}
+        self.split_words = ahocorasick.Automaton()
+        for halves in classifier.split_words:
+            self.split_words.add_word(halves, halves)
+        self.split_words.make_automaton()
 
     def read(self, texts: Sequence[str]) -> Iterator[tuple[float, str | None]]:
         """Per text: the sum of its worst margins, each held to -1 to 1, and its worst token if that is an insult."""
-        split = [_tokens(text) + [""] * _WORST_WORDS for text in texts]
+        split = [_tokens(text) + self._split_words_in(text) + [""] * _WORST_WORDS for text in texts]
         self._learn(set().union(*split))
         for tokens in split:
             margins = np.fromiter(map(self.margins.__getitem__, tokens), float, len(tokens))
             worst = np.sort(margins)[-_WORST_WORDS:].clip(-1, 1).tolist()
             yield sum(worst), tokens[margins.argmax()] if worst[-1] > 0 else None
 
+    def _split_words_in(self, text: str) -> list[str]:
+        folded = f" {text.casefold()} "
+        found = self.split_words.iter(folded) if len(self.split_words) else ()
+        return [pair for end, pair in found if not folded[end - len(pair)].isalpha() and not folded[end + 1].isalpha()]
+
     def _learn(self, tokens: set[str]) -> None:
         if len(self.margins) > _CACHED_TOKENS:
             self.margins = dict(itertools.islice(self.margins.items(), _CACHED_TOKENS // 2))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tablepulse.llm.string_kernel import GAP_DECAY, WordSvm, kernel_matrix
-from tablepulse.llm.toxicity import drop_toxic, label_sentences, score_toxicity, train_toxicity_model
+from tablepulse.llm.toxicity import drop_toxic, fit_sentence_svm, label_sentences, score_toxicity, train_toxicity_model
 from tests.compare import rows_of
 from tests.llm.corpus import documents, prose, table
 
@@ -72,15 +72,22 @@ def test_document_labels_are_narrowed_to_the_sentences_with_insults(spark, corpu
 def test_disguised_insults_are_caught_and_unseen_clean_texts_are_not(spark, model):
     rng = random.Random(2)
     disguises = ["NITWIT!!", "n.i.t.w.i.t", "c h u m p", "block*head", "ba,chump"]
-    disguises += ["dunderxhead", "bloockhead", "nitwiit"]
+    disguises += ["dunderxhead", "bloockhead", "nitwiit", "Dunder head", "ch ump"]
     texts = [text_with(rng, [word]) for word in disguises] + [text_with(rng, []) for _ in range(100)]
     scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model))
     assert [insult for _, score, insult in scores if score >= 0.7] == [word.lower() for word in disguises]
 
 
+def test_two_harmless_words_are_not_closed_up_into_an_insult(spark):
+    sentences = [(f"{word} blockhead", True) for word in ("you", "a", "one")]
+    sentences += [(f"{word} {half}", False) for word in ("you", "a", "one") for half in ("block", "head")]
+    split_words = fit_sentence_svm(table(spark, sentences, "sentence string, toxic boolean")).split_words
+    assert "bloc khead" in split_words and "block head" not in split_words
+
+
 def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     long = " ".join(prose(random.Random(3), 200_000))
-    clean = [(1, ""), (1, ""), (2, None), (3, long), (4, "ba" * 50_000), (None, "12 ?")]
+    clean = [(1, ""), (1, ""), (2, None), (3, long), (4, "ba" * 50_000), (5, "kerach umpliba"), (None, "12 ?")]
     source = documents(spark, [*clean, (3, long + " chump"), (None, "nitwit")])
     kept = drop_toxic(source, model)
     assert kept.dtypes == source.dtypes
