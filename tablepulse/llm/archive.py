@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepulse.llm.warc import revisit_head
 from tablepulse.operators.joins import Lookup, salted_join
 from tablepulse.runtime import materialize
 
@@ -46,9 +47,28 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Each stored payload is hashed again, and the job fails if one is altered or missing.
     """
+    return _with_payloads(spark.read.parquet(f"{path}/heads"), path)
+
+
+def read_deduplicated(spark: SparkSession, path: str) -> DataFrame:
+    """``key, head, payload`` of every record as other WARC tools expect a deduplicated crawl; see ``write_warc_files``.
+
+    A repeated response becomes a ``revisit`` record without a payload, which names the response that has it. All other
+    records, such as requests and responses that declare no payload digest, come back whole as in ``read_archive``.
+    """
+    heads = spark.read.parquet(f"{path}/heads")
+    originals = heads.filter("record_type = 'response'").select("address", F.col("head").alias("original"))
+    paired = salted_join(heads, originals.hint("merge"), ["address"])
+    revisit = F.when(F.col("record_type") == "revisit", revisit_head(F.col("head"), F.col("original")))
+    rewritten = materialize(paired.select(*heads.columns, revisit.alias("revisit")))
+    whole = _with_payloads(rewritten.filter("revisit IS NULL"), path).select("key", "head", "payload")
+    return whole.union(rewritten.filter("revisit IS NOT NULL").select("key", "revisit", F.lit(b"")))
+
+
+def _with_payloads(heads: DataFrame, path: str) -> DataFrame:
     is_intact = _address(F.col("payload")) == F.col("address")
-    payloads = spark.read.parquet(f"{path}/payloads").filter(is_intact)
-    joined = salted_join(spark.read.parquet(f"{path}/heads"), payloads.hint("merge"), ["address"], "left")
+    payloads = heads.sparkSession.read.parquet(f"{path}/payloads").filter(is_intact)
+    joined = salted_join(heads, payloads.hint("merge"), ["address"], "left")
     complaint = F.raise_error(F.concat(F.lit("the archive has no intact payload at "), F.hex("address")))
     return joined.select("key", "head", F.coalesce("payload", complaint).alias("payload"), "record_type", "refers_to")
 

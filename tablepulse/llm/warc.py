@@ -32,6 +32,15 @@ _WARC_HEAD = (
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _GZIP_MAGIC = b"\x1f\x8b"
+# The standard's name for a revisit of an equal payload, and the fields by which it points to those of its original.
+_REVISIT_PROFILE = "http://netpreserve.org/warc/%s/revisit/identical-payload-digest"
+_REFERENCES = {
+    "WARC-Refers-To": "WARC-Record-ID",
+    "WARC-Refers-To-Target-URI": "WARC-Target-URI",
+    "WARC-Refers-To-Date": "WARC-Date",
+}
+# One character per byte, so that any head survives being edited as text.
+_BYTE_CHARSET = "ISO-8859-1"
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -65,6 +74,30 @@ def response_records(
     return rows.select("key", head.cast("binary").alias("head"), "payload")
 
 
+def header_field(head: Column, name: str) -> Column:
+    """The value of a field of the WARC header, one character per byte; null if it is missing or empty."""
+    return F.nullif(F.regexp_extract(_warc_header(head), rf"(?i)\r\n{name}:[ \t]*([^\r]*)", 1), F.lit(""))
+
+
+def revisit_head(head: Column, original: Column) -> Column:
+    """The head of a response, rewritten as a revisit of the ``original`` head's record, which has the same payload.
+
+    It keeps its HTTP header and takes no payload. It is null unless both are responses with a payload digest.
+    """
+    header = _warc_header(head)
+    http = F.substr(head, F.length(header) + len(RECORD_END) + 1)
+    fields = {
+        "WARC-Type": F.lit("revisit"),
+        "WARC-Profile": F.format_string(_REVISIT_PROFILE, F.regexp_extract(header, "^WARC/([0-9.]+)", 1)),
+        **{name: header_field(original, source) for name, source in _REFERENCES.items()},
+        "Content-Length": F.octet_length(http).cast("string"),
+    }
+    kept = F.regexp_replace(header, rf"(?i)\r\n({'|'.join(fields)}|WARC-Block-Digest):[^\r]*", "")
+    lines = F.concat_ws("\r\n", kept, *[F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()])
+    rewritten = F.concat(F.encode(F.concat(lines, F.lit(RECORD_END)), _BYTE_CHARSET), http)
+    return F.when(_is_response_with_digest(head) & _is_response_with_digest(original), rewritten)
+
+
 def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write each partition of ``records`` as one WARC file in a new folder, compressed as a whole or ``none``."""
     unchanged_bytes = F.concat("head", "payload").cast("string")
@@ -113,6 +146,14 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield header + block[:http_bytes], block[http_bytes:]
 
 
+def _warc_header(head: Column) -> Column:
+    return F.substring_index(F.decode(head, _BYTE_CHARSET), RECORD_END, 1)
+
+
+def _is_response_with_digest(head: Column) -> Column:
+    return (header_field(head, "WARC-Type") == "response") & header_field(head, "WARC-Payload-Digest").isNotNull()
+
+
 def _unpacked(content: pa.Buffer) -> BinaryIO:
     stream = io.BufferedReader(pa.BufferReader(content))
     return gzip.open(stream) if stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC) else stream

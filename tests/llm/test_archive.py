@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablepulse.llm import archive
-from tablepulse.llm.archive import read_archive, write_archive
+from tablepulse.llm.archive import read_archive, read_deduplicated, write_archive
 from tablepulse.llm.warc import read_warc_files, response_records, write_warc_files
 from tests.compare import rows_of
 from tests.llm.corpus import table
@@ -28,6 +28,11 @@ def records(spark, pages=PAGES):
     return response_records(table(spark, pages, "page_id long, url string, html string"), datetime(2024, 6, 22))
 
 
+def fields_and_http(head):
+    header, http = head.decode().split("\r\n\r\n", 1)
+    return dict(line.split(": ", 1) for line in header.split("\r\n")[1:]), http
+
+
 def test_records_come_back_byte_for_byte_and_payloads_are_stored_once(spark, tmp_path, both_paths):
     write_archive(records(spark), str(tmp_path))
     restored = rows_of(read_archive(spark, str(tmp_path)))
@@ -47,13 +52,34 @@ def test_records_come_back_byte_for_byte_and_payloads_are_stored_once(spark, tmp
 
 def test_heads_declare_the_true_length_and_digest(spark):
     for _, head, payload in records(spark).collect():
-        header, http = head.decode().split("\r\n\r\n", 1)
-        fields = dict(line.split(": ", 1) for line in header.split("\r\n")[1:])
+        fields, http = fields_and_http(head)
         assert fields["WARC-Type"] == "response" and fields["WARC-Date"] == "2024-06-22T00:00:00Z"
         assert int(fields["Content-Length"]) == len(http) + len(payload)
         assert fields["WARC-Payload-Digest"] == "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_exported_files_hold_revisit_records_that_name_their_response(spark, tmp_path):
+    request = b"WARC/1.1\r\nWARC-Type: request\r\nContent-Length: 0\r\n\r\n"
+    pages = records(spark, [(1, "http://a.example/é", "same"), (2, "http://a.example/ü", "same"), (3, "u", None)])
+    write_archive(pages.union(spark.range(4, 5).select("id", F.lit(request), F.lit(b""))), f"{tmp_path}/archive")
+    in_order = read_deduplicated(spark, f"{tmp_path}/archive").repartition(1).sortWithinPartitions("key")
+    write_warc_files(in_order, f"{tmp_path}/out")
+    first, revisit, *others = [row[1:] for row in rows_of(read_warc_files(spark, f"{tmp_path}/out"))]
+    originals = [row[1:] for row in rows_of(pages)]
+    assert [first, *others] == [originals[0], originals[2], (request, b"")]
+
+    (response, _), (own, http) = fields_and_http(originals[0][0]), fields_and_http(originals[1][0])
+    changed = {
+        "WARC-Type": "revisit",
+        "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
+        "WARC-Refers-To": response["WARC-Record-ID"],
+        "WARC-Refers-To-Target-URI": "http://a.example/é",
+        "WARC-Refers-To-Date": response["WARC-Date"],
+        "Content-Length": str(len(http)),
+    }
+    assert (*fields_and_http(revisit[0]), revisit[1]) == (own | changed, http, b"")
+
+
 def test_an_altered_payload_fails_the_read(spark, tmp_path):
     write_archive(records(spark, PAGES[:1]), f"{tmp_path}/sound")
     spark.read.parquet(f"{tmp_path}/sound/heads").write.parquet(f"{tmp_path}/altered/heads")
