@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tablepulse.functions.columns import column, small_table
-from tablepulse.functions.moments import ROUNDING_MARGIN, beyond, moments, stddev
+from tablepulse.functions.moments import ROUNDING_MARGIN, beyond, moments, pool, stddev
 from tablepulse.operators.anomalies.watched import NUMERIC, WatchedTable
 from tablepulse.operators.cells import by_position, column_name, finite_cells
 from tablepulse.operators.medians import exact_medians
+from tablepulse.runtime import checkpoint, materialize
 
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_STDDEV = 1.4826
@@ -81,42 +82,66 @@ class _Clipping:
         self.cuts += 1
         return True
 
+    def keeps(self, lowest: float, highest: float) -> bool:
+        """Whether all of a range is still kept."""
+        return self.low <= lowest and highest <= self.high
+
 
 def _is_kept(states: Sequence[_Clipping]) -> Column:
     lows, highs = [state.low for state in states], [state.high for state in states]
     return F.col("value").between(by_position(lows, "double"), by_position(highs, "double"))
 
 
-def _describe_kept(frame: DataFrame, states: Sequence[_Clipping]) -> list[Row]:
-    summary = moments(F.col("value"))
-    return (
-        finite_cells(frame, [state.name for state in states])
-        .filter(_is_kept(states))
-        .groupBy("position")
-        .agg(
-            summary["n"].alias("kept"),
-            summary["mean"].alias("mean"),
-            stddev(summary).alias("deviation"),
-            F.min("value").alias("lowest"),
-            F.max("value").alias("highest"),
-        )
-        .collect()
-    )
+def _kept_cells(frame: DataFrame, states: Sequence[_Clipping]) -> DataFrame:
+    return finite_cells(frame, [state.name for state in states]).filter(_is_kept(states))
+
+
+def _summaries(values: DataFrame, *more: Column) -> DataFrame:
+    ends = F.min("value").alias("lowest"), F.max("value").alias("highest")
+    return values.groupBy("position").agg(moments(F.col("value")).alias("moments"), *ends, *more)
+
+
+def _cut_each(states: Sequence[_Clipping], summaries: DataFrame, threshold: float) -> list[Row]:
+    """Make one pass for each summarised column, and return the summaries of those that lost a value."""
+    described = summaries.withColumn("deviation", stddev(F.col("moments")))
+    found = described.selectExpr("*", "moments.n AS kept", "moments.mean AS mean").collect()
+    return [each for each in found if states[each.position].cut(each, threshold)]
+
+
+def _clip_tails(
+    frame: DataFrame, states: Sequence[_Clipping], quartiles: Sequence[Sequence[float]], threshold: float
+) -> list[_Clipping]:
+    """Go on clipping from the stored tails and one summary of each core. Returns the columns whose core got cut."""
+    lower, upper = (by_position(ends, "double") for ends in zip(*quartiles))
+    in_core = F.col("value").between(lower - (upper - lower), upper + (upper - lower))
+    values = _kept_cells(frame, states)
+    tails, cores = materialize(values.filter(~in_core)), checkpoint(_summaries(values.filter(in_core)))
+    core_ends = {core.position: (core.lowest, core.highest) for core in cores.collect()}
+    pooled = pool(F.sort_array(F.collect_list("moments"))), F.min("lowest"), F.max("highest")
+    changing = list(core_ends)
+    while whole := [position for position in changing if states[position].keeps(*core_ends[position])]:
+        parts = cores.union(_summaries(tails.filter(_is_kept(states)))).filter(F.col("position").isin(whole))
+        summaries = parts.groupBy("position").agg(*pooled).toDF(*cores.columns)
+        changing = [found.position for found in _cut_each(states, summaries, threshold)]
+    return [states[position] for position, ends in core_ends.items() if not states[position].keeps(*ends)]
 
 
 def iterated_zscore_outliers(frame: DataFrame, datetime_col: str, threshold: float = 3) -> Outliers:
     """Remove each column's z-score outliers again and again, until a pass finds none (sigma clipping).
 
-    A pass is one aggregation over just the columns that are still changing. No rows are shuffled or cached.
+    Clipping seldom reaches a column's core, the values within one interquartile range of its quartiles. After the
+    first pass the core is therefore summarised once, and later passes read only the stored values outside it. The
+    table is read again only for a column whose core is cut. Where the core ends changes only the cost.
     """
     if threshold < 1:
         raise ValueError("A threshold below one deviation could remove every value.")
     table = WatchedTable(frame, datetime_col)
     names = table.columns(NUMERIC)
     states = changing = [_Clipping(name) for name in names]
-    while changing:
-        described = sorted(_describe_kept(frame, changing), key=lambda found: found.position)
-        changing = [changing[found.position] for found in described if changing[found.position].cut(found, threshold)]
+    quartiles = F.percentile_approx("value", [0.25, 0.75], 100).alias("quartiles")
+    while changing and (cut := _cut_each(changing, _summaries(_kept_cells(frame, changing), quartiles), threshold)):
+        changing = [changing[found.position] for found in cut]
+        changing = _clip_tails(frame, changing, [found.quartiles for found in cut], threshold)
     outcomes = [(each.name, each.cuts, each.kept, each.total - each.kept, each.mean, each.deviation) for each in states]
     schema = "column_name string, rounds int, kept_count bigint, removed_count bigint, mean double, stddev double"
     return Outliers(small_table(frame.sparkSession, outcomes, schema), _outlying_cells(table, names, ~_is_kept(states)))

@@ -2,18 +2,19 @@ import math
 import statistics
 
 import numpy as np
+import pytest
 
 from tablepulse.operators.anomalies.robust import iterated_zscore_outliers, median_outliers
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_scanned
 from tests.samples import at, one_column, table
 
 
-def clip(values):
+def clip(values, threshold=3):
     kept, passes = [value for value in values if value is not None and math.isfinite(value)], 0
     total = len(kept)
     while len(kept) > 1:
         mean, deviation = statistics.mean(kept), statistics.stdev(kept)
-        remaining = [value for value in kept if abs(value - mean) <= 3 * deviation]
+        remaining = [value for value in kept if abs(value - mean) <= threshold * deviation]
         if len(remaining) == len(kept):
             return passes, len(kept), total - len(kept), mean, deviation
         kept, passes = remaining, passes + 1
@@ -37,6 +38,21 @@ def test_repeated_clipping_matches_a_plain_loop(spark):
     assert_rows(found.cells.groupBy("column_name").count(), removed.collect())
 
 
+@pytest.mark.parametrize("threshold", [1, 1.5])
+def test_clipping_goes_on_into_the_core(spark, threshold):
+    values = np.random.default_rng(3).exponential(size=40).tolist()
+    found = iterated_zscore_outliers(one_column(spark, values, "double"), "ts", threshold)
+    assert_rows(found.columns, [("x", *clip(values, threshold))])
+
+
+def test_many_passes_take_three_scans(spark, tmp_path):
+    values, path = [1.0, 2.0] * 97 + [100.0**power for power in range(1, 7)], f"{tmp_path}/values"
+    one_column(spark, values, "double").write.parquet(path)
+    found = iterated_zscore_outliers(spark.read.parquet(path), "ts")
+    assert_rows(found.columns.select("rounds", "removed_count"), [(6, 6)])
+    assert rows_scanned(spark, path) == 3 * len(values)
+
+
 def test_the_median_sees_what_a_huge_value_hides(spark):
     found = median_outliers(one_column(spark, [1, 2, 3, 4, 5, 6, 50, 1e9, math.nan, None], "double"), "ts")
     assert_rows(found.columns, [("x", 8, 4.5, 2.0)])
