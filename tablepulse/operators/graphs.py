@@ -1,6 +1,6 @@
 """Iterative computations on an edge table of ``source`` and ``target``.
 
-Lineage is cut by writing to the shared folder, so a lost executor costs one step and not the whole iteration.
+Lineage is cut by writing to the shared folder, so a lost executor costs a few steps and not the whole iteration.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablepulse.operators.joins import Lookup, hot_key_test, spread_join
 from tablepulse.runtime import checkpoint, checkpoint_and_measure, materialize
 
+_STEPS_PER_CHECKPOINT = 3
 _STEPS_PER_EXTRAPOLATION = 12
 _MAX_EXTRAPOLATIONS = 20
 _RIDGE = 1e-13
@@ -97,6 +98,8 @@ def _walk_step(numbered: Lookup, edges: DataFrame, damping: float) -> Callable[[
     leaving = numbered.renamed(node="source").attach(edges, ["source"])
     arriving = numbered.renamed(node="target", id="next_id", total="next_total").attach(leaving, ["target"])
     links = materialize(arriving.select("id", "next_id", (F.col("weight") / F.col("total") * damping).alias("chance")))
+    # The next step's join implies this filter. Stated here, it gives all readers of a step one shuffle to share.
+    links = links.filter(F.col("next_id").isNotNull())
     is_hot = None if numbered.can_broadcast else hot_key_test(links, ["id"])
     strategy = "broadcast" if numbered.can_broadcast else "merge"
 
@@ -113,14 +116,28 @@ def _count_visits(walkers: DataFrame, step: Callable[[DataFrame], DataFrame], to
     for cycle in itertools.count():
         trail = [walkers]
         while len(trail) <= _STEPS_PER_EXTRAPOLATION:
-            walkers, most_left = checkpoint_and_measure(step(walkers), F.max(F.abs("mass")))
-            trail.append(walkers)
+            taken, most_left = _take_steps(trail[-1], step)
+            trail += taken
             if most_left <= tolerance:
                 return _added([visits, *trail])
         if cycle < _MAX_EXTRAPOLATIONS:
             visits, walkers = _extrapolate(visits, trail)
         else:
-            visits = _added([visits, *trail[:-1]])
+            visits, walkers = _added([visits, *trail[:-1]]), trail[-1]
+
+
+def _take_steps(walkers: DataFrame, step: Callable[[DataFrame], DataFrame]) -> tuple[list[DataFrame], float]:
+    """The walkers after each of the next few steps, stored together, and the most that the last leaves on a node."""
+    trail = [step(walkers)]
+    while len(trail) < _STEPS_PER_CHECKPOINT:
+        trail.append(step(trail[-1]))
+    left = F.when(F.col("step") == len(trail) - 1, F.abs("mass"))
+    stored, most_left = checkpoint_and_measure(_numbered(trail), F.max(left))
+    return [stored.filter(F.col("step") == number).drop("step") for number in range(len(trail))], most_left
+
+
+def _numbered(trail: Sequence[DataFrame], first: int = 0) -> DataFrame:
+    return reduce(DataFrame.union, [masses.withColumn("step", F.lit(step)) for step, masses in enumerate(trail, first)])
 
 
 def _added(masses: Sequence[DataFrame]) -> DataFrame:
@@ -134,10 +151,9 @@ def _extrapolate(visits: DataFrame, trail: Sequence[DataFrame]) -> tuple[DataFra
     the fewest walkers follow from the steps' inner products, which are all that is collected.
     """
     steps = range(len(trail))
-    tagged = [masses.withColumn("step", F.lit(step)) for step, masses in enumerate([visits, *trail], start=-1)]
     side_by_side = ", ".join(f"sum(IF(step = {step}, mass, 0))" for step in steps)
     columns = F.expr("sum(IF(step < 0, mass, 0)) AS mass"), F.expr(f"array({side_by_side}) AS trail")
-    wide = checkpoint(reduce(DataFrame.union, tagged).groupBy("id").agg(*columns))
+    wide = checkpoint(_numbered([visits, *trail], first=-1).groupBy("id").agg(*columns))
     products = ", ".join(f"sum(col * trail[{step}])" for step in steps)
     rows = wide.select("trail", F.posexplode("trail")).groupBy("pos").agg(F.expr(f"array({products})")).collect()
     inner = np.array([row for _, row in sorted(rows)])

@@ -3,8 +3,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from tablepulse.operators import graphs
 from tablepulse.operators.graphs import connected_components, random_walk_shares
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_scanned
 from tests.samples import table
 
 EDGE_COLUMNS = "source bigint, target bigint, weight bigint"
@@ -55,6 +56,17 @@ def test_walk_shares_converge_without_extrapolation(spark, monkeypatch):
     assert_rows(shares, enumerate(stationary_shares(3, edges, 0.3)), tolerance=1e-7)
 
 
+def test_steps_that_are_stored_together_each_read_the_edges_once(spark, tmp_path, monkeypatch):
+    def stored_in_view(links):
+        links.write.parquet(f"{tmp_path}/links")
+        return spark.read.parquet(f"{tmp_path}/links")
+
+    monkeypatch.setattr(graphs, "materialize", stored_in_view)
+    ring = table(spark, [(node, (node + 1) % 50, 1) for node in range(50)], EDGE_COLUMNS)
+    random_walk_shares(spark.range(50).toDF("node"), ring, damping=0.5, tolerance=0.2)
+    assert rows_scanned(spark, f"{tmp_path}/links") == 3 * 50
+
+
 def test_walk_shares_with_a_node_that_has_most_edges(spark, large_data_paths):
     edges = [(0, leaf, leaf) for leaf in range(1, 40)] + [(1, 0, 1), (2, 1, 1)]
     shares = random_walk_shares(spark.range(40).toDF("node"), table(spark, edges, EDGE_COLUMNS))
