@@ -39,6 +39,12 @@ def base_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def cards_outside(spans, text):
+    """The unbroken card numbers that none of the spans covers."""
+    numbers = [match.span() for match in re.finditer("[0-9]{13,}", text or "") if RULES["card"][1](match[0])]
+    return [("bankcard", *at) for at in numbers if not any(start <= at[0] and at[1] <= end for _, start, end in spans)]
+
+
 def test_base_spans_match_the_plain_patterns_on_random_text(spark):
     rng = random.Random(1)
     parts = [*"@@..--+_ (😀é\x01\n", "a", "b.c", "x@y.z", "1", "25", "256", "00000000007", "1.2.3"]

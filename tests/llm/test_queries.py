@@ -18,7 +18,7 @@ from tests.compare import assert_matches_sql, assert_rows, physical_plan, rows_o
 from tests.llm.corpus import components, plain_words
 from tests.llm.test_near_duplicates import shingle_counts, similarity
 from tests.llm.test_packing import sequences_of, tokenizer_path
-from tests.llm.test_pii import base_spans
+from tests.llm.test_pii import base_spans, cards_outside
 
 
 def column_by_id(data_dir, table, column):
@@ -98,10 +98,13 @@ def test_page_main_texts(spark, data_dir):
 
 
 def test_personal_data_spans(spark, data_dir, texts):
+    def joined(spans):
+        return ",".join("%s:%d:%d" % span for span in sorted(spans, key=lambda span: span[1]))
+
     expected = []
     for doc_id, spans in zip(texts, map(base_spans, texts.values())):
-        counts, listed = Counter(span[0] for span in spans), ",".join("%s:%d:%d" % span for span in spans)
-        digest = hashlib.sha256(listed.encode()).hexdigest()
+        counts, listed = Counter(span[0] for span in spans), joined(spans + cards_outside(spans, texts[doc_id]))
+        digest = hashlib.sha256(joined(spans).encode()).hexdigest()
         expected.append((doc_id, counts["email"], counts["ip"], counts["card"], counts["phone"], digest, listed))
     assert_rows(queries.personal_data_spans(spark, data_dir), expected)
 
