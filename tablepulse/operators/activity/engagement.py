@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.functions.moments import beyond
 from tablepulse.functions.numbers import ratio
 from tablepulse.functions.times import month_label
 from tablepulse.operators.activity.selection import TIME, activity_month, attributable, user_months
+from tablepulse.runtime import partitioned_by
 
 
 def monthly_active_users(log: DataFrame) -> DataFrame:
@@ -123,26 +124,40 @@ def rolling_active_users(log: DataFrame, spans: Sequence[int] = (7, 30)) -> Data
 def activity_type_rollup(log: DataFrame) -> DataFrame:
     """Activities, distinct users and distinct products by month and type, by either, and in total.
 
-    Rows are first reduced to one per id, month and type, so the four-fold expansion never sees the raw log.
+    Rows are first reduced to one per id, month and type. In each subtotal an id is counted through the first of these
+    only, so distinct counts become sums, and the four-fold expansion sees just the sums of each month and type.
     """
     ids = F.posexplode(F.array("user_id", "product_id")).alias("kind", "id")
-    is_user = F.col("kind") == 0
-    grains = F.array(*map(F.lit, ("month_type", "month", "type", "total")))
-    cells = [["month_start", "activity_type"], ["month_start"], ["activity_type"], []]
+    cell = ["month_start", "activity_type"]
+    sightings = log.select(activity_month(), "activity_type", ids).groupBy("id", "kind", *cell).count()
+    of_id = Window.partitionBy("id", "kind").orderBy("month_start")
+    of_type = Window.partitionBy("id", "kind", "activity_type").orderBy("month_start")
+    is_first = F.row_number().over(of_id) == 1
+    counts_in = {
+        "month_type": F.lit(True),
+        "month": is_first | ~F.lag("month_start").over(of_id).eqNullSafe(F.col("month_start")),
+        "type": F.row_number().over(of_type) == 1,
+        "total": is_first,
+    }
+    is_user, level = F.col("kind") == 0, F.grouping_id().cast("int")
+
+    def distinct_ids(is_kind: Column) -> Column:
+        return F.array(*[F.sum(F.when(is_kind, F.col(grain)).otherwise(0)) for grain in counts_in])[level]
+
     return (
-        log.select(activity_month(), "activity_type", ids)
-        .groupBy("kind", "id", "month_start", "activity_type")
-        .agg(F.count("*").alias("activities"))
-        .groupingSets([["kind", "id", *cell] for cell in cells], "kind", "id", "month_start", "activity_type")
-        .agg(F.sum("activities").alias("activities"), F.grouping_id().cast("int").alias("level"))
-        .groupBy("level", "month_start", "activity_type")
+        partitioned_by(sightings, ["id", "kind"], log.count())
+        .withColumns({grain: counts & F.col("id").isNotNull() for grain, counts in counts_in.items()})
+        .groupBy("kind", *cell)
+        .agg(F.sum("count").alias("activities"), *[F.count_if(grain).alias(grain) for grain in counts_in])
+        .cube(*cell)
         .agg(
+            F.array(*map(F.lit, counts_in))[level].alias("grain"),
             F.sum(F.when(is_user, F.col("activities"))).alias("activity_count"),
-            F.count(F.when(is_user, F.col("id"))).alias("user_count"),
-            F.count(F.when(~is_user, F.col("id"))).alias("product_count"),
+            distinct_ids(is_user).alias("user_count"),
+            distinct_ids(~is_user).alias("product_count"),
         )
         .select(
-            grains[F.col("level")].alias("grain"),
+            "grain",
             month_label("month_start").alias("year_month"),
             "activity_type",
             "activity_count",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -13,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 MAX_PARALLEL_ACTIONS = 6
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+TASK_ROWS_SETTING = "spark.tablepulse.taskRows"
+
+_DEFAULT_TASK_ROWS = str(500_000)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -90,3 +94,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+def partitioned_by(frame: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle ``frame`` by ``keys`` into enough partitions that ``rows`` rows of work stay within each task's budget.
+
+    Spark sizes partitions by their compressed bytes, which say little about the memory of a sort or an aggregation.
+    """
+    spark = frame.sparkSession
+    tasks = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, _DEFAULT_TASK_ROWS)))
+    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)

@@ -1,8 +1,9 @@
+import re
 from datetime import date
 from decimal import Decimal
 
 from tablepulse.operators.activity import engagement
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan, rows_shuffled
 from tests.samples import activity, log_of
 
 
@@ -37,3 +38,22 @@ def test_rolling_spans_count_days_without_rows(spark):
 def test_null_groups_are_told_apart_from_subtotals(spark):
     found = engagement.activity_type_rollup(log_of(spark, [activity("a", None, None), activity("a", None, None, "P")]))
     assert_rows(found, [(grain, None, None, 2, 1, 1) for grain in ("month_type", "month", "type", "total")])
+
+
+def test_subtotals_do_not_multiply_the_ids_and_tasks_follow_the_rows(spark, configure):
+    configure("spark.tablepulse.taskRows", 100)
+    visits = [("2024-01-05", "login"), ("2024-01-06", "purchase"), (None, "login")]
+    log = log_of(spark, [activity(f"user {n}", day, kind, f"P{n}") for n in range(1000) for day, kind in visits])
+    found = engagement.activity_type_rollup(log)
+    groups = [
+        ("month_type", "2024-01", "login", 1000),
+        ("month_type", "2024-01", "purchase", 1000),
+        ("month_type", None, "login", 1000),
+        ("month", "2024-01", None, 2000),
+        ("month", None, None, 1000),
+        ("type", None, "login", 2000),
+        ("type", None, "purchase", 1000),
+        ("total", None, None, 3000),
+    ]
+    assert rows_shuffled(spark, lambda: assert_rows(found, [(*group, 1000, 1000) for group in groups])) < 13_000
+    assert re.search(r"hashpartitioning\(id#\d+, kind#\d+, 30\)", physical_plan(found))

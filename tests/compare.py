@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -74,6 +74,35 @@ def rows_scanned(spark: SparkSession, folder: str) -> int:
     return sum(counts.values())
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and count the rows that it writes to shuffles."""
+    return _metric_total(spark, action, "Exchange", "shuffle records written")
+
+
+def rows_broadcast(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run ``action`` and count the rows of all its broadcasts."""
+    return _metric_total(spark, action, "BroadcastExchange", "number of output rows")
+
+
+def _metric_total(spark: SparkSession, action: Callable[[], object], node_name: str, metric_name: str) -> int:
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(store.executionsList())}
+
+    earlier, counts = executions(), {}
+    action()
+    for execution in executions() - earlier:
+        values = dict(re.findall(r"(\d+) -> (\d[\d,]*)", store.executionMetrics(execution).mkString(";")))
+        for node in as_java(store.planGraph(execution).allNodes()):
+            if node.name() == node_name:
+                [metric] = re.findall(rf"\({metric_name},(\d+),", node.metrics().mkString(";"))
+                counts[metric] = int(values.get(metric, "0").replace(",", ""))
+    return sum(counts.values())
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one, or the final adaptive one once the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -62,6 +62,17 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.fresh(spark)
 
 
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, int], None]:
+    """Overrides a default setting of the session until the test ends."""
+
+    def override(name: str, value: int) -> None:
+        spark.conf.set(name, str(value))
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return override
+
+
 @pytest.fixture
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths meant for large ones: no broadcasts, hot keys and many partitions."""
