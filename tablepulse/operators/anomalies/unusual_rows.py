@@ -26,9 +26,10 @@ from tablepulse.operators.anomalies.profile import approx_column_quantiles
 from tablepulse.operators.anomalies.watched import NUMERIC, TEMPORAL, WatchedTable, check_family
 from tablepulse.operators.joins import Lookup
 from tablepulse.operators.ordering import running_totals
-from tablepulse.runtime import materialize
+from tablepulse.runtime import materialize, partitioned_by
 
 _BIN_PERCENTILES = (0.1, 1.0, 10.0, 20.0, 35.0, 50.0, 65.0, 80.0, 90.0, 99.0, 99.9)
+_COMMON_SHARE = 1e-5
 
 
 class _Feature(NamedTuple):
@@ -58,7 +59,7 @@ def unusual_rows(frame: DataFrame, datetime_col: str, keep: list[str] | None = N
     )
     parents = _dependency_forest(coded, len(features)) + [None] * len(lists)
     cells = _cells(coded, parents)
-    costed = Lookup.store(_costs(cells, parents)).attach(cells, ["feature", "given", "state"])
+    costed = _with_costs(cells, materialize(_costs(cells, parents)))
     is_element = F.col("feature") >= len(features)
     rarest_element = F.max(F.when(is_element, F.col("millibits")).otherwise(0))
     scored = materialize(
@@ -184,5 +185,22 @@ def _costs(cells: DataFrame, parents: Sequence[int | None]) -> DataFrame:
     costs = known.withColumn("millibits", F.rint(-1000 * F.log2(chance)).cast("bigint"))
     usual = costs.groupBy("feature").agg(F.expr("sum(millibits * together) DIV sum(together) AS usual"))
     return costs.join(F.broadcast(usual), "feature").selectExpr(
-        "feature", "given", "state", "millibits", "millibits - usual AS excess"
+        "feature", "given", "state", "together", "millibits", "millibits - usual AS excess"
     )
+
+
+def _with_costs(cells: DataFrame, costs: DataFrame) -> DataFrame:
+    """Every cell with its ``millibits`` and ``excess``.
+
+    One column of identifiers makes the costs as many as the rows. But at most ``1 / _COMMON_SHARE`` states are common,
+    whatever the table's size, so their cells are looked up where they lie and only the others are shuffled.
+    """
+    keys = ["feature", "given", "state"]
+
+    def cell_count(some_costs: DataFrame) -> int:
+        return some_costs.agg(F.sum("together")).first()[0] or 0
+
+    is_common = F.col("together") >= cell_count(costs) * _COMMON_SHARE
+    common, rare = Lookup.store(costs.filter(is_common)), costs.filter(~is_common)
+    rare_cells = partitioned_by(common.attach(cells, keys, "left_anti"), keys, cell_count(rare))
+    return common.attach(cells, keys).unionByName(rare_cells.join(rare.hint("merge"), keys))

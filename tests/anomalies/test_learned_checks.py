@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tablepulse.operators.anomalies.forecast import daily_volume_forecast
 from tablepulse.operators.anomalies.multivariate import expected_value_outliers, multivariate_outliers
 from tablepulse.operators.anomalies.unusual_rows import unusual_rows
-from tests.compare import assert_rows
+from tablepulse.operators.joins import BROADCAST_BYTES_SETTING
+from tests.compare import assert_rows, rows_shuffled
 from tests.samples import table
 
 MAY = date(2024, 5, 1)
@@ -124,3 +125,12 @@ def test_a_mismatch_between_many_codes_and_an_odd_tag_rank_first(spark, codes):
     first, second = unusual_rows(rows, "day", keep=["name"]).orderBy("anomaly_rank").take(2)
     blamed = {row.name: {row.unusual_column, row.given_column} for row in (first, second)}
     assert blamed == {"30000": {"shop", "till"}, "30001": {"tags[]", None}}
+
+
+def test_a_column_of_identifiers_does_not_send_every_cell_through_a_shuffle(spark, configure, monkeypatch):
+    flags = [f"pmod(hash(id, {n}), 3) = 0 AS flag_{n}" for n in range(24)]
+    rows = spark.range(2000, numPartitions=1).selectExpr("string(id) AS name", "DATE '2024-01-01' AS day", *flags)
+    all_common = unusual_rows(rows, "day", keep=["name"]).collect()
+    configure(BROADCAST_BYTES_SETTING, 50_000)
+    monkeypatch.setattr("tablepulse.operators.anomalies.unusual_rows._COMMON_SHARE", 1e-3, raising=False)
+    assert rows_shuffled(spark, lambda: assert_rows(unusual_rows(rows, "day", keep=["name"]), all_common)) < 2000 * 24
