@@ -13,15 +13,15 @@ from tablepulse.operators.activity.selection import TIME, attributable, having,
 from tablepulse.operators.graphs import random_walk_shares
 from tablepulse.operators.joins import hot_key_test, salted_join
 from tablepulse.operators.ordering import in_slices
-from tablepulse.runtime import materialize
+from tablepulse.runtime import materialize, partitioned_by
 from tablepulse.sources.activity import CART, PURCHASE
 
 
 def user_sessions(log: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each user's visits, numbered from 1. A row strictly more than ``gap`` after the previous one opens a new visit.
 
-    Ordinary users take one shuffle. A shared account too large for one task is first reduced to time slots
-    shorter than the gap, which no visit can end inside, and only the slots are put in order.
+    Ordinary users take one shuffle, into tasks of a fixed number of rows. A shared account too large for one task is
+    first reduced to time slots shorter than the gap, which no visit can end inside, and only these are put in order.
     """
     if gap < timedelta(seconds=2):
         raise ValueError("The gap between sessions must be at least two seconds.")
@@ -34,10 +34,11 @@ def user_sessions(log: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Dat
         F.col("activity_type").eqNullSafe(PURCHASE).cast("int").alias("purchases"),
     )
     is_hot = hot_key_test(rows, ["user_id"])
+    ordinary = rows if is_hot is None else rows.filter(~is_hot)
+    sessions = _sum_sessions(_number_sessions(partitioned_by(ordinary, ["user_id"], log.count()), gap))
     if is_hot is None:
-        return _sum_sessions(_number_sessions(rows, gap))
-    ordinary = _sum_sessions(_number_sessions(rows.filter(~is_hot), gap))
-    return ordinary.unionByName(_sum_sessions(_number_sessions_by_slot(rows.filter(is_hot), gap)))
+        return sessions
+    return sessions.unionByName(_sum_sessions(_number_sessions_by_slot(rows.filter(is_hot), gap)))
 
 
 def _number_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:

@@ -92,3 +92,10 @@ def test_a_pair_with_most_rows_counts_once_in_the_funnel(spark, large_data_paths
     kinds = ("view_product", "add_to_cart", "purchase")
     rows = [activity("bot", START + step * TICK, kind, "P") for step in range(60) for kind in kinds]
     assert_rows(journeys.purchase_funnel(log_of(spark, rows).repartition(5)), [("2024-01", 1, 1, 1, 1)])
+
+
+def test_no_task_cuts_many_more_rows_into_sessions_than_its_budget(spark, configure):
+    configure("spark.tablepulse.taskRows", 200)
+    sessions = journeys.user_sessions(log_of(spark, [activity(f"user {n}", START) for n in range(4000)]))
+    per_task = Counter(task for [task] in sessions.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 4000 and max(per_task.values()) < 300
