@@ -6,6 +6,7 @@ Lineage is cut by writing to the shared folder, so a lost executor costs a few s
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.operators.joins import Lookup, hot_key_test, spread_join
+from tablepulse.operators.joins import Lookup, broadcast_limit, hot_key_test, spread_join
 from tablepulse.runtime import checkpoint, checkpoint_and_measure, materialize
 
 _STEPS_PER_CHECKPOINT = 3
@@ -88,20 +89,27 @@ def random_walk_shares(nodes: DataFrame, edges: DataFrame, damping: float = 0.85
     totals = departures.groupBy("node").agg(F.sum("weight").alias("total"))
     numbered = Lookup.store(totals.withColumn("id", F.monotonically_increasing_id()))
     start = numbered.frame.select("id", F.lit(1.0).alias("mass"))
-    visits = _count_visits(start, _walk_step(numbered, edges, damping), tolerance)
+    visits = _count_visits(start, _walk_step(numbered, edges, damping, tolerance), tolerance)
     share = F.col("mass") / visits.agg(F.sum("mass")).scalar()
     return numbered.frame.join(visits, "id").select("node", share.alias("share"))
 
 
-def _walk_step(numbered: Lookup, edges: DataFrame, damping: float) -> Callable[[DataFrame], DataFrame]:
-    """A function that moves walkers, given as ``id, mass``, one edge on. Integer ids make that much cheaper."""
+def _walk_step(
+    numbered: Lookup, edges: DataFrame, damping: float, tolerance: float
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that moves walkers, given as ``id, mass``, one edge on. Integer ids make that much cheaper.
+
+    Every step has new walkers, so they are broadcast only if those of all expected steps fit the limit together.
+    """
     leaving = numbered.renamed(node="source").attach(edges, ["source"])
     arriving = numbered.renamed(node="target", id="next_id", total="next_total").attach(leaving, ["target"])
     links = materialize(arriving.select("id", "next_id", (F.col("weight") / F.col("total") * damping).alias("chance")))
     # The next step's join implies this filter. Stated here, it gives all readers of a step one shuffle to share.
     links = links.filter(F.col("next_id").isNotNull())
-    is_hot = None if numbered.can_broadcast else hot_key_test(links, ["id"])
-    strategy = "broadcast" if numbered.can_broadcast else "merge"
+    expected_steps = max(math.log(max(tolerance, math.ulp(0)), damping), _STEPS_PER_CHECKPOINT)
+    can_broadcast = numbered.size * expected_steps <= broadcast_limit(edges.sparkSession)
+    is_hot = None if can_broadcast else hot_key_test(links, ["id"])
+    strategy = "broadcast" if can_broadcast else "shuffle_hash"
 
     def step(walkers: DataFrame) -> DataFrame:
         flows = spread_join(links, walkers.hint(strategy), ["id"], is_hot)

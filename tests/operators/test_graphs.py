@@ -5,7 +5,8 @@ import pytest
 
 from tablepulse.operators import graphs
 from tablepulse.operators.graphs import connected_components, random_walk_shares
-from tests.compare import assert_rows, rows_scanned
+from tablepulse.operators.joins import BROADCAST_BYTES_SETTING
+from tests.compare import assert_rows, rows_broadcast, rows_scanned
 from tests.samples import table
 
 EDGE_COLUMNS = "source bigint, target bigint, weight bigint"
@@ -71,3 +72,14 @@ def test_walk_shares_with_a_node_that_has_most_edges(spark, large_data_paths):
     edges = [(0, leaf, leaf) for leaf in range(1, 40)] + [(1, 0, 1), (2, 1, 1)]
     shares = random_walk_shares(spark.range(40).toDF("node"), table(spark, edges, EDGE_COLUMNS))
     assert_rows(shares, enumerate(stationary_shares(40, edges, 0.85)), tolerance=1e-7)
+
+
+def test_walkers_that_fit_one_broadcast_are_not_broadcast_at_every_step(spark, configure):
+    configure(BROADCAST_BYTES_SETTING, 20_000)
+    ring = table(spark, [(node, (node + 1) % 200, 1) for node in range(200)], EDGE_COLUMNS)
+
+    def walk():
+        shares = random_walk_shares(spark.range(200).toDF("node"), ring, damping=0.5, tolerance=0.02)
+        assert_rows(shares, [(node, 1 / 200) for node in range(200)])
+
+    assert rows_broadcast(spark, walk) <= 3 * 200
