@@ -9,14 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablepulse.functions.times import midnight
 from tablepulse.operators.activity.selection import TIME, views
-from tablepulse.operators.joins import Lookup
+from tablepulse.operators.joins import Lookup, hot_key_test
 from tablepulse.operators.ordering import running_totals, top_placed
-from tablepulse.runtime import materialize
+from tablepulse.runtime import materialize, partitioned_by
 
 _CHUNK_ROWS = 4096
 
@@ -46,20 +46,21 @@ def product_recommendations(
     earlier = views(log, "user_id", "product_id").filter(F.col(TIME) < midnight(before))
     by_viewer = earlier.groupBy("user_id", "product_id")
     viewed = materialize(by_viewer.agg(F.count("*").alias("views"), F.min(TIME).alias("found")))
-    catalogue = _catalogue(viewed)
-    history = materialize(_history(catalogue.attach(viewed, ["product_id"]), k, model.nearby))
-    related = _affinities(history, model).attach(history, ["item"])
-    candidates = (
-        related.select("user_id", F.col("other").alias("item"), (F.col("interest") * F.col("affinity")).alias("pull"))
-        .unionByName(_popular_candidates(history, k), allowMissingColumns=True)
-        .groupBy("user_id", "item")
-        .agg(F.sum("pull").alias("pull"), F.count_if("is_seen").alias("seen"))
-        .filter(F.col("seen") == 0)
+    catalogue, is_hot, rows = _catalogue(viewed), hot_key_test(viewed, ["user_id"]), viewed.count()
+    items = catalogue.attach(viewed, ["product_id"]).select("user_id", "item", "views", "found")
+    history = materialize(_history(items, is_hot, rows, k, model.nearby))
+    affinities, leaders = _affinities(history, catalogue, model), _leaders(history, catalogue, k)
+    related = affinities.attach(history, ["item"]).selectExpr(
+        "user_id", "other AS item", "interest * affinity AS pull", "chance"
     )
-    score = F.col("popularity") + F.coalesce("pull", F.lit(0.0)) * model.weight
-    scored = catalogue.attach(candidates, ["item"]).withColumn("score", F.round(score, 12))
-    best = top_placed(scored, ["user_id"], [F.desc("score"), "item"], k)
-    return best.select("user_id", "place", "product_id", "score")
+    clues = related.unionByName(history.select("user_id", "item", "is_first", "is_near_top"), allowMissingColumns=True)
+    clue_count = rows + (affinities.frame.agg(F.sum("viewers")).first()[0] or 0)
+    ordinary = clues if is_hot is None else clues.filter(~is_hot)
+    # One shuffle by user serves both the sums and the ranking. Hot accounts are left to be summed by user and item.
+    best = _best(partitioned_by(ordinary, ["user_id"], clue_count), leaders, k, model)
+    if is_hot is not None:
+        best = best.unionByName(_best(clues.filter(is_hot), leaders, k, model))
+    return catalogue.attach(materialize(best), ["item"]).select("user_id", "place", "product_id", "score")
 
 
 def _catalogue(viewed: DataFrame) -> Lookup:
@@ -70,54 +71,99 @@ def _catalogue(viewed: DataFrame) -> Lookup:
     return Lookup.store(numbered.select("product_id", "item", popularity.alias("popularity")))
 
 
-def _history(items: DataFrame, k: int, nearby: int) -> DataFrame:
-    """Each user's items with their ``interest`` in it and the items that they discovered next.
-
-    Histories are cut into chunks, so that no account is too large for a task. The first items of a chunk also visit
-    the one before it, whose last items they follow.
-    """
-    users = Lookup.store(items.groupBy("user_id").agg(F.sum("views").alias("all_views"), F.count("*").alias("breadth")))
-    placed = running_totals(items.drop("product_id"), ["user_id"], ["found", "item"], {"place": F.lit(1)})
-    own_chunk = f"(place - 1) DIV {_CHUNK_ROWS}"
-    visits = f"explode(sequence(greatest(place - 1 - {nearby}, 0) DIV {_CHUNK_ROWS}, {own_chunk})) AS chunk"
-    in_order = Window.partitionBy("user_id", "chunk").orderBy("place")
-    following = [F.lead(F.struct("item", "popularity"), step + 1).over(in_order) for step in range(nearby)]
-    followed = placed.selectExpr("*", visits).withColumn("following", F.array_compact(F.array(*following)))
-    return users.attach(followed.filter(f"chunk = {own_chunk}"), ["user_id"]).selectExpr(
+def _history(items: DataFrame, is_hot: Column | None, rows: int, k: int, nearby: int) -> DataFrame:
+    """Each user's items with their ``interest`` in it, the items that they discovered next, and its ``pairs``."""
+    ordinary = items if is_hot is None else items.filter(~is_hot)
+    followed = _followed(partitioned_by(ordinary, ["user_id"], rows), nearby)
+    if is_hot is not None:
+        followed = followed.unionByName(_followed_in_chunks(items.filter(is_hot), nearby))
+    return followed.selectExpr(
         "user_id",
         "item",
-        "popularity",
         "views / all_views AS interest",
         "following",
+        f"least(place - 1, {nearby}) + size(following) AS pairs",
         "place = 1 AS is_first",
         f"item <= breadth + {k} AS is_near_top",
     )
 
 
-def _affinities(history: DataFrame, model: AffinityModel) -> Lookup:
+def _followed(items: DataFrame, nearby: int) -> DataFrame:
+    """Add each discovery's ``place`` and the items ``following`` it, and its user's ``all_views`` and ``breadth``."""
+    of_user = Window.partitionBy("user_id")
+    in_order = of_user.orderBy("found", "item")
+    return items.withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "following": _next_items(in_order, nearby),
+            "all_views": F.sum("views").over(of_user),
+            "breadth": F.count("*").over(of_user),
+        }
+    )
+
+
+def _followed_in_chunks(items: DataFrame, nearby: int) -> DataFrame:
+    """``_followed`` for accounts too large for a task, whose histories are cut into chunks.
+
+    The first items of a chunk also visit the one before it, whose last items they follow.
+    """
+    users = Lookup.store(items.groupBy("user_id").agg(F.sum("views").alias("all_views"), F.count("*").alias("breadth")))
+    placed = running_totals(items, ["user_id"], ["found", "item"], {"place": F.lit(1)})
+    own_chunk = f"(place - 1) DIV {_CHUNK_ROWS}"
+    visits = f"explode(sequence(greatest(place - 1 - {nearby}, 0) DIV {_CHUNK_ROWS}, {own_chunk})) AS chunk"
+    in_order = Window.partitionBy("user_id", "chunk").orderBy("place")
+    followed = placed.selectExpr("*", visits).withColumn("following", _next_items(in_order, nearby))
+    return users.attach(followed.filter(f"chunk = {own_chunk}").drop("chunk"), ["user_id"])
+
+
+def _next_items(in_order: WindowSpec, nearby: int) -> Column:
+    return F.array_compact(F.array(*[F.lead("item", step + 1).over(in_order) for step in range(nearby)]))
+
+
+def _affinities(history: DataFrame, catalogue: Lookup, model: AffinityModel) -> Lookup:
     """How much more often two items are discovered close together than their popularity explains.
 
-    One standard error is taken off each count, so that a single coincidence gives no affinity.
+    One standard error is taken off each count, so that a single coincidence gives no affinity. Pairs are counted in
+    one direction, and those that cannot outweigh the penalty even as their item's only pairs go no further.
+    ``chance`` is the popularity of ``other``, and ``viewers`` counts the users of ``item``.
     """
+    assured = F.col("count") - F.sqrt("count")
     pairs = materialize(
-        history.select("item", "popularity", F.explode("following").alias("next"))
-        .selectExpr("stack(2, item, next.item, next.popularity, next.item, item, popularity) AS (item, other, chance)")
-        .groupBy("item", "other", "chance")
+        history.select("item", F.explode("following").alias("next"))
+        .groupBy(F.least("item", "next").alias("low"), F.greatest("item", "next").alias("high"))
         .count()
-    )
-    totals = Lookup.store(pairs.groupBy("item").agg(F.sum("count").alias("total")))
-    surplus = F.col("count") - F.sqrt("count") - F.col("total") * F.col("chance")
+        .filter(assured > model.sparsity * (F.col("count") + model.prior_pairs))
+    ).selectExpr("stack(2, low, high, high, low) AS (item, other)", "count")
+    totals = Lookup.store(history.groupBy("item").agg(F.sum("pairs").alias("total"), F.count("*").alias("viewers")))
+    known = catalogue.renamed(item="other", popularity="chance").attach(totals.attach(pairs, ["item"]), ["other"])
+    surplus = assured - F.col("total") * F.col("chance")
     affinity = surplus / (F.col("total") + model.prior_pairs) - model.sparsity
-    rated = totals.attach(pairs, ["item"]).select("item", "other", affinity.alias("affinity"))
+    rated = known.select("item", "other", affinity.alias("affinity"), "chance", "viewers")
     return Lookup.store(rated.filter("affinity > 0"))
 
 
-def _popular_candidates(history: DataFrame, k: int) -> DataFrame:
-    """Each user's seen items, marked ``is_seen``, and items that include their ``k`` most popular unseen ones.
+def _leaders(history: DataFrame, catalogue: Lookup, k: int) -> Lookup:
+    """``item, popularity`` of all items that can be among some user's ``k`` most popular unseen ones."""
+    last_seen = history.filter("is_near_top").agg(F.max("item")).first()[0] or 0
+    return Lookup.store(catalogue.frame.filter(F.col("item") <= last_seen + k).select("item", "popularity"))
+
+
+def _best(clues: DataFrame, leaders: Lookup, k: int, model: AffinityModel) -> DataFrame:
+    """Each user's ``k`` best unseen items. A clue is an item with a ``pull`` on the user, or else one that they saw.
 
-    Those lie among the first ``k`` items or at most ``k`` places after a seen one near the top.
+    The ``k`` most popular unseen items lie among the first ``k`` or at most ``k`` places after a seen one near the top.
     """
-    seen_and_next = F.sequence("item", F.col("item") + F.when(F.col("is_near_top"), k).otherwise(0))
+    itself_and_next = F.sequence("item", F.col("item") + F.when(F.col("is_near_top"), k).otherwise(0))
     best_sellers = F.when(F.col("is_first"), F.sequence(F.lit(1), F.lit(k))).otherwise(F.array())
-    offered = history.withColumn("offer", F.explode(F.concat(seen_and_next, best_sellers)))
-    return offered.select("user_id", F.col("offer").alias("item"), (F.col("offer") == F.col("item")).alias("is_seen"))
+    is_seen = F.col("pull").isNull() & (F.col("offer") == F.col("item"))
+    candidates = (
+        clues.withColumn("offer", F.explode(F.concat(itself_and_next, best_sellers)))
+        .groupBy("user_id", "offer")
+        .agg(F.sum("pull").alias("pull"), F.max("chance").alias("chance"), F.count_if(is_seen).alias("seen"))
+        .filter(F.col("seen") == 0)
+        .withColumnRenamed("offer", "item")
+    )
+    score = F.coalesce("chance", "popularity") + F.coalesce("pull", F.lit(0.0)) * model.weight
+    scored = leaders.attach(candidates, ["item"], "left").select("user_id", "item", F.round(score, 12).alias("score"))
+    # Offers past the end of the catalogue have no score and come last.
+    return top_placed(scored, ["user_id"], [F.desc("score"), "item"], k).filter(F.col("score").isNotNull())

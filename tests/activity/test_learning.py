@@ -1,3 +1,4 @@
+import random
 from datetime import date
 
 import pytest
@@ -5,7 +6,8 @@ import pytest
 from tablepulse.operators.activity.prediction import retention_prediction
 from tablepulse.operators.activity.recommendations import product_recommendations
 from tablepulse.operators.activity.segments import user_segments
-from tests.compare import assert_rows, rows_of
+from tablepulse.operators.joins import BROADCAST_BYTES_SETTING
+from tests.compare import assert_rows, rows_of, rows_shuffled
 from tests.samples import activity, log_of, view
 
 MARCH = date(2024, 3, 1)
@@ -67,3 +69,11 @@ def test_suggestions_do_not_depend_on_how_accounts_are_split(spark, data_dir, re
     request.getfixturevalue("large_data_paths")
     monkeypatch.setattr("tablepulse.operators.activity.recommendations._CHUNK_ROWS", 3)
     assert_rows(product_recommendations(log, MARCH), whole)
+
+
+def test_suggestions_shuffle_few_rows_per_view_when_the_catalogue_is_too_large_to_broadcast(spark, configure):
+    draw = random.Random(7)
+    log = log_of(spark, [view(f"user {n % 400}", "2024-01-05", f"P{draw.randrange(2000)}") for n in range(4000)])
+    broadcast = product_recommendations(log, MARCH).collect()
+    configure(BROADCAST_BYTES_SETTING, 10_000)
+    assert rows_shuffled(spark, lambda: assert_rows(product_recommendations(log, MARCH), broadcast)) < 4000 * 15
